@@ -1,0 +1,295 @@
+"""The command line: one command per job. A command prints what its job reported, as JSON."""
+
+import argparse
+import inspect
+import json
+import logging
+import sys
+from collections.abc import Callable, Sequence
+from dataclasses import asdict
+from datetime import datetime
+from typing import Any
+
+from ledgerwood.errors import LedgerwoodError
+from ledgerwood.functions.event_time import clock_millis
+from ledgerwood.lifecycle import CHAMPION_ADDRESS, MODEL_NAME
+from ledgerwood.operators.encoding import DECLARED_ENCODING
+from ledgerwood.operators.forest import DEFAULT_SETTINGS, ForestSettings
+from ledgerwood.plans import upkeep
+from ledgerwood.plans.features import encoding_of_run, engineer_features
+from ledgerwood.plans.flows import Stores, run_inference_flow, run_training_flow
+from ledgerwood.plans.inference import enrich_id_files, score_folder
+from ledgerwood.plans.ingest import bulk_load, ingest_records
+from ledgerwood.plans.promotion import promote_runs, roll_back
+from ledgerwood.plans.raw_files import explore_files
+from ledgerwood.plans.snapshots import unload_training_set
+from ledgerwood.plans.training import train_model
+from ledgerwood.queries.catalog import all_queries
+from ledgerwood.session import build_session
+from ledgerwood.sources.csv_files import read_customer_files
+from ledgerwood.sources.feature_log import FeatureLog
+from ledgerwood.sources.registry import ModelRegistry
+from ledgerwood.sources.run_log import Run, new_run_id, read_run_events
+from ledgerwood.sources.saved_model import read_metrics, read_receipts
+from ledgerwood.sources.tables import stream_table
+from ledgerwood.streaming.inference import score_request_stream
+from ledgerwood.streaming.ingest import ingest_files, ingest_record_stream, maintain_online_table
+from ledgerwood.streaming.retraining import retrain_on_new_files
+
+# A command's parameters are its options, and those without a default are required.
+_OPTIONS: dict[str, dict[str, Any]] = {
+    "raw": {"help": "raw customer CSV file, or folder of such files"},
+    "ids": {"help": "folder of CSV files with the ids to score"},
+    "rows": {"help": "Parquet file or folder of input rows"},
+    "log": {"help": "folder of the offline feature log"},
+    "online": {"help": "folder of the latest-value table"},
+    "failed": {"help": "folder of the table of failed records"},
+    "registry": {"help": "folder of the model registry"},
+    "model_folder": {"help": "folder to save the model in"},
+    "models": {"help": "folder at or below which the model folders lie"},
+    "predictions": {"help": "Parquet table of predictions with model_id and the known target"},
+    "output": {"help": "folder to write to"},
+    "checkpoint": {"help": "folder in which the stream keeps its progress"},
+    "data": {"help": "folder with the input tables as NAME.parquet"},
+    "run_log": {"help": "folder of the run log"},
+    "run_id": {"help": "id of the run; give the same one again to resume it"},
+    "run_time": {"help": "ISO time of the run (default: now)", "type": datetime.fromisoformat},
+    "horizon": {"help": "ISO time from which all records are kept", "type": datetime.fromisoformat},
+    "encoding": {"help": "'refit', 'declared', or the id of a run whose encoding to use again"},
+    "address": {"help": "models:/NAME/NUMBER, models:/NAME@ALIAS or runs:/ID/model"},
+    "model_name": {"help": "name of the registered model"},
+    "alias": {"help": "alias to move, such as champion or challenger"},
+    "version": {"help": "version number of the model", "type": int},
+    "trees": {"help": "number of trees", "type": int},
+    "max_depth": {"help": "greatest depth of a tree", "type": int},
+    "every": {"help": "keep running at this interval, like '1 minute' (default: catch up and stop)"},
+    "trust_folders": {"help": "skip the hour folders after the cutoff", "action": "store_true"},
+    "force": {"help": "roll back even if the champion passes the gate", "action": "store_true"},
+    "name": {"help": "one of: %(choices)s", "choices": sorted(all_queries()), "metavar": "NAME"},
+}
+
+_COMMANDS: list[Callable[..., Any]] = []
+
+
+def _command(function: Callable[..., Any]) -> Callable[..., Any]:
+    _COMMANDS.append(function)
+    return function
+
+
+@_command
+def explore(spark, raw):
+    """Count the classes, statuses and would-be one-hot columns of raw customer files."""
+    explore_files(spark, raw).orderBy("section", "item").show(1000, truncate=60)
+
+
+@_command
+def features(spark, raw, log, run_log, run_id=None, run_time=None, encoding="refit"):
+    """Impute and encode raw customer files, and append them to the feature log."""
+    named = {"refit": None, "declared": DECLARED_ENCODING}
+    if encoding not in named:
+        named[encoding] = encoding_of_run(FeatureLog(spark, log), encoding)
+    run = Run(spark, run_log, run_id or new_run_id())
+    return engineer_features(spark, raw, log, run, run_time, named[encoding])
+
+
+@_command
+def load(spark, rows, log, run_id=None, run_time=None):
+    """Append encoded rows to the feature log unchecked."""
+    return bulk_load(spark.read.parquet(rows), log, run_id or new_run_id(), run_time)
+
+
+@_command
+def ingest(spark, rows, failed, log=None, online=None, run_id=None):
+    """Check staged records, and fill the offline store, the online store or both."""
+    records = spark.read.parquet(rows)
+    return ingest_records(records, run_id or new_run_id(), failed, log_path=log, online_path=online)
+
+
+@_command
+def snapshot(spark, log, output, run_log, trust_folders=False):
+    """Unload the training set as of the last successful feature run."""
+    events = read_run_events(spark, run_log)
+    unloaded = unload_training_set(events, log, output, run_log, trust_folders=trust_folders)
+    if unloaded is None:
+        raise LedgerwoodError(f"{run_log} holds no successful feature run")
+    return unloaded
+
+
+@_command
+def train(
+    spark,
+    rows,
+    model_folder,
+    run_log,
+    run_id=None,
+    trees=DEFAULT_SETTINGS.trees,
+    max_depth=DEFAULT_SETTINGS.max_depth,
+):
+    """Fit and evaluate a forest on a snapshot, and save it with its metrics and receipt."""
+    run = Run(spark, run_log, run_id or new_run_id())
+    return train_model(spark, rows, model_folder, run, ForestSettings(trees, max_depth))
+
+
+@_command
+def promote(spark, models, registry, run_log, run_id=None, model_name=MODEL_NAME):
+    """Register the trained models that pass the accuracy gate, and make the last one champion."""
+    receipts, metrics = read_receipts(spark, models), read_metrics(spark, models)
+    run = Run(spark, run_log, run_id or new_run_id())
+    return promote_runs(ModelRegistry(spark, registry), receipts, metrics, run, model_name)
+
+
+@_command
+def rollback(spark, predictions, registry, run_log, model_name=MODEL_NAME, force=False):
+    """Go back to an earlier version if the champion misses the gate in production."""
+    judged, run = spark.read.parquet(predictions), Run(spark, run_log, new_run_id())
+    return roll_back(ModelRegistry(spark, registry), judged, run, model_name, force=force)
+
+
+@_command
+def set_alias(spark, registry, alias, version, model_name=MODEL_NAME):
+    """Give an alias to a registered version."""
+    return {alias: ModelRegistry(spark, registry).set_alias(model_name, alias, version).address}
+
+
+@_command
+def enrich(spark, ids, log, output, run_log, run_id=None):
+    """Unload the current features of the listed ids."""
+    return enrich_id_files(spark, ids, log, output, Run(spark, run_log, run_id or new_run_id()))
+
+
+@_command
+def score(spark, registry, address, rows, output, run_log, run_id=None):
+    """Score enriched rows with a registered model."""
+    return score_folder(spark, registry, address, rows, output, Run(spark, run_log, run_id))
+
+
+@_command
+def training_flow(
+    spark,
+    raw,
+    log,
+    registry,
+    run_log,
+    output,
+    run_id=None,
+    trees=DEFAULT_SETTINGS.trees,
+    max_depth=DEFAULT_SETTINGS.max_depth,
+):
+    """Run features, snapshot, train and promote as one run."""
+    outcome = run_training_flow(
+        read_customer_files(spark, raw),
+        raw,
+        Stores(log, registry, run_log, output),
+        run_id or new_run_id(),
+        ForestSettings(trees, max_depth),
+    )
+    return asdict(outcome)
+
+
+@_command
+def inference_flow(spark, ids, log, registry, run_log, output, run_id=None, address=CHAMPION_ADDRESS):
+    """Run enrich and score as one run."""
+    stores = Stores(log, registry, run_log, output)
+    return run_inference_flow(spark, ids, stores, run_id or new_run_id(), address)
+
+
+@_command
+def delete(spark, rows, log):
+    """Append tombstones for the customer_id values of a Parquet table."""
+    return upkeep.delete_customers(FeatureLog.existing(spark, log), spark.read.parquet(rows))
+
+
+@_command
+def compact(spark, log, horizon, output):
+    """Write the log anew without copies and without records superseded before the horizon."""
+    upkeep.compact_log(FeatureLog.existing(spark, log), clock_millis(horizon), output)
+
+
+@_command
+def purge(spark, log, output):
+    """Write the log anew without any row of the deleted customers."""
+    return {"purged_customers": upkeep.purge_log(FeatureLog.existing(spark, log), output).count()}
+
+
+@_command
+def refile(spark, log, output):
+    """Write the log anew with every row in the folder of its UTC event time."""
+    upkeep.refile_log(FeatureLog.existing(spark, log), output)
+
+
+@_command
+def stream_features(spark, raw, log, run_log, checkpoint, every=None):
+    """Append raw customer files to the feature log as they land."""
+    ingest_files(spark, raw, log, run_log, checkpoint, every).awaitTermination()
+
+
+@_command
+def stream_records(spark, rows, log, failed, checkpoint, every=None):
+    """Append staged records to the feature log as they arrive, each once."""
+    ingest_record_stream(stream_table(spark, rows), log, failed, checkpoint, every).awaitTermination()
+
+
+@_command
+def stream_online(spark, log, online, checkpoint, every=None):
+    """Keep the latest-value table up to date with the feature log."""
+    records = FeatureLog.existing(spark, log).stream()
+    maintain_online_table(records, online, checkpoint, every).awaitTermination()
+
+
+@_command
+def stream_scores(spark, rows, online, registry, output, checkpoint, every=None):
+    """Score requests as they arrive, with whichever version is champion then."""
+    requests = stream_table(spark, rows)
+    score_request_stream(requests, online, registry, output, checkpoint, every).awaitTermination()
+
+
+@_command
+def stream_training(spark, raw, log, registry, run_log, output, checkpoint, every=None):
+    """Run the training flow whenever raw customer files land."""
+    stores = Stores(log, registry, run_log, output)
+    retrain_on_new_files(spark, raw, stores, checkpoint, every).awaitTermination()
+
+
+@_command
+def query(spark, name, data, output=None):
+    """Run a query over a data folder, and write its result as Parquet or show its first rows."""
+    result = all_queries()[name](spark, data)
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show()
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """The parser of all commands."""
+    parser = argparse.ArgumentParser(prog="ledgerwood", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    for function in _COMMANDS:
+        command = commands.add_parser(
+            function.__name__.replace("_", "-"), help=function.__doc__, description=function.__doc__
+        )
+        command.set_defaults(function=function)
+        for name, parameter in list(inspect.signature(function).parameters.items())[1:]:
+            command.add_argument(
+                f"--{name.replace('_', '-')}",
+                required=parameter.default is parameter.empty,
+                default=argparse.SUPPRESS,
+                **_OPTIONS[name],
+            )
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit code."""
+    options = vars(build_parser().parse_args(argv))
+    function = options.pop("function")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("ledgerwood").setLevel(logging.INFO)
+    try:
+        report = function(build_session(f"ledgerwood {function.__name__}"), **options)
+    except (LedgerwoodError, FileExistsError, FileNotFoundError, ValueError) as error:
+        print(f"ledgerwood: {type(error).__name__}: {error}", file=sys.stderr)
+        return 1
+    if report is not None:
+        print(json.dumps(report))
+    return 0

@@ -1,0 +1,142 @@
+"""Files and folders on any file system that Spark can reach."""
+
+import hashlib
+import json
+import re
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from functools import cached_property
+from os import PathLike
+from typing import Any
+from urllib.parse import quote
+
+from pyspark.sql import SparkSession
+
+_LONGEST_NAME = 160
+
+
+def folder_name(text: str) -> str:
+    """Turn any text, such as a run id, into one visible path segment that no other text has."""
+    name = re.sub(r"\A[._]", lambda first: f"%{ord(first[0]):X}", quote(text, safe="")) or "%"
+    if len(name) > _LONGEST_NAME:
+        return f"{name[:_LONGEST_NAME]}-{hashlib.sha256(name.encode()).hexdigest()[:32]}"
+    return name
+
+
+class Location:
+    """A path with the few operations that Spark's readers and writers don't offer."""
+
+    def __init__(self, spark: SparkSession, uri: "Path"):
+        self.spark = spark
+        self.uri = str(uri).rstrip("/")
+        if not self.uri:
+            raise ValueError("a location must not be empty")
+
+    def __str__(self) -> str:
+        return self.uri
+
+    def __truediv__(self, name: str) -> "Location":
+        return Location(self.spark, f"{self.uri}/{name}")
+
+    @cached_property
+    def _path(self):
+        return self._java("org.apache.hadoop.fs.Path")(self.uri)
+
+    @cached_property
+    def _fs(self):
+        return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)
+
+    @property
+    def parent(self) -> "Location":
+        """The folder that holds this path."""
+        return Location(self.spark, self._fs.makeQualified(self._path).getParent().toString())
+
+    @property
+    def name(self) -> str:
+        """The last segment of the path."""
+        return self.uri.rpartition("/")[2]
+
+    def absolute(self) -> "Location":
+        """The same place with scheme and full path, valid from any working directory."""
+        return self.parent / self.name
+
+    def exists(self) -> bool:
+        """Whether there is a file or a folder here."""
+        return self._fs.exists(self._path)
+
+    def is_folder(self) -> bool:
+        """Whether there is a folder here."""
+        return self._fs.isDirectory(self._path)
+
+    def holds(self, pattern: str) -> bool:
+        """Whether anything in this folder matches a glob pattern."""
+        return bool(self._fs.globStatus((self / pattern)._path))
+
+    def names(self) -> list[str]:
+        """The sorted names in this folder, without those that Spark treats as hidden."""
+        if not self.exists():
+            return []
+        names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
+        return sorted(name for name in names if not name.startswith(("_", ".")))
+
+    def create(self) -> "Location":
+        """Make this folder and its parents."""
+        self._fs.mkdirs(self._path)
+        return self
+
+    def move_to(self, target: "Location") -> None:
+        """Rename to a path that is still free."""
+        if target.exists():
+            raise FileExistsError(target.uri)
+        self._fs.mkdirs(self._fs.makeQualified(target._path).getParent())
+        if not self._fs.rename(self._path, target._path):
+            raise OSError(f"could not move {self} to {target}")
+
+    def copy_to(self, target: "Location") -> None:
+        """Copy a small file or folder. Data is copied with Spark, not with this."""
+        self._java("org.apache.hadoop.fs.FileUtil").copy(
+            self._fs, self._path, target._fs, target._path, False, self._fs.getConf()
+        )
+
+    def read_json(self) -> Any:
+        """The content of a small JSON file."""
+        with closing(self._fs.open(self._path)) as stream:
+            return json.loads(bytes(stream.readAllBytes()))
+
+    def write_json(self, content: Any) -> None:
+        """Write a small new JSON file on one line. It appears whole or not at all."""
+        with self.parent.temporary() as draft:
+            with closing(self._fs.create(draft._path, False)) as stream:
+                stream.write(json.dumps(content).encode())
+            draft.move_to(self)
+
+    @contextmanager
+    def drafted(self) -> Iterator["Location"]:
+        """Give a path in a hidden folder to write to, and move it here if the block ends well."""
+        if self.exists():
+            raise FileExistsError(self.uri)
+        with self.parent.temporary() as hidden:
+            yield hidden / "draft"
+            (hidden / "draft").move_to(self)
+
+    @contextmanager
+    def temporary(self) -> Iterator["Location"]:
+        """Give a fresh hidden path in this folder, and remove what the block leaves at it."""
+        fresh = self / f"_temporary-{uuid.uuid4().hex}"
+        try:
+            yield fresh
+        finally:
+            self._fs.delete(fresh._path, True)
+
+    def until_exit(self, label: str) -> "Location":
+        """Make a fresh folder in this one, which is removed when the Spark application ends."""
+        fresh = (self / f"{label}-{uuid.uuid4().hex}").create()
+        self._fs.deleteOnExit(fresh._path)
+        return fresh
+
+
+Path = str | PathLike | Location

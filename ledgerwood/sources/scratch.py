@@ -1,0 +1,43 @@
+"""Intermediate results that outlive the loss of an executor."""
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ledgerwood.errors import LedgerwoodError
+from ledgerwood.sources.location import Location
+
+
+def work_folder(spark: SparkSession) -> Location:
+    """A new folder under `spark.checkpoint.dir` that lasts as long as the application."""
+    context = spark.sparkContext
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not shared:
+        if context.master.partition("[")[0] != "local":
+            raise LedgerwoodError("set spark.checkpoint.dir to a folder that all executors share")
+        shared = f"file://{tempfile.gettempdir()}"
+    return Location(spark, shared).until_exit("ledgerwood")
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Write rows to a work folder and read them back.
+
+    This cuts the lineage, and it tells Spark how large the rows really are: a join broadcasts them
+    if they are small, and is otherwise a plain shuffle whose hot keys adaptive execution splits.
+    """
+    spark = rows.sparkSession
+    path = str(work_folder(spark) / "rows")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows at hand while a block writes them to several places."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

@@ -1,0 +1,59 @@
+"""Plain Parquet tables."""
+
+from collections.abc import Mapping, Sequence
+from typing import Any
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from ledgerwood.sources.location import Location, Path
+
+_BYTES_PER_BATCH = 64 << 30
+
+
+def table_path(data_dir: Path, name: str) -> str:
+    """Where a data folder keeps a table: NAME.parquet, which is a file or a folder of files."""
+    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
+
+
+def read_table(spark: SparkSession, data_dir: Path, name: str) -> DataFrame:
+    """Read one table of a data folder."""
+    return spark.read.parquet(table_path(data_dir, name))
+
+
+def stream_table(spark: SparkSession, path: Path, schema: StructType | None = None) -> DataFrame:
+    """A Parquet file, or a folder that files keep arriving in, as a stream of bounded batches."""
+    table = Location(spark, path)
+    reader = spark.readStream.schema(schema or spark.read.parquet(table.uri).schema)
+    # A stream takes a folder or a pattern, so a single file is named by a pattern of one choice.
+    source = table if table.is_folder() else table.parent / f"{{{table.name}}}"
+    return reader.option("maxBytesPerTrigger", _BYTES_PER_BATCH).parquet(source.uri)
+
+
+def small_table(
+    spark: SparkSession, schema: StructType | str, rows: Sequence[Mapping[str, Any]] = ()
+) -> DataFrame:
+    """A DataFrame of a few rows, or of none, that needs no Python worker to be read."""
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
+    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)
+
+
+def count_stored(spark: SparkSession, path: Path) -> int:
+    """The number of rows in the Parquet files below a folder. Only their footers are read."""
+    reader = spark.read.schema(StructType()).option("recursiveFileLookup", True)
+    return reader.parquet(str(path)).count()
+
+
+def publish(rows: DataFrame, path: Path, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write a dataset that appears whole or not at all, and read it back.
+
+    A dataset that is already there was finished by an earlier attempt, and stays.
+    """
+    target = Location(rows.sparkSession, path)
+    if not (target / "_SUCCESS").exists():
+        with target.drafted() as draft:
+            rows.write.partitionBy(*partition_by).parquet(draft.uri)
+    return rows.sparkSession.read.schema(rows.schema).parquet(target.uri)

@@ -15,24 +15,27 @@ from ledgerwood.functions.event_time import clock_millis
 from ledgerwood.lifecycle import CHAMPION_ADDRESS, MODEL_NAME
 from ledgerwood.operators.encoding import DECLARED_ENCODING
 from ledgerwood.operators.forest import DEFAULT_SETTINGS, ForestSettings
+from ledgerwood.operators.raw_lines import header_check
+from ledgerwood.operators.snapshot import snapshot as current_records
 from ledgerwood.plans import upkeep
 from ledgerwood.plans.features import encoding_of_run, engineer_features
 from ledgerwood.plans.flows import Stores, run_inference_flow, run_training_flow
 from ledgerwood.plans.inference import enrich_id_files, score_folder
 from ledgerwood.plans.ingest import bulk_load, ingest_records
-from ledgerwood.plans.promotion import promote_runs, roll_back
-from ledgerwood.plans.raw_files import explore_files
+from ledgerwood.plans.promotion import promote_challenger, promote_runs, roll_back
+from ledgerwood.plans.raw_files import explore_files, sort_out_lines
 from ledgerwood.plans.snapshots import unload_training_set
 from ledgerwood.plans.training import train_model
 from ledgerwood.queries.catalog import all_queries
 from ledgerwood.session import build_session
-from ledgerwood.sources.csv_files import read_customer_files
+from ledgerwood.sources.csv_files import read_customer_files, read_id_files, read_lines
 from ledgerwood.sources.feature_log import FeatureLog
 from ledgerwood.sources.registry import ModelRegistry
 from ledgerwood.sources.run_log import Run, new_run_id, read_run_events
 from ledgerwood.sources.saved_model import read_metrics, read_receipts
-from ledgerwood.sources.tables import stream_table
-from ledgerwood.streaming.inference import score_request_stream
+from ledgerwood.storage.scratch import materialize
+from ledgerwood.storage.tables import publish, read_dataset, stream_table
+from ledgerwood.streaming.inference import score_new_files, score_request_stream
 from ledgerwood.streaming.ingest import ingest_files, ingest_record_stream, maintain_online_table
 from ledgerwood.streaming.retraining import retrain_on_new_files
 
@@ -62,7 +65,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "version": {"help": "version number of the model", "type": int},
     "trees": {"help": "number of trees", "type": int},
     "max_depth": {"help": "greatest depth of a tree", "type": int},
-    "every": {"help": "keep running at this interval, like '1 minute' (default: catch up and stop)"},
+    "every": {"help": "keep running at this interval, like '1 minute' (default: catch up once)"},
     "trust_folders": {"help": "skip the hour folders after the cutoff", "action": "store_true"},
     "force": {"help": "roll back even if the champion passes the gate", "action": "store_true"},
     "name": {"help": "one of: %(choices)s", "choices": sorted(all_queries()), "metavar": "NAME"},
@@ -82,6 +85,19 @@ def explore(spark, raw):
     explore_files(spark, raw).orderBy("section", "item").show(1000, truncate=60)
 
 
+@_command
+def check_files(spark, raw, output):
+    """Check the headers of raw customer files, and sort their lines into sound and suspect."""
+    lines = materialize(read_lines(spark, raw))
+    headers = publish(header_check(lines), f"{output}/headers")
+    accepted, quarantine = sort_out_lines(lines, f"{output}/accepted", f"{output}/quarantine")
+    return {
+        "bad_headers": headers.where("status != 'ok'").count(),
+        "accepted_lines": accepted.count(),
+        "quarantined_lines": quarantine.count(),
+    }
+
+
 @_command
 def features(spark, raw, log, run_log, run_id=None, run_time=None, encoding="refit"):
     """Impute and encode raw customer files, and append them to the feature log."""
@@ -95,13 +111,13 @@ def features(spark, raw, log, run_log, run_id=None, run_time=None, encoding="ref
 @_command
 def load(spark, rows, log, run_id=None, run_time=None):
     """Append encoded rows to the feature log unchecked."""
-    return bulk_load(spark.read.parquet(rows), log, run_id or new_run_id(), run_time)
+    return bulk_load(read_dataset(spark, rows), log, run_id or new_run_id(), run_time)
 
 
 @_command
 def ingest(spark, rows, failed, log=None, online=None, run_id=None):
     """Check staged records, and fill the offline store, the online store or both."""
-    records = spark.read.parquet(rows)
+    records = read_dataset(spark, rows)
     return ingest_records(records, run_id or new_run_id(), failed, log_path=log, online_path=online)
 
 
@@ -138,10 +154,18 @@ def promote(spark, models, registry, run_log, run_id=None, model_name=MODEL_NAME
     return promote_runs(ModelRegistry(spark, registry), receipts, metrics, run, model_name)
 
 
+@_command
+def challenge(spark, log, registry, run_log, model_name=MODEL_NAME):
+    """Make the challenger champion if it does better on the current snapshot."""
+    records = current_records(FeatureLog.existing(spark, log).read())
+    run = Run(spark, run_log, new_run_id())
+    return promote_challenger(ModelRegistry(spark, registry), records, run, model_name)
+
+
 @_command
 def rollback(spark, predictions, registry, run_log, model_name=MODEL_NAME, force=False):
     """Go back to an earlier version if the champion misses the gate in production."""
-    judged, run = spark.read.parquet(predictions), Run(spark, run_log, new_run_id())
+    judged, run = read_dataset(spark, predictions), Run(spark, run_log, new_run_id())
     return roll_back(ModelRegistry(spark, registry), judged, run, model_name, force=force)
 
 
@@ -187,16 +211,18 @@ def training_flow(
 
 
 @_command
-def inference_flow(spark, ids, log, registry, run_log, output, run_id=None, address=CHAMPION_ADDRESS):
+def inference_flow(
+    spark, ids, log, registry, run_log, output, run_id=None, address=CHAMPION_ADDRESS
+):
     """Run enrich and score as one run."""
-    stores = Stores(log, registry, run_log, output)
-    return run_inference_flow(spark, ids, stores, run_id or new_run_id(), address)
+    listed, stores = read_id_files(spark, ids), Stores(log, registry, run_log, output)
+    return run_inference_flow(listed, ids, stores, run_id or new_run_id(), address)
 
 
 @_command
 def delete(spark, rows, log):
     """Append tombstones for the customer_id values of a Parquet table."""
-    return upkeep.delete_customers(FeatureLog.existing(spark, log), spark.read.parquet(rows))
+    return upkeep.delete_customers(FeatureLog.existing(spark, log), read_dataset(spark, rows))
 
 
 @_command
@@ -226,7 +252,8 @@ def stream_features(spark, raw, log, run_log, checkpoint, every=None):
 @_command
 def stream_records(spark, rows, log, failed, checkpoint, every=None):
     """Append staged records to the feature log as they arrive, each once."""
-    ingest_record_stream(stream_table(spark, rows), log, failed, checkpoint, every).awaitTermination()
+    records = stream_table(spark, rows)
+    ingest_record_stream(records, log, failed, checkpoint, every).awaitTermination()
 
 
 @_command
@@ -250,6 +277,13 @@ def stream_training(spark, raw, log, registry, run_log, output, checkpoint, ever
     retrain_on_new_files(spark, raw, stores, checkpoint, every).awaitTermination()
 
 
+@_command
+def stream_inference(spark, ids, log, registry, run_log, output, checkpoint, every=None):
+    """Run the inference flow whenever id files land."""
+    stores = Stores(log, registry, run_log, output)
+    score_new_files(spark, ids, stores, checkpoint, every).awaitTermination()
+
+
 @_command
 def query(spark, name, data, output=None):
     """Run a query over a data folder, and write its result as Parquet or show its first rows."""

@@ -31,8 +31,9 @@ def parse_event_time(text: Column | str) -> Column:
 def event_time_text(moment: Column, digits: int = 3) -> Column:
     """Write a moment like 2025-07-01T08:15:00.000Z. Further fraction digits are cut off."""
     plain = moment.cast("string")
+    day, second = F.substring(plain, 1, 10), F.substring(plain, 12, 8)
     fraction = F.rpad(F.substring(plain, 21, 6), digits, "0")
-    return F.concat(F.translate(F.substring(plain, 1, 19), " ", "T"), F.lit("."), fraction, F.lit("Z"))
+    return F.concat(day, F.lit("T"), second, F.lit("."), fraction, F.lit("Z"))
 
 
 def floor_div(number: Column, divisor: int) -> Column:
@@ -73,8 +74,18 @@ def folder_parts(text: Column | str) -> dict[str, Column]:
     }
 
 
+def folder_values(text: str) -> list[str]:
+    """`folder_parts` for an event time held in Python."""
+    return [text[start - 1 : start - 1 + length] for start, length in _FOLDER_SPANS]
+
+
+def folder_of(text: Column | str) -> Column:
+    """The folder that an event time belongs in, like 2025/07/01/08."""
+    return F.concat_ws("/", *folder_parts(text).values())
+
+
 def folder_path() -> Column:
-    """A row's folder columns as one text, like 2025/07/01/08."""
+    """The folder that a row's folder columns name, like 2025/07/01/08."""
     return F.concat_ws("/", *FOLDER_COLUMNS)
 
 

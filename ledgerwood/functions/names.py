@@ -1,4 +1,4 @@
-"""Column names that are made from labels."""
+"""Column names, and how they are made from labels."""
 
 from string import ascii_lowercase, ascii_uppercase
 
@@ -9,9 +9,14 @@ _REPLACED = ascii_uppercase + " "
 _REPLACEMENTS = ascii_lowercase + "_"
 
 
+def plain_name(name: str) -> str:
+    """A column name with A-Z lowered and spaces as underscores."""
+    return name.translate(str.maketrans(_REPLACED, _REPLACEMENTS))
+
+
 def one_hot_name(column: str, label: str) -> str:
-    """The name of a label's 0/1 column: column_label, with A-Z lowered and spaces as underscores."""
-    return f"{column}_{label}".translate(str.maketrans(_REPLACED, _REPLACEMENTS))
+    """The name of a label's 0/1 column."""
+    return plain_name(f"{column}_{label}")
 
 
 def one_hot_name_of(column: Column | str, label: Column | str) -> Column:

@@ -23,6 +23,7 @@ class Step(StrEnum):
     SNAPSHOT = "load_training_data"
     TRAINING = "create_training_job"
     PROMOTION = "check_and_register_model"
+    CHALLENGE = "promote_challenger"
     ROLLBACK = "roll_back_model"
     RAW_IDS = "inference_data"
     ENRICHMENT = "enrich_inference_data"

@@ -9,8 +9,8 @@ from ledgerwood.operators.enrich import requested_part
 from ledgerwood.operators.running import SUM, with_running
 from ledgerwood.operators.snapshot import snapshot
 from ledgerwood.schema import FEATURES
-from ledgerwood.sources.scratch import materialize
-from ledgerwood.sources.tables import small_table
+from ledgerwood.storage.scratch import materialize
+from ledgerwood.storage.tables import small_table
 
 _HISTOGRAM = "feature string, value int, training bigint, serving bigint"
 

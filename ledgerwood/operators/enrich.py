@@ -4,25 +4,30 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwood.functions.event_time import hour_text
+from ledgerwood.operators.key_filter import KeyFilter
 from ledgerwood.operators.running import MAX, with_running
-from ledgerwood.operators.skew import KeyProfile
+from ledgerwood.operators.skew import HotKeys, salted_join
 from ledgerwood.operators.snapshot import newest_records, snapshot, write_stamp
 from ledgerwood.schema import FEATURES, RECORD_COLUMNS, STATE_COLUMNS
+from ledgerwood.storage.scratch import materialize
 
 MATCHED = "matched"
 
 
 def requested_part(log: DataFrame, requests: DataFrame) -> DataFrame:
-    """The log, without the customers that nobody asked for if those can be dropped at the scan."""
-    return KeyProfile.of(requests).narrow(log)
+    """The log without nearly all the customers that nobody asked for. Nothing of it is shuffled."""
+    return KeyFilter(requests).maybe_in(log)
+
+
+def requested_only(records: DataFrame, requests: DataFrame) -> DataFrame:
+    """Of records with one row per customer, exactly those of the requested customers."""
+    # Spark would push a semi join down to the log's rows, where a hot customer loads one task.
+    return records.join(requests.select("customer_id").distinct(), "customer_id")
 
 
 def requested_records(log: DataFrame, requests: DataFrame) -> DataFrame:
     """The current record of each requested customer, and of nobody else."""
-    profile = KeyProfile.of(requests)
-    if profile.fits_broadcast:
-        return snapshot(profile.restrict(log))
-    return profile.restrict(snapshot(log))
+    return requested_only(snapshot(requested_part(log, requests)), requests)
 
 
 def enrich(requests: DataFrame, log: DataFrame, how: str = "inner") -> DataFrame:
@@ -30,19 +35,17 @@ def enrich(requests: DataFrame, log: DataFrame, how: str = "inner") -> DataFrame
 
     Requests without a current record are dropped, or kept with nulls if `how` is 'left'.
     """
-    profile = KeyProfile.of(requests)
-    return profile.join(snapshot(profile.narrow(log)), how)
+    return salted_join(requests, snapshot(requested_part(log, requests)), how)
 
 
 def enrich_with_status(requests: DataFrame, log: DataFrame) -> DataFrame:
     """Every request, with a `status` that says why it has features or why it has none."""
-    profile = KeyProfile.of(requests)
-    records = newest_records(profile.narrow(log)).selectExpr(
+    records = newest_records(requested_part(log, requests)).selectExpr(
         "customer_id",
         "is_deleted",
         *(f"if(is_deleted, NULL, {column}) AS {column}" for column in RECORD_COLUMNS),
     )
-    return profile.join(records, "left").select(
+    return salted_join(requests, records, "left").select(
         *requests.columns, _match_status().alias("status"), *RECORD_COLUMNS
     )
 
@@ -100,7 +103,8 @@ def enrich_as_of(requests: DataFrame, log: DataFrame, cutoff: Column) -> DataFra
     )
     has_id = F.col("customer_id").isNotNull()
     timeline = written.unionByName(asked.where(has_id), allowMissingColumns=True)
-    profile = KeyProfile.of(timeline)
+    hot = HotKeys.of(log.select("customer_id").union(requests.select("customer_id")))
+    is_hot = hot.holds_row()
 
     so_far = (
         Window.partitionBy("customer_id")
@@ -108,14 +112,13 @@ def enrich_as_of(requests: DataFrame, log: DataFrame, cutoff: Column) -> DataFra
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     answered = (
-        timeline.where(~profile.is_hot())
+        timeline.where(~is_hot)
         .select("request", F.max("record").over(so_far).alias("newest"))
         .where(F.col("request").isNotNull())
         .unionByName(asked.where(~has_id).select("request"), allowMissingColumns=True)
     )
-    if profile.slices:
-        hot = profile.is_hot()
-        answered = answered.union(_answer_by_hour(asked.where(hot), timeline.where(hot)))
+    if hot:
+        answered = answered.union(_answer_by_hour(asked.where(is_hot), timeline.where(is_hot)))
     return answered.selectExpr(
         "request.*",
         "coalesce(NOT newest.is_deleted, false) AS is_matched",
@@ -127,7 +130,7 @@ def _answer_by_hour(asked: DataFrame, timeline: DataFrame) -> DataFrame:
     """The lookup for hot customers: one row per instant, carried along an hour at a time."""
     instants = timeline.groupBy("customer_id", "time").agg(F.max("record").alias("record"))
     answers = with_running(
-        instants,
+        materialize(instants),
         MAX,
         {"newest": F.col("record")},
         keys=["customer_id"],

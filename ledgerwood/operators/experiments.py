@@ -9,6 +9,7 @@ from ledgerwood.functions.addresses import bucket_and_path
 from ledgerwood.functions.barrier import computed_once
 from ledgerwood.functions.outcomes import passes_gate
 from ledgerwood.operators.running import with_position
+from ledgerwood.storage.scratch import materialize
 
 # The fields of the JSON receipt that a training job leaves behind.
 RECEIPT_FIELDS = ("run_name", "run_id", "experiment_name", "artifact_uri", "sm_job_name")
@@ -89,10 +90,9 @@ def leaderboard(metrics: DataFrame, versions: DataFrame) -> DataFrame:
         "macro_f1": "macro avg_f1-score",
         "weighted_f1": "weighted avg_f1-score",
     }
-    runs = with_position(
-        final_metrics(metrics, shown), [F.desc_nulls_last("accuracy"), "training_run_id"], "position"
-    )
-    ranks = runs.groupBy("accuracy").agg(F.min("position").alias("accuracy_rank"))
+    best_first = [F.desc_nulls_last("accuracy"), "training_run_id"]
+    runs = with_position(final_metrics(metrics, shown), best_first, "position")
+    ranks = materialize(runs.groupBy("accuracy").agg(F.min("position").alias("accuracy_rank")))
     registered = versions.select("training_run_id", F.lit(True).alias("is_registered")).distinct()
     return (
         runs.drop("position")

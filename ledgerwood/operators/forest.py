@@ -22,8 +22,9 @@ from ledgerwood.functions.names import quoted
 from ledgerwood.functions.outcomes import is_labelled
 from ledgerwood.operators.split import SEED
 from ledgerwood.schema import CATEGORICAL_COLUMNS, CLASSES, FEATURES, MISSING_TEXT, NUMBER_COLUMNS
+from ledgerwood.storage.scratch import cached
 
-_ROWS_PER_PARTITION = 200_000
+_ROWS_PER_PARTITION = 100_000
 _MIN_PARTITIONS = 8
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "vals": list(CLASSES)}}
 
@@ -65,8 +66,11 @@ def fit_forest(
     settings: ForestSettings = DEFAULT_SETTINGS,
 ) -> FittedForest:
     """Fit a forest on the labelled ones among records with one row per customer, null as 0."""
-    examples, row_count = _examples(records, "customer_id")
-    model = settings.classifier().fit(examples.select(_vector(features).alias("features"), "label"))
+    inputs = records.select("customer_id", "target", *map(quoted, features))
+    examples, row_count = _examples(inputs, "customer_id")
+    with cached(examples):
+        vectors = examples.select(_vector(features).alias("features"), "label")
+        model = settings.classifier().fit(vectors)
     return FittedForest(model, tuple(features), records, row_count)
 
 
@@ -91,7 +95,8 @@ def fit_raw_model(raw: DataFrame, settings: ForestSettings = DEFAULT_SETTINGS) -
         IndexToString(inputCol="prediction", outputCol="predicted", labels=list(CLASSES)),
     ]
     examples, _ = _examples(raw, "row_id")
-    return Pipeline(stages=stages).fit(examples)
+    with cached(examples):
+        return Pipeline(stages=stages).fit(examples)
 
 
 def score_raw_rows(model: PipelineModel, raw: DataFrame) -> DataFrame:

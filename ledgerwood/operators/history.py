@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwood.functions.event_time import MILLIS_PER_HOUR, floor_div
-from ledgerwood.operators.skew import KeyProfile
+from ledgerwood.operators.skew import HotKeys
 from ledgerwood.operators.snapshot import greatest_per_key, write_stamp
 from ledgerwood.schema import RECORD_KEY, STATE_COLUMNS, WRITE_ORDER
-from ledgerwood.sources.scratch import materialize
+from ledgerwood.storage.scratch import materialize
 
 _RUN_COLUMNS = ("customer_id", "valid_from", "valid_to", "record_id", "write_count", "state")
 
@@ -49,18 +49,18 @@ def state_intervals(log: DataFrame) -> DataFrame:
     records = log.select(
         *RECORD_KEY, F.when(~F.col("is_deleted"), F.struct(*STATE_COLUMNS)).alias("state")
     )
-    profile = KeyProfile.of(log)
-    runs = _runs(records.where(~profile.is_hot()), ["customer_id"]).select(*_RUN_COLUMNS)
-    if profile.slices:
-        hot = greatest_per_key(
-            records.where(profile.is_hot()), ["customer_id", "write_time"], ["record_id"]
+    hot = HotKeys.of(log)
+    runs = _runs(records.where(~hot.holds_row()), ["customer_id"]).select(*_RUN_COLUMNS)
+    if hot:
+        writes = greatest_per_key(
+            records.where(hot.holds_row()), ["customer_id", "write_time"], ["record_id"]
         ).withColumn("hour", floor_div(F.col("write_time"), MILLIS_PER_HOUR))
-        runs = runs.unionByName(_stitched(_runs(hot, ["customer_id", "hour"])))
+        runs = runs.unionByName(_stitched(materialize(_runs(writes, ["customer_id", "hour"]))))
     return runs.where(F.col("state").isNotNull()).select(*_RUN_COLUMNS[:-1], "state.*")
 
 
 def _runs(records: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Collapse each group's records into runs of an equal state. Being deleted is the null state."""
+    """Collapse each group's records into runs of one state. Being deleted is the null state."""
     in_order = Window.partitionBy(*group).orderBy(*WRITE_ORDER)
     whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (

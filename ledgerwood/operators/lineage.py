@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgerwood.functions.entries import first_entry
 from ledgerwood.lifecycle import Step
 from ledgerwood.operators.runs import successes
-from ledgerwood.sources.scratch import materialize
+from ledgerwood.storage.scratch import materialize
 
 _RESULT = ["run_id", "asset"]
 _ANCESTOR = ["ancestor_run_id", "ancestor_asset"]

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerwood.functions.event_time import MILLIS_PER_DAY, floor_div, folder_parts, folder_path
+from ledgerwood.functions.event_time import MILLIS_PER_DAY, floor_div, folder_of, folder_path
 from ledgerwood.operators.snapshot import snapshot, write_stamp
 from ledgerwood.schema import FEATURES, FOLDER_COLUMNS, RECORD_KEY, STATE_COLUMNS, WRITE_ORDER
-from ledgerwood.sources.scratch import materialize
+from ledgerwood.storage.scratch import materialize
 
 
 def tied_writes(log: DataFrame) -> DataFrame:
@@ -71,36 +71,32 @@ def summarise_appends(log: DataFrame) -> DataFrame:
         F.count("*").alias("row_count"),
         F.expr(f"if(bool_and(is_deleted), '', concat_ws(',', {absent})) AS missing_features"),
     )
-    per_customer = (
+    records = (
         log.select(*RECORD_KEY, "is_deleted")
         .distinct()
-        .groupBy("customer_id", "write_time")
+        .groupBy("write_time")
         .agg(
-            F.count("*").alias("records"),
+            F.count("*").alias("record_count"),
             F.count_if("is_deleted").alias("tombstones"),
-            F.max_by("is_deleted", "record_id").alias("ends_deleted"),
+            F.count_distinct("customer_id").alias("customer_count"),
         )
     )
-    # A customer is down to one row per append here, however many records they have.
-    appends = Window.partitionBy("customer_id").orderBy("write_time")
+    # A customer counts once at their first write and, if they are live, once at their last.
+    ends = """stack(2, first_write, 1, 0, newest.write_time, 0, int(NOT newest.is_deleted))
+        AS (write_time, is_new, is_current)"""
     customers = (
-        per_customer.withColumns(
-            {
-                "is_first": F.lag("write_time").over(appends).isNull(),
-                "is_last": F.lead("write_time").over(appends).isNull(),
-            }
-        )
-        .groupBy("write_time")
+        log.groupBy("customer_id")
         .agg(
-            F.sum("records").alias("record_count"),
-            F.sum("tombstones").alias("tombstones"),
-            F.count("*").alias("customer_count"),
-            F.count_if("is_first").alias("new_customers"),
-            F.expr("count_if(is_last AND NOT ends_deleted) AS still_current"),
+            F.min("write_time").alias("first_write"),
+            F.max(write_stamp("is_deleted")).alias("newest"),
         )
+        .selectExpr(ends)
+        .groupBy("write_time")
+        .agg(F.sum("is_new").alias("new_customers"), F.sum("is_current").alias("still_current"))
     )
-    return rows.join(customers, "write_time").select(
-        "write_time", "row_count", *customers.columns[1:], "missing_features"
+    counts = records.join(customers, "write_time", "left").fillna(0)
+    return rows.join(counts, "write_time").select(
+        "write_time", "row_count", *counts.columns[1:], "missing_features"
     )
 
 
@@ -126,11 +122,9 @@ def freshness(log: DataFrame, requests: DataFrame) -> DataFrame:
 
 def folder_moves(log: DataFrame) -> DataFrame:
     """Rows and customers by the folder they are in and the folder their event time calls for."""
+    folders = folder_path().alias("old_folder"), folder_of("created_time").alias("new_folder")
     return (
-        log.groupBy(
-            folder_path().alias("old_folder"),
-            F.concat_ws("/", *folder_parts("created_time").values()).alias("new_folder"),
-        )
+        log.groupBy(*folders)
         .agg(
             F.count("*").alias("row_count"),
             F.count_distinct("customer_id").alias("customer_count"),

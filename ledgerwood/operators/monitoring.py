@@ -10,7 +10,7 @@ from ledgerwood.operators.enrich import requested_part
 from ledgerwood.operators.experiments import final_metrics, finished_runs
 from ledgerwood.operators.snapshot import snapshot
 from ledgerwood.schema import ONE_HOT_COLUMNS
-from ledgerwood.sources.scratch import materialize
+from ledgerwood.storage.scratch import materialize
 
 
 def outcome_counts() -> list[Column]:

@@ -2,13 +2,14 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import FractionalType, IntegralType, StringType, StructType
+from pyspark.sql.types import DataType, FractionalType, IntegralType, StringType, StructType
 
 from ledgerwood.errors import SchemaMismatch
 from ledgerwood.functions.csv_text import is_blank
 from ledgerwood.functions.event_time import (
     epoch_millis,
     event_time_text,
+    folder_of,
     folder_parts,
     from_epoch_millis,
     parse_event_time,
@@ -17,7 +18,7 @@ from ledgerwood.functions.names import quoted
 from ledgerwood.operators.profile import null_counts
 from ledgerwood.operators.snapshot import first_per_key
 from ledgerwood.schema import ENVELOPE_COLUMNS, FEATURE_DEFINITIONS, FEATURE_ROLES, LOG_SCHEMA
-from ledgerwood.sources.tables import small_table
+from ledgerwood.storage.tables import small_table
 
 _FEATURE_TYPES = {StringType: "String", IntegralType: "Integral", FractionalType: "Fractional"}
 _DEFINITION_REPORT = (
@@ -28,13 +29,8 @@ _DEFINITION_REPORT = (
 
 def feature_definitions(schema: StructType) -> dict[str, str | None]:
     """The store's type for each content column of a dataset; None where the store has none."""
-    return {
-        field.name: next(
-            (name for kind, name in _FEATURE_TYPES.items() if isinstance(field.dataType, kind)), None
-        )
-        for field in schema
-        if field.name not in ENVELOPE_COLUMNS
-    }
+    content = (field for field in schema if field.name not in ENVELOPE_COLUMNS)
+    return {field.name: _feature_type(field.dataType) for field in content}
 
 
 def check_definitions(schema: StructType) -> None:
@@ -109,24 +105,25 @@ def in_log_schema(rows: DataFrame) -> DataFrame:
     )
 
 
-def with_folders(rows: DataFrame) -> DataFrame:
-    """Add the folder columns: the UTC hour of `created_time`, or nulls if that is no event time."""
-    is_valid = parse_event_time("created_time").isNotNull()
-    return (
-        rows.withColumn("_event_time", F.when(is_valid, F.col("created_time")))
-        .withColumns(folder_parts("_event_time"))
-        .drop("_event_time")
-    )
-
-
 def as_log_rows(rows: DataFrame, write_time: Column, *, deleted: bool = False) -> DataFrame:
-    """Add the audit and folder columns to rows that have a `created_time`."""
+    """Add the audit and folder columns to rows whose `created_time` is known to be valid."""
     audit = {
         "api_invocation_time": write_time.cast("bigint"),
         "write_time": write_time.cast("bigint"),
         "is_deleted": F.lit(deleted),
     }
-    return with_folders(rows.withColumns(audit))
+    return rows.withColumns(audit | folder_parts("created_time"))
+
+
+def as_unchecked_log_rows(rows: DataFrame, write_time: Column) -> DataFrame:
+    """`as_log_rows` for any rows. Those without a valid event time get null folder columns."""
+    is_valid = parse_event_time("created_time").isNotNull()
+    return (
+        as_log_rows(rows, write_time)
+        .withColumn("_event_time", F.when(is_valid, F.col("created_time")))
+        .withColumns(folder_parts("_event_time"))
+        .drop("_event_time")
+    )
 
 
 def as_new_records(rows: DataFrame, millis: Column, *, deleted: bool = False) -> DataFrame:
@@ -156,8 +153,11 @@ def normalised_event_times(records: DataFrame) -> DataFrame:
             event_time_text(moment).alias("iso_millis"),
             event_time_text(moment, digits=6).alias("iso_micros"),
             epoch_millis(moment).alias("epoch_millis"),
-            F.when(
-                moment.isNotNull(), F.concat_ws("/", *folder_parts("created_time").values())
-            ).alias("folder"),
+            F.when(moment.isNotNull(), folder_of("created_time")).alias("folder"),
         )
     )
+
+
+def _feature_type(data_type: DataType) -> str | None:
+    names = (name for kind, name in _FEATURE_TYPES.items() if isinstance(data_type, kind))
+    return next(names, None)

@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerwood.sources.scratch import materialize
+from ledgerwood.session import HOT_KEY_ROWS
+from ledgerwood.storage.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -40,15 +41,9 @@ def with_running(
     earlier_blocks = (
         Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     )
-    carried = (
-        blocked.groupBy(*keys, "_block")
-        .agg(*(fold.aggregate(value).alias(name) for name, value in values.items()))
-        .select(
-            *keys,
-            "_block",
-            *(fold.aggregate(name).over(earlier_blocks).alias(f"_before_{name}") for name in values),
-        )
-    )
+    totals = (fold.aggregate(value).alias(name) for name, value in values.items())
+    before = (fold.aggregate(name).over(earlier_blocks).alias(f"_before_{name}") for name in values)
+    carried = blocked.groupBy(*keys, "_block").agg(*totals).select(*keys, "_block", *before)
     in_block = (
         Window.partitionBy(*keys, "_block")
         .orderBy(*order)
@@ -63,12 +58,22 @@ def with_running(
     )
 
 
-def with_position(rows: DataFrame, order: Sequence[str | Column], name: str) -> DataFrame:
-    """Number all rows from 1 along a total order, in blocks that Spark's range sampling evens out."""
+def with_position(
+    rows: DataFrame, order: Sequence[str | Column], name: str, per: Sequence[str] = ()
+) -> DataFrame:
+    """Number the rows from 1 along a total order, all together or within each `per` group.
+
+    The rows are stored and counted first. If they are too many for one task, they are numbered in
+    blocks that Spark's range partitioning evens out.
+    """
+    stored = materialize(rows)
+    if stored.count() <= HOT_KEY_ROWS.of(rows.sparkSession):
+        place = F.row_number().over(Window.partitionBy(*per).orderBy(*order))
+        return stored.coalesce(1).withColumn(name, place.cast("bigint"))
     ranged = materialize(
-        rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+        stored.repartitionByRange(*per, *order).withColumn("_range", F.spark_partition_id())
     )
     numbered = with_running(
-        ranged, SUM, {name: F.lit(1)}, keys=[], order=order, block=F.col("_range")
+        ranged, SUM, {name: F.lit(1)}, keys=per, order=order, block=F.col("_range")
     )
     return numbered.drop("_range")

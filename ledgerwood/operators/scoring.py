@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from ledgerwood.errors import ModelNotFound, TooLarge
 from ledgerwood.functions.names import quoted
 from ledgerwood.functions.outcomes import is_labelled, is_right, passes_gate, prediction_of
-from ledgerwood.operators.enrich import requested_records
-from ledgerwood.operators.skew import KeyProfile
+from ledgerwood.operators.enrich import requested_only, requested_part, requested_records
+from ledgerwood.operators.skew import salted_join
 
 # A node takes 40 bytes in the broadcast.
 MAX_FOREST_NODES = 5_000_000
@@ -58,31 +58,37 @@ class Forest:
         )
         return cls(tuple(features), nodes.sparkSession.sparkContext.broadcast(arrays))
 
-    def score(self) -> Column:
-        """The mean share of class '1' in the leaves that a row reaches, null features as 0."""
+    def score(self, only: Column | None = None) -> Column:
+        """The mean share of class '1' in the leaves that a row reaches, null features as 0.
+
+        Rows for which `only` is false are passed over, and get null.
+        """
         arrays = self.arrays
 
         # Being nested, this is sent by value, and executors don't need this package installed.
         @F.arrow_udf("double")
-        def forest_score(*columns: pa.Array) -> pa.Array:
+        def forest_score(wanted: pa.Array, *columns: pa.Array) -> pa.Array:
             trees, tested, thresholds, children, shares = arrays.value
-            size = len(columns[0])
-            values = np.concatenate([column.fill_null(0) for column in columns], dtype=np.float64)
-            starts, rows = tested * size, np.arange(size)
-            total = np.zeros(size)
+            is_wanted = wanted.fill_null(False).to_numpy(zero_copy_only=False)
+            rows = np.flatnonzero(is_wanted)
+            values = np.array([column.fill_null(0) for column in columns], np.float64).ravel()
+            starts = tested * len(wanted)
+            total = np.zeros(len(rows))
             for root, depth in trees:
                 at = root
                 for _ in range(depth):
-                    goes_left = values[starts[at] + rows] <= thresholds[at]
-                    at = children[2 * at + goes_left]
-                total += shares[at]
-            return pa.array(total / len(trees))
+                    goes_left = values.take(starts.take(at) + rows) <= thresholds.take(at)
+                    at = children.take(2 * at + goes_left)
+                total += shares.take(at)
+            scores = np.zeros(len(wanted))
+            scores[rows] = total / len(trees)
+            return pa.array(scores, mask=~is_wanted)
 
-        return forest_score(*(map(quoted, self.features) if self.features else [F.lit(0)]))
+        return forest_score(F.lit(True) if only is None else only, *map(quoted, self.features))
 
-    def prediction(self) -> Column:
-        """The predicted class, 0.0 or 1.0."""
-        return prediction_of(self.score())
+    def prediction(self, only: Column | None = None) -> Column:
+        """The class that `score` stands for, 0.0 or 1.0."""
+        return prediction_of(self.score(only))
 
 
 def _depth(root: int, children: np.ndarray, is_leaf: np.ndarray) -> int:
@@ -110,15 +116,14 @@ def score_requests(requests: DataFrame, records: DataFrame, forest: Forest) -> D
 
     A customer is scored once, however often they are asked for.
     """
-    profile = KeyProfile.of(requests)
-    scored = profile.restrict(records).select(
+    scored = requested_only(requested_part(records, requests), requests).select(
         "customer_id",
         F.lit("scored").alias("status"),
         "record_id",
         forest.prediction().alias("prediction"),
     )
     return (
-        profile.join(scored, "left")
+        salted_join(requests, scored, "left")
         .select(*requests.columns, "status", "record_id", "prediction")
         .fillna({"status": "no_features"})
     )
@@ -171,15 +176,11 @@ def rescore_changed(records: DataFrame, previous: DataFrame, forest: Forest) ->
     paired = records.join(
         previous.select("customer_id", "prediction", "scored_millis"), "customer_id", "left"
     )
-    is_current = (F.col("scored_millis") >= F.col("write_time")).eqNullSafe(True)
-    kept = paired.where(is_current).withColumn("action", F.lit("kept"))
-    scored = paired.where(~is_current).withColumns(
-        {
-            "action": F.lit("scored"),
-            "prediction": forest.prediction(),
-            "scored_millis": F.col("write_time"),
-        }
-    )
-    return kept.unionByName(scored).select(
-        "customer_id", "record_id", "action", "prediction", "scored_millis"
+    is_stale = F.expr("scored_millis IS NULL OR scored_millis < write_time")
+    return paired.select(
+        "customer_id",
+        "record_id",
+        F.when(is_stale, "scored").otherwise("kept").alias("action"),
+        F.coalesce(forest.prediction(only=is_stale), "prediction").alias("prediction"),
+        F.greatest("scored_millis", "write_time").alias("scored_millis"),
     )

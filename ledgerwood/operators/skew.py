@@ -1,4 +1,4 @@
-"""Joins that hold up when one key, such as a shared account, has a large part of the rows."""
+"""Keys, such as a shared account, that have too large a part of the rows for one task."""
 
 from dataclasses import dataclass
 from math import ceil
@@ -6,80 +6,67 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Session settings, with their defaults. A key with more rows than the first is cut into slices of
-# about that size. A key list is broadcast only if it takes no more bytes than the second.
-HOT_KEY_ROWS = "spark.ledgerwood.hotKeyRows"
-BROADCAST_BYTES = "spark.ledgerwood.broadcastBytes"
-_DEFAULTS = {HOT_KEY_ROWS: 100_000, BROADCAST_BYTES: 64 << 20}
+from ledgerwood.session import HOT_KEY_ROWS
 
 # Only the largest keys are cut. Any key after them has less than a thousandth of the rows, and
 # takes the ordinary path.
 _MAX_HOT_KEYS = 1000
 _MAX_SLICES = 4096
-_BYTES_PER_HASHED_KEY = 48
+# How often a key that is just hot shows up among the keys that are counted.
+_SIGHTINGS = 200
 
 
 @dataclass(frozen=True)
-class KeyProfile:
-    """How the rows of a table are spread over a text key."""
+class HotKeys:
+    """The hot values of a text key, each with the number of slices that its rows call for."""
 
-    rows: DataFrame
     key: str
     slices: dict[str, int]
-    fits_broadcast: bool
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str = "customer_id") -> "KeyProfile":
-        """Find the hot keys and the size of the key list, in one pass over the key column."""
-        hot_rows, broadcast_bytes = (
-            int(rows.sparkSession.conf.get(setting, str(default)))
-            for setting, default in _DEFAULTS.items()
-        )
-        # All ordinary keys fall into one group, whose hot_key is null and which sorts first.
-        groups = (
-            rows.where(F.col(key).isNotNull())
+    def of(cls, rows: DataFrame, key: str = "customer_id") -> "HotKeys":
+        """Estimate them from a thinned-out scan of the key column.
+
+        The estimate decides only which way a key's rows take. Either gives the same, whole result.
+        """
+        hot_rows = HOT_KEY_ROWS.of(rows.sparkSession)
+        rate = min(1.0, _SIGHTINGS / hot_rows)
+        largest = (
+            rows.select(key)
+            .dropna()
+            .sample(rate, seed=0)
             .groupBy(key)
-            .count()
-            .groupBy(F.when(F.col("count") > hot_rows, F.col(key)).alias("hot_key"))
-            .agg(
-                F.sum("count").alias("rows"),
-                F.sum(F.octet_length(key) + _BYTES_PER_HASHED_KEY).alias("bytes"),
-            )
-            .orderBy(F.col("hot_key").isNotNull(), F.desc("rows"))
-            .take(_MAX_HOT_KEYS + 1)
+            .agg((F.count("*") / (rate * hot_rows)).alias("load"))
+            .where("load > 1")
+            .orderBy(F.desc("load"))
+            .take(_MAX_HOT_KEYS)
         )
-        slices = {
-            group.hot_key: min(ceil(group.rows / hot_rows), _MAX_SLICES)
-            for group in groups
-            if group.hot_key is not None
-        }
-        saw_all = len(groups) <= _MAX_HOT_KEYS
-        is_small = sum(group.bytes for group in groups) <= broadcast_bytes
-        return cls(rows, key, slices, saw_all and is_small)
+        return cls(key, {value: min(ceil(load), _MAX_SLICES) for value, load in largest})
 
-    def is_hot(self) -> Column:
+    def __bool__(self) -> bool:
+        return bool(self.slices)
+
+    def holds_row(self) -> Column:
         """Whether a row has one of the hot keys; false for a null key."""
         return F.col(self.key).isNotNull() & F.col(self.key).isin(list(self.slices))
 
-    def restrict(self, lookup: DataFrame) -> DataFrame:
-        """The rows of a table whose key the profiled rows have."""
-        keys = self.rows.select(self.key).distinct()
-        return lookup.join(F.broadcast(keys) if self.fits_broadcast else keys, self.key, "left_semi")
-
-    def narrow(self, table: DataFrame) -> DataFrame:
-        """`restrict` if that can be done right at the scan, without a shuffle; else the table."""
-        return self.restrict(table) if self.fits_broadcast else table
 
-    def join(self, lookup: DataFrame, how: str) -> DataFrame:
-        """Join the profiled rows, 'inner' or 'left', with a table that has one row per key.
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, how: str, key: str = "customer_id"
+) -> DataFrame:
+    """Join rows, 'inner' or 'left', with a table that has one row per key.
 
-        The rows of a hot key are dealt to its slices by the partition they come from, which also
-        spreads rows that are all alike and gives the same deal when a task is run again.
-        """
-        if not self.slices:
-            return self.rows.join(lookup, self.key, how)
-        slices_by_key = F.map_from_arrays(F.lit([*self.slices]), F.lit([*self.slices.values()]))
-        slices = F.when(self.is_hot(), slices_by_key[F.col(self.key)]).otherwise(1)
-        dealt = self.rows.withColumn("_slice", F.spark_partition_id() % slices)
-        copied = lookup.withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
-        return dealt.join(copied, [self.key, "_slice"], how).drop("_slice")
+    A hot key's rows are dealt to its slices by their content and the partition they come from.
+    That also spreads rows that are all alike, and gives the same deal when a task is run again.
+    Rows without a key match nothing, so they are dealt out freely.
+    """
+    hot = HotKeys.of(rows.fillna("", key), key)
+    if not hot:
+        return rows.join(lookup, key, how)
+    slices_by_key = F.map_from_arrays(F.lit([*hot.slices]), F.lit([*hot.slices.values()]))
+    slices = F.when(hot.holds_row(), slices_by_key[F.col(key)]).otherwise(1)
+    lot = F.hash(F.spark_partition_id(), "*")
+    own_slice = F.when(F.col(key).isNull(), lot).otherwise(F.pmod(lot, slices))
+    dealt = rows.withColumn("_slice", own_slice)
+    copied = lookup.withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+    return dealt.join(copied, [key, "_slice"], how).drop("_slice")

@@ -97,6 +97,7 @@ def changes_between(log: DataFrame, old_cutoff: str, new_cutoff: str) -> DataFra
         f"if(old.{column} <=> new.{column}, NULL, '{column}')" for column in sorted(STATE_COLUMNS)
     )
     was_there, is_there = F.col("old_record_id").isNotNull(), F.col("new_record_id").isNotNull()
+    in_both = was_there & is_there
     return (
         log.where(F.col("created_time") <= max(old_cutoff, new_cutoff))
         .withColumn("record", write_stamp("is_deleted", *STATE_COLUMNS))
@@ -108,7 +109,7 @@ def changes_between(log: DataFrame, old_cutoff: str, new_cutoff: str) -> DataFra
             "if(new.is_deleted, NULL, new.record_id) AS new_record_id",
             f"concat_ws(',', {differing}) AS differing",
         )
-        .where(F.when(was_there & is_there, F.col("differing") != "").otherwise(was_there | is_there))
+        .where((was_there != is_there) | (in_both & (F.col("differing") != "")))
         .select(
             "customer_id",
             F.when(~was_there, "added")
@@ -117,7 +118,7 @@ def changes_between(log: DataFrame, old_cutoff: str, new_cutoff: str) -> DataFra
             .alias("change_kind"),
             "old_record_id",
             "new_record_id",
-            F.when(was_there & is_there, F.col("differing")).alias("changed_columns"),
+            F.when(in_both, F.col("differing")).alias("changed_columns"),
         )
     )
 

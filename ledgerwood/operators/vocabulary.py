@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerwood.functions.names import one_hot_name_of
 from ledgerwood.operators.impute import impute
+from ledgerwood.operators.running import with_position
 from ledgerwood.schema import CATEGORICAL_COLUMNS, DECLARED_LABELS, ONE_HOT_COLUMNS
 
 
@@ -28,23 +29,26 @@ def is_declared_label() -> Column:
 def fit_vocabulary(
     rows: DataFrame, per: Sequence[str] = (), columns: Sequence[str] = CATEGORICAL_COLUMNS
 ) -> DataFrame:
-    """The vocabulary of the rows, or one for each group of the `per` columns."""
-    counts = label_rows(rows, per, columns).groupBy(*per, "column_name", "label").count()
-    return rank_labels(counts.withColumnRenamed("count", "row_count"), per)
+    """Each column's labels, numbered from 0 with the most frequent first, and their one-hot names.
 
-
-def rank_labels(counts: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """Number each column's labels from 0, most frequent first, and name their one-hot columns.
-
-    The last label gets no column: its rows are all zeros, which keeps the columns independent.
+    There is one vocabulary for each group of the `per` columns. A column's last label gets no
+    name: its rows are all zeros, which keeps the one-hot columns independent.
     """
-    ranking = Window.partitionBy(*per, "column_name").orderBy(F.desc("row_count"), "label")
-    return counts.withColumns(
-        {
-            "label_index": F.row_number().over(ranking) - 1,
-            "is_kept": F.lead("label").over(ranking).isNotNull(),
-        }
-    ).withColumn("one_hot_name", F.when(F.col("is_kept"), one_hot_name_of("column_name", "label")))
+    group = [*per, "column_name"]
+    counts = (
+        label_rows(rows, per, columns)
+        .groupBy(*group, "label")
+        .agg(F.count("*").alias("row_count"))
+    )
+    ranked = with_position(counts, [F.desc("row_count"), "label"], "place", per=group)
+    sizes = ranked.groupBy(*group).agg(F.count("*").alias("label_count"))
+    is_kept = F.col("place") < F.col("label_count")
+    return ranked.join(sizes, group).select(
+        *counts.columns,
+        (F.col("place") - 1).cast("int").alias("label_index"),
+        is_kept.alias("is_kept"),
+        F.when(is_kept, one_hot_name_of("column_name", "label")).alias("one_hot_name"),
+    )
 
 
 def name_collisions(rows: DataFrame) -> DataFrame:

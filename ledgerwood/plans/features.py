@@ -1,6 +1,8 @@
 """From raw customer data to appends in the feature log."""
 
-from datetime import datetime
+from contextlib import AbstractContextManager
+from datetime import date, datetime, time
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,15 +13,12 @@ from ledgerwood.operators.encoding import OneHotEncoding, encode_declared
 from ledgerwood.operators.impute import impute
 from ledgerwood.operators.records import as_new_records
 from ledgerwood.schema import RAW_COLUMNS
-from ledgerwood.session import overridden
+from ledgerwood.session import overridden, side_by_side
 from ledgerwood.sources.append_table import Manifest
 from ledgerwood.sources.csv_files import read_customer_files
 from ledgerwood.sources.feature_log import FeatureLog
-from ledgerwood.sources.location import Path
 from ledgerwood.sources.run_log import Metadata, Run
-
-# Labels such as 'Süd' and 'SÜD' give column names that Spark tells apart only with this setting.
-EXACT_CASE = {"spark.sql.caseSensitive": "true"}
+from ledgerwood.storage.location import Path
 
 
 def engineer_features(
@@ -52,8 +51,9 @@ def append_features(
             encoding = encoding or OneHotEncoding.fit(raw)
             details = {"write_time": millis, "encoding": encoding.columns}
             records = as_new_records(impute(_content(raw)), F.lit(millis))
-            with overridden(spark, EXACT_CASE if encoding.needs_exact_case else {}):
-                manifest = log.append(encoding.apply(records), run.id, details, few_folders=True)
+            with names_told_apart(spark, encoding):
+                rows = encoding.apply(records)
+                manifest = log.append_to_hour(rows, clock_text(millis), run.id, details)
         metadata.update(
             output_path=str(log_path),
             run_id=run.id,
@@ -78,7 +78,8 @@ def backfill_deliveries(deliveries: DataFrame, log_path: Path) -> list[Manifest]
     A delivery counts as run at midnight UTC of its date, and its `row_id` becomes the `record_id`.
     The manifests, which the log keeps, tell how many rows each delivery brought.
     """
-    rows = _as_delivered(encode_declared(deliveries))
+    encoded = encode_declared(deliveries).withColumnRenamed("row_id", "line_id")
+    rows = as_new_records(encoded, F.unix_date("delivery_date").cast("bigint") * MILLIS_PER_DAY)
     batches = rows.withColumn("batch_id", F.expr("'delivery-' || string(delivery_date)"))
     return FeatureLog(deliveries.sparkSession, log_path).append_batches(batches)
 
@@ -90,19 +91,24 @@ def backfill_refitting(deliveries: DataFrame, log_path: Path) -> list[Manifest]:
     """
     spark = deliveries.sparkSession
     log = FeatureLog(spark, log_path)
-    records = _as_delivered(impute(deliveries))
-    manifests = []
-    for day, encoding in OneHotEncoding.fit_each(deliveries, "delivery_date").items():
-        with overridden(spark, EXACT_CASE if encoding.needs_exact_case else {}):
-            rows = encoding.apply(records.where(F.col("delivery_date") == day))
-            manifests.append(log.append(rows, f"delivery-{day}", few_folders=True))
-    return manifests
+    encodings = OneHotEncoding.fit_each(deliveries, "delivery_date")
+    imputed = impute(deliveries).withColumnRenamed("row_id", "line_id")
 
+    def append(day: date) -> Manifest:
+        midnight = clock_millis(datetime.combine(day, time()))
+        records = as_new_records(imputed.where(F.col("delivery_date") == day), F.lit(midnight))
+        rows = encodings[day].apply(records)
+        return log.append_to_hour(rows, clock_text(midnight), f"delivery-{day}")
+
+    with names_told_apart(spark, *encodings.values()):
+        return side_by_side(spark, (partial(append, day) for day in encodings))
 
-def _content(raw: DataFrame) -> DataFrame:
-    return raw.select(*(column for column in raw.columns if column in ("line_id", *RAW_COLUMNS)))
 
+def names_told_apart(spark: SparkSession, *encodings: OneHotEncoding) -> AbstractContextManager:
+    """A block in which the columns of labels like 'Süd' and 'SÜD' aren't the same to Spark."""
+    is_needed = any(encoding.needs_exact_case for encoding in encodings)
+    return overridden(spark, {"spark.sql.caseSensitive": "true"} if is_needed else {})
 
-def _as_delivered(rows: DataFrame) -> DataFrame:
-    midnight = F.unix_date("delivery_date").cast("bigint") * MILLIS_PER_DAY
-    return as_new_records(rows.withColumnRenamed("row_id", "line_id"), midnight)
+
+def _content(raw: DataFrame) -> DataFrame:
+    return raw.select(*(column for column in raw.columns if column in ("line_id", *RAW_COLUMNS)))

@@ -3,7 +3,7 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from ledgerwood.errors import NoTrainingRows
 from ledgerwood.functions.event_time import clock_millis
@@ -11,15 +11,15 @@ from ledgerwood.lifecycle import CHAMPION_ADDRESS, Step
 from ledgerwood.operators.encoding import DECLARED_ENCODING
 from ledgerwood.operators.forest import DEFAULT_SETTINGS, ForestSettings
 from ledgerwood.plans.features import append_features
-from ledgerwood.plans.inference import enrich_id_files, score_folder
+from ledgerwood.plans.inference import enrich_ids, score_folder
 from ledgerwood.plans.promotion import promote_runs
 from ledgerwood.plans.snapshots import unload_snapshot
 from ledgerwood.plans.training import train_model
 from ledgerwood.sources.feature_log import FeatureLog
-from ledgerwood.sources.location import Path
 from ledgerwood.sources.registry import ModelRegistry
 from ledgerwood.sources.run_log import Metadata, Run
 from ledgerwood.sources.saved_model import read_metrics, read_receipts
+from ledgerwood.storage.location import Path
 
 logger = logging.getLogger(__name__)
 
@@ -103,15 +103,16 @@ def run_training_flow(
 
 
 def run_inference_flow(
-    spark: SparkSession, id_folder: Path, stores: Stores, run_id: str, address: str = CHAMPION_ADDRESS
+    ids: DataFrame, id_folder: Path, stores: Stores, run_id: str, address: str = CHAMPION_ADDRESS
 ) -> Metadata:
-    """Enrich the listed ids and score them. Returns what the scoring step recorded.
+    """Enrich the ids read from a folder and score them. Returns what the scoring step recorded.
 
     Raises `ModelNotFound`, and records that in the run log, if there is no champion.
     """
+    spark = ids.sparkSession
     run = Run(spark, stores.run_log, run_id)
-    enriched = run.result(Step.ENRICHMENT) or enrich_id_files(
-        spark, id_folder, stores.feature_log, stores.output("enriched"), run
+    enriched = run.result(Step.ENRICHMENT) or enrich_ids(
+        ids, id_folder, stores.feature_log, stores.output("enriched"), run
     )
     return run.result(Step.SCORING) or score_folder(
         spark, stores.registry, address, enriched["output_path"], stores.output("predictions"), run

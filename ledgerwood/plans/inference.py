@@ -13,24 +13,31 @@ from ledgerwood.schema import UNLOAD_COLUMNS
 from ledgerwood.sources.csv_files import read_id_files
 from ledgerwood.sources.feature_log import FeatureLog
 from ledgerwood.sources.keyed_table import KeyedTable
-from ledgerwood.sources.location import Location, Path
 from ledgerwood.sources.registry import ModelRegistry
 from ledgerwood.sources.run_log import Metadata, Run, Upstream
-from ledgerwood.sources.tables import count_stored, publish
+from ledgerwood.storage.location import Location, Path
+from ledgerwood.storage.tables import count_stored, publish, read_dataset, supersede
 
 
 def enrich_id_files(
     spark: SparkSession, id_folder: Path, log_path: Path, output_root: Path, run: Run
 ) -> Metadata:
     """The enrichment job: unload the current record of each listed id to the run's folder."""
+    return enrich_ids(read_id_files(spark, id_folder), id_folder, log_path, output_root, run)
+
+
+def enrich_ids(
+    ids: DataFrame, id_folder: Path, log_path: Path, output_root: Path, run: Run
+) -> Metadata:
+    """`enrich_id_files` for ids that were read from the folder already."""
+    spark = ids.sparkSession
     folder = run.folder_in(output_root)
     if folder.absolute().uri.startswith(Location(spark, id_folder).absolute().uri + "/"):
         raise ValueError("enriched rows must not go below the id folder, where they'd pass for ids")
     run.record_input(Step.RAW_IDS, id_folder)
     with run.step(Step.ENRICHMENT, upstream=[Step.RAW_IDS]) as metadata:
-        ids = read_id_files(spark, id_folder).select("customer_id")
-        rows = enrich(ids, FeatureLog.existing(spark, log_path).read()).select(*UNLOAD_COLUMNS)
-        row_count = publish(rows, folder).count()
+        rows = enrich(ids.select("customer_id"), FeatureLog.existing(spark, log_path).read())
+        row_count = publish(rows.select(*UNLOAD_COLUMNS), folder).count()
         metadata.update(output_path=folder.uri, feature_log=str(log_path), row_count=row_count)
     return metadata
 
@@ -63,7 +70,7 @@ def score_folder(
     """The scoring job: write `customer_id` and `prediction` for each input row to the run's folder.
 
     The input is checked against the model's signature first. Predictions of an earlier attempt of
-    the same run are replaced.
+    the same run are replaced once the new ones are complete.
     """
     folder = run.folder_in(output_root)
     registry = ModelRegistry(spark, registry_path)
@@ -72,10 +79,12 @@ def score_folder(
         model = registry.resolve(address)
         if model.registered_by is not None:
             upstream.append((Step.PROMOTION, model.registered_by))
-        rows = spark.read.parquet(str(input_folder))
+        rows = read_dataset(spark, input_folder)
         check_signature(model.signature, rows.schema)
         prediction = registry.forest(model).prediction().alias("prediction")
-        rows.select("customer_id", prediction).write.parquet(folder.uri, mode="overwrite")
+        with folder.parent.temporary() as draft:
+            rows.select("customer_id", prediction).write.parquet(draft.uri)
+            supersede(folder, draft)
         metadata.update(
             model_uri=model.address,
             model_name=model.name,
@@ -88,7 +97,11 @@ def score_folder(
 
 
 def refresh_predictions(
-    log: DataFrame, prediction_log: DataFrame, registry: ModelRegistry, address: str, table_path: Path
+    log: DataFrame,
+    prediction_log: DataFrame,
+    registry: ModelRegistry,
+    address: str,
+    table_path: Path,
 ) -> DataFrame:
     """Bring the table of current predictions up to date, and return it.
 

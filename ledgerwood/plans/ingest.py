@@ -1,6 +1,7 @@
 """Getting already encoded records into the offline and online stores."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,22 +9,23 @@ from pyspark.sql import functions as F
 from ledgerwood.functions.event_time import clock_millis
 from ledgerwood.operators.records import (
     accepted_log_rows,
-    as_log_rows,
+    as_unchecked_log_rows,
     first_arrivals,
     with_failure_reason,
 )
+from ledgerwood.session import side_by_side
 from ledgerwood.sources.append_table import AppendTable, Manifest
 from ledgerwood.sources.feature_log import FeatureLog
-from ledgerwood.sources.location import Path
 from ledgerwood.sources.online_table import FROM_STAGING, OnlineTable
-from ledgerwood.sources.scratch import cached
+from ledgerwood.storage.location import Path
+from ledgerwood.storage.scratch import cached
 
 
 def bulk_load(
     rows: DataFrame, log_path: Path, batch_id: str, run_time: datetime | None = None
 ) -> Manifest:
     """Append encoded rows to the log unchecked, each in the folder of its own event time."""
-    log_rows = as_log_rows(rows, F.lit(clock_millis(run_time)))
+    log_rows = as_unchecked_log_rows(rows, F.lit(clock_millis(run_time)))
     return FeatureLog(rows.sparkSession, log_path).append(log_rows, batch_id)
 
 
@@ -44,13 +46,14 @@ def ingest_records(
         raise ValueError("name the offline store, the online store or both")
     spark = records.sparkSession
     with cached(with_failure_reason(first_arrivals(records))) as checked:
-        accepted = accepted_log_rows(checked)
+        counts = checked.selectExpr(
+            "count_if(reason IS NULL) AS stored_rows", "count(reason) AS failed_rows"
+        ).first()
+        accepted, failed = accepted_log_rows(checked), checked.dropna(subset="reason")
+        writes = [partial(AppendTable(spark, failed_path).append, failed, batch_id)]
         if log_path is not None:
-            FeatureLog(spark, log_path).append(accepted, batch_id)
+            writes.append(partial(FeatureLog(spark, log_path).append, accepted, batch_id))
         if online_path is not None:
-            OnlineTable(spark, online_path).upsert(accepted, FROM_STAGING)
-        failed = AppendTable(spark, failed_path).append(checked.dropna(subset="reason"), batch_id)
-        return {
-            "stored_rows": checked.count() - failed["row_count"],
-            "failed_rows": failed["row_count"],
-        }
+            writes.append(partial(OnlineTable(spark, online_path).upsert, accepted, FROM_STAGING))
+        side_by_side(spark, writes)
+    return counts.asDict()

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from ledgerwood.errors import ModelNotFound
 from ledgerwood.functions.event_time import clock_millis, from_epoch_millis
-from ledgerwood.lifecycle import ACCURACY_GATE, CHAMPION, MODEL_NAME, Step
+from ledgerwood.lifecycle import ACCURACY_GATE, CHALLENGER, CHAMPION, MODEL_NAME, Step
 from ledgerwood.operators.monitoring import judge_versions
 from ledgerwood.operators.registry import admitted_runs, as_versions, with_alias
+from ledgerwood.operators.scoring import compare_models
 from ledgerwood.sources.registry import ModelRegistry
 from ledgerwood.sources.run_log import Metadata, Run
 
@@ -45,6 +46,31 @@ def promote_runs(
     return metadata
 
 
+def promote_challenger(
+    registry: ModelRegistry, records: DataFrame, run: Run, model_name: str = MODEL_NAME
+) -> Metadata:
+    """Make the challenger champion if it passes the gate and does better on the labelled records.
+
+    Both are scored on the same records, so the outcome doesn't rest on two different test sets.
+    """
+    with run.step(Step.CHALLENGE) as metadata:
+        champion = registry.resolve(f"models:/{model_name}@{CHAMPION}")
+        challenger = registry.resolve(f"models:/{model_name}@{CHALLENGER}")
+        forests = registry.forest(champion), registry.forest(challenger)
+        verdict = compare_models(records, *forests).first()
+        wins = verdict is not None and verdict.promote
+        if wins:
+            registry.set_alias(model_name, CHAMPION, challenger.version)
+        metadata.update(
+            model_name=model_name,
+            previous_version=champion.version,
+            champion_version=(challenger if wins else champion).version,
+            previous_accuracy=verdict and verdict.champion_accuracy,
+            challenger_accuracy=verdict and verdict.challenger_accuracy,
+        )
+    return metadata
+
+
 def roll_back(
     registry: ModelRegistry,
     predictions: DataFrame,
@@ -60,7 +86,7 @@ def roll_back(
     with run.step(Step.ROLLBACK) as metadata:
         named = registry.versions().where(F.col("model_name") == model_name)
         marked = judge_versions(predictions, named).where("is_champion OR is_rollback_target")
-        by_role = {row.is_champion: row for row in marked.collect()}
+        by_role = {row.is_champion: row for row in marked.take(2)}
         champion, fallback = by_role.get(True), by_role.get(False)
         if champion is None:
             raise ModelNotFound(f"{model_name} has no {CHAMPION}")
@@ -72,6 +98,8 @@ def roll_back(
             model_name=model_name,
             previous_version=champion.model_version,
             champion_version=(fallback if moves else champion).model_version,
+            previous_accuracy=champion.live_accuracy,
+            fallback_accuracy=fallback and fallback.live_accuracy,
         )
     return metadata
 

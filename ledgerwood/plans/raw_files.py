@@ -10,9 +10,9 @@ from ledgerwood.operators.raw_lines import QUARANTINE_COLUMNS, TYPED_COLUMNS, in
 from ledgerwood.operators.vocabulary import fit_vocabulary
 from ledgerwood.schema import CATEGORICAL_COLUMNS, CLASSES, RAW_COLUMNS
 from ledgerwood.sources.csv_files import read_customer_files
-from ledgerwood.sources.location import Path
-from ledgerwood.sources.scratch import cached, materialize
-from ledgerwood.sources.tables import publish, small_table
+from ledgerwood.storage.location import Path
+from ledgerwood.storage.scratch import cached, materialize
+from ledgerwood.storage.tables import publish, small_table
 
 _FINDINGS = "section string, item string, row_count bigint"
 

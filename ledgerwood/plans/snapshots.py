@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerwood.errors import TooLarge
 from ledgerwood.functions.entries import first_entry
 from ledgerwood.functions.event_time import month_text
 from ledgerwood.lifecycle import Step
@@ -14,10 +15,11 @@ from ledgerwood.operators.split import SEED, with_split
 from ledgerwood.schema import FOLDER_COLUMNS, UNLOAD_COLUMNS, WRITE_ORDER
 from ledgerwood.sources.feature_log import FeatureLog
 from ledgerwood.sources.keyed_table import KeyedTable, Notes
-from ledgerwood.sources.location import Path
 from ledgerwood.sources.run_log import Metadata, Run, Upstream
-from ledgerwood.sources.scratch import cached
-from ledgerwood.sources.tables import publish
+from ledgerwood.storage.location import Location, Path, folder_name
+from ledgerwood.storage.tables import publish, supersede
+
+_MAX_MONTHS = 1200
 
 
 def unload_snapshot(
@@ -82,11 +84,18 @@ def unload_training_set(
 
 def backfill_snapshots(log: DataFrame, cutoffs: Sequence[str], output_root: Path) -> DataFrame:
     """Write one folder per cutoff, leaving those of other cutoffs alone, and read them back."""
+    spark = log.sparkSession
+    root = Location(spark, output_root)
+    cutoffs = sorted(set(cutoffs))
     rows = snapshots_at(log, cutoffs)
-    writer = rows.write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(str(output_root), mode="overwrite", partitionBy="cutoff")
-    written = log.sparkSession.read.schema(rows.schema).parquet(str(output_root))
-    return written.where(F.col("cutoff").isin(list(cutoffs))).select(*rows.columns)
+    numbered = rows.withColumn("cutoff", F.array_position(F.lit(cutoffs), F.col("cutoff")))
+    with root.temporary() as draft:
+        numbered.write.partitionBy("cutoff").parquet(draft.uri)
+        for number, cutoff in enumerate(cutoffs, start=1):
+            # An empty snapshot has no folder yet, and must replace an earlier one all the same.
+            supersede(root / f"cutoff={folder_name(cutoff)}", (draft / f"cutoff={number}").create())
+    written = spark.read.schema(rows.schema).parquet(root.uri)
+    return written.where(F.col("cutoff").isin(cutoffs)).select(*rows.columns)
 
 
 def write_split(records: DataFrame, output_root: Path, seed: int = SEED) -> DataFrame:
@@ -95,7 +104,10 @@ def write_split(records: DataFrame, output_root: Path, seed: int = SEED) -> Data
 
 
 def snapshot_table(spark: SparkSession, path: Path) -> KeyedTable:
-    """The table of each customer's newest record, tombstones too, that `merge_months` keeps."""
+    """The table that `merge_months` keeps: each customer's newest record, tombstones too.
+
+    `was_live` tells whether the record took the place of a live one.
+    """
     return KeyedTable(spark, path, key=["customer_id"], order=WRITE_ORDER)
 
 
@@ -103,29 +115,37 @@ def merge_months(log: DataFrame, table_path: Path) -> list[Notes]:
     """Merge the event months that the snapshot table hasn't had yet, oldest first.
 
     Returns, for every month merged now or before, how many customers it inserted, updated and
-    deleted and how many were live after it. The counts are stored in one step with the changes.
+    deleted and how many were live after it.
     """
     table = snapshot_table(log.sparkSession, table_path)
-    history = table.notes()
-    merged = {notes["event_month"] for notes in history}
-    months = {row[0] for row in log.select(month_text("created_time")).distinct().collect()}
-    for month in sorted(months - merged):
-        live_before = history[-1]["live_customers"] if history else 0
-        history.append(_merge_month(log.drop(*FOLDER_COLUMNS), month, table, live_before))
-    return history
+    merged = {notes["event_month"] for notes in table.notes()}
+    months = log.select(month_text("created_time")).distinct().take(_MAX_MONTHS + 1)
+    if len(months) > _MAX_MONTHS:
+        raise TooLarge(f"the log has more than {_MAX_MONTHS} event months: check created_time")
+    for month in sorted({month for (month,) in months} - merged):
+        merge_month(log, month, table)
+    return table.notes()
 
 
-def _merge_month(log: DataFrame, month: str, table: KeyedTable, live_before: int) -> Notes:
-    # The prefix test reaches Parquet, which then skips the files of other months.
-    in_month = F.col("created_time").startswith(month) & (month_text("created_time") == month)
-    stored = table.read() if table.exists() else log.limit(0)
-    with cached(merge_changes(log.where(in_month), stored)) as changes:
+def merge_month(log: DataFrame, month: str, table: KeyedTable) -> None:
+    """Merge one event month, like '2025-04', and store its counts in one step with the changes.
+
+    Merging it again takes in what has arrived for it since, and else changes nothing.
+    """
+    history = table.notes()
+    live_before = history[-1]["live_customers"] if history else 0
+
+    def describe(changes: DataFrame) -> Notes:
         counts = changes.selectExpr(
             "count_if(NOT was_live AND NOT is_deleted) AS inserted",
             "count_if(was_live AND NOT is_deleted) AS updated",
             "count_if(was_live AND is_deleted) AS deleted",
         ).first()
         live = live_before + counts.inserted - counts.deleted
-        notes = {"event_month": month, **counts.asDict(), "live_customers": live}
-        table.apply_changes(changes.drop("was_live"), notes)
-    return notes
+        return {"event_month": month, **counts.asDict(), "live_customers": live}
+
+    # The prefix test reaches Parquet, which then skips the files of other months.
+    in_month = F.col("created_time").startswith(month) & (month_text("created_time") == month)
+    records = log.where(in_month).drop(*FOLDER_COLUMNS)
+    stored = table.read() if table.exists() else records.limit(0)
+    table.apply_changes(merge_changes(records, stored), describe)

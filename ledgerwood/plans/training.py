@@ -11,10 +11,11 @@ from ledgerwood.operators.evaluation import metric_rows
 from ledgerwood.operators.forest import DEFAULT_SETTINGS, ForestSettings, fit_forest
 from ledgerwood.operators.split import TEST, TRAIN, with_split
 from ledgerwood.schema import feature_types
-from ledgerwood.sources.location import Path
 from ledgerwood.sources.run_log import Metadata, Run
 from ledgerwood.sources.saved_model import SavedModel
-from ledgerwood.sources.scratch import materialize
+from ledgerwood.storage.location import Path
+from ledgerwood.storage.scratch import materialize
+from ledgerwood.storage.tables import read_dataset
 
 
 def train_model(
@@ -32,7 +33,7 @@ def train_model(
     model = SavedModel(spark, model_folder)
     with run.step(Step.TRAINING, upstream=[Step.SNAPSHOT]) as metadata:
         if not model.folder.exists():
-            _train(spark.read.parquet(str(snapshot_folder)), model, run, settings)
+            _train(read_dataset(spark, snapshot_folder), model, run, settings)
         receipt = model.receipt.read_json() if model.receipt.exists() else {}
         if receipt.get("run_name") != run.id:
             raise FileExistsError(f"{model.folder} is taken, and not by a model of run {run.id}")

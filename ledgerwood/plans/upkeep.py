@@ -9,30 +9,28 @@ import uuid
 
 from pyspark.sql import DataFrame
 
+from ledgerwood.functions.event_time import clock_text
 from ledgerwood.operators.log_audit import footprint
 from ledgerwood.operators.log_upkeep import compacted, deleted_customers, refiled, tombstones
 from ledgerwood.sources.append_table import Manifest
 from ledgerwood.sources.feature_log import FeatureLog
-from ledgerwood.sources.location import Path
-from ledgerwood.sources.scratch import materialize
+from ledgerwood.storage.location import Path
+from ledgerwood.storage.scratch import materialize
 
 
 def compact_log(log: FeatureLog, horizon: int, new_path: Path) -> FeatureLog:
     """Rewrite the log without copies and without what was superseded before the horizon."""
-    log.resume_all()
-    return log.rewrite(compacted(log.read(), horizon), new_path)
+    return log.rewrite(compacted(_everything(log), horizon), new_path, shuffled=True)
 
 
 def refile_log(log: FeatureLog, new_path: Path) -> FeatureLog:
     """Rewrite the log with every row in the folder of its UTC event time."""
-    log.resume_all()
-    return log.rewrite(refiled(log.read()), new_path)
+    return log.rewrite(refiled(_everything(log)), new_path)
 
 
 def purge_log(log: FeatureLog, new_path: Path) -> DataFrame:
     """Rewrite the log without any row of the deleted customers, and report what that leaves out."""
-    log.resume_all()
-    rows = log.read()
+    rows = _everything(log)
     deleted = materialize(deleted_customers(rows))
     log.rewrite(rows.join(deleted, "customer_id", "left_anti"), new_path)
     return footprint(rows, deleted).withColumnsRenamed(
@@ -47,9 +45,15 @@ def delete_customers(log: FeatureLog, ids: DataFrame) -> Manifest:
     """
     log.resume_all()
     write_time = (log.last_write_time() or 0) + 1
-    return log.append(
+    return log.append_to_hour(
         tombstones(log.read(), ids, write_time),
+        clock_text(write_time),
         f"tombstones-{uuid.uuid4().hex}",
         {"write_time": write_time},
-        few_folders=True,
     )
+
+
+def _everything(log: FeatureLog) -> DataFrame:
+    """All that a rewrite must carry over: stopped appends and undeclared columns too."""
+    log.resume_all()
+    return log.read(log.full_schema())

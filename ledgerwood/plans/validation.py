@@ -1,10 +1,8 @@
 """Ways to judge the classifier that go beyond a single held-out split."""
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,9 +13,10 @@ from ledgerwood.operators.scoring import Forest
 from ledgerwood.operators.snapshot import snapshot
 from ledgerwood.operators.split import TEST, TRAIN, with_fold, with_split
 from ledgerwood.schema import STATE_COLUMNS
-from ledgerwood.sources.location import Location, Path
+from ledgerwood.session import side_by_side
 from ledgerwood.sources.saved_model import SavedModel
-from ledgerwood.sources.scratch import materialize, work_folder
+from ledgerwood.storage.location import Location, Path
+from ledgerwood.storage.scratch import materialize, work_folder
 
 
 def labelled_records(records: DataFrame) -> DataFrame:
@@ -35,13 +34,13 @@ def cross_validate(
     forests = _fit_side_by_side(
         [(rows.where(F.col("fold") != fold), work / f"fold-{fold}") for fold in numbers], settings
     )
-    predicted = (
-        rows.where(F.col("fold") == fold).select(
-            "customer_id", "target", "fold", forest.prediction().alias("prediction")
-        )
+    by_fold = (
+        forest.prediction(only=F.col("fold") == fold)
         for fold, forest in zip(numbers, forests, strict=True)
     )
-    predictions = materialize(reduce(lambda done, more: done.union(more), predicted))
+    predictions = materialize(
+        rows.select("customer_id", "target", "fold", F.coalesce(*by_fold).alias("prediction"))
+    )
     accuracy = predictions.groupBy("fold").agg(F.avg(is_right().cast("int")).alias("fold_accuracy"))
     # The broadcast side has one row per fold.
     return predictions.join(F.broadcast(accuracy), "fold").select(
@@ -109,12 +108,5 @@ def _fit_and_save(rows: DataFrame, folder: Path, settings: ForestSettings) -> Fo
 def _fit_side_by_side(
     fits: Sequence[tuple[DataFrame, Path]], settings: ForestSettings
 ) -> list[Forest]:
-    """Fit several forests at once, so that executors work on one while another picks its splits."""
-    spark = fits[0][0].sparkSession
-    with ThreadPoolExecutor(len(fits)) as pool:
-        # Each thread is wrapped on its own, which gives it a private copy of the job properties.
-        running = [
-            pool.submit(inheritable_thread_target(spark)(_fit_and_save), rows, folder, settings)
-            for rows, folder in fits
-        ]
-        return [fit.result() for fit in running]
+    actions = (partial(_fit_and_save, rows, folder, settings) for rows, folder in fits)
+    return side_by_side(fits[0][0].sparkSession, actions)

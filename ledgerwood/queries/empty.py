@@ -7,7 +7,7 @@ from functools import wraps
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwood.errors import LedgerwoodError
-from ledgerwood.sources.tables import small_table
+from ledgerwood.storage.tables import small_table
 
 Query = Callable[..., DataFrame]
 
@@ -15,7 +15,7 @@ logger = logging.getLogger(__name__)
 
 
 def no_rows_on(lack: type[LedgerwoodError], schema: str) -> Callable[[Query], Query]:
-    """Let a query warn and return no rows where its job would fail for lack of a model or of rows."""
+    """Let a query warn and return no rows where its job fails for lack of a model or of rows."""
 
     def decorate(query: Query) -> Query:
         @wraps(query)

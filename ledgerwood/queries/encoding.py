@@ -10,8 +10,8 @@ from ledgerwood.operators.vocabulary import encoder_drift, name_collisions
 from ledgerwood.plans.raw_files import save_vocabulary
 from ledgerwood.queries.defaults import FIRST_UNSEEN_DELIVERY
 from ledgerwood.schema import CATEGORICAL_COLUMNS, STATE_COLUMNS
-from ledgerwood.sources.scratch import work_folder
-from ledgerwood.sources.tables import read_table
+from ledgerwood.storage.scratch import work_folder
+from ledgerwood.storage.tables import read_table
 
 
 def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +23,7 @@ def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_index_with_unknown(
     spark: SparkSession, data_dir: str, fit_before: date = FIRST_UNSEEN_DELIVERY
 ) -> DataFrame:
-    """All rows indexed by a vocabulary saved from earlier deliveries, which new labels can't shift."""
+    """All rows indexed by the vocabulary of earlier deliveries, which new labels can't shift."""
     rows = read_table(spark, data_dir, "customer_rows")
     earlier = rows.where(F.col("delivery_date") < fit_before)
     vocabulary = save_vocabulary(earlier, work_folder(spark) / "vocabulary")

@@ -9,8 +9,8 @@ from ledgerwood.plans.inference import enrich_id_files, enrich_requests
 from ledgerwood.queries.inputs import feature_log, id_files, log_rows
 from ledgerwood.schema import RECORD_COLUMNS
 from ledgerwood.sources.run_log import Run, new_run_id
-from ledgerwood.sources.scratch import work_folder
-from ledgerwood.sources.tables import read_table
+from ledgerwood.storage.scratch import work_folder
+from ledgerwood.storage.tables import read_table
 
 
 def enrich_inference_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,6 @@
 """The results of `enrichment`, stated in DuckDB SQL."""
 
-from ledgerwood.queries.shared_sql import (
-    CURRENT,
-    FEATURE_LIST,
-    ID_LINES,
-    RECORD_LIST,
-    event_text,
-)
+from ledgerwood.queries.shared_sql import CURRENT, FEATURE_LIST, ID_LINES, RECORD_LIST, event_text
 
 ENRICH_INFERENCE_JOB = f"""
     SELECT customer_id, {RECORD_LIST}, api_invocation_time
@@ -18,7 +12,8 @@ _LOOKED_UP = f"""(
         WHEN record_id IS NULL THEN 'deleted' ELSE 'matched' END AS status
     FROM inference_requests LEFT JOIN {CURRENT} USING (customer_id))"""
 
-ENRICH_WITH_MATCH_STATUS = f"SELECT request_id, customer_id, status, {RECORD_LIST} FROM {_LOOKED_UP}"
+ENRICH_WITH_MATCH_STATUS = f"""
+    SELECT request_id, customer_id, status, {RECORD_LIST} FROM {_LOOKED_UP}"""
 
 POINT_IN_TIME_ENRICH = f"""
     WITH winners AS (

@@ -13,11 +13,11 @@ from ledgerwood.operators.records import (
     with_failure_reason,
 )
 from ledgerwood.plans.features import (
-    EXACT_CASE,
     backfill_deliveries,
     backfill_refitting,
     encoding_of_run,
     engineer_features,
+    names_told_apart,
 )
 from ledgerwood.plans.ingest import bulk_load, ingest_records
 from ledgerwood.queries.defaults import RUN_TIME
@@ -31,13 +31,12 @@ from ledgerwood.schema import (
     RECORD_COLUMNS,
     STATE_COLUMNS,
 )
-from ledgerwood.session import overridden
 from ledgerwood.sources.append_table import AppendTable
 from ledgerwood.sources.feature_log import FeatureLog
 from ledgerwood.sources.online_table import FROM_STAGING, OnlineTable
 from ledgerwood.sources.run_log import Run, new_run_id
-from ledgerwood.sources.scratch import materialize, work_folder
-from ledgerwood.sources.tables import read_table
+from ledgerwood.storage.scratch import materialize, work_folder
+from ledgerwood.storage.tables import read_table
 
 
 def feature_engineering_job(
@@ -56,7 +55,7 @@ def feature_engineering_job(
     undeclared = [
         StructField(name, IntegerType()) for name in encoding.names if name not in ONE_HOT_COLUMNS
     ]
-    with overridden(spark, EXACT_CASE if encoding.needs_exact_case else {}):
+    with names_told_apart(spark, encoding):
         appended = log.read(StructType(LOG_SCHEMA.fields + undeclared)).select(
             "customer_id",
             *NUMBER_COLUMNS,
@@ -70,7 +69,7 @@ def feature_engineering_job(
 
 
 def drifted_log_read(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append each delivery with its own refitted columns, and read all under the declared schema."""
+    """Append each delivery with its own one-hot columns, and read all in the declared schema."""
     log = FeatureLog(spark, work_folder(spark) / "log")
     backfill_refitting(read_table(spark, data_dir, "customer_rows"), log.root)
     schema = StructType([*LOG_SCHEMA, StructField("delivery_date", DateType())])
@@ -100,7 +99,7 @@ def load_feature_store_job(
 
 
 def feature_group_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the staged records into empty stores, and tell from them where each record ended up."""
+    """Ingest the staged records into empty stores, and tell where each record ended up."""
     work = work_folder(spark)
     ingest_records(
         read_table(spark, data_dir, "staged_features"),
@@ -131,10 +130,10 @@ def online_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_definition_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged columns set against the feature group's definitions, to be read before an ingest."""
+    """The staged columns against the feature group's definitions, to read before an ingest."""
     return definition_report(read_table(spark, data_dir, "staged_features"))
 
 
 def normalise_event_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged event times in one UTC form, so that comparing them as text orders them by time."""
+    """The staged event times in one UTC form, whose order as text is their order in time."""
     return normalised_event_times(read_table(spark, data_dir, "staged_features"))

@@ -27,7 +27,9 @@ FEATURE_ENGINEERING_JOB = f"""
         '2025-07-15T06:30:00.250Z' AS created_time, {_AUDIT}, '2025/07/15/06' AS folder
     FROM raw {label_joins()}"""
 
-_OWN_LABELS = ", ".join(f"('{column}', coalesce({column}, 'N/A'))" for column in CATEGORICAL_COLUMNS)
+_OWN_LABELS = ", ".join(
+    f"('{column}', coalesce({column}, 'N/A'))" for column in CATEGORICAL_COLUMNS
+)
 _DRIFTED_COLUMNS = ", ".join(
     f"max(is_own::INT) FILTER (name = '{name}') AS {name}" for name in ONE_HOT_COLUMNS
 )
@@ -80,7 +82,8 @@ _STAGED_DEFINITIONS = [
 ]
 FEATURE_DEFINITION_CHECK = " UNION ALL ".join(
     f"""SELECT '{name}' AS feature_name, '{kind}' AS feature_type, '{role}' AS feature_role,
-        {declared} AS is_declared, count({name}) AS filled_rows, count(*) - count({name}) AS null_rows
+        {declared} AS is_declared, count({name}) AS filled_rows,
+        count(*) - count({name}) AS null_rows
     FROM staged_features"""
     for name, kind, role, declared in _STAGED_DEFINITIONS
 )

@@ -8,10 +8,10 @@ from ledgerwood.plans.flows import Stores
 from ledgerwood.schema import ID_FILE_COLUMNS, RAW_COLUMNS
 from ledgerwood.sources.csv_files import restore_files
 from ledgerwood.sources.feature_log import FeatureLog
-from ledgerwood.sources.location import Location
 from ledgerwood.sources.registry import ModelRegistry
-from ledgerwood.sources.scratch import work_folder
-from ledgerwood.sources.tables import read_table, stream_table, table_path
+from ledgerwood.storage.location import Location
+from ledgerwood.storage.scratch import work_folder
+from ledgerwood.storage.tables import read_table, stream_table, table_path
 
 
 def feature_log(spark: SparkSession, data_dir: str) -> FeatureLog:
@@ -39,11 +39,17 @@ def id_files(spark: SparkSession, data_dir: str) -> Location:
     return _landing_folder(read_table(spark, data_dir, "id_csv_lines"), ID_FILE_COLUMNS)
 
 
+def serving_stores(spark: SparkSession, data_dir: str) -> Stores:
+    """Stores for jobs that only read the log and the registry, with outputs in a work folder."""
+    work = work_folder(spark)
+    return Stores(feature_log(spark, data_dir).root, data_dir, work / "runs", work / "outputs")
+
+
 def writable_stores(spark: SparkSession, data_dir: str) -> Stores:
-    """Stores in a work folder that start out as copies of the log and the registry."""
+    """Stores in a work folder that start out with what the log and the registry hold."""
     work = work_folder(spark)
     stores = Stores(work / "log", work / "registry", work / "runs", work / "outputs")
-    feature_log(spark, data_dir).copy_to(stores.feature_log)
+    feature_log(spark, data_dir).branch(stores.feature_log)
     ModelRegistry(spark, data_dir).copy_to(stores.registry)
     return stores
 

@@ -19,21 +19,22 @@ from ledgerwood.plans.upkeep import compact_log, delete_customers, purge_log, re
 from ledgerwood.queries.defaults import COMPACTION_HORIZON
 from ledgerwood.queries.inputs import feature_log, log_rows
 from ledgerwood.schema import FOLDER_COLUMNS, UNLOAD_COLUMNS
-from ledgerwood.sources.scratch import work_folder
-from ledgerwood.sources.tables import read_table
+from ledgerwood.storage.scratch import work_folder
+from ledgerwood.storage.tables import read_table
 
 
 def log_compaction(
     spark: SparkSession, data_dir: str, horizon: datetime = COMPACTION_HORIZON
 ) -> DataFrame:
-    """The log rewritten without retried copies and without records superseded before the horizon."""
-    log = compact_log(feature_log(spark, data_dir), clock_millis(horizon), work_folder(spark) / "log")
+    """The log rewritten without retried copies or records superseded before the horizon."""
+    new_path = work_folder(spark) / "log"
+    log = compact_log(feature_log(spark, data_dir), clock_millis(horizon), new_path)
     return log.read().select(*UNLOAD_COLUMNS, "is_deleted", *FOLDER_COLUMNS)
 
 
 def tombstone_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delete the requested customers from a copy of the log, and tell how every customer stands."""
-    log = feature_log(spark, data_dir).copy_to(work_folder(spark) / "log")
+    """Delete the requested customers in a branch of the log, and tell how each customer stands."""
+    log = feature_log(spark, data_dir).branch(work_folder(spark) / "log")
     deletion = delete_customers(log, read_table(spark, data_dir, "inference_requests"))
     deleted_now = F.col("last_write_time") == deletion["write_time"]
     return customer_standing(log.read()).select(
@@ -54,7 +55,7 @@ def misfiled_folder_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_time_ties(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers with several records in one append, where write time alone can't pick the newest."""
+    """Customers with several records in one append, where write time can't tell the newest."""
     return tied_writes(log_rows(spark, data_dir))
 
 

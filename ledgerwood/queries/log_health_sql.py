@@ -20,7 +20,8 @@ LOG_COMPACTION = f"""
 TOMBSTONE_APPEND = f"""
     WITH live AS (
         SELECT customer_id,
-            coalesce(customer_id IN (SELECT customer_id FROM inference_requests), false) AS is_listed
+            coalesce(customer_id IN (SELECT customer_id FROM inference_requests), false)
+                AS is_listed
         FROM {CURRENT})
     SELECT customer_id, count(*) + (is_listed IS TRUE)::INT AS row_count,
         CASE WHEN is_listed THEN (SELECT max(write_time) + 1 FROM feature_log)
@@ -50,7 +51,8 @@ WRITE_TIME_TIES = f"""
 LATE_WRITE_OVERRIDES = f"""
     WITH by_event AS (
         SELECT * FROM feature_log QUALIFY row_number() OVER (
-            PARTITION BY customer_id ORDER BY created_time DESC, write_time DESC, record_id DESC) = 1)
+            PARTITION BY customer_id
+            ORDER BY created_time DESC, write_time DESC, record_id DESC) = 1)
     SELECT customer_id,
         written.record_id AS written_record_id, written.created_time AS written_created_time,
         by_event.record_id AS event_record_id, by_event.created_time AS event_created_time,

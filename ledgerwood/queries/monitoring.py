@@ -10,8 +10,8 @@ from ledgerwood.queries.defaults import TRAINING_CUTOFF
 from ledgerwood.queries.inputs import log_rows
 from ledgerwood.sources.append_table import AppendTable
 from ledgerwood.sources.run_log import new_run_id
-from ledgerwood.sources.scratch import work_folder
-from ledgerwood.sources.tables import read_table
+from ledgerwood.storage.scratch import work_folder
+from ledgerwood.storage.tables import read_table
 
 
 def confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +34,8 @@ def evaluation_metrics_long(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def accuracy_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's accuracy by customer segment, to see where it falls short of the gate."""
-    return segment_accuracy(read_table(spark, data_dir, "prediction_log"), log_rows(spark, data_dir))
+    predictions = read_table(spark, data_dir, "prediction_log")
+    return segment_accuracy(predictions, log_rows(spark, data_dir))
 
 
 def prediction_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,8 @@ _PAIRS = """(SELECT *, prediction::INT::VARCHAR AS predicted
 def _report_per(group: str) -> str:
     return f"""
     WITH pairs AS {_PAIRS},
-    labels AS (SELECT {group}, target AS label FROM pairs UNION SELECT {group}, predicted FROM pairs),
+    labels AS (
+        SELECT {group}, target AS label FROM pairs UNION SELECT {group}, predicted FROM pairs),
     counts AS (
         SELECT {group}, label, count(*) FILTER (target = label) AS support,
             count(*) FILTER (predicted = label) AS chosen,

@@ -12,12 +12,12 @@ from ledgerwood.plans.raw_files import explore_files, sort_out_lines
 from ledgerwood.queries.inputs import customer_files, id_files
 from ledgerwood.schema import RAW_COLUMNS
 from ledgerwood.sources.csv_files import IdTable
-from ledgerwood.sources.scratch import work_folder
-from ledgerwood.sources.tables import read_table
+from ledgerwood.storage.scratch import work_folder
+from ledgerwood.storage.tables import read_table
 
 
 def customer_csv_typed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every data line of the customer files, typed by position, with null for what is unreadable."""
+    """Every data line of the customer files, typed by position. What is unreadable is null."""
     return typed_rows(read_table(spark, data_dir, "customer_csv_lines"))
 
 

@@ -20,7 +20,8 @@ _BAD_COLUMNS = ", ".join(
 )
 CUSTOMER_CSV_QUARANTINE = f"""
     SELECT line_id, file_name, line_no, len(fields)::INT AS field_count,
-        CASE WHEN len(fields) < 12 THEN 'too_few_fields' WHEN len(fields) > 12 THEN 'too_many_fields'
+        CASE WHEN len(fields) < 12 THEN 'too_few_fields'
+            WHEN len(fields) > 12 THEN 'too_many_fields'
             ELSE 'bad_number' END AS reason,
         concat_ws(',', {_BAD_COLUMNS}) AS bad_columns, line_text
     FROM {CUSTOMER_LINES} WHERE field_count <> 12 OR bad_columns <> ''"""
@@ -62,7 +63,9 @@ RAW_COLUMN_PROFILE = " UNION ALL ".join(
     f"""SELECT delivery_date, '{column}' AS column_name, count(*) AS row_count,
         count(*) - count({column}) AS null_count, count(DISTINCT {column}) AS distinct_count,
         min(number) AS min_value, max(number) AS max_value, avg(number) AS mean_value
-    FROM (SELECT *, {column if column in NUMBER_COLUMNS else "NULL::INT"} AS number FROM customer_rows)
+    FROM (
+        SELECT *, {column if column in NUMBER_COLUMNS else "NULL::INT"} AS number
+        FROM customer_rows)
     GROUP BY delivery_date"""
     for column in RAW_COLUMNS
 )

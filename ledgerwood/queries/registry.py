@@ -3,23 +3,31 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerwood.errors import ModelNotFound
 from ledgerwood.lifecycle import CHAMPION
 from ledgerwood.operators.experiments import leaderboard, receipt_table
 from ledgerwood.operators.monitoring import judge_versions, provenance
 from ledgerwood.operators.registry import resolve_addresses, signature_report
 from ledgerwood.operators.runs import scoring_addresses
-from ledgerwood.plans.promotion import promote_runs
+from ledgerwood.operators.snapshot import snapshot
+from ledgerwood.plans.promotion import promote_challenger, promote_runs, roll_back
+from ledgerwood.queries.empty import no_rows_on
+from ledgerwood.queries.inputs import log_rows
 from ledgerwood.sources.registry import ModelRegistry
 from ledgerwood.sources.run_log import Run, new_run_id
-from ledgerwood.sources.scratch import work_folder
-from ledgerwood.sources.tables import read_table
+from ledgerwood.storage.scratch import work_folder
+from ledgerwood.storage.tables import read_table, small_table
+
+_ALIAS_MOVE = (
+    "model_name string, previous_version bigint, champion_version bigint, previous_accuracy double"
+)
+_CHALLENGE = f"{_ALIAS_MOVE}, challenger_accuracy double"
+_ROLLBACK = f"{_ALIAS_MOVE}, fallback_accuracy double"
 
 
 def register_and_promote_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the promotion job on a copy of the registry, and return the versions that it then has."""
-    work = work_folder(spark)
-    run = Run(spark, work / "runs", new_run_id())
-    registry = ModelRegistry(spark, data_dir).copy_to(work / "registry")
+    registry, run = _trial(spark, data_dir)
     promote_runs(
         registry,
         read_table(spark, data_dir, "training_receipts"),
@@ -35,13 +43,29 @@ def register_and_promote_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@no_rows_on(ModelNotFound, _CHALLENGE)
+def challenger_promotion_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In a copy of the registry, let the challenger take over if it wins on today's snapshot."""
+    registry, run = _trial(spark, data_dir)
+    outcome = promote_challenger(registry, snapshot(log_rows(spark, data_dir)), run)
+    return small_table(spark, _CHALLENGE, [outcome])
+
+
+@no_rows_on(ModelNotFound, _ROLLBACK)
+def rollback_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In a copy of the registry, go back a version if the champion fails in production."""
+    registry, run = _trial(spark, data_dir)
+    outcome = roll_back(registry, read_table(spark, data_dir, "prediction_log"), run)
+    return small_table(spark, _ROLLBACK, [outcome])
+
+
 def training_receipt_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON receipts of the training jobs as a typed table."""
     return receipt_table(read_table(spark, data_dir, "training_receipts"))
 
 
 def experiment_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All training runs by their logged metrics, with which pass the gate and which are registered."""
+    """All training runs by their logged metrics, and which pass the gate or are registered."""
     return leaderboard(read_table(spark, data_dir, "run_metrics"), _versions(spark, data_dir))
 
 
@@ -51,7 +75,7 @@ def rollback_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_signature_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged columns against every version's signature, to see which versions can score them."""
+    """The staged columns against every version's signature, to see which can score them."""
     staged = read_table(spark, data_dir, "staged_features")
     return signature_report(staged, _versions(spark, data_dir))
 
@@ -74,3 +98,9 @@ def prediction_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return ModelRegistry(spark, data_dir).versions()
+
+
+def _trial(spark: SparkSession, data_dir: str) -> tuple[ModelRegistry, Run]:
+    work = work_folder(spark)
+    registry = ModelRegistry(spark, data_dir).copy_to(work / "registry")
+    return registry, Run(spark, work / "runs", new_run_id())

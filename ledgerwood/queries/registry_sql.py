@@ -1,13 +1,14 @@
 """The results of `registry`, stated in DuckDB SQL."""
 
-from ledgerwood.queries.shared_sql import JUDGED, entry, last_metric
+from ledgerwood.queries.scoring_sql import CHAMPION_CHALLENGER_COMPARISON
+from ledgerwood.queries.shared_sql import CHALLENGER, CHAMPION, JUDGED, entry, last_metric
 from ledgerwood.schema import FEATURES
 
 _RECEIPTS = """(
     SELECT receipt_id, written_at, receipt IS NOT NULL AS is_valid,
         receipt ->> 'run_name' AS run_name, receipt ->> 'run_id' AS run_id,
-        receipt ->> 'experiment_name' AS experiment_name, receipt ->> 'artifact_uri' AS artifact_uri,
-        receipt ->> 'sm_job_name' AS sm_job_name
+        receipt ->> 'experiment_name' AS experiment_name,
+        receipt ->> 'artifact_uri' AS artifact_uri, receipt ->> 'sm_job_name' AS sm_job_name
     FROM (
         SELECT *, CASE WHEN try(json_type(body)) = 'OBJECT' THEN body END AS receipt
         FROM training_receipts))"""
@@ -53,7 +54,8 @@ EXPERIMENT_LEADERBOARD = f"""
 ROLLBACK_CANDIDATES = f"""
     WITH judged AS (
         SELECT model_name, model_version, count(is_right) AS judged_rows,
-            avg(is_right::INT) AS live_accuracy, coalesce(live_accuracy > 0.75, false) AS passes_gate,
+            avg(is_right::INT) AS live_accuracy,
+            coalesce(live_accuracy > 0.75, false) AS passes_gate,
             list_contains(aliases, 'champion') AS is_champion
         FROM model_versions LEFT JOIN {JUDGED} USING (model_id)
         GROUP BY model_name, model_version, aliases),
@@ -65,6 +67,24 @@ ROLLBACK_CANDIDATES = f"""
     SELECT judged.*, model_version IS NOT DISTINCT FROM target_version AS is_rollback_target
     FROM judged LEFT JOIN targets USING (model_name)"""
 
+ROLLBACK_JOB = f"""
+    WITH judged AS (
+        SELECT * FROM ({ROLLBACK_CANDIDATES}) WHERE model_name = 'CustomerClassificationModel')
+    SELECT model_name, ruling.model_version AS previous_version,
+        CASE WHEN ruling.live_accuracy <= 0.75 AND fallback.passes_gate
+            THEN fallback.model_version ELSE ruling.model_version END AS champion_version,
+        ruling.live_accuracy AS previous_accuracy, fallback.live_accuracy AS fallback_accuracy
+    FROM (FROM judged WHERE is_champion) ruling
+    LEFT JOIN (FROM judged WHERE is_rollback_target) fallback USING (model_name)"""
+
+CHALLENGER_PROMOTION_JOB = f"""
+    SELECT model_name, model_version AS previous_version,
+        if(promote, challenger_version, model_version) AS champion_version,
+        champion_accuracy AS previous_accuracy, challenger_accuracy
+    FROM {CHAMPION} LEFT JOIN ({CHAMPION_CHALLENGER_COMPARISON}) compared
+        ON compared.champion_version = model_version
+    WHERE EXISTS {CHALLENGER}"""
+
 _INPUTS = ", ".join(
     f"{{'feature': '{name}', 'null_rows': count(*) - count({name})}}"
     for name in (*FEATURES, "gender_female", "region_south")

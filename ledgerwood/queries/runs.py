@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwood.operators.lineage import ancestors, asset_edges, raw_input_impact
 from ledgerwood.operators.runs import latest_results, step_states
-from ledgerwood.sources.tables import read_table
+from ledgerwood.storage.tables import read_table
 
 
 def latest_materializations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,15 +7,16 @@ from ledgerwood.errors import ModelNotFound
 from ledgerwood.lifecycle import CHALLENGER_ADDRESS, CHAMPION_ADDRESS
 from ledgerwood.operators.scoring import compare_models, top_customers
 from ledgerwood.operators.snapshot import snapshot
-from ledgerwood.plans.flows import Stores, run_inference_flow
+from ledgerwood.plans.flows import run_inference_flow
 from ledgerwood.plans.inference import refresh_predictions, score_folder
 from ledgerwood.queries.defaults import SCORING_ADDRESS
 from ledgerwood.queries.empty import no_rows_on
-from ledgerwood.queries.inputs import feature_log, id_files, log_rows
+from ledgerwood.queries.inputs import id_files, log_rows, serving_stores
+from ledgerwood.sources.csv_files import read_id_files
 from ledgerwood.sources.registry import ModelRegistry
 from ledgerwood.sources.run_log import Run, new_run_id
-from ledgerwood.sources.scratch import work_folder
-from ledgerwood.sources.tables import read_table, table_path
+from ledgerwood.storage.scratch import work_folder
+from ledgerwood.storage.tables import read_table, table_path
 
 
 @no_rows_on(ModelNotFound, "customer_id string, prediction double")
@@ -33,16 +34,15 @@ def batch_inference_job(
 @no_rows_on(ModelNotFound, "customer_id string, model_version bigint, prediction double")
 def continuous_inference_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole inference flow, from the id files to the champion's predictions."""
-    work = work_folder(spark)
-    stores = Stores(feature_log(spark, data_dir).root, data_dir, work / "runs", work / "outputs")
-    scored = run_inference_flow(spark, id_files(spark, data_dir), stores, new_run_id())
+    folder, stores = id_files(spark, data_dir), serving_stores(spark, data_dir)
+    scored = run_inference_flow(read_id_files(spark, folder), folder, stores, new_run_id())
     version = F.lit(scored["model_version"]).cast("bigint").alias("model_version")
     return spark.read.parquet(scored["output_path"]).select("customer_id", version, "prediction")
 
 
 @no_rows_on(ModelNotFound, "customer_id string, record_id bigint, action string, prediction double")
 def incremental_rescore_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The champion's current predictions, scoring only the customers who changed since their last."""
+    """The champion's current predictions, scoring anew only the customers who have changed."""
     table = refresh_predictions(
         log_rows(spark, data_dir),
         read_table(spark, data_dir, "prediction_log"),

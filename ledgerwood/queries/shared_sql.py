@@ -87,7 +87,8 @@ def vocabulary_of(rows: str, per: str = "") -> str:
         f"SELECT {per} '{column}' AS column_name, coalesce({column}, 'N/A') AS label FROM {rows}"
         for column in CATEGORICAL_COLUMNS
     )
-    return f"""(SELECT *, label_index < max(label_index) OVER (PARTITION BY {per} column_name) AS is_kept
+    return f"""(
+        SELECT *, label_index < max(label_index) OVER (PARTITION BY {per} column_name) AS is_kept
         FROM (
             SELECT {per} column_name, label, count(*) AS row_count, {ONE_HOT_NAME} AS name,
                 (row_number() OVER (

@@ -18,8 +18,8 @@ from ledgerwood.queries.defaults import (
 )
 from ledgerwood.queries.inputs import feature_log, log_rows
 from ledgerwood.schema import FOLDER_COLUMNS, RECORD_COLUMNS, UNLOAD_COLUMNS
-from ledgerwood.sources.scratch import work_folder
-from ledgerwood.sources.tables import read_table, small_table
+from ledgerwood.storage.scratch import work_folder
+from ledgerwood.storage.tables import read_table, small_table
 
 _MERGE_REPORT = (
     "event_month string, inserted bigint, updated bigint, deleted bigint, live_customers bigint"
@@ -43,8 +43,8 @@ def current_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     A log that is a flat export is filed into folders first.
     """
     log = feature_log(spark, data_dir)
-    if not log.is_foldered():
-        log = log.copy_to(work_folder(spark) / "log")
+    if log.is_export():
+        log = log.rewrite(log.read(), work_folder(spark) / "log")
     return snapshot(log.read()).select(*UNLOAD_COLUMNS, *FOLDER_COLUMNS)
 
 

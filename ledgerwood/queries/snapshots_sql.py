@@ -44,7 +44,8 @@ SNAPSHOT_CHANGES = f"""
         CASE WHEN change_kind = 'changed' THEN array_to_string(list_sort([{_DIFFERING}]), ',') END
             AS changed_columns
     FROM {APRIL_SNAPSHOT} earlier
-    FULL JOIN {snapshot_where("created_time <= '2025-06-01T00:00:00.000Z'")} later USING (customer_id)
+    FULL JOIN {snapshot_where("created_time <= '2025-06-01T00:00:00.000Z'")} later
+        USING (customer_id)
     WHERE change_kind <> 'changed' OR changed_columns <> ''"""
 
 INCREMENTAL_SNAPSHOT_MERGE = """
@@ -64,7 +65,8 @@ INCREMENTAL_SNAPSHOT_MERGE = """
     FROM steps GROUP BY event_month"""
 
 _LAST_VALUES = ", ".join(
-    f"arg_max({column}, place) FILTER ({column} IS NOT NULL) AS {column}" for column in STATE_COLUMNS
+    f"arg_max({column}, place) FILTER ({column} IS NOT NULL) AS {column}"
+    for column in STATE_COLUMNS
 )
 LATEST_VALUE_PER_FEATURE = f"""
     SELECT customer_id, {_LAST_VALUES}, count(*) AS record_count, max(write_time) AS write_time
@@ -77,7 +79,8 @@ LATEST_VALUE_PER_FEATURE = f"""
 FEATURE_HISTORY_INTERVALS = f"""
     WITH kept AS (
         SELECT *, row({STATE_LIST}) AS state FROM feature_log
-        QUALIFY row_number() OVER (PARTITION BY customer_id, write_time ORDER BY record_id DESC) = 1),
+        QUALIFY row_number() OVER (
+            PARTITION BY customer_id, write_time ORDER BY record_id DESC) = 1),
     marked AS (
         SELECT *, lead(write_time) OVER history AS next_time,
             is_deleted OR lag(is_deleted, 1, true) OVER history

@@ -10,7 +10,9 @@ from ledgerwood.queries.empty import no_rows_on
 from ledgerwood.queries.inputs import (
     customer_files,
     feature_log,
+    id_files,
     log_rows,
+    serving_stores,
     table_stream,
     writable_stores,
 )
@@ -19,13 +21,16 @@ from ledgerwood.sources.append_table import AppendTable
 from ledgerwood.sources.csv_files import restore_files
 from ledgerwood.sources.feature_log import FeatureLog
 from ledgerwood.sources.online_table import OnlineTable
-from ledgerwood.sources.scratch import work_folder
-from ledgerwood.sources.tables import read_table
-from ledgerwood.streaming.inference import score_request_stream
+from ledgerwood.storage.location import Location
+from ledgerwood.storage.scratch import work_folder
+from ledgerwood.storage.tables import read_table
+from ledgerwood.streaming.inference import score_new_files, score_request_stream
 from ledgerwood.streaming.ingest import ingest_files, ingest_record_stream, maintain_online_table
 from ledgerwood.streaming.monitors import HourlyIngest, LabelWatch, LiveAccuracy
 from ledgerwood.streaming.retraining import retrain_on_new_files, retraining_history
 
+_PREDICTIONS = "customer_id string, prediction double"
+
 
 def stream_csv_feature_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log that results from encoding and appending the customer files as they land."""
@@ -63,13 +68,22 @@ def stream_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The champion's answer to every request, scored on arrival from the online table."""
     work = work_folder(spark)
     OnlineTable(spark, work / "online").upsert(log_rows(spark, data_dir))
-    requests = table_stream(spark, data_dir, "inference_requests").select("request_id", "customer_id")
+    ids = table_stream(spark, data_dir, "inference_requests").select("request_id", "customer_id")
     score_request_stream(
-        requests, work / "online", data_dir, work / "predictions", work / "checkpoint"
+        ids, work / "online", data_dir, work / "predictions", work / "checkpoint"
     ).awaitTermination()
     return AppendTable(spark, work / "predictions").read().drop("model_version")
 
 
+@no_rows_on(ModelNotFound, _PREDICTIONS)
+def stream_inference_on_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The predictions of all the inference runs that the id files set off by landing."""
+    stores = serving_stores(spark, data_dir)
+    score_new_files(spark, id_files(spark, data_dir), stores, work_folder(spark)).awaitTermination()
+    all_runs = Location(spark, stores.output("predictions")).create()
+    return spark.read.schema(_PREDICTIONS).parquet(all_runs.uri, recursiveFileLookup=True)
+
+
 def stream_label_watch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running label counts over the raw rows, to spot labels that the feature group lacks."""
     return _monitored(spark, data_dir, "customer_rows", LabelWatch)
@@ -91,15 +105,15 @@ def stream_retrain_on_new_data(spark: SparkSession, data_dir: str, waves: int =
     The waves are equal stretches of the time over which the files first landed. The stream stops
     after each and goes on from its checkpoint, as it does when a scheduler starts it now and then.
     """
-    work = work_folder(spark)
+    landing, checkpoint = work_folder(spark), work_folder(spark)
     stores = writable_stores(spark, data_dir)
     lines = read_table(spark, data_dir, "customer_csv_lines")
     landed = epoch_millis(F.col("landed_at"))
     first, last = lines.agg(F.zeroifnull(F.min(landed)), F.zeroifnull(F.max(landed))).first()
     for wave in range(waves):
         is_due = floor_div((landed - first) * waves, last - first + 1) == wave
-        restore_files(lines.where(is_due), work / "landing", RAW_COLUMNS)
-        retrain_on_new_files(spark, work / "landing", stores, work / "checkpoint").awaitTermination()
+        restore_files(lines.where(is_due), landing, RAW_COLUMNS)
+        retrain_on_new_files(spark, landing, stores, checkpoint).awaitTermination()
     return retraining_history(spark, stores)
 
 

@@ -1,5 +1,6 @@
 """The final results of `streams`, stated in DuckDB SQL."""
 
+from ledgerwood.queries.scoring_sql import CONTINUOUS_INFERENCE_FLOW
 from ledgerwood.queries.shared_sql import (
     CHAMPION,
     CHECKED_RECORDS,
@@ -33,6 +34,8 @@ STREAM_INFERENCE = f"""
     LEFT JOIN {scores_of(CURRENT, CHAMPION)} USING (record_id)
     WHERE EXISTS {CHAMPION}"""
 
+STREAM_INFERENCE_ON_NEW_FILES = f"SELECT customer_id, prediction FROM ({CONTINUOUS_INFERENCE_FLOW})"
+
 STREAM_LABEL_WATCH = " UNION ALL ".join(
     f"""SELECT '{column}' AS column_name, coalesce({column}, 'N/A') AS label, count(*) AS row_count,
         min(delivery_date) AS first_delivery, max(delivery_date) AS last_delivery,

@@ -26,8 +26,8 @@ from ledgerwood.queries.inputs import log_rows, writable_stores
 from ledgerwood.schema import FEATURES, UNLOAD_COLUMNS
 from ledgerwood.sources.run_log import Run, new_run_id
 from ledgerwood.sources.saved_model import SavedModel
-from ledgerwood.sources.scratch import materialize, work_folder
-from ledgerwood.sources.tables import read_table, small_table, table_path
+from ledgerwood.storage.scratch import materialize, work_folder
+from ledgerwood.storage.tables import read_table, small_table, table_path
 
 
 @no_rows_on(
@@ -45,7 +45,7 @@ def train_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def continuous_training_flow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole training flow on copies of the log and the registry, and sum it up in a row."""
+    """Run the whole training flow on a branch of the log, and sum the run up in one row."""
     outcome = run_training_flow(
         typed_rows(read_table(spark, data_dir, "customer_csv_lines")),
         table_path(data_dir, "customer_csv_lines"),
@@ -113,7 +113,7 @@ def out_of_time_evaluation(
 def train_and_score_raw_rows(
     spark: SparkSession, data_dir: str, fit_before: date = FIRST_UNSEEN_DELIVERY
 ) -> DataFrame:
-    """Save imputation, encoding and classifier as one model, reload it and score later deliveries."""
+    """Save imputation, encoding and forest as one model, reload it and score later deliveries."""
     rows = read_table(spark, data_dir, "customer_rows")
     is_earlier = F.col("delivery_date") < fit_before
     path = str(work_folder(spark) / "model")

@@ -1,6 +1,13 @@
 """The customer feature group: its raw columns, its declared features and the layout of its log."""
 
-from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    BooleanType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 from ledgerwood.functions.names import one_hot_name
 

@@ -1,10 +1,16 @@
-"""Spark session set-up. The jobs also run in any session that the caller brings."""
+"""Spark session set-up and settings. The jobs also run in any session that the caller brings."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from dataclasses import dataclass
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -13,6 +19,25 @@ _SETTINGS = {
     # Recording the Python call site of every expression is slow for tables this wide.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_JOBS_AT_ONCE = 8
+
+
+@dataclass(frozen=True)
+class Setting:
+    """A number that tunes how work is spread. No result depends on it."""
+
+    key: str
+    default: int
+
+    def of(self, spark: SparkSession) -> int:
+        """The value in a session."""
+        return int(spark.conf.get(self.key, str(self.default)))
+
+
+# A key or group with more rows than this is cut into parts for several tasks.
+HOT_KEY_ROWS = Setting("spark.ledgerwood.hotKeyRows", 100_000)
+# The most 64-bit words that a broadcast key filter has. A word serves up to ten keys well.
+KEY_FILTER_WORDS = Setting("spark.ledgerwood.keyFilterWords", 1 << 20)
 
 
 def build_session(
@@ -37,3 +62,11 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Run independent Spark actions at once, so that one's last tasks don't idle the cluster."""
+    with ThreadPoolExecutor(_JOBS_AT_ONCE) as pool:
+        # Each action is wrapped on its own, which gives it a private copy of the job properties.
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in running]

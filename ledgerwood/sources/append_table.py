@@ -1,5 +1,6 @@
 """A Parquet table that takes each named batch exactly once."""
 
+import threading
 from collections.abc import Mapping, Sequence
 from typing import Any
 
@@ -8,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerwood.errors import TooLarge
-from ledgerwood.sources.location import Location, Path, folder_name
-from ledgerwood.sources.tables import count_stored, small_table
+from ledgerwood.storage.location import Location, Path, folder_name
+from ledgerwood.storage.tables import count_stored, small_table
 
 MAX_BATCHES_AT_ONCE = 100_000
 
@@ -22,12 +23,14 @@ class AppendTable:
     A batch is first written in full to `_pending/BATCH`. Its files are then moved into the table,
     and what is left, its manifest, becomes `_appends/BATCH`. Wherever a writer stopped, submitting
     the batch again goes on from there, so no row lands twice and no stored file is touched.
+    Threads that share this object may append different batches at once.
     """
 
     def __init__(self, spark: SparkSession, path: Path, partition_by: Sequence[str] = ()):
         self.spark = spark
         self.root = Location(spark, path)
         self.partition_by = tuple(partition_by)
+        self._moving = threading.Lock()
 
     def read(self, schema: StructType | str | None = None) -> DataFrame:
         """All rows, under the given schema or else with every column that some batch has."""
@@ -50,16 +53,25 @@ class AppendTable:
             self._move_in(name)
 
     def append(
-        self, rows: DataFrame, batch_id: str, details: Mapping[str, Any] | None = None
+        self,
+        rows: DataFrame,
+        batch_id: str,
+        details: Mapping[str, Any] | None = None,
+        *,
+        into: str | None = None,
     ) -> Manifest:
         """Append a batch unless the table has it.
 
+        `into` is the partition folder of rows that all share it and so lack the partition columns.
         The manifest holds `batch_id`, `row_count` and the details of the attempt that landed.
         """
         if manifest := self.resume(batch_id):
             return manifest
         with self._pending(folder_name(batch_id)).drafted() as draft:
-            rows.write.partitionBy(*self.partition_by).parquet(draft.uri)
+            if into is None:
+                rows.write.partitionBy(*self.partition_by).parquet(draft.uri)
+            else:
+                rows.write.parquet(str(draft / into))
             row_count = count_stored(self.spark, draft)
             manifest = {**(details or {}), "batch_id": batch_id, "row_count": row_count}
             (draft / "_manifest.json").write_json(manifest)
@@ -104,9 +116,10 @@ class AppendTable:
 
     def _move_in(self, name: str) -> None:
         pending = self._pending(name)
-        if pending.exists():
-            _merge_folders(pending, self.root)
-            pending.move_to(self._finished(name))
+        with self._moving:
+            if pending.exists():
+                _merge_folders(pending, self.root)
+                pending.move_to(self._finished(name))
 
 
 def _merge_folders(source: Location, target: Location) -> None:

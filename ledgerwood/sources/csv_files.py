@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from ledgerwood.functions.csv_text import DIALECT, is_data_line, text_schema
-from ledgerwood.functions.event_time import epoch_millis
+from ledgerwood.functions.event_time import epoch_millis, from_epoch_millis
 from ledgerwood.operators.raw_lines import with_typed_numbers
+from ledgerwood.operators.running import SUM, with_running
 from ledgerwood.schema import ID_FILE_COLUMNS, RAW_COLUMNS
-from ledgerwood.sources.location import Location, Path
+from ledgerwood.storage.location import Location, Path
+from ledgerwood.storage.tables import file_stream
 
 # Line breaks are the only characters that a line can't hold. With them as separator, quote and
 # comment mark, the CSV writer puts a header on every file and leaves the lines as they are.
@@ -27,6 +29,40 @@ _VERBATIM = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+_LINES_PER_PIECE = 100_000
+# A name too long for a subfolder is replaced by its hash there, and kept in a table of its own.
+_SUBFOLDER = """if(octet_length(file_name) <= 48, url_encode(file_name), '~' || sha2(file_name, 0))
+    AS file"""
+_LONG_NAMES = "_long_names"
+# Spark reports a file's name as it stands in a URI, where a plus sign is no space.
+_FILE_NAME = "url_decode(replace({}, '+', '%2B')) AS file_name"
+
+
+def read_lines(spark: SparkSession, folder: Path) -> DataFrame:
+    """Text files as a line table, for the checks that must see lines as they were written.
+
+    The lines of a large file are numbered split by split, so no file passes through one task.
+    """
+    landed_at = from_epoch_millis(F.unix_millis("_metadata.file_modification_time"))
+    lines = spark.read.text(str(folder), recursiveFileLookup=True).select(
+        F.monotonically_increasing_id().alias("line_id"),
+        "_metadata.file_path",
+        "_metadata.file_name",
+        "_metadata.file_block_start",
+        landed_at.alias("landed_at"),
+        F.col("value").alias("line_text"),
+    )
+    numbered = with_running(
+        lines,
+        SUM,
+        {"line_no": F.lit(1)},
+        keys=["file_path"],
+        order=["line_id"],
+        block=F.col("file_block_start"),
+    )
+    return numbered.selectExpr(
+        "line_id", _FILE_NAME.format("file_name"), "int(line_no)", "landed_at", "line_text"
+    )
 
 
 def restore_files(lines: DataFrame, folder: Path, columns: Sequence[str]) -> None:
@@ -35,24 +71,29 @@ def restore_files(lines: DataFrame, folder: Path, columns: Sequence[str]) -> Non
     A file becomes a subfolder named after it and its landing time. A large file is written by
     many tasks, as pieces that each begin with the header of the given columns.
     """
+    landing = Location(lines.sparkSession, folder)
     # The CSV reader would take a line of nothing but tabs or control characters for a blank one.
     text = F.regexp_replace("line_text", r"\A([\x00-\x20]+)\z", '"$1"')
-    origin = ("file_name", "landed_millis")
+    origin = ("file", "landed_millis")
     (
         lines.where(is_data_line())
         .select(
-            F.url_encode("file_name").alias("file_name"),
+            F.expr(_SUBFOLDER),
             epoch_millis(F.col("landed_at")).alias("landed_millis"),
+            F.expr(f"line_no DIV {_LINES_PER_PIECE} AS piece"),
             "line_no",
             text.alias(",".join(columns)),
         )
-        .hint("rebalance", *origin)
+        .hint("rebalance", *origin, "piece")
         .sortWithinPartitions(*origin, "line_no")
-        .drop("line_no")
+        .drop("piece", "line_no")
         .write.options(**_VERBATIM)
         .partitionBy(*origin)
-        .csv(str(folder), mode="append")
+        .csv(landing.uri, mode="append")
     )
+    if landing.holds("file=~*"):
+        names = lines.selectExpr(_SUBFOLDER, "file_name AS long_name").where("file LIKE '~%'")
+        names.distinct().write.parquet(str(landing / _LONG_NAMES), mode="append")
 
 
 def read_customer_files(spark: SparkSession, folder: Path) -> DataFrame:
@@ -60,12 +101,9 @@ def read_customer_files(spark: SparkSession, folder: Path) -> DataFrame:
     return with_typed_numbers(_scan(spark.read, Location(spark, folder), RAW_COLUMNS))
 
 
-def stream_customer_files(
-    spark: SparkSession, folder: Path, files_per_batch: int = 10_000
-) -> DataFrame:
+def stream_customer_files(spark: SparkSession, folder: Path) -> DataFrame:
     """`read_customer_files` as a stream that takes up each file once, when it lands."""
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return with_typed_numbers(_scan(reader, Location(spark, folder), RAW_COLUMNS))
+    return with_typed_numbers(_scan(file_stream(spark), Location(spark, folder), RAW_COLUMNS))
 
 
 def read_id_files(spark: SparkSession, folder: Path) -> DataFrame:
@@ -73,6 +111,11 @@ def read_id_files(spark: SparkSession, folder: Path) -> DataFrame:
     return _scan(spark.read, Location(spark, folder), ID_FILE_COLUMNS)
 
 
+def stream_id_files(spark: SparkSession, folder: Path) -> DataFrame:
+    """`read_id_files` as a stream that takes up each file once, when it lands."""
+    return _scan(file_stream(spark), Location(spark, folder), ID_FILE_COLUMNS)
+
+
 class IdTable:
     """A folder of id files, declared as a table that SQL in this session can name."""
 
@@ -91,13 +134,23 @@ def _scan(
     reader: DataFrameReader | DataStreamReader, folder: Location, columns: Sequence[str]
 ) -> DataFrame:
     reader = reader.options(header="true", **DIALECT)
-    if folder.holds("file_name=*"):
-        schema = f"{text_schema(columns)}, file_name string, landed_millis bigint"
-        rows = reader.schema(schema).csv(folder.uri)
-        return rows.withColumn("file_name", F.expr("coalesce(url_decode(file_name), '')"))
+    if folder.holds("file=*"):
+        schema = f"{text_schema(columns)}, file string, landed_millis bigint"
+        named = _with_restored_names(reader.schema(schema).csv(folder.uri), folder)
+        return named.select(*columns, "file_name", "landed_millis")
     rows = reader.schema(text_schema(columns)).option("recursiveFileLookup", True).csv(folder.uri)
     return rows.selectExpr(
         *columns,
-        "_metadata.file_name AS file_name",
+        _FILE_NAME.format("_metadata.file_name"),
         "unix_millis(_metadata.file_modification_time) AS landed_millis",
     )
+
+
+def _with_restored_names(rows: DataFrame, folder: Location) -> DataFrame:
+    short_name = F.expr("coalesce(url_decode(file), '')")
+    if not (folder / _LONG_NAMES).exists():
+        return rows.withColumn("file_name", short_name)
+    long_names = folder.spark.read.parquet(f"{folder / _LONG_NAMES}/*.parquet").distinct()
+    return rows.join(long_names, "file", "left").withColumn(
+        "file_name", F.coalesce("long_name", short_name)
+    )

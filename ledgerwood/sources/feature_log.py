@@ -1,17 +1,17 @@
 """The offline feature store: an append log of Parquet files in year/month/day/hour folders."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from ledgerwood.functions.event_time import folder_parts, folder_path
+from ledgerwood.functions.event_time import folder_path, folder_values
 from ledgerwood.schema import FOLDER_COLUMNS, LOG_SCHEMA
 from ledgerwood.sources.append_table import AppendTable, Manifest
-from ledgerwood.sources.location import Path
-from ledgerwood.sources.tables import small_table, stream_table
+from ledgerwood.storage.location import Path
+from ledgerwood.storage.tables import lies_grouped, small_table, stream_table
 
 _LEVELS = ("year", "month", "day", "hour")
 _LEVEL_OF_COLUMN = dict(zip(FOLDER_COLUMNS, _LEVELS, strict=True))
@@ -31,19 +31,24 @@ class FeatureLog:
         self.spark = spark
         self._table = AppendTable(spark, path, _LEVELS)
         self.root = self._table.root
+        self._base_link = self.root / "_base.json"
 
     @classmethod
     def existing(cls, spark: SparkSession, path: Path) -> "FeatureLog":
-        """Open a log that has to be there, so that a mistyped path doesn't pass for an empty log."""
+        """Open a log that must be there, so that a mistyped path doesn't pass for an empty log."""
         log = cls(spark, path)
         if not log.root.exists():
             raise FileNotFoundError(f"there is no feature log at {path}")
         return log
 
     def is_foldered(self) -> bool:
-        """Whether the rows lie in hour folders, as opposed to a flat export."""
+        """Whether the log has hour folders, as opposed to being empty or a flat export."""
         return self.root.holds("year=*")
 
+    def is_export(self) -> bool:
+        """Whether the log is a flat export, which can be read and branched but not appended to."""
+        return self.root.holds("*.parquet") or (self.root.exists() and not self.root.is_folder())
+
     def read(self, schema: StructType = LOG_SCHEMA) -> DataFrame:
         """All appends as one table.
 
@@ -51,63 +56,87 @@ class FeatureLog:
         out. Folder values keep their leading zeros. Rows that other writers stored without a
         `record_id` get one from their place in their file.
         """
-        if not self.root.exists():
-            return small_table(self.spark, _with_texts(schema, FOLDER_COLUMNS))
-        if not self.is_foldered():
-            return self._table.read(_with_texts(schema, FOLDER_COLUMNS))
-        return self._read_folders(schema, [self.root.uri])
+        if self.is_foldered():
+            own = self._read_folders(schema, [self.root.uri])
+        else:
+            own = self._table.read(_with_texts(schema, FOLDER_COLUMNS))
+        return self._with_base(own, lambda base: base.read(schema))
 
     def stream(self) -> DataFrame:
         """`read` as a stream, which goes on with the files of later appends."""
-        if not self.is_foldered():
+        if self.is_export():
             return stream_table(self.spark, self.root, LOG_SCHEMA)
-        return _as_columns(stream_table(self.spark, self.root, _with_texts(LOG_SCHEMA, _LEVELS)))
-
-    def read_as_written(self) -> DataFrame:
-        """All appends as one table, with every column that any of them has."""
-        return self.read(self._table.read().schema)
+        own = _as_columns(stream_table(self.spark, self.root, _with_texts(LOG_SCHEMA, _LEVELS)))
+        return self._with_base(own, FeatureLog.stream)
+
+    def full_schema(self) -> StructType:
+        """The declared columns, then those that some append has beyond them. Reads all footers."""
+        fields = {field.name: field for field in LOG_SCHEMA}
+        stored = list(self._table.read().schema) if self.is_foldered() or self.is_export() else []
+        if base := self._base():
+            stored += base.full_schema()
+        for field in stored:
+            if field.name.lower() not in (*LOG_SCHEMA.names, *_LEVELS):
+                fields.setdefault(field.name, field)
+        return StructType(list(fields.values()))
 
     def read_through(self, cutoff: str) -> DataFrame:
         """The hour folders up to that of an event time. Later folders aren't opened.
 
         Use it only on a log whose rows are all filed under their own event time.
         """
-        last_folder = F.concat_ws("/", *folder_parts(F.lit(cutoff)).values())
-        return self.read().where(folder_path() <= last_folder)
+        return self.read().where(folder_path() <= "/".join(folder_values(cutoff)))
 
     def read_beside(self, rows: DataFrame) -> DataFrame:
-        """What is stored in the hour folders that these rows belong in, under the rows' schema.
+        """At least what is stored in the hour folders that these rows belong in, in their schema.
 
         Only the days concerned are listed, so the cost doesn't grow with the age of the log.
         """
+        if self._base() or not self.is_foldered():
+            return self.read(rows.schema)
         hours = rows.select(*FOLDER_COLUMNS).dropna().distinct().take(_MAX_PICKED_HOURS + 1)
         if len(hours) > _MAX_PICKED_HOURS:
             return self.read(rows.schema)
-        days = {"year={}/month={}/day={}".format(*hour[:3]) for hour in hours}
-        paths = [str(self.root / day) for day in sorted(days) if (self.root / day).exists()]
+        days = (self.root / day for day in sorted({_folder(*hour[:3]) for hour in hours}))
+        paths = [day.uri for day in days if day.exists()]
         if not paths:
             return small_table(self.spark, rows.schema)
         wanted = F.split(F.lit(",".join("/".join(hour) for hour in hours)), ",")
         return self._read_folders(rows.schema, paths).where(F.array_contains(wanted, folder_path()))
 
+    def last_write_time(self) -> int | None:
+        """The greatest write time in the log; None if it is empty."""
+        return self.read().agg(F.max("write_time")).first()[0]
+
     def append(
         self,
         rows: DataFrame,
         batch_id: str,
         details: Mapping[str, Any] | None = None,
         *,
-        few_folders: bool = False,
+        regroup: bool = True,
     ) -> Manifest:
         """Append rows that have folder columns, unless the log has this batch.
 
         Rows are regrouped by folder first, so that files are few and large; adaptive execution
-        splits a folder too large for one task. `few_folders` saves that shuffle.
+        splits a folder too large for one task. Turn that off if each task has only a few folders.
         """
-        return self._table.append(_filed(rows, regroup=not few_folders), batch_id, details)
+        return self._writable().append(_filed(rows, regroup=regroup), batch_id, details)
+
+    def append_to_hour(
+        self,
+        rows: DataFrame,
+        created_time: str,
+        batch_id: str,
+        details: Mapping[str, Any] | None = None,
+    ) -> Manifest:
+        """`append` for rows that share one event time. They are neither shuffled nor sorted."""
+        hour = _folder(*folder_values(created_time))
+        return self._writable().append(rows.drop(*FOLDER_COLUMNS), batch_id, details, into=hour)
 
     def append_batches(self, rows: DataFrame) -> list[Manifest]:
         """Append the batches named in the column `batch_id` that the log doesn't have yet."""
-        return self._table.append_batches(_filed(rows, regroup=False))
+        return self._writable().append_batches(_filed(rows, regroup=False))
 
     def resume(self, batch_id: str) -> Manifest | None:
         """Complete an append that was begun and return its manifest; None if it wasn't begun."""
@@ -117,24 +146,50 @@ class FeatureLog:
         """Complete every append that was stopped halfway."""
         self._table.resume_all()
 
-    def rewrite(self, rows: DataFrame, path: Path) -> "FeatureLog":
-        """Write these rows as the successor of this log. This log stays as it is."""
-        self._table.rewrite(_filed(rows, regroup=True), path)
+    def rewrite(self, rows: DataFrame, path: Path, *, shuffled: bool = False) -> "FeatureLog":
+        """Write these rows as the successor of this log. This log stays as it is.
+
+        Rows are regrouped by folder only if they don't lie so already, as those read from a log
+        do. `shuffled` saves looking.
+        """
+        regroup = shuffled or not lies_grouped(rows, FOLDER_COLUMNS)
+        self._table.rewrite(_filed(rows, regroup=regroup), path)
         return FeatureLog(self.spark, path)
 
-    def copy_to(self, path: Path) -> "FeatureLog":
-        """A copy of the declared columns in hour folders, to be changed in place of this log."""
-        return self.rewrite(self.read(), path)
+    def branch(self, path: Path) -> "FeatureLog":
+        """A log in a new folder that has this one's rows without copying them.
 
-    def last_write_time(self) -> int | None:
-        """The greatest write time in the log; None if it is empty."""
-        return self.read().agg(F.max("write_time")).first()[0]
+        It takes appends of its own, which this log never sees, so a job can be tried out on it.
+        """
+        branch = FeatureLog(self.spark, path)
+        if branch.root.exists():
+            raise FileExistsError(branch.root.uri)
+        branch._base_link.write_json({"path": self.root.absolute().uri})
+        return branch
+
+    def _base(self) -> "FeatureLog | None":
+        if not self._base_link.exists():
+            return None
+        return FeatureLog.existing(self.spark, self._base_link.read_json()["path"])
+
+    def _with_base(self, own: DataFrame, view: Callable[["FeatureLog"], DataFrame]) -> DataFrame:
+        base = self._base()
+        return own if base is None else view(base).unionByName(own)
+
+    def _writable(self) -> AppendTable:
+        if self.is_export():
+            raise ValueError(f"{self.root} is a flat export: refile or branch it before appending")
+        return self._table
 
     def _read_folders(self, schema: StructType, paths: list[str]) -> DataFrame:
         reader = self.spark.read.schema(_with_texts(schema, _LEVELS))
         return _as_columns(reader.option("basePath", self.root.uri).parquet(*paths))
 
 
+def _folder(*values: str) -> str:
+    return "/".join(f"{level}={value}" for level, value in zip(_LEVELS, values, strict=False))
+
+
 def _as_columns(scan: DataFrame) -> DataFrame:
     if "record_id" in scan.columns:
         place = "xxhash64(_metadata.file_name, _metadata.row_index, year, month, day, hour)"

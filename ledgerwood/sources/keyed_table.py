@@ -1,15 +1,17 @@
 """A stored table with one row per key, changed in steps that readers see whole or not at all."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from ledgerwood.operators.key_filter import KeyFilter
 from ledgerwood.operators.snapshot import greatest_per_key
-from ledgerwood.sources.location import Location, Path
+from ledgerwood.storage.location import Location, Path
 
 Notes = dict[str, Any]
+Describe = Callable[[DataFrame], Notes]
 
 _FULL = "full"
 _CHANGES = "changes"
@@ -43,21 +45,32 @@ class KeyedTable:
         return bool(self._steps())
 
     def read(self) -> DataFrame:
-        """The table as it is now. Later steps don't change the DataFrame."""
-        live = self._live_steps()
+        """The table as it is now. Later steps don't change the DataFrame.
+
+        Only the keys that may have changed since the last full folder are shuffled to be merged.
+        """
+        live = [self.root / step for step in self._live_steps()]
         if not live:
             raise FileNotFoundError(f"nothing was written to {self.root} yet")
-        schema = StructType.fromJson((self.root / live[-1] / "_step.json").read_json()["schema"])
-        rows = self.spark.read.schema(schema).parquet(*(str(self.root / step) for step in live))
-        return rows if len(live) == 1 else greatest_per_key(rows, self.key, self.order)
+        schema = StructType.fromJson((live[-1] / "_step.json").read_json()["schema"])
+        base = self.spark.read.schema(schema).parquet(live[0].uri)
+        if len(live) == 1:
+            return base
+        changes = self.spark.read.schema(schema).parquet(*map(str, live[1:]))
+        changed = KeyFilter(changes, self.key)
+        merged = greatest_per_key(changed.maybe_in(base).union(changes), self.key, self.order)
+        return changed.surely_not_in(base).union(merged)
 
     def upsert(self, rows: DataFrame) -> None:
         """Merge rows in; a key may occur any number of times among them."""
         self.apply_changes(greatest_per_key(rows, self.key, self.order))
 
-    def apply_changes(self, rows: DataFrame, notes: Notes | None = None) -> None:
-        """Merge in rows with distinct keys. The notes are stored in the same step."""
-        self._write_step(rows, _CHANGES, notes)
+    def apply_changes(self, rows: DataFrame, describe: Describe | None = None) -> None:
+        """Merge in rows with distinct keys.
+
+        `describe` is given the rows once they are written, and its notes enter in the same step.
+        """
+        self._write_step(rows, _CHANGES, describe)
         if len(self._live_steps()) > self.compact_after:
             self.replace(self.read())
 
@@ -83,9 +96,10 @@ class KeyedTable:
         start = max((at for at, step in enumerate(steps) if step.endswith(_FULL)), default=0)
         return steps[start:]
 
-    def _write_step(self, rows: DataFrame, kind: str, notes: Notes | None) -> None:
+    def _write_step(self, rows: DataFrame, kind: str, describe: Describe | None) -> None:
         steps = self._steps()
         number = int(steps[-1].partition("-")[0]) + 1 if steps else 1
         with (self.root / f"{number:010d}-{kind}").drafted() as draft:
             rows.write.parquet(draft.uri)
+            notes = describe and describe(self.spark.read.schema(rows.schema).parquet(draft.uri))
             (draft / "_step.json").write_json({"schema": rows.schema.jsonValue(), "notes": notes})

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerwood.schema import RECORD_COLUMNS
 from ledgerwood.sources.keyed_table import KeyedTable
-from ledgerwood.sources.location import Path
+from ledgerwood.storage.location import Path
 
 # Where a record came from. At equal write times the origin that sorts last wins.
 FROM_LOG = "log"

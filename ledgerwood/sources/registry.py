@@ -11,9 +11,9 @@ from ledgerwood.functions.entries import ENTRIES_TYPE
 from ledgerwood.operators.registry import SIGNATURE_TYPE, with_alias
 from ledgerwood.operators.scoring import Forest
 from ledgerwood.sources.keyed_table import KeyedTable
-from ledgerwood.sources.location import Location, Path
 from ledgerwood.sources.saved_model import SavedModel
-from ledgerwood.sources.tables import small_table, table_path
+from ledgerwood.storage.location import Location, Path
+from ledgerwood.storage.tables import small_table, table_path
 
 VERSION_SCHEMA = (
     "model_id bigint, model_name string, model_version bigint, training_run_id string, "

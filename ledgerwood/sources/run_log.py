@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwood.functions.entries import ENTRIES_TYPE
 from ledgerwood.lifecycle import DEFAULT_RUN_ID, Status
-from ledgerwood.sources.location import Location, Path, folder_name
-from ledgerwood.sources.tables import small_table
+from ledgerwood.storage.location import Location, Path, folder_name
+from ledgerwood.storage.tables import small_table
 
 EVENT_SCHEMA = (
     "event_id bigint, run_id string, asset string, status string, event_time timestamp_ntz, "

@@ -13,7 +13,7 @@ from ledgerwood.functions.event_time import from_epoch_millis
 from ledgerwood.functions.names import quoted
 from ledgerwood.operators.forest import FittedForest
 from ledgerwood.operators.scoring import Forest
-from ledgerwood.sources.location import Location, Path
+from ledgerwood.storage.location import Location, Path
 
 METRIC_SCHEMA = (
     "metric_id bigint, training_run_id string, metric string, metric_value double, "
@@ -59,6 +59,7 @@ class SavedModel:
         """The trees as a node table."""
         names = F.lit([entry["feature"] for entry in self.signature()])
         saved = self.spark.read.schema(_SAVED_NODES).parquet(str(self.folder / "model" / "data"))
+        share = "try_divide(impurityStats[1], impurityStats[0] + impurityStats[1])"
         return saved.select("treeID", "nodeData.*", names.alias("names")).selectExpr(
             "treeID AS tree_no",
             "id AS node_no",
@@ -66,7 +67,7 @@ class SavedModel:
             "rightChild AS right_no",
             "coalesce(get(names, split.featureIndex), '') AS feature",
             "coalesce(get(split.leftCategoriesOrThreshold, 0), 0D) AS threshold",
-            "zeroifnull(try_divide(impurityStats[1], impurityStats[0] + impurityStats[1])) AS share_1",
+            f"zeroifnull({share}) AS share_1",
         )
 
     def forest(self) -> Forest:

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwood.errors import LedgerwoodError
-from ledgerwood.sources.location import Location
+from ledgerwood.storage.location import Location
 
 
 def work_folder(spark: SparkSession) -> Location:
@@ -15,7 +15,7 @@ def work_folder(spark: SparkSession) -> Location:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise LedgerwoodError("set spark.checkpoint.dir to a folder that all executors share")
         shared = f"file://{tempfile.gettempdir()}"
     return Location(spark, shared).until_exit("ledgerwood")

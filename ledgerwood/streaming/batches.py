@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerwood.sources.location import Location, Path
+from ledgerwood.storage.location import Location, Path
 
 
 def start_batches(

@@ -1,16 +1,18 @@
 """Scoring ids as they arrive."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerwood.lifecycle import CHAMPION_ADDRESS
 from ledgerwood.operators.scoring import Forest, score_requests
+from ledgerwood.plans.flows import Stores, run_inference_flow
 from ledgerwood.sources.append_table import AppendTable
-from ledgerwood.sources.location import Path
+from ledgerwood.sources.csv_files import stream_id_files
 from ledgerwood.sources.online_table import OnlineTable
 from ledgerwood.sources.registry import ModelRegistry, ModelVersion
-from ledgerwood.sources.scratch import cached
+from ledgerwood.storage.location import Path
+from ledgerwood.storage.scratch import cached
 from ledgerwood.streaming.batches import start_batches
 
 
@@ -58,3 +60,21 @@ def score_request_stream(
             output.append(rows, batch_id, {"model_uri": model.address})
 
     return start_batches(requests, score, checkpoint, every)
+
+
+def score_new_files(
+    spark: SparkSession, id_folder: Path, stores: Stores, checkpoint: Path, every: str | None = None
+) -> StreamingQuery:
+    """Run the inference flow once for each batch of newly landed id files.
+
+    The batch id is the run id, so a batch replayed after a stop goes on from its last finished
+    step, and each file's ids are scored once. Without a champion the stream doesn't start.
+    """
+    ModelRegistry(spark, stores.registry).resolve(CHAMPION_ADDRESS)
+
+    def score(batch: DataFrame, batch_id: str) -> None:
+        with cached(batch):
+            run_inference_flow(batch, id_folder, stores, batch_id)
+
+    ids = stream_id_files(spark, id_folder).select("customer_id")
+    return start_batches(ids, score, checkpoint, every)

@@ -13,13 +13,14 @@ from ledgerwood.operators.records import (
     first_arrivals,
     with_failure_reason,
 )
+from ledgerwood.schema import RECORD_COLUMNS
 from ledgerwood.sources.append_table import AppendTable
 from ledgerwood.sources.csv_files import stream_customer_files
 from ledgerwood.sources.feature_log import FeatureLog
-from ledgerwood.sources.location import Path
 from ledgerwood.sources.online_table import OnlineTable
 from ledgerwood.sources.run_log import Run
-from ledgerwood.sources.scratch import cached
+from ledgerwood.storage.location import Path
+from ledgerwood.storage.scratch import cached
 from ledgerwood.streaming.batches import start_batches
 
 # Ids of staged records are their sender's own, so a stored record is a copy only if all agree.
@@ -58,7 +59,11 @@ def ingest_files(
 
 
 def ingest_record_stream(
-    records: DataFrame, log_path: Path, failed_path: Path, checkpoint: Path, every: str | None = None
+    records: DataFrame,
+    log_path: Path,
+    failed_path: Path,
+    checkpoint: Path,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Append each valid staged record to the log once, and each failed one to its own table once.
 
@@ -72,7 +77,8 @@ def ingest_record_stream(
         failures = AppendTable(batch.sparkSession, failed_path)
         with cached(first_arrivals(batch)) as arrived:
             accepted = accepted_log_rows(arrived)
-            log.append(accepted.join(log.read_beside(accepted), _SAME_RECORD, "left_anti"), batch_id)
+            stored_before = log.read_beside(accepted)
+            log.append(accepted.join(stored_before, _SAME_RECORD, "left_anti"), batch_id)
             failed = arrived.dropna(subset="reason")
             failed_before = failures.read("record_id bigint")
             failures.append(failed.join(failed_before, "record_id", "left_anti"), batch_id)
@@ -85,4 +91,5 @@ def maintain_online_table(
 ) -> StreamingQuery:
     """Upsert a stream of log records, in any order, into the latest-value table."""
     table = OnlineTable(log_records.sparkSession, online_path)
-    return start_batches(log_records, lambda batch, _: table.upsert(batch), checkpoint, every)
+    records = log_records.select("customer_id", "is_deleted", *RECORD_COLUMNS)
+    return start_batches(records, lambda batch, _: table.upsert(batch), checkpoint, every)

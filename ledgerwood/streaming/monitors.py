@@ -19,8 +19,8 @@ from ledgerwood.operators.vocabulary import is_declared_label, label_rows
 from ledgerwood.session import overridden
 from ledgerwood.sources.append_table import AppendTable
 from ledgerwood.sources.keyed_table import KeyedTable
-from ledgerwood.sources.location import Path
-from ledgerwood.sources.scratch import cached
+from ledgerwood.storage.location import Path
+from ledgerwood.storage.scratch import cached
 from ledgerwood.streaming.batches import start_batches
 
 _STATE_ON_DISK = {
@@ -88,7 +88,9 @@ class HourlyIngest:
     def __init__(self, spark: SparkSession, path: Path):
         self._increments = AppendTable(spark, path)
 
-    def start(self, records: DataFrame, checkpoint: Path, every: str | None = None) -> StreamingQuery:
+    def start(
+        self, records: DataFrame, checkpoint: Path, every: str | None = None
+    ) -> StreamingQuery:
         """Count a stream of staged records, leaving out those without a valid event time."""
         with overridden(records.sparkSession, _STATE_ON_DISK):
             return start_batches(_sightings(records), self._add, checkpoint, every, "update")
@@ -114,7 +116,7 @@ class HourlyIngest:
             )
         )
         with cached(increments):
-            # A replayed batch has to run for the state to be saved, even though its append is skipped.
+            # A replayed batch must run for its state to be saved, even if its append is skipped.
             increments.count()
             self._increments.append(increments.coalesce(1), batch_id)
 

@@ -9,8 +9,8 @@ from ledgerwood.operators.forest import DEFAULT_SETTINGS, ForestSettings
 from ledgerwood.plans.flows import TRAINING_OUTCOME_SCHEMA, Stores, run_training_flow
 from ledgerwood.sources.append_table import AppendTable
 from ledgerwood.sources.csv_files import stream_customer_files
-from ledgerwood.sources.location import Path
-from ledgerwood.sources.tables import small_table
+from ledgerwood.storage.location import Path
+from ledgerwood.storage.tables import small_table
 from ledgerwood.streaming.batches import start_batches
 
 _HISTORY_SCHEMA = f"run_id string, {TRAINING_OUTCOME_SCHEMA}"

@@ -3,8 +3,8 @@ from pathlib import Path
 
 import pytest
 
-from ledgerwood.operators.skew import BROADCAST_BYTES, HOT_KEY_ROWS
-from ledgerwood.session import build_session, overridden
+from ledgerwood.plans.flows import Stores
+from ledgerwood.session import HOT_KEY_ROWS, KEY_FILTER_WORDS, build_session, overridden
 
 pytest.register_assert_rewrite("tests.support")
 
@@ -17,6 +17,8 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            # Test jobs end before the JVM's optimising compiler would pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -26,28 +28,34 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+def small_data() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
 
 
 @pytest.fixture(scope="session")
-def small_data(data_root) -> str:
-    return str(data_root / "sf0.001")
-
-
-@pytest.fixture(scope="session")
-def medium_data(data_root) -> str:
-    return str(data_root / "sf0.01")
+def medium_data() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
 @pytest.fixture
 def as_if_huge(spark):
-    """Makes small tables take the paths of huge ones: keys are hot, and nothing is broadcast."""
+    """Makes small tables take the ways of huge ones: hot keys, full key filters, shuffled joins."""
     settings = {
-        HOT_KEY_ROWS: "3",
-        BROADCAST_BYTES: "0",
+        HOT_KEY_ROWS.key: "20",
+        KEY_FILTER_WORDS.key: "2",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
     with overridden(spark, settings):
         yield
+
+
+@pytest.fixture
+def in_new_york(spark):
+    with overridden(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+        yield
+
+
+@pytest.fixture
+def stores(tmp_path) -> Stores:
+    return Stores(tmp_path / "log", tmp_path / "registry", tmp_path / "runs", tmp_path / "outputs")

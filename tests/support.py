@@ -1,10 +1,14 @@
-"""Comparing results with DuckDB, and looking at plans."""
+"""Comparing results, looking at plans and files, and making a job stop halfway."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame
 
 
@@ -41,12 +45,13 @@ def assert_same_rows(actual: Iterable[Iterable], expected: Iterable[Iterable]) -
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
-def assert_matches_sql(frame: DataFrame, connection: duckdb.DuckDBPyConnection, sql: str) -> None:
+def assert_matches_sql(frame: DataFrame, data_dir: str | Path, sql: str) -> None:
     """Fail unless a DataFrame has the columns and the rows that the SQL gives."""
-    expected = connection.execute(sql)
-    assert frame.columns == [column[0] for column in expected.description]
-    actual = zip(*(column.to_pylist() for column in frame.toArrow().columns), strict=True)
-    assert_same_rows(actual, expected.fetchall())
+    with duck(data_dir) as connection:
+        expected = connection.execute(sql)
+        assert frame.columns == [column[0] for column in expected.description]
+        actual = zip(*(column.to_pylist() for column in frame.toArrow().columns), strict=True)
+        assert_same_rows(actual, expected.fetchall())
 
 
 def final_plan(frame: DataFrame) -> str:
@@ -55,6 +60,28 @@ def final_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan")[0]
 
 
+def data_files(folder: str | Path) -> dict[str, bytes]:
+    """The Parquet files that a reader of a folder sees, by their path in it."""
+    paths = {str(path.relative_to(folder)): path for path in Path(folder).rglob("*.parquet")}
+    return {name: path.read_bytes() for name, path in paths.items() if "/_" not in f"/{name}"}
+
+
+@contextmanager
+def stopped_at(owner: object, name: str, call: int = 1, *, after: bool = False) -> Iterator[None]:
+    """Expect a block to fail, because a function fails just before or after its nth call."""
+    real, calls = getattr(owner, name), count(1)
+
+    def failing(*args, **kwargs):
+        if next(calls) != call:
+            return real(*args, **kwargs)
+        if after:
+            real(*args, **kwargs)
+        raise RuntimeError("stopped on purpose")
+
+    with patch.object(owner, name, failing), pytest.raises(Exception, match="stopped on purpose"):
+        yield
+
+
 def _same(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-10, abs_tol=1e-12)

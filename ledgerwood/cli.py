@@ -10,6 +10,8 @@ from dataclasses import asdict
 from datetime import datetime
 from typing import Any
 
+from pyspark.errors import AnalysisException
+
 from ledgerwood.errors import LedgerwoodError
 from ledgerwood.functions.event_time import clock_millis
 from ledgerwood.lifecycle import CHAMPION_ADDRESS, MODEL_NAME
@@ -71,6 +73,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "name": {"help": "one of: %(choices)s", "choices": sorted(all_queries()), "metavar": "NAME"},
 }
 
+_INPUT_ERRORS = (LedgerwoodError, AnalysisException, FileExistsError, FileNotFoundError, ValueError)
 _COMMANDS: list[Callable[..., Any]] = []
 
 
@@ -321,7 +324,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("ledgerwood").setLevel(logging.INFO)
     try:
         report = function(build_session(f"ledgerwood {function.__name__}"), **options)
-    except (LedgerwoodError, FileExistsError, FileNotFoundError, ValueError) as error:
+    except _INPUT_ERRORS as error:
         print(f"ledgerwood: {type(error).__name__}: {error}", file=sys.stderr)
         return 1
     if report is not None:

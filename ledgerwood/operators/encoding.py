@@ -91,6 +91,15 @@ def encode_declared(raw: DataFrame) -> DataFrame:
     return DECLARED_ENCODING.apply(impute(raw))
 
 
+def check_label_count(count: int) -> None:
+    """Fail if there are too many labels for an encoder that every task holds whole."""
+    if count > MAX_ONE_HOT_LABELS:
+        raise TooLarge(
+            f"more than {MAX_ONE_HOT_LABELS} labels can't each be a column: "
+            "check that the files' columns are in order, or use sparse vectors"
+        )
+
+
 def label_counts(vocabulary: DataFrame) -> dict[str, int]:
     """How many labels a vocabulary has for each categorical column."""
     counts = (
@@ -152,9 +161,5 @@ def _look_up(rows: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
 def _collect_labels(vocabulary: DataFrame) -> list[Row]:
     entries = vocabulary.take(MAX_ONE_HOT_LABELS + 1)
-    if len(entries) > MAX_ONE_HOT_LABELS:
-        raise TooLarge(
-            f"more than {MAX_ONE_HOT_LABELS} labels can't each be a column: "
-            "check that the files' columns are in order, or use sparse vectors"
-        )
+    check_label_count(len(entries))
     return entries

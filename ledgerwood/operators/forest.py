@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 from ledgerwood.errors import NoTrainingRows
 from ledgerwood.functions.names import quoted
 from ledgerwood.functions.outcomes import is_labelled
+from ledgerwood.operators.encoding import check_label_count
 from ledgerwood.operators.split import SEED
+from ledgerwood.operators.vocabulary import label_rows
 from ledgerwood.schema import CATEGORICAL_COLUMNS, CLASSES, FEATURES, MISSING_TEXT, NUMBER_COLUMNS
 from ledgerwood.storage.scratch import cached
 
@@ -38,8 +40,10 @@ class ForestSettings:
     seed: int = SEED
 
     def classifier(self) -> RandomForestClassifier:
-        """A Spark ML estimator with these settings."""
-        return RandomForestClassifier(numTrees=self.trees, maxDepth=self.max_depth, seed=self.seed)
+        """A Spark ML estimator with these settings. Rows keep their nodes from level to level."""
+        return RandomForestClassifier(
+            numTrees=self.trees, maxDepth=self.max_depth, seed=self.seed, cacheNodeIds=True
+        )
 
 
 DEFAULT_SETTINGS = ForestSettings()
@@ -96,6 +100,7 @@ def fit_raw_model(raw: DataFrame, settings: ForestSettings = DEFAULT_SETTINGS) -
     ]
     examples, _ = _examples(raw, "row_id")
     with cached(examples):
+        check_label_count(label_rows(examples).distinct().count())
         return Pipeline(stages=stages).fit(examples)
 
 

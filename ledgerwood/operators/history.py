@@ -21,15 +21,22 @@ def latest_values(log: DataFrame) -> DataFrame:
     )
     remaining = (
         log.where("NOT is_deleted")
-        .withColumn("stamp", write_stamp())
         .join(deletions, "customer_id", "left")
-        .where("deleted_at IS NULL OR stamp > deleted_at")
+        .where(F.col("deleted_at").isNull() | (write_stamp() > F.col("deleted_at")))
     )
-    values = remaining.groupBy("customer_id").agg(
-        *(
-            F.expr(f"max_by({column}, if({column} IS NULL, NULL, stamp)) AS {column}")
-            for column in STATE_COLUMNS
-        )
+    # Of a customer's records that have the same columns filled, only the newest can give a value.
+    gaps = " | ".join(
+        f"if({column} IS NULL, {1 << bit}L, 0L)" for bit, column in enumerate(STATE_COLUMNS)
+    )
+    last_filled = (
+        F.expr(f"max_by({column}, if({column} IS NULL, NULL, stamp)) AS {column}")
+        for column in STATE_COLUMNS
+    )
+    values = (
+        greatest_per_key(remaining, ["customer_id", F.expr(gaps)], WRITE_ORDER)
+        .withColumn("stamp", write_stamp())
+        .groupBy("customer_id")
+        .agg(*last_filled)
     )
     counts = (
         remaining.select(*RECORD_KEY)

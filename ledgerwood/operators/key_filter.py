@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from ledgerwood.session import KEY_FILTER_WORDS
 
-# A key sets three bits of its word. A shift takes only the lowest six bits of its distance.
-_MARKS = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {at})))" for at in (46, 52, 58))
+# A key sets four bits of its word. A shift takes only the lowest six bits of its distance.
+_MARKS = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {at})))" for at in (40, 46, 52, 58))
 
 
 class KeyFilter:

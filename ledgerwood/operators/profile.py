@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwood.functions.names import quoted
@@ -48,16 +48,17 @@ def column_profile(raw: DataFrame, per: str) -> DataFrame:
 
 def class_balance(raw: DataFrame, per: str) -> DataFrame:
     """Rows, customers and share of every target in every group. Targets stay texts."""
-    return (
+    classes = (
         impute(raw, ["target"])
         .groupBy(per, "target")
         .agg(
             F.count("*").alias("row_count"),
             F.count_distinct("customer_id").alias("customer_count"),
         )
-        .withColumn(
-            "row_share", F.col("row_count") / F.sum("row_count").over(Window.partitionBy(per))
-        )
+    )
+    sizes = raw.groupBy(per).agg(F.count("*").alias("group_rows"))
+    return classes.join(sizes, per).selectExpr(
+        *classes.columns, "row_count / group_rows AS row_share"
     )
 
 

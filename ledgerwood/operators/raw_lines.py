@@ -6,6 +6,7 @@ A line table has `line_id`, `file_name`, `line_no`, `landed_at` and `line_text`.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerwood.functions.barrier import computed_once
 from ledgerwood.functions.csv_text import field_count, is_data_line, readable_number, split_line
 from ledgerwood.functions.names import ascii_lower
 from ledgerwood.schema import NUMBER_COLUMNS, RAW_COLUMNS
@@ -82,6 +83,6 @@ def header_check(lines: DataFrame) -> DataFrame:
 def _with_fields(lines: DataFrame) -> DataFrame:
     return (
         lines.where(is_data_line())
-        .withColumn("fields", split_line(F.col("line_text"), RAW_COLUMNS))
+        .withColumn("fields", computed_once(split_line(F.col("line_text"), RAW_COLUMNS)))
         .select(*lines.columns, *(f"fields.{column}" for column in RAW_COLUMNS))
     )

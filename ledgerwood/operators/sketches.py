@@ -14,6 +14,8 @@ _HLL_BITS = 14
 _QUANTILE_ACCURACY = 10_000
 # The sketches of the scan tasks are merged in this many groups first, not all in one task.
 _MERGE_GROUPS = 256
+# Quantile summaries can't be merged in two steps, so no more tasks than this make them.
+_MAX_SUMMARIES = 4096
 
 
 def monthly_reach(log: DataFrame) -> DataFrame:
@@ -53,7 +55,8 @@ def number_quantiles(
     )
     by_percentile = F.map_from_arrays(F.lit(list(percentiles)), "estimates")
     return (
-        raw.groupBy(per)
+        raw.coalesce(_MAX_SUMMARIES)
+        .groupBy(per)
         .agg(F.array(*summaries).alias("summaries"))
         .select(per, F.inline("summaries"))
         .select("*", F.explode(by_percentile).alias("percentile", "estimate"))
@@ -73,6 +76,8 @@ def dominant_customers(log: DataFrame, share: float = 0.002) -> DataFrame:
             F.count("*").alias("row_count"),
             F.expr(f"approx_top_k_accumulate(customer_id, {tracked}) AS sketch"),
         )
+        # Merging no sketches fails, and with a constant key an empty log has no group to merge.
+        .groupBy(F.lit(True))
         .agg(
             F.sum("row_count").alias("total_rows"),
             F.expr(f"approx_top_k_estimate({merged}, {ceil(2 / share)}) AS leaders"),

@@ -1,5 +1,7 @@
 """Looking raw customer data over before it is let into the store."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,9 +11,9 @@ from ledgerwood.operators.impute import impute
 from ledgerwood.operators.raw_lines import QUARANTINE_COLUMNS, TYPED_COLUMNS, inspected_rows
 from ledgerwood.operators.vocabulary import fit_vocabulary
 from ledgerwood.schema import CATEGORICAL_COLUMNS, CLASSES, RAW_COLUMNS
+from ledgerwood.session import side_by_side
 from ledgerwood.sources.csv_files import read_customer_files
 from ledgerwood.storage.location import Path
-from ledgerwood.storage.scratch import cached, materialize
 from ledgerwood.storage.tables import publish, small_table
 
 _FINDINGS = "section string, item string, row_count bigint"
@@ -21,12 +23,14 @@ def sort_out_lines(
     lines: DataFrame, accepted_path: Path, quarantine_path: Path
 ) -> tuple[DataFrame, DataFrame]:
     """Write each data line typed to the accepted table or whole to the quarantine; return both."""
-    with cached(inspected_rows(lines)) as rows:
-        is_sound = F.col("reason").isNull()
-        return (
-            publish(rows.where(is_sound).select(*TYPED_COLUMNS), accepted_path),
-            publish(rows.where(~is_sound).select(*QUARANTINE_COLUMNS), quarantine_path),
-        )
+    rows = inspected_rows(lines)
+    is_sound = F.col("reason").isNull()
+    writes = (
+        partial(publish, rows.where(is_sound).select(*TYPED_COLUMNS), accepted_path),
+        partial(publish, rows.where(~is_sound).select(*QUARANTINE_COLUMNS), quarantine_path),
+    )
+    accepted, quarantine = side_by_side(lines.sparkSession, writes)
+    return accepted, quarantine
 
 
 def save_vocabulary(raw: DataFrame, path: Path) -> DataFrame:
@@ -43,11 +47,9 @@ def explore_files(spark: SparkSession, raw_folder: Path, preview_rows: int = 5)
     The counts take one pass. A few rows are shown as they are before and after encoding.
     """
     raw = read_customer_files(spark, raw_folder).select(*RAW_COLUMNS)
-    counts = materialize(
-        fit_vocabulary(
-            raw.withColumn("target", F.when(is_labelled(), F.col("target"))),
-            columns=[*CATEGORICAL_COLUMNS, "target"],
-        )
+    counts = fit_vocabulary(
+        raw.withColumn("target", F.when(is_labelled(), F.col("target"))),
+        columns=[*CATEGORICAL_COLUMNS, "target"],
     )
     if preview_rows:
         encoding = OneHotEncoding.of_vocabulary(counts.where("column_name != 'target'"))

@@ -14,7 +14,7 @@ from ledgerwood.schema import feature_types
 from ledgerwood.sources.run_log import Metadata, Run
 from ledgerwood.sources.saved_model import SavedModel
 from ledgerwood.storage.location import Path
-from ledgerwood.storage.scratch import materialize
+from ledgerwood.storage.scratch import materialized
 from ledgerwood.storage.tables import read_dataset
 
 
@@ -33,7 +33,9 @@ def train_model(
     model = SavedModel(spark, model_folder)
     with run.step(Step.TRAINING, upstream=[Step.SNAPSHOT]) as metadata:
         if not model.folder.exists():
-            _train(read_dataset(spark, snapshot_folder), model, run, settings)
+            labelled = read_dataset(spark, snapshot_folder).where(is_labelled())
+            with materialized(with_split(labelled, seed=settings.seed)) as rows:
+                _train(rows, model, run, settings)
         receipt = model.receipt.read_json() if model.receipt.exists() else {}
         if receipt.get("run_name") != run.id:
             raise FileExistsError(f"{model.folder} is taken, and not by a model of run {run.id}")
@@ -47,11 +49,10 @@ def train_model(
     return metadata
 
 
-def _train(snapshot: DataFrame, model: SavedModel, run: Run, settings: ForestSettings) -> None:
-    spark = snapshot.sparkSession
-    rows = materialize(with_split(snapshot.where(is_labelled()), seed=settings.seed))
+def _train(rows: DataFrame, model: SavedModel, run: Run, settings: ForestSettings) -> None:
+    spark = rows.sparkSession
     train = rows.where(F.col("split") == TRAIN)
-    forest = fit_forest(train, list(feature_types(snapshot.schema)), settings)
+    forest = fit_forest(train, list(feature_types(rows.schema)), settings)
     training_run_id = uuid.uuid4().hex
 
     with model.folder.drafted() as folder:

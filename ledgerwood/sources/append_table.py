@@ -117,9 +117,12 @@ class AppendTable:
     def _move_in(self, name: str) -> None:
         pending = self._pending(name)
         with self._moving:
-            if pending.exists():
+            if not pending.exists():
+                return
+            # An empty file would be clutter in a partition, but gives a flat table its schema.
+            if (pending / "_manifest.json").read_json()["row_count"] or not self.partition_by:
                 _merge_folders(pending, self.root)
-                pending.move_to(self._finished(name))
+            pending.move_to(self._finished(name))
 
 
 def _merge_folders(source: Location, target: Location) -> None:

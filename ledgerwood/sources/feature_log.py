@@ -47,7 +47,9 @@ class FeatureLog:
 
     def is_export(self) -> bool:
         """Whether the log is a flat export, which can be read and branched but not appended to."""
-        return self.root.holds("*.parquet") or (self.root.exists() and not self.root.is_folder())
+        if not self.root.is_folder():
+            return self.root.exists()
+        return self.root.holds("[!_.]*") and not self.is_foldered()
 
     def read(self, schema: StructType = LOG_SCHEMA) -> DataFrame:
         """All appends as one table.

@@ -65,7 +65,7 @@ class Run:
     @contextmanager
     def step(self, step: str, upstream: Sequence[Upstream] = ()) -> Iterator[Metadata]:
         """Record the start and the end of a block, with the metadata that the block fills in."""
-        metadata: Metadata = {}
+        metadata: Metadata = {"job_id": self._spark.sparkContext.applicationId}
         self._record(step, Status.RUNNING)
         try:
             yield metadata

@@ -10,15 +10,19 @@ from ledgerwood.errors import LedgerwoodError
 from ledgerwood.storage.location import Location
 
 
-def work_folder(spark: SparkSession) -> Location:
-    """A new folder under `spark.checkpoint.dir` that lasts as long as the application."""
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named in `spark.checkpoint.dir`. Only a local session can do without."""
     context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if not context.master.startswith("local"):
-            raise LedgerwoodError("set spark.checkpoint.dir to a folder that all executors share")
-        shared = f"file://{tempfile.gettempdir()}"
-    return Location(spark, shared).until_exit("ledgerwood")
+    if shared := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return shared
+    if not context.master.startswith("local"):
+        raise LedgerwoodError("set spark.checkpoint.dir to a folder that all executors share")
+    return f"file://{tempfile.gettempdir()}"
+
+
+def work_folder(spark: SparkSession) -> Location:
+    """A new folder in the shared one, which lasts as long as the application."""
+    return Location(spark, shared_folder(spark)).until_exit("ledgerwood")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -27,10 +31,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, and it tells Spark how large the rows really are: a join broadcasts them
     if they are small, and is otherwise a plain shuffle whose hot keys adaptive execution splits.
     """
+    return _written(rows, work_folder(rows.sparkSession))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` for the length of a block, so that a long-running stream piles nothing up."""
     spark = rows.sparkSession
-    path = str(work_folder(spark) / "rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    with Location(spark, shared_folder(spark)).temporary() as folder:
+        yield _written(rows, folder)
 
 
 @contextmanager
@@ -41,3 +50,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _written(rows: DataFrame, folder: Location) -> DataFrame:
+    path = str(folder / "rows")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -12,12 +12,15 @@ from pyspark.sql.types import StructType
 
 from ledgerwood.functions.event_time import folder_values
 from ledgerwood.lifecycle import MODEL_NAME
+from ledgerwood.operators.forest import ForestSettings
 from ledgerwood.schema import FEATURES, FOLDER_COLUMNS, LOG_SCHEMA, NUMBER_COLUMNS, RAW_COLUMNS
 from ledgerwood.sources.feature_log import FeatureLog
 from ledgerwood.sources.registry import NODE_SCHEMA, VERSION_SCHEMA, ModelRegistry
 from ledgerwood.storage.tables import small_table
 
 HEADER = ",".join(RAW_COLUMNS)
+# For tests of what the jobs do around a forest. Accuracy is tested with the default one.
+SMALL_FOREST = ForestSettings(trees=20, max_depth=3)
 
 LINES = "line_id bigint, file_name string, line_no int, landed_at timestamp_ntz, line_text string"
 DELIVERIES = "row_id bigint, delivery_date date, " + ", ".join(

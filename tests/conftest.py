@@ -4,9 +4,8 @@ from pathlib import Path
 import pytest
 
 from ledgerwood.plans.flows import Stores
-from ledgerwood.session import HOT_KEY_ROWS, KEY_FILTER_WORDS, build_session, overridden
-
-pytest.register_assert_rewrite("tests.support")
+from ledgerwood.session import build_session, overridden
+from tests.support import AS_IF_HUGE, IN_NEW_YORK
 
 
 @pytest.fixture(scope="session")
@@ -17,8 +16,6 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
-            # Test jobs end before the JVM's optimising compiler would pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -39,20 +36,13 @@ def medium_data() -> str:
 
 @pytest.fixture
 def as_if_huge(spark):
-    """Makes small tables take the ways of huge ones: hot keys, full key filters, shuffled joins."""
-    settings = {
-        HOT_KEY_ROWS.key: "20",
-        KEY_FILTER_WORDS.key: "2",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with overridden(spark, settings):
+    with overridden(spark, AS_IF_HUGE):
         yield
 
 
 @pytest.fixture
 def in_new_york(spark):
-    with overridden(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+    with overridden(spark, IN_NEW_YORK):
         yield
 
 

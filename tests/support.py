@@ -11,6 +11,17 @@ import duckdb
 import pytest
 from pyspark.sql import DataFrame
 
+from ledgerwood.session import HOT_KEY_ROWS, KEY_FILTER_WORDS
+
+# Makes small tables take the ways of huge ones: hot keys, full key filters and shuffled joins.
+AS_IF_HUGE = {
+    HOT_KEY_ROWS.key: "20",
+    KEY_FILTER_WORDS.key: "2",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+IN_NEW_YORK = {"spark.sql.session.timeZone": "America/New_York"}
+
 
 def duck(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for every table of a data folder."""

@@ -1,13 +1,18 @@
-"""Every query whose result SQL can state, compared with DuckDB."""
+"""Every query whose result SQL can state, compared with DuckDB on three data folders.
 
+The odd tables are read as if they were huge, and in a time zone other than UTC.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
 
 from ledgerwood.queries.catalog import all_queries
+from ledgerwood.session import overridden
 from tests.odd_tables import write_empty_tables, write_odd_tables
-from tests.support import assert_matches_sql
+from tests.support import AS_IF_HUGE, IN_NEW_YORK, assert_matches_sql
 
 QUERIES = all_queries()
 
@@ -17,34 +22,26 @@ def sql_of(name: str) -> str | None:
     return getattr(import_module(module), name.upper(), None) if find_spec(module) else None
 
 
-STATED = [name for name in QUERIES if sql_of(name)]
-
-
-@pytest.fixture(scope="module")
-def odd_data(spark, tmp_path_factory) -> str:
-    folder = tmp_path_factory.mktemp("odd")
-    write_odd_tables(folder)
-    return str(folder)
-
-
 @pytest.fixture(scope="module")
-def empty_data(spark, tmp_path_factory) -> str:
-    folder = tmp_path_factory.mktemp("empty")
-    write_empty_tables(folder)
-    return str(folder)
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_on_sample_tables(spark, small_data, name):
-    assert_matches_sql(QUERIES[name](spark, small_data), small_data, sql_of(name))
-
-
-@pytest.mark.usefixtures("as_if_huge", "in_new_york")
-@pytest.mark.parametrize("name", STATED)
-def test_on_odd_tables(spark, odd_data, name):
-    assert_matches_sql(QUERIES[name](spark, odd_data), odd_data, sql_of(name))
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_on_empty_tables(spark, empty_data, name):
-    assert_matches_sql(QUERIES[name](spark, empty_data), empty_data, sql_of(name))
+def comparisons(request, spark, small_data, tmp_path_factory):
+    """The selected cases, run a few at a time, because each mostly waits for Spark's planner."""
+    folders = {kind: tmp_path_factory.mktemp(kind) for kind in ("odd", "empty")}
+    write_odd_tables(folders["odd"])
+    write_empty_tables(folders["empty"])
+    folders["sample"] = small_data
+
+    def compare(name: str, tables: str) -> None:
+        session, folder = spark.newSession(), str(folders[tables])
+        with overridden(session, AS_IF_HUGE | IN_NEW_YORK if tables == "odd" else {}):
+            assert_matches_sql(QUERIES[name](session, folder), folder, sql_of(name))
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {item.name: pool.submit(compare, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
+@pytest.mark.parametrize("name", [name for name in QUERIES if sql_of(name)])
+def test_query_gives_what_its_sql_gives(comparisons, request, name, tables):
+    comparisons[request.node.name].result()

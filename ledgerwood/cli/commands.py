@@ -1,84 +1,42 @@
-"""The command line: one command per job. A command prints what its job reported, as JSON."""
-
-import argparse
-import inspect
-import json
-import logging
-import sys
-from collections.abc import Callable, Sequence
+"""One command per job. Its parameters are its options, and what it returns is its report."""
+
+from collections.abc import Callable
 from dataclasses import asdict
-from datetime import datetime
 from typing import Any
 
-from pyspark.errors import AnalysisException
-
 from ledgerwood.errors import LedgerwoodError
 from ledgerwood.functions.event_time import clock_millis
 from ledgerwood.lifecycle import CHAMPION_ADDRESS, MODEL_NAME
 from ledgerwood.operators.encoding import DECLARED_ENCODING
 from ledgerwood.operators.forest import DEFAULT_SETTINGS, ForestSettings
-from ledgerwood.operators.raw_lines import header_check
 from ledgerwood.operators.snapshot import snapshot as current_records
 from ledgerwood.plans import upkeep
-from ledgerwood.plans.features import encoding_of_run, engineer_features
+from ledgerwood.plans.features import backfill_deliveries, encoding_of_run, engineer_features
 from ledgerwood.plans.flows import Stores, run_inference_flow, run_training_flow
-from ledgerwood.plans.inference import enrich_id_files, score_folder
+from ledgerwood.plans.inference import enrich_id_files, refresh_predictions, score_folder
 from ledgerwood.plans.ingest import bulk_load, ingest_records
 from ledgerwood.plans.promotion import promote_challenger, promote_runs, roll_back
-from ledgerwood.plans.raw_files import explore_files, sort_out_lines
-from ledgerwood.plans.snapshots import unload_training_set
+from ledgerwood.plans.raw_files import explore_files, screen_files
+from ledgerwood.plans.snapshots import backfill_snapshots, merge_months, unload_training_set
 from ledgerwood.plans.training import train_model
 from ledgerwood.queries.catalog import all_queries
-from ledgerwood.session import build_session
-from ledgerwood.sources.csv_files import read_customer_files, read_id_files, read_lines
+from ledgerwood.schema import ID_FILE_COLUMNS, RAW_COLUMNS
+from ledgerwood.sources.csv_files import read_customer_files, read_id_files, restore_files
 from ledgerwood.sources.feature_log import FeatureLog
 from ledgerwood.sources.registry import ModelRegistry
 from ledgerwood.sources.run_log import Run, new_run_id, read_run_events
 from ledgerwood.sources.saved_model import read_metrics, read_receipts
-from ledgerwood.storage.scratch import materialize
-from ledgerwood.storage.tables import publish, read_dataset, stream_table
+from ledgerwood.storage.tables import read_dataset, stream_table
 from ledgerwood.streaming.inference import score_new_files, score_request_stream
 from ledgerwood.streaming.ingest import ingest_files, ingest_record_stream, maintain_online_table
+from ledgerwood.streaming.monitors import MONITORS
 from ledgerwood.streaming.retraining import retrain_on_new_files
 
-# A command's parameters are its options, and those without a default are required.
-_OPTIONS: dict[str, dict[str, Any]] = {
-    "raw": {"help": "raw customer CSV file, or folder of such files"},
-    "ids": {"help": "folder of CSV files with the ids to score"},
-    "rows": {"help": "Parquet file or folder of input rows"},
-    "log": {"help": "folder of the offline feature log"},
-    "online": {"help": "folder of the latest-value table"},
-    "failed": {"help": "folder of the table of failed records"},
-    "registry": {"help": "folder of the model registry"},
-    "model_folder": {"help": "folder to save the model in"},
-    "models": {"help": "folder at or below which the model folders lie"},
-    "predictions": {"help": "Parquet table of predictions with model_id and the known target"},
-    "output": {"help": "folder to write to"},
-    "checkpoint": {"help": "folder in which the stream keeps its progress"},
-    "data": {"help": "folder with the input tables as NAME.parquet"},
-    "run_log": {"help": "folder of the run log"},
-    "run_id": {"help": "id of the run; give the same one again to resume it"},
-    "run_time": {"help": "ISO time of the run (default: now)", "type": datetime.fromisoformat},
-    "horizon": {"help": "ISO time from which all records are kept", "type": datetime.fromisoformat},
-    "encoding": {"help": "'refit', 'declared', or the id of a run whose encoding to use again"},
-    "address": {"help": "models:/NAME/NUMBER, models:/NAME@ALIAS or runs:/ID/model"},
-    "model_name": {"help": "name of the registered model"},
-    "alias": {"help": "alias to move, such as champion or challenger"},
-    "version": {"help": "version number of the model", "type": int},
-    "trees": {"help": "number of trees", "type": int},
-    "max_depth": {"help": "greatest depth of a tree", "type": int},
-    "every": {"help": "keep running at this interval, like '1 minute' (default: catch up once)"},
-    "trust_folders": {"help": "skip the hour folders after the cutoff", "action": "store_true"},
-    "force": {"help": "roll back even if the champion passes the gate", "action": "store_true"},
-    "name": {"help": "one of: %(choices)s", "choices": sorted(all_queries()), "metavar": "NAME"},
-}
-
-_INPUT_ERRORS = (LedgerwoodError, AnalysisException, FileExistsError, FileNotFoundError, ValueError)
-_COMMANDS: list[Callable[..., Any]] = []
+COMMANDS: list[Callable[..., Any]] = []
 
 
 def _command(function: Callable[..., Any]) -> Callable[..., Any]:
-    _COMMANDS.append(function)
+    COMMANDS.append(function)
     return function
 
 
@@ -91,24 +49,32 @@ def explore(spark, raw):
 @_command
 def check_files(spark, raw, output):
     """Check the headers of raw customer files, and sort their lines into sound and suspect."""
-    lines = materialize(read_lines(spark, raw))
-    headers = publish(header_check(lines), f"{output}/headers")
-    accepted, quarantine = sort_out_lines(lines, f"{output}/accepted", f"{output}/quarantine")
-    return {
-        "bad_headers": headers.where("status != 'ok'").count(),
-        "accepted_lines": accepted.count(),
-        "quarantined_lines": quarantine.count(),
-    }
+    return screen_files(spark, raw, output)
+
+
+@_command
+def restore(spark, rows, output, id_files=False):
+    """Put the files that a line table archives into a landing folder, to run jobs on them again."""
+    restore_files(read_dataset(spark, rows), output, ID_FILE_COLUMNS if id_files else RAW_COLUMNS)
 
 
 @_command
 def features(spark, raw, log, run_log, run_id=None, run_time=None, encoding="refit"):
     """Impute and encode raw customer files, and append them to the feature log."""
-    named = {"refit": None, "declared": DECLARED_ENCODING}
-    if encoding not in named:
-        named[encoding] = encoding_of_run(FeatureLog(spark, log), encoding)
+    if encoding == "refit":
+        fitted = None
+    elif encoding == "declared":
+        fitted = DECLARED_ENCODING
+    else:
+        fitted = encoding_of_run(FeatureLog(spark, log), encoding)
     run = Run(spark, run_log, run_id or new_run_id())
-    return engineer_features(spark, raw, log, run, run_time, named[encoding])
+    return engineer_features(spark, raw, log, run, run_time, fitted)
+
+
+@_command
+def backfill(spark, rows, log):
+    """Append the past deliveries that the feature log doesn't have yet."""
+    return backfill_deliveries(read_dataset(spark, rows), log)
 
 
 @_command
@@ -134,6 +100,18 @@ def snapshot(spark, log, output, run_log, trust_folders=False):
     return unloaded
 
 
+@_command
+def past_snapshots(spark, log, cutoffs, output):
+    """Write the training sets of several cutoffs from one read of the feature log."""
+    return {"row_count": backfill_snapshots(_log_rows(spark, log), cutoffs, output).count()}
+
+
+@_command
+def merge(spark, log, output):
+    """Bring a snapshot table up to date with the new and grown months of the feature log."""
+    return merge_months(_log_rows(spark, log), output)
+
+
 @_command
 def train(
     spark,
@@ -160,7 +138,7 @@ def promote(spark, models, registry, run_log, run_id=None, model_name=MODEL_NAME
 @_command
 def challenge(spark, log, registry, run_log, model_name=MODEL_NAME):
     """Make the challenger champion if it does better on the current snapshot."""
-    records = current_records(FeatureLog.existing(spark, log).read())
+    records = current_records(_log_rows(spark, log))
     run = Run(spark, run_log, new_run_id())
     return promote_challenger(ModelRegistry(spark, registry), records, run, model_name)
 
@@ -190,6 +168,14 @@ def score(spark, registry, address, rows, output, run_log, run_id=None):
     return score_folder(spark, registry, address, rows, output, Run(spark, run_log, run_id))
 
 
+@_command
+def rescore(spark, log, predictions, registry, output, address=CHAMPION_ADDRESS):
+    """Update the table of current predictions, scoring only the customers who have changed."""
+    past, models = read_dataset(spark, predictions), ModelRegistry(spark, registry)
+    table = refresh_predictions(_log_rows(spark, log), past, models, address, output)
+    return dict(table.groupBy("action").count().collect())
+
+
 @_command
 def training_flow(
     spark,
@@ -287,6 +273,14 @@ def stream_inference(spark, ids, log, registry, run_log, output, checkpoint, eve
     score_new_files(spark, ids, stores, checkpoint, every).awaitTermination()
 
 
+@_command
+def monitor(spark, kind, rows, output, checkpoint, every=None):
+    """Keep running counts of arriving raw rows, staged records or predictions."""
+    counts = MONITORS[kind](spark, output)
+    counts.start(stream_table(spark, rows), checkpoint, every).awaitTermination()
+    counts.read().show()
+
+
 @_command
 def query(spark, name, data, output=None):
     """Run a query over a data folder, and write its result as Parquet or show its first rows."""
@@ -297,36 +291,5 @@ def query(spark, name, data, output=None):
         result.show()
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser of all commands."""
-    parser = argparse.ArgumentParser(prog="ledgerwood", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for function in _COMMANDS:
-        command = commands.add_parser(
-            function.__name__.replace("_", "-"), help=function.__doc__, description=function.__doc__
-        )
-        command.set_defaults(function=function)
-        for name, parameter in list(inspect.signature(function).parameters.items())[1:]:
-            command.add_argument(
-                f"--{name.replace('_', '-')}",
-                required=parameter.default is parameter.empty,
-                default=argparse.SUPPRESS,
-                **_OPTIONS[name],
-            )
-    return parser
-
-
-def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and return its exit code."""
-    options = vars(build_parser().parse_args(argv))
-    function = options.pop("function")
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("ledgerwood").setLevel(logging.INFO)
-    try:
-        report = function(build_session(f"ledgerwood {function.__name__}"), **options)
-    except _INPUT_ERRORS as error:
-        print(f"ledgerwood: {type(error).__name__}: {error}", file=sys.stderr)
-        return 1
-    if report is not None:
-        print(json.dumps(report))
-    return 0
+def _log_rows(spark, log):
+    return FeatureLog.existing(spark, log).read()

@@ -58,7 +58,7 @@ def salted_join(
 
     A hot key's rows are dealt to its slices by their content and the partition they come from.
     That also spreads rows that are all alike, and gives the same deal when a task is run again.
-    Rows without a key match nothing, so they are dealt out freely.
+    Rows without a key are counted under the empty key. They match nothing and can go anywhere.
     """
     hot = HotKeys.of(rows.fillna("", key), key)
     if not hot:

@@ -16,7 +16,7 @@ from ledgerwood.sources.keyed_table import KeyedTable
 from ledgerwood.sources.registry import ModelRegistry
 from ledgerwood.sources.run_log import Metadata, Run, Upstream
 from ledgerwood.storage.location import Location, Path
-from ledgerwood.storage.tables import count_stored, publish, read_dataset, supersede
+from ledgerwood.storage.tables import publish, read_dataset
 
 
 def enrich_id_files(
@@ -82,16 +82,14 @@ def score_folder(
         rows = read_dataset(spark, input_folder)
         check_signature(model.signature, rows.schema)
         prediction = registry.forest(model).prediction().alias("prediction")
-        with folder.parent.temporary() as draft:
-            rows.select("customer_id", prediction).write.parquet(draft.uri)
-            supersede(folder, draft)
+        written = publish(rows.select("customer_id", prediction), folder)
         metadata.update(
             model_uri=model.address,
             model_name=model.name,
             model_version=model.version,
             input_path=str(input_folder),
             output_path=folder.uri,
-            row_count=count_stored(spark, folder),
+            row_count=written.count(),
         )
     return metadata
 

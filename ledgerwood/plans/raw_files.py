@@ -1,19 +1,22 @@
 """Looking raw customer data over before it is let into the store."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwood.functions.outcomes import is_labelled
 from ledgerwood.operators.encoding import OneHotEncoding
 from ledgerwood.operators.impute import impute
-from ledgerwood.operators.raw_lines import QUARANTINE_COLUMNS, TYPED_COLUMNS, inspected_rows
+from ledgerwood.operators.raw_lines import (
+    QUARANTINE_COLUMNS,
+    TYPED_COLUMNS,
+    header_check,
+    inspected_rows,
+)
 from ledgerwood.operators.vocabulary import fit_vocabulary
 from ledgerwood.schema import CATEGORICAL_COLUMNS, CLASSES, RAW_COLUMNS
-from ledgerwood.session import side_by_side
-from ledgerwood.sources.csv_files import read_customer_files
-from ledgerwood.storage.location import Path
+from ledgerwood.sources.csv_files import read_customer_files, read_lines
+from ledgerwood.storage.location import Location, Path
+from ledgerwood.storage.scratch import materialized
 from ledgerwood.storage.tables import publish, small_table
 
 _FINDINGS = "section string, item string, row_count bigint"
@@ -22,15 +25,30 @@ _FINDINGS = "section string, item string, row_count bigint"
 def sort_out_lines(
     lines: DataFrame, accepted_path: Path, quarantine_path: Path
 ) -> tuple[DataFrame, DataFrame]:
-    """Write each data line typed to the accepted table or whole to the quarantine; return both."""
-    rows = inspected_rows(lines)
+    """Write each data line typed to the accepted table or whole to the quarantine; return both.
+
+    The lines are parsed once, and only the suspect ones carry their text further.
+    """
     is_sound = F.col("reason").isNull()
-    writes = (
-        partial(publish, rows.where(is_sound).select(*TYPED_COLUMNS), accepted_path),
-        partial(publish, rows.where(~is_sound).select(*QUARANTINE_COLUMNS), quarantine_path),
-    )
-    accepted, quarantine = side_by_side(lines.sparkSession, writes)
-    return accepted, quarantine
+    inspected = inspected_rows(lines).withColumn("line_text", F.when(~is_sound, F.col("line_text")))
+    with materialized(inspected) as rows:
+        return (
+            publish(rows.where(is_sound).select(*TYPED_COLUMNS), accepted_path),
+            publish(rows.where(~is_sound).select(*QUARANTINE_COLUMNS), quarantine_path),
+        )
+
+
+def screen_files(spark: SparkSession, raw_folder: Path, output_root: Path) -> dict[str, int]:
+    """Write the tables `headers`, `accepted` and `quarantine` for raw files, and count them."""
+    root = Location(spark, output_root)
+    with materialized(read_lines(spark, raw_folder)) as lines:
+        headers = publish(header_check(lines), root / "headers")
+        accepted, quarantine = sort_out_lines(lines, root / "accepted", root / "quarantine")
+    return {
+        "bad_headers": headers.where("status != 'ok'").count(),
+        "accepted_lines": accepted.count(),
+        "quarantined_lines": quarantine.count(),
+    }
 
 
 def save_vocabulary(raw: DataFrame, path: Path) -> DataFrame:

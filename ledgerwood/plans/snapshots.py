@@ -112,26 +112,22 @@ def snapshot_table(spark: SparkSession, path: Path) -> KeyedTable:
 
 
 def merge_months(log: DataFrame, table_path: Path) -> list[Notes]:
-    """Merge the event months that the snapshot table hasn't had yet, oldest first.
+    """Merge the event months that are new or have grown into the snapshot table, oldest first.
 
-    Returns, for every month merged now or before, how many customers it inserted, updated and
-    deleted and how many were live after it.
+    Returns, for every merge now or before, how many customers it inserted, updated and deleted
+    and how many were live after it. The counts are stored in one step with the changes.
     """
     table = snapshot_table(log.sparkSession, table_path)
-    merged = {notes["event_month"] for notes in table.notes()}
-    months = log.select(month_text("created_time")).distinct().take(_MAX_MONTHS + 1)
+    merged = {(notes["event_month"], notes["log_rows"]) for notes in table.notes()}
+    months = log.groupBy(month_text("created_time")).count().take(_MAX_MONTHS + 1)
     if len(months) > _MAX_MONTHS:
         raise TooLarge(f"the log has more than {_MAX_MONTHS} event months: check created_time")
-    for month in sorted({month for (month,) in months} - merged):
-        merge_month(log, month, table)
+    for month, log_rows in sorted(set(map(tuple, months)) - merged):
+        _merge_month(log, month, log_rows, table)
     return table.notes()
 
 
-def merge_month(log: DataFrame, month: str, table: KeyedTable) -> None:
-    """Merge one event month, like '2025-04', and store its counts in one step with the changes.
-
-    Merging it again takes in what has arrived for it since, and else changes nothing.
-    """
+def _merge_month(log: DataFrame, month: str, log_rows: int, table: KeyedTable) -> None:
     history = table.notes()
     live_before = history[-1]["live_customers"] if history else 0
 
@@ -142,7 +138,7 @@ def merge_month(log: DataFrame, month: str, table: KeyedTable) -> None:
             "count_if(was_live AND is_deleted) AS deleted",
         ).first()
         live = live_before + counts.inserted - counts.deleted
-        return {"event_month": month, **counts.asDict(), "live_customers": live}
+        return dict(event_month=month, log_rows=log_rows, **counts.asDict(), live_customers=live)
 
     # The prefix test reaches Parquet, which then skips the files of other months.
     in_month = F.col("created_time").startswith(month) & (month_text("created_time") == month)

@@ -26,7 +26,7 @@ from ledgerwood.storage.scratch import work_folder
 from ledgerwood.storage.tables import read_table
 from ledgerwood.streaming.inference import score_new_files, score_request_stream
 from ledgerwood.streaming.ingest import ingest_files, ingest_record_stream, maintain_online_table
-from ledgerwood.streaming.monitors import HourlyIngest, LabelWatch, LiveAccuracy
+from ledgerwood.streaming.monitors import HourlyIngest, LabelWatch, LiveAccuracy, Monitor
 from ledgerwood.streaming.retraining import retrain_on_new_files, retraining_history
 
 _PREDICTIONS = "customer_id string, prediction double"
@@ -117,12 +117,7 @@ def stream_retrain_on_new_data(spark: SparkSession, data_dir: str, waves: int =
     return retraining_history(spark, stores)
 
 
-def _monitored(
-    spark: SparkSession,
-    data_dir: str,
-    table: str,
-    kind: type[LabelWatch | HourlyIngest | LiveAccuracy],
-) -> DataFrame:
+def _monitored(spark: SparkSession, data_dir: str, table: str, kind: type[Monitor]) -> DataFrame:
     work = work_folder(spark)
     monitor = kind(spark, work / "counts")
     monitor.start(table_stream(spark, data_dir, table), work / "checkpoint").awaitTermination()

@@ -170,7 +170,7 @@ class FeatureLog:
         return branch
 
     def _base(self) -> "FeatureLog | None":
-        if not self._base_link.exists():
+        if not (self.root.is_folder() and self._base_link.exists()):
             return None
         return FeatureLog.existing(self.spark, self._base_link.read_json()["path"])
 

@@ -86,12 +86,14 @@ def lies_grouped(rows: DataFrame, columns: Sequence[str]) -> bool:
 def publish(rows: DataFrame, path: Path, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a dataset that appears whole or not at all, and read it back.
 
-    A dataset that is already there was finished by an earlier attempt, and stays.
+    It supersedes a dataset that an earlier attempt left there. Any other folder is refused.
     """
     target = Location(rows.sparkSession, path)
-    if not (target / "_SUCCESS").exists():
-        with target.drafted() as draft:
-            rows.write.partitionBy(*partition_by).parquet(draft.uri)
+    if not (target / "_SUCCESS").exists() and target.names():
+        raise FileExistsError(f"{target} is taken, and not by a finished dataset")
+    with target.parent.temporary() as draft:
+        rows.write.partitionBy(*partition_by).parquet(draft.uri)
+        supersede(target, draft)
     return rows.sparkSession.read.schema(rows.schema).parquet(target.uri)
 
 

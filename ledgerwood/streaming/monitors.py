@@ -121,6 +121,10 @@ class HourlyIngest:
             self._increments.append(increments.coalesce(1), batch_id)
 
 
+Monitor = LabelWatch | HourlyIngest | LiveAccuracy
+MONITORS = {"labels": LabelWatch, "ingest": HourlyIngest, "accuracy": LiveAccuracy}
+
+
 def _keep_current(
     counts: DataFrame, table: KeyedTable, checkpoint: Path, every: str | None
 ) -> StreamingQuery:

@@ -1,4 +1,5 @@
 import json
+from datetime import date
 
 import pytest
 
@@ -6,7 +7,9 @@ from ledgerwood.cli import main
 from ledgerwood.lifecycle import CHAMPION_ADDRESS
 from ledgerwood.sources.feature_log import FeatureLog
 from tests.builders import (
+    DELIVERIES,
     HEADER,
+    PREDICTIONS,
     REQUESTS,
     SMALL_FOREST,
     STAGED,
@@ -86,3 +89,20 @@ def test_records_go_from_staging_through_upkeep_to_a_scoring_stream(spark, tmp_p
     )
     scores = spark.read.parquet(str(tmp_path / "scores"))
     assert rows_of(scores, "customer_id", "prediction") == [("a", 1.0), ("b", None)]
+
+
+def test_past_deliveries_become_snapshots_and_current_predictions(spark, tmp_path, command):
+    deliveries = [
+        {"row_id": month, "delivery_date": date(2025, month, 1), "customer_id": f"c{month}"}
+        for month in (1, 2)
+    ]
+    write_parquet(tmp_path / "deliveries.parquet", DELIVERIES, deliveries)
+    write_parquet(tmp_path / "past.parquet", PREDICTIONS, [])
+    stump_registry(spark, tmp_path / "registry", version(1, "champion"))
+
+    assert len(command("backfill --rows @/deliveries.parquet --log @/log")) == 2
+    sets = command("past-snapshots --log @/log --cutoffs 2025-01-01 2025-02-01 --output @/sets")
+    assert sets == {"row_count": 3}
+    assert command("merge --log @/log --output @/current")[-1]["live_customers"] == 2
+    rescore = "rescore --log @/log --predictions @/past.parquet --registry @/registry --output @/p"
+    assert [command(rescore), command(rescore)] == [{"scored": 2}, {"kept": 2}]

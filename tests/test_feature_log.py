@@ -8,7 +8,7 @@ from ledgerwood.errors import SchemaMismatch
 from ledgerwood.operators.snapshot import snapshot
 from ledgerwood.plans.features import backfill_deliveries, encoding_of_run, engineer_features
 from ledgerwood.plans.ingest import bulk_load, ingest_records
-from ledgerwood.plans.snapshots import unload_training_set
+from ledgerwood.plans.snapshots import unload_snapshot, unload_training_set
 from ledgerwood.plans.upkeep import compact_log, delete_customers, purge_log, refile_log
 from ledgerwood.schema import CATEGORICAL_COLUMNS, FOLDER_COLUMNS, LOG_SCHEMA
 from ledgerwood.sources.feature_log import FeatureLog
@@ -91,6 +91,13 @@ def test_the_training_set_is_cut_at_the_last_feature_run(spark, tmp_path, trust_
     assert not set(written.columns) & {"is_deleted", *FOLDER_COLUMNS}
 
 
+def test_runs_without_an_id_do_not_get_each_others_snapshot(spark, tmp_path):
+    log = log_of(spark, record(1, "a", 1, at(1)), record(2, "b", 2, at(2)))
+    run = Run(spark, tmp_path / "runs")
+    assert unload_snapshot(log, tmp_path / "sets", run, at(1))["row_count"] == 1
+    assert unload_snapshot(log, tmp_path / "sets", run, at(2))["row_count"] == 2
+
+
 def test_folders_after_a_cutoff_are_not_opened(spark, tmp_path):
     log = stored_log(spark, tmp_path, record(1, "a", 1, at(9)))
     # Not Parquet, on purpose: opening this file would fail the read.

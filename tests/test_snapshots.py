@@ -2,7 +2,7 @@ import pytest
 
 from ledgerwood.operators.history import latest_values, state_intervals
 from ledgerwood.operators.snapshot import changes_between, snapshot, snapshots_at
-from ledgerwood.plans.snapshots import backfill_snapshots, merge_month, merge_months, snapshot_table
+from ledgerwood.plans.snapshots import backfill_snapshots, merge_months, snapshot_table
 from ledgerwood.sources.keyed_table import KeyedTable
 from tests.builders import at, log_of, record, tombstone
 from tests.support import rows_of, stopped_at
@@ -93,15 +93,19 @@ def test_a_stopped_merge_goes_on_and_ends_at_the_current_snapshot(spark, months,
         merge_months(months, tmp_path)
     report = merge_months(months, tmp_path)
     assert [tuple(notes.values()) for notes in report] == [
-        ("2025-01", 2, 0, 0, 2),
-        ("2025-02", 0, 1, 1, 1),
+        ("2025-01", 3, 2, 0, 0, 2),
+        ("2025-02", 3, 0, 1, 1, 1),
     ]
-    table = snapshot_table(spark, tmp_path)
-    assert winners(table.read().where("NOT is_deleted")) == winners(snapshot(months))
+    assert merge_months(months, tmp_path) == report
+    stored = snapshot_table(spark, tmp_path).read()
+    assert winners(stored.where("NOT is_deleted")) == winners(snapshot(months))
 
-    merge_month(months, "2025-01", table)
-    assert tuple(table.notes()[-1].values()) == ("2025-01", 0, 0, 0, 1)
-    assert winners(table.read()) == {"a": 4, "b": 5, "c": 3}
+
+def test_a_month_that_has_grown_is_merged_again_and_only_its_news_count(spark, months, tmp_path):
+    merge_months(months, tmp_path)
+    grown = months.union(log_of(spark, record(7, "late", 10, at(0, month=1))))
+    assert tuple(merge_months(grown, tmp_path)[-1].values()) == ("2025-01", 4, 1, 0, 0, 2)
+    assert winners(snapshot_table(spark, tmp_path).read()) == {"a": 4, "b": 5, "c": 3, "late": 7}
 
 
 def test_latest_values_bridge_gaps_but_not_deletions(spark):

@@ -40,12 +40,17 @@ def test_only_a_local_session_may_do_without_a_shared_folder():
         scratch.shared_folder(session_like("yarn", {}))
 
 
-def test_a_failed_write_leaves_nothing_and_a_finished_one_stays(spark, tmp_path):
+def test_only_a_complete_write_takes_a_datasets_place(spark, tmp_path):
+    failing = spark.range(9).selectExpr("1 DIV (id - 8) AS id")
     with pytest.raises(PySparkException):
-        publish(spark.range(9).selectExpr("1 DIV (id - 8) AS id"), tmp_path / "out")
+        publish(failing, tmp_path / "out")
     assert not (tmp_path / "out").exists()
-    assert publish(spark.range(2), tmp_path / "out").count() == 2
-    assert publish(spark.range(5), tmp_path / "out").count() == 2
+
+    publish(spark.range(2), tmp_path / "out")
+    with pytest.raises(PySparkException):
+        publish(failing, tmp_path / "out")
+    assert read_dataset(spark, tmp_path / "out").count() == 2
+    assert publish(spark.range(5), tmp_path / "out").count() == 5
 
 
 def test_a_folder_with_other_content_is_never_written_over(spark, tmp_path):

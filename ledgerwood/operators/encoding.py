@@ -15,6 +15,7 @@ from ledgerwood.operators.vocabulary import fit_vocabulary
 from ledgerwood.schema import CATEGORICAL_COLUMNS, DECLARED_LABELS, NUMBER_COLUMNS
 
 MAX_ONE_HOT_LABELS = 10_000
+_MAX_LABELS_AT_ONCE = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -40,18 +41,22 @@ class OneHotEncoding:
     @classmethod
     def of_vocabulary(cls, vocabulary: DataFrame) -> "OneHotEncoding":
         """The encoding that a fitted or saved vocabulary describes."""
-        return cls._of_entries(_collect_labels(vocabulary))
+        return cls._of_entries(vocabulary.take(MAX_ONE_HOT_LABELS + 1))
 
     @classmethod
     def fit_each(cls, rows: DataFrame, per: str) -> dict[Any, "OneHotEncoding"]:
         """`fit` for each value of a column, in a single pass."""
+        vocabularies = fit_vocabulary(rows, [per]).take(_MAX_LABELS_AT_ONCE + 1)
+        if len(vocabularies) > _MAX_LABELS_AT_ONCE:
+            raise TooLarge(f"too many labels in all: fit fewer values of {per} at once")
         groups = defaultdict(list)
-        for entry in _collect_labels(fit_vocabulary(rows, [per])):
+        for entry in vocabularies:
             groups[entry[per]].append(entry)
         return {value: cls._of_entries(entries) for value, entries in sorted(groups.items())}
 
     @classmethod
-    def _of_entries(cls, entries: Iterable[Row]) -> "OneHotEncoding":
+    def _of_entries(cls, entries: Sequence[Row]) -> "OneHotEncoding":
+        check_label_count(len(entries))
         labels = {column: [] for column in CATEGORICAL_COLUMNS}
         for entry in sorted(entries, key=lambda entry: entry.label_index):
             if entry.is_kept:
@@ -157,9 +162,3 @@ def _look_up(rows: DataFrame, vocabulary: DataFrame) -> DataFrame:
         )
         rows = rows.join(indexes, column, "left")
     return rows
-
-
-def _collect_labels(vocabulary: DataFrame) -> list[Row]:
-    entries = vocabulary.take(MAX_ONE_HOT_LABELS + 1)
-    check_label_count(len(entries))
-    return entries

@@ -71,9 +71,7 @@ def coverage_by_list(requests: DataFrame, log: DataFrame) -> DataFrame:
 
     status = F.col("status")
     return (
-        requests.groupBy("list_name", "customer_id")
-        .count()
-        .join(records, "customer_id", "left")
+        salted_join(requests.groupBy("list_name", "customer_id").count(), records, "left")
         .withColumn("status", _match_status())
         .groupBy("list_name")
         .agg(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwood.functions.event_time import MILLIS_PER_HOUR, floor_div
-from ledgerwood.operators.skew import HotKeys
+from ledgerwood.operators.skew import HotKeys, salted_join
 from ledgerwood.operators.snapshot import greatest_per_key, write_stamp
 from ledgerwood.schema import RECORD_KEY, STATE_COLUMNS, WRITE_ORDER
 from ledgerwood.storage.scratch import materialize
@@ -16,35 +16,21 @@ _RUN_COLUMNS = ("customer_id", "valid_from", "valid_to", "record_id", "write_cou
 
 def latest_values(log: DataFrame) -> DataFrame:
     """Each customer's last non-null value of every feature since their last deletion."""
-    deletions = materialize(
-        log.where("is_deleted").groupBy("customer_id").agg(F.max(write_stamp()).alias("deleted_at"))
-    )
-    remaining = (
-        log.where("NOT is_deleted")
-        .join(deletions, "customer_id", "left")
-        .where(F.col("deleted_at").isNull() | (write_stamp() > F.col("deleted_at")))
-    )
-    # Of a customer's records that have the same columns filled, only the newest can give a value.
-    gaps = " | ".join(
-        f"if({column} IS NULL, {1 << bit}L, 0L)" for bit, column in enumerate(STATE_COLUMNS)
-    )
-    last_filled = (
-        F.expr(f"max_by({column}, if({column} IS NULL, NULL, stamp)) AS {column}")
-        for column in STATE_COLUMNS
+    # A record sets the columns that it has a value for, and a tombstone sets them all, to null.
+    sets = {column: f"(is_deleted OR {column} IS NOT NULL)" for column in STATE_COLUMNS}
+    last_set = (
+        F.expr(f"max_by(if(is_deleted, NULL, {column}), if({is_set}, stamp, NULL)) AS {column}")
+        for column, is_set in sets.items()
     )
+    # Of a customer's records that set the same columns, only the newest can count.
+    pattern = " | ".join(f"if({is_set}, {1 << at}L, 0L)" for at, is_set in enumerate(sets.values()))
     values = (
-        greatest_per_key(remaining, ["customer_id", F.expr(gaps)], WRITE_ORDER)
+        greatest_per_key(log, ["customer_id", F.expr(pattern)], WRITE_ORDER)
         .withColumn("stamp", write_stamp())
         .groupBy("customer_id")
-        .agg(*last_filled)
-    )
-    counts = (
-        remaining.select(*RECORD_KEY)
-        .distinct()
-        .groupBy("customer_id")
-        .agg(F.count("*").alias("record_count"), F.max("write_time").alias("write_time"))
+        .agg(*last_set)
     )
-    return values.join(counts, "customer_id")
+    return values.join(_records_since_deletion(log), "customer_id")
 
 
 def state_intervals(log: DataFrame) -> DataFrame:
@@ -66,6 +52,21 @@ def state_intervals(log: DataFrame) -> DataFrame:
     return runs.where(F.col("state").isNotNull()).select(*_RUN_COLUMNS[:-1], "state.*")
 
 
+def _records_since_deletion(log: DataFrame) -> DataFrame:
+    deletions = materialize(
+        log.where("is_deleted").groupBy("customer_id").agg(F.max(write_stamp()).alias("deleted_at"))
+    )
+    return (
+        salted_join(log.where("NOT is_deleted").select(*RECORD_KEY), deletions, "left")
+        .where(F.col("deleted_at").isNull() | (write_stamp() > F.col("deleted_at")))
+        .groupBy("customer_id")
+        .agg(
+            F.count_distinct(*WRITE_ORDER).alias("record_count"),
+            F.max("write_time").alias("write_time"),
+        )
+    )
+
+
 def _runs(records: DataFrame, group: Sequence[str]) -> DataFrame:
     """Collapse each group's records into runs of one state. Being deleted is the null state."""
     in_order = Window.partitionBy(*group).orderBy(*WRITE_ORDER)

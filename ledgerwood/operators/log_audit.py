@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwood.functions.event_time import MILLIS_PER_DAY, floor_div, folder_of, folder_path
+from ledgerwood.operators.key_filter import KeyFilter
 from ledgerwood.operators.snapshot import snapshot, write_stamp
 from ledgerwood.schema import FEATURES, FOLDER_COLUMNS, RECORD_KEY, STATE_COLUMNS, WRITE_ORDER
 from ledgerwood.storage.scratch import materialize
@@ -12,7 +13,7 @@ from ledgerwood.storage.scratch import materialize
 def tied_writes(log: DataFrame) -> DataFrame:
     """The appends in which a customer has several records, and whether these records differ.
 
-    The ties are found on the three key columns. Feature values are shuffled only for tied records.
+    The ties are found on the three key columns, so that few records are shuffled with their values.
     """
     append = ["customer_id", "write_time"]
     last_writes = log.groupBy("customer_id").agg(F.max("write_time").alias("last_write_time"))
@@ -25,11 +26,13 @@ def tied_writes(log: DataFrame) -> DataFrame:
         .where("record_count > 1")
     )
     variants = (
-        log.join(ties, append)
-        .select(*ties.columns, "is_deleted", *STATE_COLUMNS)
+        KeyFilter(ties, append)
+        .maybe_in(log)
+        .select(*append, "is_deleted", *STATE_COLUMNS)
         .distinct()
-        .groupBy(*ties.columns)
+        .groupBy(*append)
         .agg(F.count("*").alias("variant_count"))
+        .join(ties, append)
     )
     return variants.join(last_writes, "customer_id").selectExpr(
         *append,
@@ -134,15 +137,17 @@ def folder_moves(log: DataFrame) -> DataFrame:
 
 
 def footprint(log: DataFrame, customers: DataFrame) -> DataFrame:
-    """The rows of a stored customer list, each with the log rows and folders the customer has."""
-    return (
-        log.join(customers, "customer_id")
-        .groupBy(*customers.columns)
+    """The rows of a customer list, each with the log rows and folders that the customer has."""
+    sizes = (
+        KeyFilter(customers)
+        .maybe_in(log)
+        .groupBy("customer_id")
         .agg(
             F.count("*").alias("row_count"),
             F.count_distinct(F.struct(*FOLDER_COLUMNS)).alias("folder_count"),
         )
     )
+    return customers.join(sizes, "customer_id")
 
 
 def customer_standing(log: DataFrame) -> DataFrame:

@@ -3,14 +3,15 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerwood.functions.event_time import epoch_millis
+from ledgerwood.functions.event_time import epoch_millis, floor_div
 from ledgerwood.functions.outcomes import is_judged, is_right, passes_gate, predicted_label
 from ledgerwood.lifecycle import CHAMPION
 from ledgerwood.operators.enrich import requested_part
 from ledgerwood.operators.experiments import final_metrics, finished_runs
+from ledgerwood.operators.running import MAX, with_position, with_running
 from ledgerwood.operators.snapshot import snapshot
 from ledgerwood.schema import ONE_HOT_COLUMNS
-from ledgerwood.storage.scratch import materialize
+from ledgerwood.session import HOT_KEY_ROWS
 
 
 def outcome_counts() -> list[Column]:
@@ -72,15 +73,12 @@ def judge_versions(predictions: DataFrame, versions: DataFrame) -> DataFrame:
 def prediction_flips(predictions: DataFrame) -> DataFrame:
     """Per scoring run, how its customers' predictions compare with their previous ones."""
     usable = predictions.where(predicted_label().isNotNull())
-    starts = materialize(usable.groupBy("run_id").agg(F.min("scored_at").alias("started_at")))
-    # A customer is down to one row per run here, however often they were scored.
-    runs = Window.partitionBy("customer_id").orderBy("started_at", "run_id")
-    step = F.col("step")
+    starts = usable.groupBy("run_id").agg(F.min("scored_at").alias("started_at"))
+    runs = with_position(starts, ["started_at", "run_id"], "run_no")
+    per_run = usable.groupBy("run_id", "customer_id").agg(F.max("prediction").alias("prediction"))
+    step = F.col("prediction") - F.col("previous")
     return (
-        usable.groupBy("run_id", "customer_id")
-        .agg(F.max("prediction").alias("prediction"))
-        .join(starts, "run_id")
-        .withColumn("step", F.col("prediction") - F.lag("prediction").over(runs))
+        _with_previous(per_run.join(runs, "run_id"), runs.count())
         .groupBy("run_id")
         .agg(
             F.count("*").alias("customer_count"),
@@ -122,3 +120,20 @@ def last_predictions(predictions: DataFrame, model_id: int) -> DataFrame:
             epoch_millis(F.col("last.scored_at")).alias("scored_millis"),
         )
     )
+
+
+def _with_previous(per_run: DataFrame, run_count: int) -> DataFrame:
+    """Add the `previous` prediction. A customer has a row per run, so many runs go in blocks."""
+    runs_per_block = HOT_KEY_ROWS.of(per_run.sparkSession)
+    if run_count <= runs_per_block:
+        in_order = Window.partitionBy("customer_id").orderBy("run_no")
+        return per_run.withColumn("previous", F.lag("prediction").over(in_order))
+    return with_running(
+        per_run,
+        MAX,
+        {"last": F.struct("run_no", "prediction")},
+        keys=["customer_id"],
+        order=["run_no"],
+        block=floor_div(F.col("run_no"), runs_per_block),
+        inclusive=False,
+    ).withColumn("previous", F.col("last.prediction"))

@@ -30,8 +30,9 @@ def with_running(
     keys: Sequence[str],
     order: Sequence[str | Column],
     block: Column,
+    inclusive: bool = True,
 ) -> DataFrame:
-    """Add, for each named value, its fold over the group's rows up to and including this one.
+    """Add, for each named value, its fold over the group's rows up to this one.
 
     A plain window would pass a whole group through one task. Here `block`, which must not fall
     along `order`, cuts the group up: windows run inside the blocks, and one total per block is
@@ -47,7 +48,7 @@ def with_running(
     in_block = (
         Window.partitionBy(*keys, "_block")
         .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1)
     )
     return blocked.join(carried, [*keys, "_block"]).select(
         *rows.columns,

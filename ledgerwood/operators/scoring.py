@@ -135,7 +135,7 @@ def top_customers(requests: DataFrame, log: DataFrame, forest: Forest, places: i
     scores = requested_records(log, requests).select("customer_id", forest.score().alias("score"))
     ranking = Window.partitionBy("list_name").orderBy(F.desc("score"), "customer_id")
     return (
-        listed.join(scores, "customer_id")
+        salted_join(listed, scores, "inner")
         .select("list_name", F.row_number().over(ranking).alias("place"), "customer_id", "score")
         .where(F.col("place") <= places)
     )

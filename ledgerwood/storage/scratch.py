@@ -28,8 +28,8 @@ def work_folder(spark: SparkSession) -> Location:
 def materialize(rows: DataFrame) -> DataFrame:
     """Write rows to a work folder and read them back.
 
-    This cuts the lineage, and it tells Spark how large the rows really are: a join broadcasts them
-    if they are small, and is otherwise a plain shuffle whose hot keys adaptive execution splits.
+    This cuts the lineage, and it tells Spark how large the rows really are, so that a join
+    broadcasts them only if they are small.
     """
     return _written(rows, work_folder(rows.sparkSession))
 

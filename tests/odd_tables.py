@@ -144,7 +144,7 @@ class _Maker(Random):
     def prediction_log(self) -> list[dict]:
         rows = [
             {
-                "run_id": f"run-{self.randrange(6)}",
+                "run_id": f"run-{self.randrange(self.choice([6, 40]))}",
                 "model_id": self.choice([1, 5, 6, 6, 99]),
                 "scored_at": self.choice([self._time(), datetime(2025, 6, 1)]),
                 "customer_id": self._customer("stranger"),

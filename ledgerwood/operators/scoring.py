@@ -1,101 +1,17 @@
-"""Scoring with saved models. The model goes to the rows, so scoring itself never shuffles."""
+"""Scoring requests and snapshots, each customer once."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerwood.errors import ModelNotFound, TooLarge
 from ledgerwood.functions.names import quoted
-from ledgerwood.functions.outcomes import is_labelled, is_right, passes_gate, prediction_of
+from ledgerwood.functions.outcomes import is_labelled, is_right, passes_gate
 from ledgerwood.operators.enrich import requested_only, requested_part, requested_records
 from ledgerwood.operators.skew import salted_join
-
-# A node takes 40 bytes in the broadcast.
-MAX_FOREST_NODES = 5_000_000
-
-NODE_COLUMNS = ("tree_no", "node_no", "left_no", "right_no", "feature", "threshold", "share_1")
-
-
-@dataclass(frozen=True)
-class Forest:
-    """A forest laid out as flat arrays that every executor holds once."""
-
-    features: tuple[str, ...]
-    arrays: Broadcast
-
-    @classmethod
-    def of_nodes(cls, nodes: DataFrame) -> "Forest":
-        """Load one forest from its node table. Node 0 is a tree's root, and -1 means no child."""
-        table = nodes.select(*NODE_COLUMNS).limit(MAX_FOREST_NODES + 1).toArrow().to_pandas()
-        if len(table) > MAX_FOREST_NODES:
-            raise TooLarge(f"a forest may have {MAX_FOREST_NODES} nodes at most")
-        if table.empty:
-            raise ModelNotFound("the model has no stored trees")
-        table = table.drop_duplicates(["tree_no", "node_no"]).sort_values(["tree_no", "node_no"])
-
-        places = pd.MultiIndex.from_frame(table[["tree_no", "node_no"]])
-        is_leaf = (table["left_no"] < 0).to_numpy()
-        left, right = (
-            places.get_indexer(pd.MultiIndex.from_frame(table[["tree_no", side]]))
-            for side in ("left_no", "right_no")
-        )
-        # A leaf leads to itself, so every row can take as many steps as the tree is deep.
-        children = np.where(is_leaf, np.arange(len(table)), [right, left]).T
-        tested, features = pd.factorize(table["feature"].mask(is_leaf))
-        roots = np.flatnonzero(table["node_no"] == 0)
-        arrays = (
-            [(root, _depth(root, children, is_leaf)) for root in roots],
-            np.maximum(tested, 0),
-            table["threshold"].to_numpy(),
-            children.ravel(),
-            table["share_1"].to_numpy(),
-        )
-        return cls(tuple(features), nodes.sparkSession.sparkContext.broadcast(arrays))
-
-    def score(self, only: Column | None = None) -> Column:
-        """The mean share of class '1' in the leaves that a row reaches, null features as 0.
-
-        Rows for which `only` is false are passed over, and get null.
-        """
-        arrays = self.arrays
-
-        # Being nested, this is sent by value, and executors don't need this package installed.
-        @F.arrow_udf("double")
-        def forest_score(wanted: pa.Array, *columns: pa.Array) -> pa.Array:
-            trees, tested, thresholds, children, shares = arrays.value
-            is_wanted = wanted.fill_null(False).to_numpy(zero_copy_only=False)
-            rows = np.flatnonzero(is_wanted)
-            values = np.array([column.fill_null(0) for column in columns], np.float64).ravel()
-            starts = tested * len(wanted)
-            total = np.zeros(len(rows))
-            for root, depth in trees:
-                at = root
-                for _ in range(depth):
-                    goes_left = values.take(starts.take(at) + rows) <= thresholds.take(at)
-                    at = children.take(2 * at + goes_left)
-                total += shares.take(at)
-            scores = np.zeros(len(wanted))
-            scores[rows] = total / len(trees)
-            return pa.array(scores, mask=~is_wanted)
-
-        return forest_score(F.lit(True) if only is None else only, *map(quoted, self.features))
-
-    def prediction(self, only: Column | None = None) -> Column:
-        """The class that `score` stands for, 0.0 or 1.0."""
-        return prediction_of(self.score(only))
-
-
-def _depth(root: int, children: np.ndarray, is_leaf: np.ndarray) -> int:
-    depth, level = 0, np.array([root])
-    while (level := level[~is_leaf[level]]).size:
-        depth, level = depth + 1, children[level].ravel()
-    return depth
+from ledgerwood.operators.trees import Forest
 
 
 def batch_prediction(

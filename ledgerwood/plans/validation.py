@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from ledgerwood.functions.outcomes import is_labelled, is_right
 from ledgerwood.operators.evaluation import accuracy_of
 from ledgerwood.operators.forest import DEFAULT_SETTINGS, ForestSettings, fit_forest
-from ledgerwood.operators.scoring import Forest
 from ledgerwood.operators.snapshot import snapshot
 from ledgerwood.operators.split import TEST, TRAIN, with_fold, with_split
+from ledgerwood.operators.trees import Forest
 from ledgerwood.schema import STATE_COLUMNS
 from ledgerwood.session import side_by_side
 from ledgerwood.sources.saved_model import SavedModel

@@ -9,7 +9,7 @@ from ledgerwood.errors import ModelNotFound
 from ledgerwood.functions.addresses import canonical_address, version_addresses
 from ledgerwood.functions.entries import ENTRIES_TYPE
 from ledgerwood.operators.registry import SIGNATURE_TYPE, with_alias
-from ledgerwood.operators.scoring import Forest
+from ledgerwood.operators.trees import Forest
 from ledgerwood.sources.keyed_table import KeyedTable
 from ledgerwood.sources.saved_model import SavedModel
 from ledgerwood.storage.location import Location, Path

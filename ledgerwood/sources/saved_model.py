@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgerwood.functions.event_time import from_epoch_millis
 from ledgerwood.functions.names import quoted
 from ledgerwood.operators.forest import FittedForest
-from ledgerwood.operators.scoring import Forest
+from ledgerwood.operators.trees import Forest
 from ledgerwood.storage.location import Location, Path
 
 METRIC_SCHEMA = (
@@ -41,7 +41,7 @@ class SavedModel:
 
     def save(self, forest: FittedForest) -> None:
         """Save a forest, with a signature and an example taken from the rows it was fitted on."""
-        inputs = forest.records.orderBy("customer_id").select(*map(quoted, forest.features))
+        inputs = forest.records.select(*map(quoted, forest.features))
         signature = [{"feature": name, "data_type": kind} for name, kind in inputs.dtypes]
         forest.model.write().save(str(self.folder / "model"))
         (self.folder / "signature.json").write_json({"inputs": signature, "output": "double"})

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerwood.lifecycle import CHAMPION_ADDRESS
-from ledgerwood.operators.scoring import Forest, score_requests
+from ledgerwood.operators.scoring import score_requests
+from ledgerwood.operators.trees import Forest
 from ledgerwood.plans.flows import Stores, run_inference_flow
 from ledgerwood.sources.append_table import AppendTable
 from ledgerwood.sources.csv_files import stream_id_files

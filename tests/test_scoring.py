@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from ledgerwood.errors import ModelNotFound, SchemaMismatch, TooLarge
 from ledgerwood.lifecycle import CHAMPION_ADDRESS, MODEL_NAME
-from ledgerwood.operators import scoring
-from ledgerwood.operators.scoring import Forest, batch_prediction
+from ledgerwood.operators import trees
+from ledgerwood.operators.scoring import batch_prediction
+from ledgerwood.operators.trees import Forest
 from ledgerwood.plans.inference import refresh_predictions, score_folder
 from ledgerwood.sources.registry import NODE_SCHEMA
 from ledgerwood.sources.run_log import Run
@@ -26,7 +27,8 @@ from tests.support import data_files, rows_of
 
 
 def random_tree(random: Random, tree: int, number: int = 0) -> list[dict]:
-    if number > 500 or random.random() < 0.25:
+    """A tree of up to eleven levels. Tree 0 is complete, and later ones are ever more ragged."""
+    if number >= 2**11 - 1 or random.random() < tree / 25:
         return [node(tree, number, random.random())]
     left, right = 2 * number + 1, 2 * number + 2
     test = (left, right, random.choice(["a", "b.c", "d"]), float(random.randrange(-3, 4)))
@@ -82,7 +84,7 @@ def test_an_even_score_predicts_zero(spark):
 
 
 def test_a_forest_too_large_to_broadcast_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(scoring, "MAX_FOREST_NODES", 1)
+    monkeypatch.setattr(trees, "MAX_FOREST_NODES", 1)
     with pytest.raises(TooLarge):
         Forest.of_nodes(small_table(spark, NODE_SCHEMA, [node(0, 0, 0.0), node(1, 0, 1.0)]))
 

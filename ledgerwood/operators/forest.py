@@ -14,7 +14,7 @@ from pyspark.ml.feature import (
     VectorAssembler,
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwood.errors import NoTrainingRows
@@ -28,6 +28,8 @@ from ledgerwood.storage.scratch import cached
 
 _ROWS_PER_PARTITION = 100_000
 _MIN_PARTITIONS = 8
+# A row takes up to 2 KB while a forest of 100 trees is fitted.
+_ROWS_IN_MEMORY_PER_CORE = 250_000
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "vals": list(CLASSES)}}
 
 
@@ -39,12 +41,6 @@ class ForestSettings:
     max_depth: int = 8
     seed: int = SEED
 
-    def classifier(self) -> RandomForestClassifier:
-        """A Spark ML estimator with these settings. Rows keep their nodes from level to level."""
-        return RandomForestClassifier(
-            numTrees=self.trees, maxDepth=self.max_depth, seed=self.seed, cacheNodeIds=True
-        )
-
 
 DEFAULT_SETTINGS = ForestSettings()
 
@@ -64,6 +60,11 @@ class FittedForest:
         return dict(sorted(shares, key=lambda pair: (-pair[1], pair[0])))
 
 
+def fits_in_memory(spark: SparkSession, row_count: int) -> int:
+    """How many fits on so many rows the cluster can hold in memory at once. One more may spill."""
+    return spark.sparkContext.defaultParallelism * _ROWS_IN_MEMORY_PER_CORE // max(row_count, 1)
+
+
 def fit_forest(
     records: DataFrame,
     features: Sequence[str] = FEATURES,
@@ -72,9 +73,9 @@ def fit_forest(
     """Fit a forest on the labelled ones among records with one row per customer, null as 0."""
     inputs = records.select("customer_id", "target", *map(quoted, features))
     examples, row_count = _examples(inputs, "customer_id")
+    classifier = _classifier(records.sparkSession, settings, row_count)
     with cached(examples):
-        vectors = examples.select(_vector(features).alias("features"), "label")
-        model = settings.classifier().fit(vectors)
+        model = classifier.fit(examples.select(_vector(features).alias("features"), "label"))
     return FittedForest(model, tuple(features), records, row_count)
 
 
@@ -90,15 +91,15 @@ def fit_raw_model(raw: DataFrame, settings: ForestSettings = DEFAULT_SETTINGS) -
         f"concat('=', coalesce({column}, '{MISSING_TEXT}')) AS {column}_filled"
         for column in CATEGORICAL_COLUMNS
     ]
+    examples, row_count = _examples(raw, "row_id")
     stages = [
         SQLTransformer(statement=f"SELECT *, {', '.join(fills)} FROM __THIS__"),
         StringIndexer(inputCols=labels, outputCols=indexes, handleInvalid="keep"),
         OneHotEncoder(inputCols=indexes, outputCols=blocks),
         VectorAssembler(inputCols=numbers + blocks, outputCol="features"),
-        settings.classifier(),
+        _classifier(raw.sparkSession, settings, row_count),
         IndexToString(inputCol="prediction", outputCol="predicted", labels=list(CLASSES)),
     ]
-    examples, _ = _examples(raw, "row_id")
     with cached(examples):
         check_label_count(label_rows(examples).distinct().count())
         return Pipeline(stages=stages).fit(examples)
@@ -110,6 +111,18 @@ def score_raw_rows(model: PipelineModel, raw: DataFrame) -> DataFrame:
     return model.transform(raw).select(*raw.columns, score.alias("score"), "predicted")
 
 
+def _classifier(
+    spark: SparkSession, settings: ForestSettings, row_count: int
+) -> RandomForestClassifier:
+    return RandomForestClassifier(
+        numTrees=settings.trees,
+        maxDepth=settings.max_depth,
+        seed=settings.seed,
+        # Keeping each row's nodes from level to level is faster, but takes most of the memory.
+        cacheNodeIds=fits_in_memory(spark, row_count) > 0,
+    )
+
+
 def _examples(rows: DataFrame, key: str) -> tuple[DataFrame, int]:
     """The labelled rows with a `label` column, and their number.
 

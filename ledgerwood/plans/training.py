@@ -25,7 +25,7 @@ def train_model(
     run: Run,
     settings: ForestSettings = DEFAULT_SETTINGS,
 ) -> Metadata:
-    """Fit a forest on four fifths of each class of a snapshot, and judge it on the rest.
+    """Fit a forest on four fifths of each class of a snapshot, and evaluate it on the rest.
 
     Every column but ids, target and bookkeeping is an input. The model folder appears only when
     it is complete, and a run that starts again keeps the model it has finished.

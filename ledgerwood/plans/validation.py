@@ -1,4 +1,4 @@
-"""Ways to judge the classifier that go beyond a single held-out split."""
+"""Ways to evaluate the classifier that go beyond a single held-out split."""
 
 from collections.abc import Sequence
 from functools import partial
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerwood.functions.outcomes import is_labelled, is_right
 from ledgerwood.operators.evaluation import accuracy_of
-from ledgerwood.operators.forest import DEFAULT_SETTINGS, ForestSettings, fit_forest
+from ledgerwood.operators.forest import DEFAULT_SETTINGS, ForestSettings, fit_forest, fits_in_memory
 from ledgerwood.operators.snapshot import snapshot
 from ledgerwood.operators.split import TEST, TRAIN, with_fold, with_split
 from ledgerwood.operators.trees import Forest
@@ -108,5 +108,8 @@ def _fit_and_save(rows: DataFrame, folder: Path, settings: ForestSettings) -> Fo
 def _fit_side_by_side(
     fits: Sequence[tuple[DataFrame, Path]], settings: ForestSettings
 ) -> list[Forest]:
+    """Fit forests on sets of about the same size, as many at once as memory allows."""
+    first, _ = fits[0]
+    at_once = max(1, fits_in_memory(first.sparkSession, first.count()))
     actions = (partial(_fit_and_save, rows, folder, settings) for rows, folder in fits)
-    return side_by_side(fits[0][0].sparkSession, actions)
+    return side_by_side(first.sparkSession, actions, at_once)

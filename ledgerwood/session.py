@@ -4,22 +4,21 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
-from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Result = TypeVar("Result")
-
-_SETTINGS = {
+_AT_START = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording the Python call site of every expression is slow for tables this wide.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
-_JOBS_AT_ONCE = 8
+_UNLESS_SET = {
+    "spark.sql.session.timeZone": "UTC",
+    # A log row takes some 25 times more memory than disk, so a usual split would spill its sort.
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.files.openCostInBytes": "1m",
+}
 
 
 @dataclass(frozen=True)
@@ -44,8 +43,12 @@ def build_session(
     name: str, master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session or join the running one. The master defaults to that of spark-submit."""
-    builder = SparkSession.builder.appName(name).config(map={**_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName(name).config(map={**_AT_START, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for key, value in _UNLESS_SET.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 @contextmanager
@@ -64,9 +67,11 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(key, value)
 
 
-def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
+def side_by_side[Result](
+    spark: SparkSession, actions: Iterable[Callable[[], Result]], at_once: int = 8
+) -> list[Result]:
     """Run independent Spark actions at once, so that one's last tasks don't idle the cluster."""
-    with ThreadPoolExecutor(_JOBS_AT_ONCE) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         # Each action is wrapped on its own, which gives it a private copy of the job properties.
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

@@ -1,6 +1,7 @@
 """A Parquet table that takes each named batch exactly once."""
 
 import threading
+import uuid
 from collections.abc import Mapping, Sequence
 from typing import Any
 
@@ -10,9 +11,9 @@ from pyspark.sql.types import StructType
 
 from ledgerwood.errors import TooLarge
 from ledgerwood.storage.location import Location, Path, folder_name
-from ledgerwood.storage.tables import count_stored, small_table
+from ledgerwood.storage.tables import count_stored, lies_grouped, small_table
 
-MAX_BATCHES_AT_ONCE = 100_000
+MAX_BATCHES_AT_ONCE = 10_000
 
 Manifest = dict[str, Any]
 
@@ -60,11 +61,12 @@ class AppendTable:
         *,
         into: str | None = None,
     ) -> Manifest:
-        """Append a batch unless the table has it.
+        """Append a batch unless the table has it, after completing any that was stopped halfway.
 
         `into` is the partition folder of rows that all share it and so lack the partition columns.
         The manifest holds `batch_id`, `row_count` and the details of the attempt that landed.
         """
+        self.resume_all()
         if manifest := self.resume(batch_id):
             return manifest
         with self._pending(folder_name(batch_id)).drafted() as draft:
@@ -78,24 +80,13 @@ class AppendTable:
         return self.resume(batch_id)
 
     def append_batches(self, rows: DataFrame) -> list[Manifest]:
-        """Append many batches, told apart by the column `batch_id`, in one pass over the rows."""
+        """Append many batches, told apart by the column `batch_id`, in one write."""
         sizes = dict(rows.groupBy("batch_id").count().take(MAX_BATCHES_AT_ONCE + 1))
         if len(sizes) > MAX_BATCHES_AT_ONCE:
             raise TooLarge(f"more than {MAX_BATCHES_AT_ONCE} batches in one submission")
-        fresh = [batch_id for batch_id in sorted(sizes) if not self.resume(batch_id)]
+        fresh = {batch_id: size for batch_id, size in sizes.items() if not self.resume(batch_id)}
         if fresh:
-            numbered = (
-                rows.where(F.col("batch_id").isin(fresh))
-                .withColumn("batch_no", F.array_position(F.lit(fresh), F.col("batch_id")))
-                .drop("batch_id")
-            )
-            with self.root.temporary() as draft:
-                numbered.write.partitionBy("batch_no", *self.partition_by).parquet(draft.uri)
-                for number, batch_id in enumerate(fresh, start=1):
-                    batch = draft / f"batch_no={number}"
-                    manifest = {"batch_id": batch_id, "row_count": sizes[batch_id]}
-                    (batch / "_manifest.json").write_json(manifest)
-                    batch.move_to(self._pending(folder_name(batch_id)))
+            self._write_pending(rows, fresh)
         return [self.resume(batch_id) for batch_id in sorted(sizes)]
 
     def rewrite(self, rows: DataFrame, path: Path) -> None:
@@ -114,6 +105,21 @@ class AppendTable:
     def _finished(self, name: str) -> Location:
         return self.root / "_appends" / name
 
+    def _write_pending(self, rows: DataFrame, sizes: Mapping[str, int]) -> None:
+        numbered = (
+            rows.withColumn("batch_no", F.array_position(F.lit(list(sizes)), F.col("batch_id")))
+            .where("batch_no > 0")
+            .drop("batch_id")
+        )
+        if not lies_grouped(numbered, ["batch_no"]):
+            numbered = numbered.hint("rebalance", "batch_no")
+        with self.root.temporary() as draft:
+            numbered.write.partitionBy("batch_no", *self.partition_by).parquet(draft.uri)
+            for number, (batch_id, size) in enumerate(sizes.items(), start=1):
+                batch = draft / f"batch_no={number}"
+                (batch / "_manifest.json").write_json({"batch_id": batch_id, "row_count": size})
+                batch.move_to(self._pending(folder_name(batch_id)))
+
     def _move_in(self, name: str) -> None:
         pending = self._pending(name)
         with self._moving:
@@ -129,7 +135,10 @@ def _merge_folders(source: Location, target: Location) -> None:
     """Move a folder's content into another, by whole subfolders where the target lacks them."""
     for name in source.names():
         destination = target / name
-        if not destination.exists():
-            (source / name).move_to(destination)
-        elif destination.is_folder():
+        if destination.is_folder():
             _merge_folders(source / name, destination)
+        elif destination.exists():
+            # Batches that were written together have files of the same name.
+            (source / name).move_to(target / f"{uuid.uuid4().hex}-{name}")
+        else:
+            (source / name).move_to(destination)

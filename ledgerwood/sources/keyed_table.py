@@ -15,6 +15,8 @@ Describe = Callable[[DataFrame], Notes]
 
 _FULL = "full"
 _CHANGES = "changes"
+# However small they are, a read merges no more upserts than this.
+_MAX_CHANGES = 500
 
 
 class KeyedTable:
@@ -22,8 +24,8 @@ class KeyedTable:
 
     So giving rows again, or out of order, changes nothing. Every step is a numbered folder that
     is renamed into place. An upsert writes only its own rows, and reads merge them with the last
-    full folder; every `compact_after` upserts a new full folder is written. The table takes one
-    writer at a time.
+    full folder. A new full folder is written once there are `compact_after` upserts that add up to
+    half its size, so rewriting stays in proportion to the changes. It takes one writer at a time.
     """
 
     def __init__(
@@ -71,7 +73,7 @@ class KeyedTable:
         `describe` is given the rows once they are written, and its notes enter in the same step.
         """
         self._write_step(rows, _CHANGES, describe)
-        if len(self._live_steps()) > self.compact_after:
+        if self._is_due_for_compaction():
             self.replace(self.read())
 
     def replace(self, rows: DataFrame) -> None:
@@ -96,6 +98,12 @@ class KeyedTable:
         start = max((at for at, step in enumerate(steps) if step.endswith(_FULL)), default=0)
         return steps[start:]
 
+    def _is_due_for_compaction(self) -> bool:
+        base, *changes = (self.root / step for step in self._live_steps())
+        if len(changes) < self.compact_after:
+            return False
+        return len(changes) >= _MAX_CHANGES or 2 * sum(map(Location.size, changes)) >= base.size()
+
     def _write_step(self, rows: DataFrame, kind: str, describe: Describe | None) -> None:
         steps = self._steps()
         number = int(steps[-1].partition("-")[0]) + 1 if steps else 1

@@ -1,4 +1,4 @@
-"""A trained model on disk, with everything that a later session needs to use and to judge it."""
+"""A trained model on disk, with all that a later session needs to use and to evaluate it."""
 
 import time
 from collections.abc import Mapping

@@ -70,8 +70,8 @@ def count_stored(spark: SparkSession, path: Path) -> int:
 def lies_grouped(rows: DataFrame, columns: Sequence[str]) -> bool:
     """Whether rows can be written to folders by these columns without a shuffle.
 
-    That is so if they keep all cores busy as they lie, and no folder is scattered over many more
-    tasks than it fills. One scan of the columns tells.
+    That is so if they keep half the cores busy as they lie, and no folder is scattered over many
+    more tasks than it fills. One scan of the columns tells.
     """
     files, tasks, folders = (
         rows.select(F.spark_partition_id().alias("task"), F.xxhash64(*columns).alias("folder"))
@@ -80,7 +80,7 @@ def lies_grouped(rows: DataFrame, columns: Sequence[str]) -> bool:
         .first()
     )
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return tasks >= cores and files <= 2 * (tasks + folders)
+    return 2 * tasks >= cores and files <= 2 * (tasks + folders)
 
 
 def publish(rows: DataFrame, path: Path, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -47,7 +47,8 @@ def ingest_files(
         run.record_input(Step.RAW_CUSTOMERS, raw_folder)
         with run.step(Step.FEATURES, upstream=[Step.RAW_CUSTOMERS]) as metadata:
             records = as_new_records(batch, F.col("landed_millis")).drop("landed_millis")
-            manifest = log.append(records, batch_id, {"landed_by": clock_text(clock_millis())})
+            details = {"landed_by": clock_text(clock_millis())}
+            manifest = log.append(records, batch_id, details, regroup=False)
             metadata.update(
                 output_path=str(log_path),
                 run_id=batch_id,

@@ -65,7 +65,7 @@ class LiveAccuracy:
     def start(
         self, predictions: DataFrame, checkpoint: Path, every: str | None = None
     ) -> StreamingQuery:
-        """Judge a stream of predictions that carry their outcome, where known, as `target`."""
+        """Evaluate a stream of predictions that carry their outcome, where known, as `target`."""
         counts = predictions.groupBy(
             "model_id", F.col("scored_at").cast("date").alias("scored_day")
         ).agg(F.count("*").alias("row_count"), *outcome_counts())

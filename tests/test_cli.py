@@ -1,5 +1,5 @@
 import json
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
@@ -9,10 +9,12 @@ from ledgerwood.sources.feature_log import FeatureLog
 from tests.builders import (
     DELIVERIES,
     HEADER,
+    LINES,
     PREDICTIONS,
     REQUESTS,
     SMALL_FOREST,
     STAGED,
+    customer_line,
     learnable_lines,
     staged,
     stump_registry,
@@ -106,3 +108,50 @@ def test_past_deliveries_become_snapshots_and_current_predictions(spark, tmp_pat
     assert command("merge --log @/log --output @/current")[-1]["live_customers"] == 2
     rescore = "rescore --log @/log --predictions @/past.parquet --registry @/registry --output @/p"
     assert [command(rescore), command(rescore)] == [{"scored": 2}, {"kept": 2}]
+
+
+def test_restored_files_run_through_the_flows_and_their_streams(spark, tmp_path, command):
+    for name, texts in {"raw": learnable_lines(50), "ids": ["c1", "c2"]}.items():
+        origin = {"file_name": "a.csv", "landed_at": datetime(2025, 7, 1)}
+        lines = [{**origin, "line_no": n, "line_text": text} for n, text in enumerate(texts, 2)]
+        write_parquet(tmp_path / f"{name}.parquet", LINES, lines)
+    command("restore --rows @/raw.parquet --output @/raw")
+    command("restore --rows @/ids.parquet --output @/ids --id-files")
+    registry = "--registry @/registry --run-log @/runs"
+    stores = f"--log @/log {registry} --output @/out"
+
+    command(f"stream-training --raw @/raw {stores} --checkpoint @/training-state")
+    trained = command(f"training-flow --raw @/raw {stores} --trees {SMALL_FOREST.trees}")
+    assert (trained["snapshot_rows"], trained["champion_version"]) == (50, 2)
+    command(f"stream-inference --ids @/ids {stores} --checkpoint @/inference-state")
+    assert command(f"inference-flow --ids @/ids {stores}")["model_version"] == 2
+    both = spark.read.parquet(str(tmp_path / "out" / "predictions"), recursiveFileLookup=True)
+    assert rows_of(both) == [("c1", 1.0), ("c1", 1.0), ("c2", 0.0), ("c2", 0.0)]
+
+    outcomes = [{"model_id": model, "prediction": model - 1.0, "target": "0"} for model in (1, 2)]
+    write_parquet(tmp_path / "outcomes.parquet", PREDICTIONS, outcomes)
+    assert command(f"rollback --predictions @/outcomes.parquet {registry}")["champion_version"] == 1
+    command("set-alias --registry @/registry --alias challenger --version 2")
+    assert command(f"challenge --log @/log {registry}")["champion_version"] == 1
+
+
+def test_a_query_reads_the_log_that_loads_and_streams_have_filled(spark, tmp_path, command):
+    write_parquet(tmp_path / "bulk.parquet", STAGED, [staged(1, "loaded")])
+    write_parquet(tmp_path / "staged" / "1.parquet", STAGED, [staged(2, "streamed")])
+    write_lines(tmp_path / "raw" / "a.csv", HEADER, customer_line("landed"))
+    log = "--log @/tables/feature_log.parquet"
+
+    command(f"load --rows @/bulk.parquet {log}")
+    command(f"stream-records --rows @/staged {log} --failed @/failed --checkpoint @/record-state")
+    command(f"stream-features --raw @/raw {log} --run-log @/runs --checkpoint @/file-state")
+    command("query --name current_snapshot --data @/tables --output @/current")
+    current = rows_of(spark.read.parquet(str(tmp_path / "current")), "customer_id")
+    assert current == [("landed",), ("loaded",), ("streamed",)]
+
+
+def test_a_monitor_shows_its_counts_once_it_has_caught_up(spark, tmp_path, capsys):
+    row = {"delivery_date": date(2025, 7, 1), "region": "Mars"}
+    write_parquet(tmp_path / "in" / "1.parquet", DELIVERIES, [row])
+    line = "monitor --kind labels --rows {0}/in --output {0}/counts --checkpoint {0}/state"
+    assert main(line.format(tmp_path).split()) == 0
+    assert "Mars" in capsys.readouterr().out

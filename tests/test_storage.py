@@ -105,6 +105,22 @@ def test_many_batches_stopped_halfway_land_once(spark, tmp_path, move):
     assert rows_of(store.read()) == [(1,), (1,), (2,)]
 
 
+def test_the_next_writer_completes_a_batch_that_nobody_submits_again(spark, tmp_path):
+    store = AppendTable(spark, tmp_path, ["part"])
+    with stopped_at(Location, "move_to", 4):
+        store.append(table(spark, "part int, n int", [(0, 0), (1, 1)]), "abandoned")
+    assert store.read().count() == 1
+    store.append(table(spark, "part int, n int", [(2, 2)]), "next")
+    assert rows_of(store.read(), "n") == [(0,), (1,), (2,)]
+
+
+def test_batches_that_one_task_wrote_can_share_a_folder(spark, tmp_path):
+    store = AppendTable(spark, tmp_path, ["part"])
+    rows = table(spark, "batch_id string, part int, n int", [("a", 0, 1), ("b", 0, 2), ("c", 0, 3)])
+    store.append_batches(rows.coalesce(1))
+    assert rows_of(store.read(), "n") == [(1,), (2,), (3,)]
+
+
 def test_a_keyed_table_keeps_the_greatest_row_through_compactions(spark, tmp_path):
     store = KeyedTable(spark, tmp_path, key=["key"], order=["n"], compact_after=2)
     for batch in ([("a", 1), ("a", 5), ("b", 1)], [("a", 3)], [("b", 2), ("c", 1)], [("b", 1)]):
@@ -113,6 +129,14 @@ def test_a_keyed_table_keeps_the_greatest_row_through_compactions(spark, tmp_pat
     assert len(store.superseded()) == 3
 
 
+def test_small_upserts_do_not_rewrite_a_large_keyed_table(spark, tmp_path):
+    store = KeyedTable(spark, tmp_path, key=["key"], order=["n"], compact_after=2)
+    for n, size in enumerate([50_000, 2, 1]):
+        store.upsert(spark.range(size).selectExpr("id AS key", f"{n} AS n"))
+    assert store.superseded() == []
+    assert rows_of(store.read().groupBy("n").count()) == [(0, 49_998), (1, 1), (2, 1)]
+
+
 def test_readers_of_a_keyed_table_never_see_part_of_a_step(spark, tmp_path):
     store = KeyedTable(spark, tmp_path, key=["key"], order=["n"])
     store.upsert(table(spark, "key string, n int", [("a", 1)]))

@@ -1,11 +1,13 @@
 """Keys, such as a shared account, that have too large a part of the rows for one task."""
 
+import re
 from dataclasses import dataclass
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerwood.functions.names import quoted
 from ledgerwood.session import HOT_KEY_ROWS
 
 # Only the largest keys are cut. Any key after them has less than a thousandth of the rows, and
@@ -65,7 +67,8 @@ def salted_join(
         return rows.join(lookup, key, how)
     slices_by_key = F.map_from_arrays(F.lit([*hot.slices]), F.lit([*hot.slices.values()]))
     slices = F.when(hot.holds_row(), slices_by_key[F.col(key)]).otherwise(1)
-    lot = F.hash(F.spark_partition_id(), "*")
+    hashable = (quoted(name) for name, kind in rows.dtypes if not re.search("map<|variant", kind))
+    lot = F.hash(F.spark_partition_id(), *hashable)
     own_slice = F.when(F.col(key).isNull(), lot).otherwise(F.pmod(lot, slices))
     dealt = rows.withColumn("_slice", own_slice)
     copied = lookup.withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))

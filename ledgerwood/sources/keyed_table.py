@@ -15,8 +15,8 @@ Describe = Callable[[DataFrame], Notes]
 
 _FULL = "full"
 _CHANGES = "changes"
-# However small they are, a read merges no more upserts than this.
-_MAX_CHANGES = 500
+# However small they are, a read merges no more steps than this.
+_MAX_STEPS = 500
 
 
 class KeyedTable:
@@ -49,9 +49,9 @@ class KeyedTable:
     def read(self) -> DataFrame:
         """The table as it is now. Later steps don't change the DataFrame.
 
-        Only the keys that may have changed since the last full folder are shuffled to be merged.
+        While the upserts are small, only the keys that they may touch are shuffled to be merged.
         """
-        live = [self.root / step for step in self._live_steps()]
+        live = self._live_steps()
         if not live:
             raise FileNotFoundError(f"nothing was written to {self.root} yet")
         schema = StructType.fromJson((live[-1] / "_step.json").read_json()["schema"])
@@ -59,6 +59,8 @@ class KeyedTable:
         if len(live) == 1:
             return base
         changes = self.spark.read.schema(schema).parquet(*map(str, live[1:]))
+        if _has_large_changes(live):
+            return greatest_per_key(base.union(changes), self.key, self.order)
         changed = KeyFilter(changes, self.key)
         merged = greatest_per_key(changed.maybe_in(base).union(changes), self.key, self.order)
         return changed.surely_not_in(base).union(merged)
@@ -73,7 +75,8 @@ class KeyedTable:
         `describe` is given the rows once they are written, and its notes enter in the same step.
         """
         self._write_step(rows, _CHANGES, describe)
-        if self._is_due_for_compaction():
+        live = self._live_steps()
+        if len(live) > _MAX_STEPS or (len(live) > self.compact_after and _has_large_changes(live)):
             self.replace(self.read())
 
     def replace(self, rows: DataFrame) -> None:
@@ -82,32 +85,34 @@ class KeyedTable:
 
     def notes(self) -> list[Notes]:
         """The notes of all steps that have some, oldest first."""
-        kept = ((self.root / step / "_step.json").read_json()["notes"] for step in self._steps())
+        kept = ((step / "_step.json").read_json()["notes"] for step in self._steps())
         return [notes for notes in kept if notes]
 
     def superseded(self) -> list[str]:
         """Folders whose Parquet files new readers no longer need, for a retention policy."""
-        live = set(self._live_steps())
-        return [str(self.root / step) for step in self._steps() if step not in live]
+        steps = self._steps()
+        return [step.uri for step in steps[: _last_full(steps)]]
 
-    def _steps(self) -> list[str]:
-        return [name for name in self.root.names() if name.endswith((_FULL, _CHANGES))]
+    def _steps(self) -> list[Location]:
+        return [self.root / name for name in self.root.names() if name.endswith((_FULL, _CHANGES))]
 
-    def _live_steps(self) -> list[str]:
+    def _live_steps(self) -> list[Location]:
         steps = self._steps()
-        start = max((at for at, step in enumerate(steps) if step.endswith(_FULL)), default=0)
-        return steps[start:]
-
-    def _is_due_for_compaction(self) -> bool:
-        base, *changes = (self.root / step for step in self._live_steps())
-        if len(changes) < self.compact_after:
-            return False
-        return len(changes) >= _MAX_CHANGES or 2 * sum(map(Location.size, changes)) >= base.size()
+        return steps[_last_full(steps) :]
 
     def _write_step(self, rows: DataFrame, kind: str, describe: Describe | None) -> None:
         steps = self._steps()
-        number = int(steps[-1].partition("-")[0]) + 1 if steps else 1
+        number = int(steps[-1].name.partition("-")[0]) + 1 if steps else 1
         with (self.root / f"{number:010d}-{kind}").drafted() as draft:
             rows.write.parquet(draft.uri)
             notes = describe and describe(self.spark.read.schema(rows.schema).parquet(draft.uri))
             (draft / "_step.json").write_json({"schema": rows.schema.jsonValue(), "notes": notes})
+
+
+def _last_full(steps: Sequence[Location]) -> int:
+    return max((at for at, step in enumerate(steps) if step.name.endswith(_FULL)), default=0)
+
+
+def _has_large_changes(live: Sequence[Location]) -> bool:
+    base, *changes = (step.size() for step in live)
+    return 2 * sum(changes) >= base

@@ -31,7 +31,8 @@ def test_an_id_listed_twice_gets_two_rows_and_an_unmatched_one_none(spark):
 
 @pytest.mark.usefixtures("as_if_huge")
 def test_hot_and_missing_ids_keep_every_request(spark):
-    enriched = enrich(requests(spark, ASKED * 50), log_of(spark, *RECORDS), "left")
+    tagged = requests(spark, ASKED * 50).selectExpr("*", "map('channel', 'web') AS tags")
+    enriched = enrich(tagged, log_of(spark, *RECORDS), "left")
     assert rows_of(enriched.groupBy("customer_id", "record_id").count()) == [
         ("Live", None, 50),
         ("gone", None, 50),

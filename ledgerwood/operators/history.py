@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwood.functions.event_time import MILLIS_PER_HOUR, floor_div
-from ledgerwood.operators.skew import HotKeys, salted_join
+from ledgerwood.operators.skew import HotKeys
 from ledgerwood.operators.snapshot import greatest_per_key, write_stamp
 from ledgerwood.schema import RECORD_KEY, STATE_COLUMNS, WRITE_ORDER
 from ledgerwood.storage.scratch import materialize
@@ -15,22 +15,13 @@ _RUN_COLUMNS = ("customer_id", "valid_from", "valid_to", "record_id", "write_cou
 
 
 def latest_values(log: DataFrame) -> DataFrame:
-    """Each customer's last non-null value of every feature since their last deletion."""
-    # A record sets the columns that it has a value for, and a tombstone sets them all, to null.
-    sets = {column: f"(is_deleted OR {column} IS NOT NULL)" for column in STATE_COLUMNS}
-    last_set = (
-        F.expr(f"max_by(if(is_deleted, NULL, {column}), if({is_set}, stamp, NULL)) AS {column}")
-        for column, is_set in sets.items()
-    )
-    # Of a customer's records that set the same columns, only the newest can count.
-    pattern = " | ".join(f"if({is_set}, {1 << at}L, 0L)" for at, is_set in enumerate(sets.values()))
-    values = (
-        greatest_per_key(log, ["customer_id", F.expr(pattern)], WRITE_ORDER)
-        .withColumn("stamp", write_stamp())
-        .groupBy("customer_id")
-        .agg(*last_set)
-    )
-    return values.join(_records_since_deletion(log), "customer_id")
+    """Each customer's last non-null value of every feature since their last deletion.
+
+    Ordinary customers take one shuffle. A hot customer's records are reduced where they are read.
+    """
+    hot = HotKeys.of(log)
+    values = _latest_of_ordinary(log.where(~hot.holds_row()))
+    return values.unionByName(_latest_of_hot(log.where(hot.holds_row()))) if hot else values
 
 
 def state_intervals(log: DataFrame) -> DataFrame:
@@ -52,21 +43,47 @@ def state_intervals(log: DataFrame) -> DataFrame:
     return runs.where(F.col("state").isNotNull()).select(*_RUN_COLUMNS[:-1], "state.*")
 
 
-def _records_since_deletion(log: DataFrame) -> DataFrame:
-    deletions = materialize(
-        log.where("is_deleted").groupBy("customer_id").agg(F.max(write_stamp()).alias("deleted_at"))
-    )
+def _latest_of_ordinary(log: DataFrame) -> DataFrame:
+    newest_first = Window.partitionBy("customer_id").orderBy(*map(F.desc, WRITE_ORDER))
+    marks = {
+        "place": F.dense_rank().over(newest_first),
+        "is_erased": F.bool_or("is_deleted").over(newest_first),
+    }
     return (
-        salted_join(log.where("NOT is_deleted").select(*RECORD_KEY), deletions, "left")
-        .where(F.col("deleted_at").isNull() | (write_stamp() > F.col("deleted_at")))
+        log.withColumns(marks)
+        .where("NOT is_erased")
         .groupBy("customer_id")
         .agg(
-            F.count_distinct(*WRITE_ORDER).alias("record_count"),
+            *_last_filled("-place"),
+            F.max("place").cast("bigint").alias("record_count"),
             F.max("write_time").alias("write_time"),
         )
     )
 
 
+def _latest_of_hot(log: DataFrame) -> DataFrame:
+    # This has a row per hot customer at most, and `HotKeys` bounds their number.
+    deletions = log.where("is_deleted").groupBy("customer_id").agg(F.max(write_stamp()).alias("at"))
+    remaining = (
+        log.withColumn("stamp", write_stamp())
+        .join(F.broadcast(deletions), "customer_id", "left")
+        .where(F.col("at").isNull() | (F.col("stamp") > F.col("at")))
+        .groupBy("customer_id")
+    )
+    counts = remaining.agg(
+        F.count_distinct(*WRITE_ORDER).alias("record_count"),
+        F.max("write_time").alias("write_time"),
+    )
+    return remaining.agg(*_last_filled("stamp")).join(counts, "customer_id")
+
+
+def _last_filled(recency: str) -> list[Column]:
+    return [
+        F.expr(f"max_by({column}, if({column} IS NULL, NULL, {recency})) AS {column}")
+        for column in STATE_COLUMNS
+    ]
+
+
 def _runs(records: DataFrame, group: Sequence[str]) -> DataFrame:
     """Collapse each group's records into runs of one state. Being deleted is the null state."""
     in_order = Window.partitionBy(*group).orderBy(*WRITE_ORDER)

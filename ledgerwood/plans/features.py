@@ -13,7 +13,7 @@ from ledgerwood.operators.encoding import OneHotEncoding, encode_declared
 from ledgerwood.operators.impute import impute
 from ledgerwood.operators.records import as_new_records
 from ledgerwood.schema import RAW_COLUMNS
-from ledgerwood.session import overridden, side_by_side
+from ledgerwood.session import overridden, side_by_side, small_splits
 from ledgerwood.sources.append_table import Manifest
 from ledgerwood.sources.csv_files import read_customer_files
 from ledgerwood.sources.feature_log import FeatureLog
@@ -45,7 +45,7 @@ def append_features(
     """
     spark = raw.sparkSession
     log = FeatureLog(spark, log_path)
-    with run.step(Step.FEATURES, upstream=[Step.RAW_CUSTOMERS]) as metadata:
+    with run.step(Step.FEATURES, upstream=[Step.RAW_CUSTOMERS]) as metadata, small_splits(spark):
         manifest = log.resume(run.id)
         if manifest is None:
             encoding = encoding or OneHotEncoding.fit(raw)

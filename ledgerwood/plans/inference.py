@@ -10,7 +10,7 @@ from ledgerwood.operators.registry import check_signature
 from ledgerwood.operators.scoring import rescore_changed
 from ledgerwood.operators.snapshot import snapshot
 from ledgerwood.schema import UNLOAD_COLUMNS
-from ledgerwood.session import overridden
+from ledgerwood.session import small_splits
 from ledgerwood.sources.csv_files import read_id_files
 from ledgerwood.sources.feature_log import FeatureLog
 from ledgerwood.sources.keyed_table import KeyedTable
@@ -19,12 +19,6 @@ from ledgerwood.sources.run_log import Metadata, Run, Upstream
 from ledgerwood.storage.location import Location, Path
 from ledgerwood.storage.tables import publish, read_dataset
 
-# Scoring a row costs more than reading it, so the input is cut into smaller splits than usual.
-_SMALL_SPLITS = {
-    "spark.sql.files.maxPartitionBytes": "32m",
-    "spark.sql.files.openCostInBytes": "512k",
-}
-
 
 def enrich_id_files(
     spark: SparkSession, id_folder: Path, log_path: Path, output_root: Path, run: Run
@@ -89,7 +83,7 @@ def score_folder(
         rows = read_dataset(spark, input_folder)
         check_signature(model.signature, rows.schema)
         prediction = registry.forest(model).prediction().alias("prediction")
-        with overridden(spark, _SMALL_SPLITS):
+        with small_splits(spark):
             written = publish(rows.select("customer_id", prediction), folder)
         metadata.update(
             model_uri=model.address,

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
@@ -13,12 +13,12 @@ _AT_START = {
     # Recording the Python call site of every expression is slow for tables this wide.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
-_UNLESS_SET = {
-    "spark.sql.session.timeZone": "UTC",
-    # A log row takes some 25 times more memory than disk, so a usual split would spill its sort.
+# A log row takes some 25 times more memory than disk, so a usual split would spill its sort.
+_SMALL_SPLITS = {
     "spark.sql.files.maxPartitionBytes": "32m",
-    "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.files.openCostInBytes": "512k",
 }
+_DEFAULTS = {"spark.sql.session.timeZone": "UTC", **_SMALL_SPLITS}
 
 
 @dataclass(frozen=True)
@@ -45,9 +45,8 @@ def build_session(
     """Start a session or join the running one. The master defaults to that of spark-submit."""
     builder = SparkSession.builder.appName(name).config(map={**_AT_START, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    for key, value in _UNLESS_SET.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    for key, value in _unset(spark, _DEFAULTS).items():
+        spark.conf.set(key, value)
     return spark
 
 
@@ -67,6 +66,11 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(key, value)
 
 
+def small_splits(spark: SparkSession) -> AbstractContextManager:
+    """A block for work that costs far more than reading. The session's own split sizes go first."""
+    return overridden(spark, _unset(spark, _SMALL_SPLITS))
+
+
 def side_by_side[Result](
     spark: SparkSession, actions: Iterable[Callable[[], Result]], at_once: int = 8
 ) -> list[Result]:
@@ -75,3 +79,7 @@ def side_by_side[Result](
         # Each action is wrapped on its own, which gives it a private copy of the job properties.
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
+
+
+def _unset(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}

@@ -32,6 +32,12 @@ def duck(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_rows(data_dir: str | Path, sql: str) -> list[tuple]:
+    """The rows that DuckDB gives over the tables of a data folder."""
+    with duck(data_dir) as connection:
+        return connection.execute(sql).fetchall()
+
+
 def in_order(rows: Iterable[Iterable]) -> list[tuple]:
     """Rows as tuples in an order that nulls and the last digits of doubles don't disturb."""
 

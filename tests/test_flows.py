@@ -26,7 +26,7 @@ from tests.builders import (
     version,
     write_lines,
 )
-from tests.support import duck, rows_of, stopped_at
+from tests.support import rows_of, sql_rows, stopped_at
 
 
 def train_on(spark, stores, folder, lines) -> TrainingOutcome:
@@ -104,6 +104,6 @@ def test_the_training_flow_counts_and_promotes_on_the_sample_tables(spark, mediu
         SELECT (SELECT count(*) FROM landed), count(*), count(*) FILTER (target IN ('0', '1'))
         FROM newest"""
     outcome = training.continuous_training_flow(spark, medium_data).first()
-    assert [outcome[:3]] == duck(medium_data).execute(expected).fetchall()
+    assert [outcome[:3]] == sql_rows(medium_data, expected)
     assert abs(outcome.test_rows - outcome.labelled_rows / 5) < 2
     assert outcome.accuracy > 0.75 and outcome.promoted

@@ -108,14 +108,17 @@ def test_a_month_that_has_grown_is_merged_again_and_only_its_news_count(spark, m
     assert winners(snapshot_table(spark, tmp_path).read()) == {"a": 4, "b": 5, "c": 3, "late": 7}
 
 
-def test_latest_values_bridge_gaps_but_not_deletions(spark):
+@pytest.mark.usefixtures("as_if_huge")
+@pytest.mark.parametrize("copies", [2, 50], ids=["ordinary", "hot"])
+def test_latest_values_bridge_gaps_but_not_deletions(spark, copies):
     log = log_of(
         spark,
         record(1, "a", 1, credit_score=500),
         tombstone(2, "a", 2),
         record(3, "a", 3, age=30, target="1"),
-        record(4, "a", 4, target="N/A"),
-        record(4, "a", 4, target="N/A"),
+        *[record(4, "a", 4, target="N/A")] * copies,
+        record(5, "gone", 1, age=40),
+        *[tombstone(6, "gone", 1)] * copies,
     )
     values = rows_of(latest_values(log), "credit_score", "age", "target", "record_count")
     assert values == [(None, 30, "N/A", 2)]

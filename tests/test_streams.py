@@ -39,7 +39,7 @@ from tests.builders import (
     write_lines,
     write_parquet,
 )
-from tests.support import duck, rows_of, stopped_at
+from tests.support import rows_of, sql_rows, stopped_at
 
 
 def run_with_replay(start, owner, name: str) -> None:
@@ -185,6 +185,7 @@ def test_hourly_counts_take_a_record_and_a_customer_once_over_batches(spark, tmp
     second = [staged(2, "a", 61), staged(3, "a"), staged(4, "b"), staged(5, None)]
     hours = watch(spark, tmp_path, HourlyIngest, STAGED, (AppendTable, "append"), first, second)
     assert rows_of(hours) == [(datetime(2025, 7, 1, 8), 5, 2, 1)]
+    assert "RocksDB" in (tmp_path / "state" / "offsets" / "0").read_text()
 
 
 def test_each_landing_trains_and_registers_once(spark, stores, tmp_path):
@@ -204,6 +205,6 @@ def test_each_landing_trains_and_registers_once(spark, stores, tmp_path):
 
 def test_replayed_waves_append_every_line_of_the_sample_tables(spark, small_data):
     history = streams.stream_retrain_on_new_data(spark, small_data).collect()
-    lines = duck(small_data).execute(f"SELECT count(*) FROM {CUSTOMER_LINES}").fetchall()
+    lines = sql_rows(small_data, f"SELECT count(*) FROM {CUSTOMER_LINES}")
     assert len(history) == 2 and [(sum(row.appended_rows for row in history),)] == lines
     assert all(row.promoted == (row.accuracy > 0.75) for row in history)

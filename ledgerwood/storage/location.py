@@ -106,18 +106,26 @@ class Location:
             self._fs, self._path, target._fs, target._path, False, self._fs.getConf()
         )
 
-    def read_json(self) -> Any:
-        """The content of a small JSON file."""
+    def read_bytes(self) -> bytes:
+        """The content of a small file."""
         with closing(self._fs.open(self._path)) as stream:
-            return json.loads(bytes(stream.readAllBytes()))
+            return bytes(stream.readAllBytes())
 
-    def write_json(self, content: Any) -> None:
-        """Write a small new JSON file on one line. It appears whole or not at all."""
+    def write_bytes(self, content: bytes) -> None:
+        """Write a small new file. It appears whole or not at all."""
         with self.parent.temporary() as draft:
             with closing(self._fs.create(draft._path, False)) as stream:
-                stream.write(json.dumps(content).encode())
+                stream.write(content)
             draft.move_to(self)
 
+    def read_json(self) -> Any:
+        """The content of a small JSON file."""
+        return json.loads(self.read_bytes())
+
+    def write_json(self, content: Any) -> None:
+        """Write a small new JSON file on one line. It appears whole or not at all."""
+        self.write_bytes(json.dumps(content).encode())
+
     @contextmanager
     def drafted(self) -> Iterator["Location"]:
         """Give a path in a hidden folder to write to, and move it here if the block ends well."""

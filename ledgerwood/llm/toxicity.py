@@ -3,11 +3,12 @@
 Unlabelled text is a mixture of clean and toxic text. Given the toxic share, the loss on clean text
 is the loss on the mixture less that share of the loss on toxic text. A model that overfits drives
 this estimate below zero, so training holds it at zero: non-negative positive-unlabelled learning
-(Kiryo and others, 2017). A text is the set of its words, their beginnings and their endings.
+(Kiryo and others, 2017). The features are words, their beginnings and their endings.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,15 +29,31 @@ _CHUNK_BYTES = 1 << 20
 _TEXT_BITS = 12
 _TEXT_MASK = np.uint64((1 << _TEXT_BITS) - 1)
 _SCREEN_SHIFT = np.uint64(44)
-# A feature is used if toxic texts have it more often with p < 0.001, and it is toxic at least
-# half of the time.
+# A feature is used if toxic texts have it more often with p < 0.001, and a good part of the
+# texts that have it are toxic.
 _LEAST_G_STATISTIC = 10.83
-_LEAST_PRECISION = 0.5
+_LEAST_PRECISION = 0.3
+# A feature's density counts half when it makes up this share of a text's words.
+_HALF_DENSITY = 0.01
+_STEPS = 250
+MAX_POSITIVES = 10_000
+
+
+class Design(NamedTuple):
+    """A sparse matrix with a row per text, as its entries in row order."""
+
+    row: np.ndarray
+    column: np.ndarray
+    value: np.ndarray
+
+    def times(self, weights: np.ndarray, rows: int) -> np.ndarray:
+        """The weighted sum of each row."""
+        return np.bincount(self.row, weights[self.column] * self.value, rows)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A linear model over the presence of features, which are kept in ascending order."""
+    """Features in ascending order, each with a weight for its presence and one for its density."""
 
     features: np.ndarray
     weights: np.ndarray
@@ -44,17 +61,16 @@ class ToxicityModel:
 
     def predict(self, texts: pa.Array) -> np.ndarray:
         """The chance that each whole text is toxic."""
-        text, feature = _design(texts, self.features)
-        return _sigmoid(self.bias + np.bincount(text, self.weights[feature], len(texts)))
+        return _sigmoid(self.bias + _design(texts, self.features).times(self.weights, len(texts)))
 
 
 def fit_toxicity(
     positives: DataFrame,
     unlabelled: DataFrame,
     prior: float,
-    max_positives: int = 10_000,
+    max_positives: int = MAX_POSITIVES,
     max_unlabelled: int = 30_000,
-    max_features: int = 2_000,
+    max_features: int = 10_000,
 ) -> ToxicityModel:
     """Learn from the `text` of confirmed toxic rows and of rows of which `prior` are toxic.
 
@@ -72,21 +88,21 @@ def fit_toxicity(
         features = _telling_features(sample, prior, max_features)
         if not len(features):
             return ToxicityModel(features, np.zeros(0), _logit(min(prior, 0.49)))
-        schema = "confirmed boolean, text_hash long, features array<int>"
+        schema = "confirmed boolean, text_hash long, columns array<int>, values array<float>"
         examples = map_batches(sample, _describe, schema, features).toArrow()
     examples = examples.sort_by([("confirmed", "ascending"), ("text_hash", "ascending")])
-    present = examples["features"].combine_chunks()
-    parameters = minimise_pu_risk(
-        pc.list_parent_indices(present).to_numpy(),
-        present.flatten().to_numpy(),
-        examples["confirmed"].to_numpy(),
-        len(features),
-        prior,
+    design = Design(
+        pc.list_parent_indices(examples["columns"].combine_chunks()).to_numpy(),
+        *(pc.list_flatten(examples[name]).to_numpy() for name in ("columns", "values")),
     )
+    confirmed = examples["confirmed"].to_numpy()
+    parameters = minimise_pu_risk(design, 2 * len(features), confirmed, prior)
     return ToxicityModel(features, parameters[:-1], float(parameters[-1]))
 
 
-def fit_from_labels(docs: DataFrame, labels: DataFrame, **bounds) -> ToxicityModel:
+def fit_from_labels(
+    docs: DataFrame, labels: DataFrame, max_positives: int = MAX_POSITIVES, **bounds: int
+) -> ToxicityModel:
     """Fit on a corpus of which `labels` (doc_id, toxic 0 or 1) marks a random part.
 
     Documents marked 1 are the confirmed ones, even if also marked 0, and the whole corpus is the
@@ -100,8 +116,8 @@ def fit_from_labels(docs: DataFrame, labels: DataFrame, **bounds) -> ToxicityMod
     prior = marks.agg(F.avg("toxic")).first()[0] or 0.0
     hashes = docs.select("doc_id", text_hash().alias("text_hash"))
     confirmed = hashes.join(marks.where("toxic = 1"), "doc_id", "left_semi")
-    positives = _with_lowest_hashes(docs, confirmed, bounds.get("max_positives", 10_000))
-    return fit_toxicity(positives, docs, prior, **bounds)
+    positives = _with_lowest_hashes(docs, confirmed, max_positives)
+    return fit_toxicity(positives, docs, prior, max_positives, **bounds)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -118,27 +134,30 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     return docs.where(_score(docs, model) < threshold)
 
 
-def minimise_pu_risk(
-    example: np.ndarray, feature: np.ndarray, confirmed: np.ndarray, width: int, prior: float
-) -> np.ndarray:
-    """Weights, then the bias, for a 0/1 matrix that is given as its (example, feature) pairs."""
+def minimise_pu_risk(design: Design, width: int, confirmed: np.ndarray, prior: float) -> np.ndarray:
+    """Weights that are never negative, and then the bias, under the sigmoid loss.
+
+    Early steps hide half of the entries, and later ones ever fewer, so that a telling word learns
+    to decide on its own. A penalty leaves little weight to one that only accompanies others.
+    """
     as_positive = confirmed * prior / confirmed.sum()
     as_negative = ~confirmed / (~confirmed).sum() - as_positive
-    # The penalty leaves no weight to a feature that only accompanies a better one.
-    penalty = np.append(np.full(width, 0.1 * prior / confirmed.sum()), 0)
+    penalty = np.append(np.full(width, 0.05 * prior / confirmed.sum()), 0)
+    draws, hidden_shares = np.random.default_rng(0), iter(np.linspace(0.5, 0, _STEPS))
 
     def gradient(parameters: np.ndarray) -> np.ndarray:
-        margin = parameters[-1] + np.bincount(example, parameters[feature], len(confirmed))
-        chance = _sigmoid(margin)
-        if as_negative @ np.logaddexp(0, margin) >= 0:
-            slope = as_positive * (chance - 1) + as_negative * chance
-        else:
-            slope = -as_negative * chance
-        return np.append(np.bincount(feature, slope[example], width), slope.sum()) + penalty
+        shown = np.flatnonzero(draws.random(len(design.row), np.float32) >= next(hidden_shares))
+        seen = Design(*(part[shown] for part in design))
+        chance = _sigmoid(parameters[-1] + seen.times(parameters, len(confirmed)))
+        # If the estimated loss on clean text is negative, the step only undoes that.
+        pull = as_negative - as_positive if as_negative @ chance >= 0 else -as_negative
+        slope = pull * chance * (1 - chance)
+        by_column = np.bincount(seen.column, slope[seen.row] * seen.value, width)
+        return np.append(by_column, slope.sum()) + penalty
 
     start = np.append(np.zeros(width), _logit(prior))
     lowest = np.append(np.zeros(width), -np.inf)
-    return minimise(gradient, start, steps=600, rate=0.1, lowest=lowest)
+    return minimise(gradient, start, _STEPS, rate=0.15, lowest=lowest)
 
 
 def _score(docs: DataFrame, model: ToxicityModel) -> Column:
@@ -191,7 +210,7 @@ def _telling_features(sample: DataFrame, prior: float, max_features: int) -> np.
 def _count_features(batches: Batches) -> Iterator[Columns]:
     for batch in batches:
         confirmed = batch["confirmed"].to_numpy(zero_copy_only=False)
-        for first, marked in _features(batch["text"]):
+        for first, _, marked in _features(batch["text"]):
             marked = _distinct(marked)
             feature = marked & ~_TEXT_MASK
             starts = np.flatnonzero(arrays.heads(feature))
@@ -205,28 +224,37 @@ def _count_features(batches: Batches) -> Iterator[Columns]:
 
 def _describe(batches: Batches, features: np.ndarray) -> Iterator[Columns]:
     for batch in batches:
-        text, feature = _design(batch["text"], features)
-        bounds = np.searchsorted(text, np.arange(len(batch) + 1))
-        present = pa.LargeListArray.from_arrays(bounds, feature)
-        yield {"confirmed": batch["confirmed"], "text_hash": batch["text_hash"], "features": present}
-
-
-def _design(texts: pa.Array, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted, distinct pairs of a text's number and the number of a given feature in it."""
+        design = _design(batch["text"], features)
+        bounds = np.searchsorted(design.row, np.arange(len(batch) + 1))
+        yield {
+            "confirmed": batch["confirmed"],
+            "text_hash": batch["text_hash"],
+            "columns": pa.LargeListArray.from_arrays(bounds, design.column),
+            "values": pa.LargeListArray.from_arrays(bounds, design.value),
+        }
+
+
+def _design(texts: pa.Array, features: np.ndarray) -> Design:
+    """Two columns for each of some features: whether a text has it, and how densely."""
     may_be_given = np.zeros(1 << 20, bool)
     may_be_given[features >> _SCREEN_SHIFT] = True
-    pairs = [np.zeros(0, np.int64)]
-    for first, marked in _features(texts):
+    parts = [Design(*np.zeros((3, 0), np.int64))]
+    for first, n_words, marked in _features(texts):
         marked = marked[may_be_given[marked >> _SCREEN_SHIFT]]
         place = np.searchsorted(features, marked, "right") - 1
         given = features[place] == marked & ~_TEXT_MASK
-        text = first + (marked[given] & _TEXT_MASK).astype(np.int64)
-        pairs.append(_distinct(text * len(features) + place[given]))
-    return np.divmod(np.concatenate(pairs), max(len(features), 1))
-
-
-def _features(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
-    """Chunk by chunk: the number of its first text, and each word's features marked with a text."""
+        pairs = (marked[given] & _TEXT_MASK).astype(np.int64) << 32 | place[given]
+        pairs, counts = np.unique(pairs, return_counts=True)
+        text, place = np.divmod(pairs, 1 << 32)
+        density = counts / (counts + _HALF_DENSITY * n_words[text])
+        columns = np.column_stack((2 * place, 2 * place + 1))
+        values = np.column_stack((np.ones(len(place)), density))
+        parts.append(Design(np.repeat(first + text, 2), columns.ravel(), values.ravel()))
+    return Design(*map(np.concatenate, zip(*parts, strict=True)))
+
+
+def _features(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Per chunk: its first text, each text's word count, and all features marked with their text."""
     costs = np.diff(arrays.byte_view(texts)[1]) + (_CHUNK_BYTES >> _TEXT_BITS)
     for chunk in arrays.portions(costs, _CHUNK_BYTES):
         data, bounds = arrays.byte_view(pc.utf8_lower(texts[chunk]))
@@ -240,7 +268,7 @@ def _features(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
             fits = np.flatnonzero(lengths >= size)
             affix = words[places[fits]] & arrays.BYTE_MASKS[size]
             marked.append(arrays.scramble(affix ^ salt) & ~_TEXT_MASK | text[fits])
-        yield chunk.start, np.concatenate(marked)
+        yield chunk.start, counts, np.concatenate(marked)
 
 
 def _distinct(values: np.ndarray) -> np.ndarray:

@@ -36,6 +36,12 @@ def connected_components(links: DataFrame) -> DataFrame:
         links = moved.select("node", F.coalesce("further", "other").alias("other"))
 
 
+def with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    """Add the `component` of each row's node, given the result of `connected_components`."""
+    joined = rows.join(roots, "node", "left")
+    return joined.withColumn("component", F.coalesce("other", "node")).drop("other")
+
+
 def stars_of(nodes: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Links with the same components, from each node but the smallest to the smallest."""
     names, ends = np.unique(np.append(nodes, others), return_inverse=True)

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwood.llm import arrays
-from ledgerwood.llm.components import LINK, connected_components
+from ledgerwood.llm.components import LINK, connected_components, with_component
 from ledgerwood.llm.documents import first_per, identity, text_of, with_keys
 from ledgerwood.llm.execution import Batches, Columns, map_batches, stored, stored_briefly
 from ledgerwood.llm.shingles import PARITY_WORDS, ShingleSets
@@ -182,15 +182,10 @@ def _link(
         all_seen = buckets.where(F.col("columns") > partners).isEmpty()
         if all_seen and proposed.where(F.col("rank") > partners).isEmpty():
             return roots
-        labelled = stored(_with_component(seats, roots))
+        labelled = stored(with_component(seats, roots))
         partners *= _PARTNER_GROWTH
 
 
-def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
-    joined = rows.join(roots, "node", "left")
-    return joined.withColumn("component", F.coalesce("other", "node")).drop("other")
-
-
 def _undecided_buckets(seats: DataFrame, tile_size: int) -> DataFrame:
     """Buckets with several components. The largest is the host, whose members needn't ask."""
     total, hosted = F.sum("count"), F.max("count")
@@ -306,7 +301,7 @@ def _confirm(batches: Batches, least: Fraction) -> Iterator[Columns]:
 
 def _keepers(nodes: DataFrame, roots: DataFrame) -> DataFrame:
     """For each set_key, the document of its component that stays."""
-    members = stored(_with_component(nodes.select("node", "set_key", "doc_id", "text_hash"), roots))
+    members = stored(with_component(nodes.select("node", "set_key", "doc_id", "text_hash"), roots))
     candidate = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
     keepers = stored(members.groupBy("component").agg(F.min(candidate).alias("keeper")))
     return salted_join(members, keepers, "inner", "component").select("set_key", "keeper")

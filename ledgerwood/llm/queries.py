@@ -3,9 +3,15 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerwood.llm import url_filter as urls
+from ledgerwood.llm.chat_trees import build_trees, read_conversations
 from ledgerwood.llm.decontamination import contamination
+from ledgerwood.llm.embedding_dedup import near_duplicate_vectors
+from ledgerwood.llm.execution import stored
 from ledgerwood.llm.minhash_dedup import near_duplicates
 from ledgerwood.llm.mixing import plan_mix
+from ledgerwood.llm.personal_data import find_personal_data, fit_span_model
+from ledgerwood.llm.personal_data.patterns import KINDS
 from ledgerwood.llm.substring_dedup import remove_repeats
 from ledgerwood.llm.token_store import TokenStore
 from ledgerwood.llm.toxicity import fit_from_labels, score_toxicity
@@ -14,6 +20,12 @@ from ledgerwood.storage.tables import read_table
 
 # The weights that the sources take in turn, in code point order.
 SOURCE_WEIGHTS = (5, 2, 1)
+URL_RULES = (
+    urls.Rule("block", "net", "/"),
+    urls.Rule("allow", "example.net", "/en/"),
+    urls.Rule("block", "example.com", "/de/"),
+    urls.Rule("allow", "org", "/fr/"),
+)
 
 
 def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,6 +76,44 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("doc_id", _held_out().alias("held_out"), "score", predicted)
 
 
+def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page: its host and path, the rule that fits, and whether it is allowed or blocked.
+
+    The pages' own text gives the word frequencies. As no address is labelled, those with an
+    unwanted word serve as the blocked class.
+    """
+    pages = read_table(spark, data_dir, "pages")
+    word_counts = urls.count_words(pages.select(urls.page_text().alias("text")))
+    addresses = urls.tokenize_urls(pages, word_counts)
+    model = urls.fit_naive_bayes(addresses, urls.has_word())
+    return urls.judge(addresses, model, URL_RULES).withColumn("tokens", F.concat_ws(" ", "tokens"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its pattern matches by kind, their digest, and all spans as kind:start:end."""
+
+    def listed(spans: Column) -> Column:
+        names = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.concat_ws(",", names)
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(strict, lambda span: span.kind == kind)).cast("long")
+
+    docs = read_table(spark, data_dir, "documents")
+    strict = F.filter("spans", lambda span: span.by_pattern)
+    return find_personal_data(docs, fit_span_model(docs)).select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(listed(strict), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vector: its links within its label at a cosine of 0.98, its group, and whether it stays."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
 def minhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its group of near duplicates by five-word shingles, and whether it stays."""
     groups = near_duplicates(read_table(spark, data_dir, "documents"))
@@ -81,6 +131,20 @@ def token_checksums(docs: DataFrame) -> DataFrame:
     return store.documents().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def chat_checksums(turns: DataFrame) -> DataFrame:
+    """Write conversations as prefix trees to a work folder, and list what is read back of each."""
+    newline = F.lit("\n")
+    lines = F.transform("turns", lambda turn: F.concat(turn.role, newline, turn.text, newline))
+    return read_conversations(stored(build_trees(turns))).select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.concat_ws("", lines), 256).alias("turns_sha256"),
+        F.length("loss_text").cast("long").alias("loss_chars"),
+        F.sha2("loss_text", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
+
+
 def _held_out() -> Column:
     fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5
     return fold.eqNullSafe(0)

@@ -58,6 +58,8 @@ class TextEncoder:
             return self._encode_whole(texts.to_pylist())
         data, bounds = arrays.byte_view(texts)
         is_cut = self._word_starts(data)
+        # A blank that ends a text precedes no word, whatever the next text starts with.
+        is_cut[bounds - 1] = False
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = arrays.binary_column(data, cuts).dictionary_encode()

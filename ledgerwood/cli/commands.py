@@ -1,32 +1,37 @@
 """One command per job. Its parameters are its options, and what it returns is its report."""
 
+import pickle
 from collections.abc import Callable
 from dataclasses import asdict
+from itertools import product
 from typing import Any
 
 from ledgerwood.errors import LedgerwoodError
 from ledgerwood.functions.event_time import clock_millis
-from ledgerwood.lifecycle import CHAMPION_ADDRESS, MODEL_NAME
+from ledgerwood.lifecycle import CHAMPION_ADDRESS, MODEL_NAME, Status
 from ledgerwood.operators.encoding import DECLARED_ENCODING
 from ledgerwood.operators.forest import DEFAULT_SETTINGS, ForestSettings
+from ledgerwood.operators.lineage import raw_input_impact, run_report
 from ledgerwood.operators.snapshot import snapshot as current_records
-from ledgerwood.plans import upkeep
+from ledgerwood.plans import feedback, upkeep
 from ledgerwood.plans.features import backfill_deliveries, encoding_of_run, engineer_features
 from ledgerwood.plans.flows import Stores, run_inference_flow, run_training_flow
 from ledgerwood.plans.inference import enrich_id_files, refresh_predictions, score_folder
 from ledgerwood.plans.ingest import bulk_load, ingest_records
 from ledgerwood.plans.promotion import promote_challenger, promote_runs, roll_back
 from ledgerwood.plans.raw_files import explore_files, screen_files
-from ledgerwood.plans.snapshots import backfill_snapshots, merge_months, unload_training_set
-from ledgerwood.plans.training import train_model
+from ledgerwood.plans.snapshots import backfill_snapshots, merge_new_appends, unload_training_set
+from ledgerwood.plans.training import train_model, tune_model
 from ledgerwood.queries.catalog import all_queries
 from ledgerwood.schema import ID_FILE_COLUMNS, RAW_COLUMNS
 from ledgerwood.sources.csv_files import read_customer_files, read_id_files, restore_files
 from ledgerwood.sources.feature_log import FeatureLog
+from ledgerwood.sources.prediction_log import PredictionLog, read_predictions
 from ledgerwood.sources.registry import ModelRegistry
 from ledgerwood.sources.run_log import Run, new_run_id, read_run_events
 from ledgerwood.sources.saved_model import read_metrics, read_receipts
-from ledgerwood.storage.tables import read_dataset, stream_table
+from ledgerwood.storage.location import Location
+from ledgerwood.storage.tables import publish, read_dataset, stream_table
 from ledgerwood.streaming.inference import score_new_files, score_request_stream
 from ledgerwood.streaming.ingest import ingest_files, ingest_record_stream, maintain_online_table
 from ledgerwood.streaming.monitors import MONITORS
@@ -91,10 +96,12 @@ def ingest(spark, rows, failed, log=None, online=None, run_id=None):
 
 
 @_command
-def snapshot(spark, log, output, run_log, trust_folders=False):
+def snapshot(spark, log, output, run_log, run_id=None, trust_folders=False):
     """Unload the training set as of the last successful feature run."""
     events = read_run_events(spark, run_log)
-    unloaded = unload_training_set(events, log, output, run_log, trust_folders=trust_folders)
+    unloaded = unload_training_set(
+        events, log, output, run_log, run_id, trust_folders=trust_folders
+    )
     if unloaded is None:
         raise LedgerwoodError(f"{run_log} holds no successful feature run")
     return unloaded
@@ -108,8 +115,8 @@ def past_snapshots(spark, log, cutoffs, output):
 
 @_command
 def merge(spark, log, output):
-    """Bring a snapshot table up to date with the new and grown months of the feature log."""
-    return merge_months(_log_rows(spark, log), output)
+    """Bring a snapshot table up to date with the new appends of the feature log."""
+    return merge_new_appends(FeatureLog.existing(spark, log), output)
 
 
 @_command
@@ -121,10 +128,29 @@ def train(
     run_id=None,
     trees=DEFAULT_SETTINGS.trees,
     max_depth=DEFAULT_SETTINGS.max_depth,
+    max_bins=DEFAULT_SETTINGS.max_bins,
 ):
     """Fit and evaluate a forest on a snapshot, and save it with its metrics and receipt."""
     run = Run(spark, run_log, run_id or new_run_id())
-    return train_model(spark, rows, model_folder, run, ForestSettings(trees, max_depth))
+    return train_model(spark, rows, model_folder, run, ForestSettings(trees, max_depth, max_bins))
+
+
+@_command
+def tune(
+    spark, rows, model_folder, run_log, depths, bins, run_id=None, trees=DEFAULT_SETTINGS.trees
+):
+    """Train like `train`, with the depth and bins that do best on validation rows."""
+    candidates = [ForestSettings(trees, *choice) for choice in product(depths, bins)]
+    run = Run(spark, run_log, run_id or new_run_id())
+    return tune_model(spark, rows, model_folder, run, candidates)
+
+
+@_command
+def register(spark, model_file, inputs, registry, model_name=MODEL_NAME):
+    """Register a pickled Python model that has a predict method. Its code is run, so trust it."""
+    model = pickle.loads(Location(spark, model_file).read_bytes())
+    version = ModelRegistry(spark, registry).register_python_model(model_name, model, dict(inputs))
+    return {"address": version.address}
 
 
 @_command
@@ -146,7 +172,7 @@ def challenge(spark, log, registry, run_log, model_name=MODEL_NAME):
 @_command
 def rollback(spark, predictions, registry, run_log, model_name=MODEL_NAME, force=False):
     """Go back to an earlier version if the champion misses the gate in production."""
-    judged, run = read_dataset(spark, predictions), Run(spark, run_log, new_run_id())
+    judged, run = read_predictions(spark, predictions), Run(spark, run_log, new_run_id())
     return roll_back(ModelRegistry(spark, registry), judged, run, model_name, force=force)
 
 
@@ -168,10 +194,33 @@ def score(spark, registry, address, rows, output, run_log, run_id=None):
     return score_folder(spark, registry, address, rows, output, Run(spark, run_log, run_id))
 
 
+@_command
+def log_predictions(
+    spark, rows, log, registry, predictions, run_log, address=CHAMPION_ADDRESS, run_time=None
+):
+    """Score lists of requests, each as a run of its own, into a prediction log."""
+    return feedback.log_predictions(
+        read_dataset(spark, rows),
+        _log_rows(spark, log),
+        ModelRegistry(spark, registry),
+        PredictionLog(spark, predictions),
+        Run(spark, run_log, new_run_id()),
+        address,
+        run_time,
+    )
+
+
+@_command
+def attach_outcomes(spark, rows, predictions, run_log):
+    """Give the open rows of a prediction log the targets that later deliveries have brought."""
+    stored, run = PredictionLog(spark, predictions), Run(spark, run_log, new_run_id())
+    return feedback.attach_outcomes(read_dataset(spark, rows), stored, run)
+
+
 @_command
 def rescore(spark, log, predictions, registry, output, address=CHAMPION_ADDRESS):
     """Update the table of current predictions, scoring only the customers who have changed."""
-    past, models = read_dataset(spark, predictions), ModelRegistry(spark, registry)
+    past, models = read_predictions(spark, predictions), ModelRegistry(spark, registry)
     table = refresh_predictions(_log_rows(spark, log), past, models, address, output)
     return dict(table.groupBy("action").count().collect())
 
@@ -187,6 +236,7 @@ def training_flow(
     run_id=None,
     trees=DEFAULT_SETTINGS.trees,
     max_depth=DEFAULT_SETTINGS.max_depth,
+    max_bins=DEFAULT_SETTINGS.max_bins,
 ):
     """Run features, snapshot, train and promote as one run."""
     outcome = run_training_flow(
@@ -194,7 +244,7 @@ def training_flow(
         raw,
         Stores(log, registry, run_log, output),
         run_id or new_run_id(),
-        ForestSettings(trees, max_depth),
+        ForestSettings(trees, max_depth, max_bins),
     )
     return asdict(outcome)
 
@@ -232,6 +282,12 @@ def refile(spark, log, output):
     upkeep.refile_log(FeatureLog.existing(spark, log), output)
 
 
+@_command
+def publish_log(spark, log, output):
+    """Copy the appends that another log lacks, safely also to an object store."""
+    return {"appends": len(upkeep.publish_log(FeatureLog.existing(spark, log), output))}
+
+
 @_command
 def stream_features(spark, raw, log, run_log, checkpoint, every=None):
     """Append raw customer files to the feature log as they land."""
@@ -260,10 +316,23 @@ def stream_scores(spark, rows, online, registry, output, checkpoint, every=None)
 
 
 @_command
-def stream_training(spark, raw, log, registry, run_log, output, checkpoint, every=None):
+def stream_training(
+    spark,
+    raw,
+    log,
+    registry,
+    run_log,
+    output,
+    checkpoint,
+    every=None,
+    trees=DEFAULT_SETTINGS.trees,
+    max_depth=DEFAULT_SETTINGS.max_depth,
+    max_bins=DEFAULT_SETTINGS.max_bins,
+):
     """Run the training flow whenever raw customer files land."""
     stores = Stores(log, registry, run_log, output)
-    retrain_on_new_files(spark, raw, stores, checkpoint, every).awaitTermination()
+    settings = ForestSettings(trees, max_depth, max_bins)
+    retrain_on_new_files(spark, raw, stores, checkpoint, every, settings).awaitTermination()
 
 
 @_command
@@ -276,11 +345,28 @@ def stream_inference(spark, ids, log, registry, run_log, output, checkpoint, eve
 @_command
 def monitor(spark, kind, rows, output, checkpoint, every=None):
     """Keep running counts of arriving raw rows, staged records or predictions."""
-    counts = MONITORS[kind](spark, output)
-    counts.start(stream_table(spark, rows), checkpoint, every).awaitTermination()
+    counts, predictions = MONITORS[kind](spark, output), PredictionLog(spark, rows)
+    arriving = predictions.stream() if predictions.exists() else stream_table(spark, rows)
+    counts.start(arriving, checkpoint, every).awaitTermination()
     counts.read().show()
 
 
+@_command
+def runs(spark, run_log, output=None):
+    """Show each step's status, rows and lineage, and what depends on each raw input."""
+    events = read_run_events(spark, run_log)
+    steps = run_report(events)
+    reports = {
+        "steps": steps.orderBy(steps.status == Status.SUCCEEDED, "run_id", "ancestor_count"),
+        "impact": raw_input_impact(events).orderBy("raw_data"),
+    }
+    for name, report in reports.items():
+        if output:
+            publish(report, Location(spark, output) / name)
+        else:
+            report.show(1000, truncate=200)
+
+
 @_command
 def query(spark, name, data, output=None):
     """Run a query over a data folder, and write its result as Parquet or show its first rows."""

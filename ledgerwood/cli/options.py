@@ -13,6 +13,12 @@ def event_time(text: str) -> str:
     return clock_text(clock_millis(datetime.fromisoformat(text)))
 
 
+def typed_name(text: str) -> tuple[str, str]:
+    """NAME:TYPE as a pair. The type is int unless it is given."""
+    name, _, kind = text.partition(":")
+    return name, kind or "int"
+
+
 OPTIONS: dict[str, dict[str, Any]] = {
     "raw": {"help": "raw customer CSV file, or folder of such files"},
     "ids": {"help": "folder of CSV files with the ids to score"},
@@ -23,7 +29,7 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "registry": {"help": "folder of the model registry"},
     "model_folder": {"help": "folder to save the model in"},
     "models": {"help": "folder at or below which the model folders lie"},
-    "predictions": {"help": "Parquet table of predictions with model_id and the known target"},
+    "predictions": {"help": "prediction log, or Parquet table with model_id and the known target"},
     "output": {"help": "folder to write to"},
     "checkpoint": {"help": "folder in which the stream keeps its progress"},
     "data": {"help": "folder with the input tables as NAME.parquet"},
@@ -39,6 +45,11 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "version": {"help": "version number of the model", "type": int},
     "trees": {"help": "number of trees", "type": int},
     "max_depth": {"help": "greatest depth of a tree", "type": int},
+    "max_bins": {"help": "most value ranges of a feature to choose a split from", "type": int},
+    "depths": {"help": "greatest depths to try", "type": int, "nargs": "+"},
+    "bins": {"help": "numbers of value ranges to try", "type": int, "nargs": "+"},
+    "model_file": {"help": "pickle file of a Python model"},
+    "inputs": {"help": "the model's inputs as NAME:TYPE", "type": typed_name, "nargs": "+"},
     "every": {"help": "keep running at this interval, like '1 minute' (default: catch up once)"},
     "trust_folders": {"help": "skip the hour folders after the cutoff", "action": "store_true"},
     "force": {"help": "roll back even if the champion passes the gate", "action": "store_true"},

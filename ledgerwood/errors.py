@@ -13,6 +13,10 @@ class ModelNotFound(LedgerwoodError):
     """A model address names no registered version."""
 
 
+class BrokenModel(LedgerwoodError):
+    """A version is registered, but its saved model is missing or unfinished."""
+
+
 class NoTrainingRows(LedgerwoodError):
     """There is no labelled row to fit a model on."""
 

@@ -28,6 +28,7 @@ class Step(StrEnum):
     RAW_IDS = "inference_data"
     ENRICHMENT = "enrich_inference_data"
     SCORING = "perform_inference"
+    OUTCOMES = "attach_outcomes"
 
 
 class Status(StrEnum):

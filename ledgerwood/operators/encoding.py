@@ -1,8 +1,8 @@
 """Categorical columns as 0/1 columns, as label indexes or as sparse vectors."""
 
-from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import groupby, islice
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Row
@@ -13,9 +13,9 @@ from ledgerwood.functions.names import one_hot_name, quoted
 from ledgerwood.operators.impute import impute
 from ledgerwood.operators.vocabulary import fit_vocabulary
 from ledgerwood.schema import CATEGORICAL_COLUMNS, DECLARED_LABELS, NUMBER_COLUMNS
+from ledgerwood.storage.scratch import materialize
 
 MAX_ONE_HOT_LABELS = 10_000
-_MAX_LABELS_AT_ONCE = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -44,15 +44,11 @@ class OneHotEncoding:
         return cls._of_entries(vocabulary.take(MAX_ONE_HOT_LABELS + 1))
 
     @classmethod
-    def fit_each(cls, rows: DataFrame, per: str) -> dict[Any, "OneHotEncoding"]:
-        """`fit` for each value of a column, in a single pass."""
-        vocabularies = fit_vocabulary(rows, [per]).take(_MAX_LABELS_AT_ONCE + 1)
-        if len(vocabularies) > _MAX_LABELS_AT_ONCE:
-            raise TooLarge(f"too many labels in all: fit fewer values of {per} at once")
-        groups = defaultdict(list)
-        for entry in vocabularies:
-            groups[entry[per]].append(entry)
-        return {value: cls._of_entries(entries) for value, entries in sorted(groups.items())}
+    def fit_each(cls, rows: DataFrame, per: str) -> Iterator[tuple[Any, "OneHotEncoding"]]:
+        """`fit` for each value of a column, from a single pass. They are fetched bit by bit."""
+        entries = materialize(fit_vocabulary(rows, [per])).orderBy(per).toLocalIterator()
+        for value, own in groupby(entries, lambda entry: entry[per]):
+            yield value, cls._of_entries(list(islice(own, MAX_ONE_HOT_LABELS + 1)))
 
     @classmethod
     def _of_entries(cls, entries: Sequence[Row]) -> "OneHotEncoding":

@@ -103,6 +103,8 @@ def enrich_as_of(requests: DataFrame, log: DataFrame, cutoff: Column) -> DataFra
     timeline = written.unionByName(asked.where(has_id), allowMissingColumns=True)
     hot = HotKeys.of(log.select("customer_id").union(requests.select("customer_id")))
     is_hot = hot.holds_row()
+    if hot:
+        timeline = materialize(timeline)
 
     so_far = (
         Window.partitionBy("customer_id")

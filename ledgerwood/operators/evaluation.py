@@ -1,14 +1,19 @@
-"""Classification metrics. All of them follow from confusion counts, which take one aggregation."""
+"""Classification metrics. All follow from counts by class or by score, from one aggregation."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerwood.functions.outcomes import is_right, predicted_label
+from ledgerwood.functions.outcomes import is_labelled, is_right, predicted_label
+from ledgerwood.operators.running import SUM, with_running
+from ledgerwood.storage.scratch import materialize
+from ledgerwood.storage.tables import small_table
 
 # The score columns of a report, and the names under which they are logged as metrics.
 _SCORES = {"precision_score": "precision", "recall_score": "recall", "f1_score": "f1-score"}
+# Distinct scores are ranked in this many blocks of the range from 0 to 1.
+_SCORE_BLOCKS = 1 << 14
 
 
 def accuracy_of(predictions: DataFrame, prediction: str = "prediction") -> float | None:
@@ -52,6 +57,58 @@ def metric_rows(predictions: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def threshold_curve(scored: DataFrame) -> DataFrame:
+    """Precision and recall above each whole percent of `score`, and the exact area under the ROC.
+
+    A tie between a positive and a negative counts half. Without labelled rows there are no rows.
+    """
+    is_positive = F.col("target") == "1"
+    by_score = materialize(
+        scored.where(is_labelled())
+        .groupBy("score")
+        .agg(
+            F.count_if(is_positive).alias("positives"), F.count_if(~is_positive).alias("negatives")
+        )
+    )
+    ranked = with_running(
+        by_score,
+        SUM,
+        {"not_higher": F.col("negatives")},
+        keys=[],
+        order=["score"],
+        block=F.floor(F.col("score") * _SCORE_BLOCKS),
+    )
+    nearest = F.round(F.col("score") * 100).cast("int")
+    highest_passed = nearest - (F.col("score") <= nearest / 100).cast("int")
+    steps = ranked.groupBy(highest_passed.alias("threshold_percent")).agg(
+        F.sum("positives").alias("positives"),
+        F.sum("negatives").alias("negatives"),
+        F.expr("sum(positives * (not_higher - negatives / 2)) AS pairs_won"),
+    )
+    percents = [{"threshold_percent": percent} for percent in range(101)]
+    thresholds = small_table(scored.sparkSession, "threshold_percent int", percents)
+    # These windows see one row per percent.
+    above = "OVER (ORDER BY threshold_percent DESC)"
+    return (
+        thresholds.join(steps, "threshold_percent", "full")
+        .selectExpr(
+            "threshold_percent",
+            f"zeroifnull(sum(positives) {above}) AS true_positives",
+            f"zeroifnull(sum(negatives) {above}) AS false_positives",
+            *(f"sum({name}) OVER () AS all_{name}" for name in steps.columns[1:]),
+        )
+        .where("threshold_percent BETWEEN 0 AND 100 AND all_positives IS NOT NULL")
+        .selectExpr(
+            "threshold_percent",
+            "true_positives",
+            "false_positives",
+            "true_positives / greatest(true_positives + false_positives, 1) AS precision_score",
+            "zeroifnull(try_divide(true_positives, all_positives)) AS recall_score",
+            "try_divide(all_pairs_won, double(all_positives) * all_negatives) AS roc_auc",
+        )
+    )
+
+
 def _report(predictions: DataFrame, per: Sequence[str]) -> DataFrame:
     # A confusion cell counts once for its true class and once for its predicted class.
     sides = """stack(2,

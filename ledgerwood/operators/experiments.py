@@ -59,15 +59,16 @@ def receipt_table(receipts: DataFrame) -> DataFrame:
 
 def finished_runs(receipts: DataFrame) -> DataFrame:
     """Each training run with a valid receipt: when it first reported, and what it last reported."""
+    reported = ("run_name", "artifact_uri", "signature")
     return (
         receipt_fields(receipts)
         .where(F.col("run_id").isNotNull())
         .groupBy(F.col("run_id").alias("training_run_id"))
         .agg(
             F.min("written_at").alias("finished_at"),
-            F.max(F.struct("written_at", "receipt_id", "artifact_uri", "signature")).alias("last"),
+            F.max(F.struct("written_at", "receipt_id", *reported)).alias("last"),
         )
-        .select("training_run_id", "finished_at", "last.artifact_uri", "last.signature")
+        .select("training_run_id", "finished_at", *(f"last.{field}" for field in reported))
     )
 
 

@@ -35,10 +35,14 @@ _TWO_CLASSES = {"ml_attr": {"type": "nominal", "vals": list(CLASSES)}}
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """How a forest is grown. Every level of depth costs at least one pass over the rows."""
+    """How a forest is grown. Every level of depth costs at least one pass over the rows.
+
+    A split is chosen among the borders of at most `max_bins` value ranges of a feature.
+    """
 
     trees: int = 100
     max_depth: int = 8
+    max_bins: int = 32
     seed: int = SEED
 
 
@@ -54,6 +58,11 @@ class FittedForest:
     records: DataFrame
     training_rows: int
 
+    def predict(self, records: DataFrame) -> DataFrame:
+        """The `target` and the `prediction` of some records, without saving the forest first."""
+        inputs = records.select("target", _vector(self.features).alias("features"))
+        return self.model.transform(inputs).select("target", "prediction")
+
     def importances(self) -> dict[str, float]:
         """Each feature's share of the decrease in impurity, greatest first and ties by name."""
         shares = zip(self.features, self.model.featureImportances.toArray().tolist(), strict=True)
@@ -117,6 +126,7 @@ def _classifier(
     return RandomForestClassifier(
         numTrees=settings.trees,
         maxDepth=settings.max_depth,
+        maxBins=settings.max_bins,
         seed=settings.seed,
         # Keeping each row's nodes from level to level is faster, but takes most of the memory.
         cacheNodeIds=fits_in_memory(spark, row_count) > 0,

@@ -9,18 +9,25 @@ from ledgerwood.session import KEY_FILTER_WORDS
 
 # A key sets four bits of its word. A shift takes only the lowest six bits of its distance.
 _MARKS = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {at})))" for at in (40, 46, 52, 58))
+# With this many keys to a word, seven of ten other rows pass.
+_USELESS_LOAD = 40
+# Keys that take fewer bytes than this aren't counted: a filter of them is cheap in any case.
+_WORTH_COUNTING = 64 << 20
 
 
 class KeyFilter:
     """A blocked Bloom filter of a table's keys, held as a table of 64-bit words.
 
     It has at most `KEY_FILTER_WORDS` rows of two numbers, however many and however long the keys
-    are, so it can always be broadcast. More keys only make it less selective.
+    are, so it can always be broadcast. More keys make it less selective, and where it would let
+    nearly every row through, it is left out.
     """
 
     def __init__(self, rows: DataFrame, key: Sequence[str] = ("customer_id",)):
         self._key = tuple(key)
-        self._word = f"pmod(_hash, {KEY_FILTER_WORDS.of(rows.sparkSession)})"
+        words = KEY_FILTER_WORDS.of(rows.sparkSession)
+        self._is_full = _has_more_keys(rows.select(*self._key), _USELESS_LOAD * words)
+        self._word = f"pmod(_hash, {words})"
         self._words = (
             self._hashed(rows)
             .groupBy(F.expr(f"{self._word} AS _word"))
@@ -29,11 +36,11 @@ class KeyFilter:
 
     def maybe_in(self, table: DataFrame) -> DataFrame:
         """All rows of a table that have one of the keys, and a few of the others."""
-        return self._probe(table, "left_semi")
+        return table if self._is_full else self._probe(table, "left_semi")
 
     def surely_not_in(self, table: DataFrame) -> DataFrame:
         """The rows that `maybe_in` leaves out."""
-        return self._probe(table, "left_anti")
+        return table.limit(0) if self._is_full else self._probe(table, "left_anti")
 
     def _hashed(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("_hash", F.xxhash64(*self._key))
@@ -41,3 +48,9 @@ class KeyFilter:
     def _probe(self, table: DataFrame, how: str) -> DataFrame:
         is_marked = F.expr(f"_word = {self._word} AND (_bits | {_MARKS}) = _bits")
         return self._hashed(table).join(F.broadcast(self._words), is_marked, how).drop("_hash")
+
+
+def _has_more_keys(keys: DataFrame, bound: int) -> bool:
+    if keys._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < _WORTH_COUNTING:
+        return False
+    return keys.agg(F.approx_count_distinct(F.xxhash64("*"))).first()[0] > bound

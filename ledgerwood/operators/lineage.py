@@ -3,12 +3,13 @@
 from collections.abc import Iterator
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwood.functions.entries import first_entry
 from ledgerwood.lifecycle import Step
-from ledgerwood.operators.runs import successes
+from ledgerwood.operators.runs import step_states, successes
+from ledgerwood.operators.snapshot import greatest_per_key
 from ledgerwood.storage.scratch import materialize
 
 _RESULT = ["run_id", "asset"]
@@ -58,17 +59,39 @@ def ancestors(events: DataFrame) -> DataFrame:
     return closure
 
 
-def raw_input_impact(events: DataFrame, predictions: DataFrame) -> DataFrame:
-    """Per raw input, the results, models, scoring runs and predictions that depend on it."""
+def run_report(events: DataFrame) -> DataFrame:
+    """Each step of each run: how it ended, its rows, what it read and how much it derives from."""
+    reported = greatest_per_key(successes(events), _RESULT, ["event_time", "event_id"])
+    names = F.transform("upstream", lambda read: F.concat(read.run_id, F.lit("/"), read.asset))
+    upstream = F.concat_ws(",", F.sort_array(F.array_distinct(names))).alias("upstream")
+    depth = ancestors(events).groupBy(*_RESULT).agg(F.count("*").alias("ancestor_count"))
+    return (
+        step_states(events)
+        .join(reported.select(*_RESULT, _row_count().alias("row_count"), upstream), _RESULT, "left")
+        .join(depth, _RESULT, "left")
+        .fillna({"upstream": "", "ancestor_count": 0})
+        .select("asset", "run_id", "status", "row_count", "upstream", "ancestor_count", "reason")
+    )
+
+
+def raw_input_impact(events: DataFrame, predictions: DataFrame | None = None) -> DataFrame:
+    """Per raw input, the results, models, scoring runs and predictions that depend on it.
+
+    Without a table of predictions, their number is what the scoring steps recorded.
+    """
     sources = materialize(
         successes(events)
         .select(first_entry("metadata", "raw_data").alias("raw_data"), *_RESULT)
         .dropna()
         .distinct()
     )
-    scored = predictions.groupBy("run_id").agg(
-        F.lit(Step.SCORING).alias("asset"), F.count("*").alias("prediction_rows")
-    )
+    if predictions is None:
+        recorded = successes(events, Step.SCORING).groupBy(*_RESULT)
+        scored = recorded.agg(F.max_by(_row_count(), "event_id").alias("prediction_rows"))
+    else:
+        scored = predictions.groupBy("run_id").agg(
+            F.lit(Step.SCORING).alias("asset"), F.count("*").alias("prediction_rows")
+        )
     impact = (
         _downstream(sources, _links(events))
         .join(scored, _RESULT, "left")
@@ -83,6 +106,10 @@ def raw_input_impact(events: DataFrame, predictions: DataFrame) -> DataFrame:
     return sources.select("raw_data").distinct().join(impact, "raw_data", "left").fillna(0)
 
 
+def _row_count() -> Column:
+    return first_entry("metadata", "row_count").try_cast("bigint")
+
+
 def _links(events: DataFrame) -> DataFrame:
     return materialize(reported_links(events).select(*_RESULT, *_ANCESTOR).distinct())
 

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from ledgerwood.functions.event_time import folder_parts
 from ledgerwood.operators.enrich import requested_records
+from ledgerwood.operators.key_filter import KeyFilter
 from ledgerwood.operators.records import as_new_records, in_log_schema
+from ledgerwood.operators.skew import salted_join
 from ledgerwood.operators.snapshot import greatest_per_key, newest_records
 from ledgerwood.schema import WRITE_ORDER
 
@@ -32,6 +34,14 @@ def deleted_customers(log: DataFrame) -> DataFrame:
     return deleted.selectExpr("customer_id", "write_time AS deleted_at")
 
 
+def without_customers(log: DataFrame, customers: DataFrame) -> DataFrame:
+    """The log without the listed customers. Rows that a key filter clears are never shuffled."""
+    listed = KeyFilter(customers)
+    marks = customers.select("customer_id", F.lit(True).alias("_listed"))
+    cleared = salted_join(listed.maybe_in(log), marks, "left").where("_listed IS NULL")
+    return listed.surely_not_in(log).unionByName(cleared.drop("_listed"))
+
+
 def tombstones(log: DataFrame, ids: DataFrame, write_time: int) -> DataFrame:
     """A tombstone, without feature values, for each listed customer who is still live."""
     listed = requested_records(log, ids).select("customer_id")

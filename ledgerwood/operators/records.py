@@ -1,6 +1,6 @@
 """Encoded records on their way into the store: checks, event times and audit columns."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, FractionalType, IntegralType, StringType, StructType
 
@@ -17,9 +17,19 @@ from ledgerwood.functions.event_time import (
 from ledgerwood.functions.names import quoted
 from ledgerwood.operators.profile import null_counts
 from ledgerwood.operators.snapshot import first_per_key
-from ledgerwood.schema import ENVELOPE_COLUMNS, FEATURE_DEFINITIONS, FEATURE_ROLES, LOG_SCHEMA
+from ledgerwood.schema import (
+    ENVELOPE_COLUMNS,
+    FEATURE_DEFINITIONS,
+    FEATURE_ROLES,
+    LANDING_ORDER,
+    LOG_SCHEMA,
+)
 from ledgerwood.storage.tables import small_table
 
+RECEIPT_SCHEMA = "created_time string, digest binary"
+
+# Spark numbers the rows of a task in the low bits of an id.
+_ROWS_PER_TASK = 1 << 33
 _FEATURE_TYPES = {StringType: "String", IntegralType: "Integral", FractionalType: "Fractional"}
 _DEFINITION_REPORT = (
     "feature_name string, feature_type string, feature_role string, is_declared boolean, "
@@ -105,6 +115,33 @@ def in_log_schema(rows: DataFrame) -> DataFrame:
     )
 
 
+def with_declared_types(rows: DataFrame) -> DataFrame:
+    """Cast the log's columns among these to their declared types. Fails if a value would change."""
+    casts = {
+        field.name: F.col(field.name).try_cast(field.dataType)
+        for field in LOG_SCHEMA
+        if field.name in rows.columns and rows.schema[field.name].dataType != field.dataType
+    }
+    if not casts:
+        return rows
+    changed = (
+        F.bool_or(~cast.try_cast(rows.schema[name].dataType).eqNullSafe(F.col(name))).alias(name)
+        for name, cast in casts.items()
+    )
+    if spoilt := [name for name, found in rows.agg(*changed).first().asDict().items() if found]:
+        raise SchemaMismatch(f"some values don't fit the declared type of {', '.join(spoilt)}")
+    return rows.withColumns(casts)
+
+
+def receipt() -> list[Column]:
+    """What tells that a record was seen before: its event time, and a digest of it with its ids.
+
+    Ids of staged records are their sender's own, so a record is a copy only if all three agree.
+    """
+    identity = F.to_json(F.struct("record_id", "customer_id", "created_time"))
+    return [F.col("created_time"), F.unhex(F.sha2(identity, 256)).alias("digest")]
+
+
 def as_log_rows(rows: DataFrame, write_time: Column, *, deleted: bool = False) -> DataFrame:
     """Add the audit and folder columns to rows whose `created_time` is known to be valid."""
     audit = {
@@ -129,11 +166,12 @@ def as_unchecked_log_rows(rows: DataFrame, write_time: Column) -> DataFrame:
 def as_new_records(rows: DataFrame, millis: Column, *, deleted: bool = False) -> DataFrame:
     """Make log rows that are created and written at the given epoch milliseconds.
 
-    Of a customer's rows with the same time, the greater `line_id` is the newer. Rows without that
-    column go by their place in the scan, which follows the order of the lines in a file.
+    Of a customer's rows with the same time, the greater `line_id` is the newer. Rows from files
+    go by landing time, then file name, then their place in the file.
     """
-    has_line_ids = "line_id" in rows.columns
-    record_id = F.col("line_id") if has_line_ids else F.monotonically_increasing_id()
+    if "line_id" not in rows.columns and "file_part" in rows.columns:
+        rows = _in_landing_order(rows)
+    record_id = F.col("line_id") if "line_id" in rows.columns else F.monotonically_increasing_id()
     created = rows.withColumns(
         {"record_id": record_id, "created_time": event_time_text(from_epoch_millis(millis))}
     )
@@ -158,6 +196,21 @@ def normalised_event_times(records: DataFrame) -> DataFrame:
     )
 
 
+def _in_landing_order(rows: DataFrame) -> DataFrame:
+    """Add a `line_id` that doesn't depend on the order in which Spark scans the files.
+
+    The parts are as many as the scan has splits, so they can be ranked at once and broadcast.
+    """
+    rank = F.row_number().over(Window.orderBy(*LANDING_ORDER)).cast("bigint")
+    parts = rows.select(*LANDING_ORDER).distinct().select("file_part", rank.alias("part_no"))
+    return (
+        rows.withColumn("line_id", F.monotonically_increasing_id() % _ROWS_PER_TASK)
+        .join(F.broadcast(parts), "file_part")
+        .withColumn("line_id", F.col("part_no") * _ROWS_PER_TASK + F.col("line_id"))
+        .drop("file_part", "part_no")
+    )
+
+
 def _feature_type(data_type: DataType) -> str | None:
     names = (name for kind, name in _FEATURE_TYPES.items() if isinstance(data_type, kind))
     return next(names, None)

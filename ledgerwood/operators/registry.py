@@ -50,8 +50,8 @@ def as_versions(
     )
 
 
-def with_alias(versions: DataFrame, model_name: str, alias: str, version: int) -> DataFrame:
-    """The registry with an alias taken from its holder and given to one version of the name."""
+def with_alias(versions: DataFrame, model_name: str, alias: str, version: int | None) -> DataFrame:
+    """The registry with an alias taken from its holder and given to a version, or to none."""
     others = F.array_remove("aliases", alias)
     return versions.withColumn(
         "aliases",

@@ -1,6 +1,7 @@
 """Scoring requests and snapshots, each customer once."""
 
 from collections.abc import Callable, Sequence
+from typing import Protocol
 
 import numpy as np
 import pandas as pd
@@ -14,6 +15,14 @@ from ledgerwood.operators.skew import salted_join
 from ledgerwood.operators.trees import Forest
 
 
+class Predictor(Protocol):
+    """A loaded model of any kind."""
+
+    def prediction(self) -> Column: ...
+
+    def release(self) -> None: ...
+
+
 def batch_prediction(
     predict: Callable[[pd.DataFrame], Sequence[float]], features: Sequence[str]
 ) -> Column:
@@ -27,7 +36,7 @@ def batch_prediction(
     return model_prediction(F.struct(*(F.zeroifnull(quoted(name)) for name in names)))
 
 
-def score_requests(requests: DataFrame, records: DataFrame, forest: Forest) -> DataFrame:
+def score_requests(requests: DataFrame, records: DataFrame, model: Predictor) -> DataFrame:
     """Every request with a `status` and, if its customer has a record, that record's prediction.
 
     A customer is scored once, however often they are asked for.
@@ -36,7 +45,7 @@ def score_requests(requests: DataFrame, records: DataFrame, forest: Forest) -> D
         "customer_id",
         F.lit("scored").alias("status"),
         "record_id",
-        forest.prediction().alias("prediction"),
+        model.prediction().alias("prediction"),
     )
     return (
         salted_join(requests, scored, "left")
@@ -57,7 +66,7 @@ def top_customers(requests: DataFrame, log: DataFrame, forest: Forest, places: i
     )
 
 
-def compare_models(records: DataFrame, champion: Forest, challenger: Forest) -> DataFrame:
+def compare_models(records: DataFrame, champion: Predictor, challenger: Predictor) -> DataFrame:
     """One row on how two models do on the same labelled records; no row without such records."""
     first, second = is_right("champion"), is_right("challenger")
     return (
@@ -84,19 +93,32 @@ def compare_models(records: DataFrame, champion: Forest, challenger: Forest) ->
     )
 
 
-def rescore_changed(records: DataFrame, previous: DataFrame, forest: Forest) -> DataFrame:
-    """A prediction for each current record, scoring only those written since their previous one.
+def outdated(newest: DataFrame, stored: DataFrame, model_id: int) -> DataFrame:
+    """The newest records for which a table of predictions isn't up to date, with their `action`.
 
-    `scored_millis` is the time up to which the prediction has seen the customer's writes.
+    A deleted customer is 'dropped'. A record is 'kept' if this model predicted after its write,
+    which `scored_millis` tells, and is 'scored' otherwise.
     """
-    paired = records.join(
-        previous.select("customer_id", "prediction", "scored_millis"), "customer_id", "left"
+    before = stored.select("customer_id", F.struct("*").alias("before"))
+    has_seen = f"before.model_id = {model_id} AND before.scored_millis >= write_time"
+    action = (
+        F.when(F.coalesce("is_deleted", F.lit(True)), "dropped")
+        .when(F.expr(f"{has_seen} AND before.prediction IS NOT NULL"), "kept")
+        .otherwise("scored")
     )
-    is_stale = F.expr("scored_millis IS NULL OR scored_millis < write_time")
-    return paired.select(
-        "customer_id",
-        "record_id",
-        F.when(is_stale, "scored").otherwise("kept").alias("action"),
-        F.coalesce(forest.prediction(only=is_stale), "prediction").alias("prediction"),
-        F.greatest("scored_millis", "write_time").alias("scored_millis"),
+    differs = """CASE action WHEN 'dropped' THEN before.prediction IS NOT NULL
+        WHEN 'kept' THEN NOT before.record_id <=> record_id ELSE true END"""
+    return newest.join(before, "customer_id", "full").withColumn("action", action).where(differs)
+
+
+def refreshed(changes: DataFrame, model: Predictor) -> DataFrame:
+    """The new rows for what `outdated` found. Only the rows to be scored reach the model."""
+    is_stale = F.col("action") == "scored"
+    kept = F.when(F.col("action") == "kept", F.col("before.prediction"))
+    scored_millis = F.greatest("before.scored_millis", "write_time").alias("scored_millis")
+    return (
+        changes.where(is_stale)
+        .withColumn("prediction", model.prediction())
+        .unionByName(changes.where(~is_stale).withColumn("prediction", kept))
+        .select("customer_id", "record_id", "action", "prediction", scored_millis)
     )

@@ -1,27 +1,41 @@
 """Stratified splits and folds that are exact in size and the same on any cluster."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerwood.functions.names import quoted
 from ledgerwood.operators.impute import impute
 from ledgerwood.operators.running import SUM, with_running
+from ledgerwood.operators.skew import salted_join
+from ledgerwood.storage.tables import small_table
 
 SEED = 42
 TRAIN = "train"
+VALIDATION = "validation"
 TEST = "test"
 
 # A class is ranked in 2^12 blocks of the hash range, each in a task of its own if need be.
 _BLOCK_BITS = 12
+_MAX_BROADCAST_CLASSES = 1000
 
 
 def with_split(records: DataFrame, test_percent: int = 20, seed: int = SEED) -> DataFrame:
-    """Add `split`: 'test' for that part of each class, short by less than a row, else 'train'."""
+    """Add `split`: 'test' for that part of each class, short by less than a row, else 'train'.
+
+    The test rows are those with the lowest seeded hashes. Finding each class's last one takes two
+    scans of id and target, so give stored records. The records themselves are not shuffled.
+    """
     if not 0 <= test_percent <= 100:
         raise ValueError("test_percent must lie between 0 and 100")
-    # A row is held out whenever the quota up to its place reaches another whole row.
-    is_test = F.col("_draw") * test_percent % 100 < test_percent
-    drawn = _with_draw(records, seed)
-    return drawn.withColumn("split", F.when(is_test, TEST).otherwise(TRAIN)).drop("_draw")
+    hashed = _with_lot(records, seed)
+    limits = _last_test_rows(hashed, test_percent)
+    if len(few := limits.take(_MAX_BROADCAST_CLASSES + 1)) <= _MAX_BROADCAST_CLASSES:
+        known = small_table(records.sparkSession, limits.schema, [row.asDict(True) for row in few])
+        limited = hashed.join(F.broadcast(known), "target", "left")
+    else:
+        limited = salted_join(hashed, limits, "left", "target")
+    split = F.when(_turn() <= F.col("_last_test"), TEST).otherwise(TRAIN)
+    return limited.select(*map(quoted, records.columns), split.alias("split"))
 
 
 def with_fold(records: DataFrame, folds: int = 5, seed: int = SEED) -> DataFrame:
@@ -30,15 +44,43 @@ def with_fold(records: DataFrame, folds: int = 5, seed: int = SEED) -> DataFrame
     return _with_draw(records, seed).withColumn("fold", fold).drop("_draw")
 
 
+def _with_lot(records: DataFrame, seed: int) -> DataFrame:
+    return impute(records, ["target"]).withColumn("_lot", F.xxhash64(F.lit(seed), "customer_id"))
+
+
+def _turn() -> Column:
+    return F.struct("_lot", "customer_id")
+
+
+def _block() -> Column:
+    return F.shiftright("_lot", 64 - _BLOCK_BITS)
+
+
+def _last_test_rows(hashed: DataFrame, test_percent: int) -> DataFrame:
+    """Count each class by block, and rank only the block in which its quota runs out."""
+    keys = hashed.select("target", _block().alias("block"), _turn().alias("_last_test"))
+    same_class = Window.partitionBy("target")
+    quota = F.sum("count").over(same_class) * test_percent
+    before = F.sum("count").over(same_class.orderBy("block")) - F.col("count")
+    last_blocks = (
+        keys.groupBy("target", "block")
+        .count()
+        .withColumn("rest", F.floor(quota / 100) - before)
+        .where("rest BETWEEN 1 AND count")
+    )
+    place = F.row_number().over(Window.partitionBy("target", "block").orderBy("_last_test"))
+    ranked = keys.join(last_blocks, ["target", "block"]).withColumn("place", place)
+    return ranked.where("place = rest").select("target", "_last_test")
+
+
 def _with_draw(records: DataFrame, seed: int) -> DataFrame:
     """Number each class's customers from 1 in the order of a seeded hash of their ids."""
-    hashed = impute(records, ["target"]).withColumn("_lot", F.xxhash64(F.lit(seed), "customer_id"))
     drawn = with_running(
-        hashed,
+        _with_lot(records, seed),
         SUM,
         {"_draw": F.lit(1)},
         keys=["target"],
         order=["_lot", "customer_id"],
-        block=F.shiftright("_lot", 64 - _BLOCK_BITS),
+        block=_block(),
     )
     return drawn.drop("_lot")

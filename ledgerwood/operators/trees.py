@@ -13,7 +13,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwood.errors import ModelNotFound, TooLarge
+from ledgerwood.errors import BrokenModel, TooLarge
 from ledgerwood.functions.names import quoted
 from ledgerwood.functions.outcomes import prediction_of
 
@@ -37,7 +37,7 @@ class Forest:
         if len(table) > MAX_FOREST_NODES:
             raise TooLarge(f"a forest may have {MAX_FOREST_NODES} nodes at most")
         if table.empty:
-            raise ModelNotFound("the model has no stored trees")
+            raise BrokenModel("the model has no stored trees")
         features, arrays = _laid_out(table)
         return cls(features, nodes.sparkSession.sparkContext.broadcast(arrays))
 
@@ -73,6 +73,10 @@ class Forest:
         """The class that `score` stands for, 0.0 or 1.0."""
         return prediction_of(self.score(only))
 
+    def release(self) -> None:
+        """Let the executors drop their copies."""
+        self.arrays.unpersist()
+
 
 def _laid_out(nodes: pd.DataFrame) -> tuple[tuple[str, ...], tuple]:
     """The tested features, and the nodes of all trees in flat arrays that refer to each other."""

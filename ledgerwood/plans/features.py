@@ -3,6 +3,7 @@
 from contextlib import AbstractContextManager
 from datetime import date, datetime, time
 from functools import partial
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,14 +13,16 @@ from ledgerwood.lifecycle import Step
 from ledgerwood.operators.encoding import OneHotEncoding, encode_declared
 from ledgerwood.operators.impute import impute
 from ledgerwood.operators.records import as_new_records
-from ledgerwood.schema import RAW_COLUMNS
+from ledgerwood.schema import LANDING_ORDER, RAW_COLUMNS
 from ledgerwood.session import overridden, side_by_side, small_splits
 from ledgerwood.sources.append_table import Manifest
 from ledgerwood.sources.csv_files import read_customer_files
 from ledgerwood.sources.feature_log import FeatureLog
-from ledgerwood.sources.run_log import Metadata, Run
+from ledgerwood.sources.run_log import Metadata, Run, inputs_read
 from ledgerwood.storage.location import Path
 
+_DELIVERIES_AT_ONCE = 64
+
 
 def engineer_features(
     spark: SparkSession,
@@ -30,13 +33,17 @@ def engineer_features(
     encoding: OneHotEncoding | None = None,
 ) -> Metadata:
     """The feature job: read raw customer files, impute, encode and append them to the log."""
-    run.record_input(Step.RAW_CUSTOMERS, raw_folder)
     raw = read_customer_files(spark, raw_folder)
-    return append_features(raw, log_path, run, clock_millis(run_time), encoding)
+    return append_features(raw, raw_folder, log_path, run, clock_millis(run_time), encoding)
 
 
 def append_features(
-    raw: DataFrame, log_path: Path, run: Run, millis: int, encoding: OneHotEncoding | None = None
+    raw: DataFrame,
+    raw_location: Path,
+    log_path: Path,
+    run: Run,
+    millis: int,
+    encoding: OneHotEncoding | None = None,
 ) -> Metadata:
     """Append raw rows as records created at `millis`, once per run id.
 
@@ -50,11 +57,14 @@ def append_features(
         if manifest is None:
             encoding = encoding or OneHotEncoding.fit(raw)
             details = {"write_time": millis, "encoding": encoding.columns}
-            records = as_new_records(impute(_content(raw)), F.lit(millis))
+            records = as_new_records(impute(_content(raw)), F.lit(millis)).drop(*LANDING_ORDER)
             with names_told_apart(spark, encoding):
                 rows = encoding.apply(records)
                 manifest = log.append_to_hour(rows, clock_text(millis), run.id, details)
+        run.record_input(Step.RAW_CUSTOMERS, raw_location, raw, manifest["row_count"])
         metadata.update(
+            inputs_read(raw),
+            input_path=str(raw_location),
             output_path=str(log_path),
             run_id=run.id,
             created_time=clock_text(manifest["write_time"]),
@@ -91,17 +101,19 @@ def backfill_refitting(deliveries: DataFrame, log_path: Path) -> list[Manifest]:
     """
     spark = deliveries.sparkSession
     log = FeatureLog(spark, log_path)
-    encodings = OneHotEncoding.fit_each(deliveries, "delivery_date")
     imputed = impute(deliveries).withColumnRenamed("row_id", "line_id")
 
-    def append(day: date) -> Manifest:
+    def append(day: date, encoding: OneHotEncoding) -> Manifest:
         midnight = clock_millis(datetime.combine(day, time()))
         records = as_new_records(imputed.where(F.col("delivery_date") == day), F.lit(midnight))
-        rows = encodings[day].apply(records)
+        rows = encoding.apply(records)
         return log.append_to_hour(rows, clock_text(midnight), f"delivery-{day}")
 
-    with names_told_apart(spark, *encodings.values()):
-        return side_by_side(spark, (partial(append, day) for day in encodings))
+    manifests = []
+    for some in batched(OneHotEncoding.fit_each(deliveries, "delivery_date"), _DELIVERIES_AT_ONCE):
+        with names_told_apart(spark, *dict(some).values()):
+            manifests += side_by_side(spark, (partial(append, *delivery) for delivery in some))
+    return manifests
 
 
 def names_told_apart(spark: SparkSession, *encodings: OneHotEncoding) -> AbstractContextManager:
@@ -111,4 +123,5 @@ def names_told_apart(spark: SparkSession, *encodings: OneHotEncoding) -> Abstrac
 
 
 def _content(raw: DataFrame) -> DataFrame:
-    return raw.select(*(column for column in raw.columns if column in ("line_id", *RAW_COLUMNS)))
+    wanted = ("line_id", *LANDING_ORDER, *RAW_COLUMNS)
+    return raw.select(*(column for column in raw.columns if column in wanted))

@@ -70,12 +70,11 @@ def run_training_flow(
     log = FeatureLog(spark, stores.feature_log)
     registry = ModelRegistry(spark, stores.registry)
 
-    run.record_input(Step.RAW_CUSTOMERS, raw_location)
     appended = run.result(Step.FEATURES) or append_features(
-        raw, stores.feature_log, run, _next_write_time(log), DECLARED_ENCODING
+        raw, raw_location, stores.feature_log, run, _next_write_time(log), DECLARED_ENCODING
     )
     unloaded = run.result(Step.SNAPSHOT) or unload_snapshot(
-        log.read(), stores.output("snapshots"), run, written_by=appended["write_time"]
+        log, stores.output("snapshots"), run, written_by=appended["write_time"]
     )
     counts = appended["row_count"], unloaded["row_count"]
 

@@ -7,16 +7,17 @@ from ledgerwood.lifecycle import Step
 from ledgerwood.operators.enrich import MATCHED, enrich, enrich_with_status
 from ledgerwood.operators.monitoring import last_predictions
 from ledgerwood.operators.registry import check_signature
-from ledgerwood.operators.scoring import rescore_changed
-from ledgerwood.operators.snapshot import snapshot
+from ledgerwood.operators.scoring import outdated, refreshed
+from ledgerwood.operators.snapshot import newest_records
 from ledgerwood.schema import UNLOAD_COLUMNS
 from ledgerwood.session import small_splits
 from ledgerwood.sources.csv_files import read_id_files
 from ledgerwood.sources.feature_log import FeatureLog
 from ledgerwood.sources.keyed_table import KeyedTable
-from ledgerwood.sources.registry import ModelRegistry
-from ledgerwood.sources.run_log import Metadata, Run, Upstream
+from ledgerwood.sources.registry import ModelRegistry, ModelVersion
+from ledgerwood.sources.run_log import Metadata, Run, Upstream, inputs_read
 from ledgerwood.storage.location import Location, Path
+from ledgerwood.storage.scratch import materialized
 from ledgerwood.storage.tables import publish, read_dataset
 
 
@@ -35,11 +36,18 @@ def enrich_ids(
     folder = run.folder_in(output_root)
     if folder.absolute().uri.startswith(Location(spark, id_folder).absolute().uri + "/"):
         raise ValueError("enriched rows must not go below the id folder, where they'd pass for ids")
-    run.record_input(Step.RAW_IDS, id_folder)
-    with run.step(Step.ENRICHMENT, upstream=[Step.RAW_IDS]) as metadata:
-        rows = enrich(ids.select("customer_id"), FeatureLog.existing(spark, log_path).read())
-        row_count = publish(rows.select(*UNLOAD_COLUMNS), folder).count()
-        metadata.update(output_path=folder.uri, feature_log=str(log_path), row_count=row_count)
+    run.record_input(Step.RAW_IDS, id_folder, ids)
+    upstream = [Step.RAW_IDS, *run.last_to_serve(Step.SNAPSHOT, log_path)]
+    with run.step(Step.ENRICHMENT, upstream, serves=[folder]) as metadata:
+        log = FeatureLog.existing(spark, log_path).read()
+        rows = enrich(ids.select("customer_id"), log).select(*UNLOAD_COLUMNS)
+        metadata.update(
+            inputs_read(ids, log),
+            input_path=str(id_folder),
+            feature_log=str(log_path),
+            output_path=folder.uri,
+            row_count=publish(rows, folder).count(),
+        )
     return metadata
 
 
@@ -48,10 +56,11 @@ def enrich_requests(
 ) -> Metadata:
     """Unload every request with its status, and those without features to a table of their own."""
     folder, unmatched_folder = run.folder_in(output_root), run.folder_in(unmatched_root)
-    with run.step(Step.ENRICHMENT) as metadata:
+    with run.step(Step.ENRICHMENT, serves=[folder]) as metadata:
         written = publish(enrich_with_status(requests, log), folder)
         unmatched = written.where(F.col("status") != MATCHED).select(*requests.columns, "status")
         metadata.update(
+            inputs_read(requests, log),
             output_path=folder.uri,
             row_count=written.count(),
             unmatched_path=unmatched_folder.uri,
@@ -70,22 +79,23 @@ def score_folder(
 ) -> Metadata:
     """The scoring job: write `customer_id` and `prediction` for each input row to the run's folder.
 
-    The input is checked against the model's signature first. Predictions of an earlier attempt of
-    the same run are replaced once the new ones are complete.
+    The model is a forest or any registered Python model, and the input is checked against its
+    signature first. Predictions of an earlier attempt of the same run are replaced once the new
+    ones are complete.
     """
     folder = run.folder_in(output_root)
     registry = ModelRegistry(spark, registry_path)
-    upstream: list[Upstream] = [Step.ENRICHMENT]
+    upstream = run.last_to_serve(Step.ENRICHMENT, input_folder)
     with run.step(Step.SCORING, upstream) as metadata:
         model = registry.resolve(address)
-        if model.registered_by is not None:
-            upstream.append((Step.PROMOTION, model.registered_by))
+        upstream += model_origin(model, registry, run)
         rows = read_dataset(spark, input_folder)
         check_signature(model.signature, rows.schema)
-        prediction = registry.forest(model).prediction().alias("prediction")
+        prediction = registry.predictor(model).prediction().alias("prediction")
         with small_splits(spark):
             written = publish(rows.select("customer_id", prediction), folder)
         metadata.update(
+            inputs_read(rows),
             model_uri=model.address,
             model_name=model.name,
             model_version=model.version,
@@ -96,6 +106,13 @@ def score_folder(
     return metadata
 
 
+def model_origin(model: ModelVersion, registry: ModelRegistry, run: Run) -> list[Upstream]:
+    """The promotion that registered a version, or else the last one that left it in place."""
+    if model.registered_by is not None:
+        return [(Step.PROMOTION, model.registered_by)]
+    return run.last_to_serve(Step.PROMOTION, registry.root)
+
+
 def refresh_predictions(
     log: DataFrame,
     prediction_log: DataFrame,
@@ -106,13 +123,17 @@ def refresh_predictions(
     """Bring the table of current predictions up to date, and return it.
 
     A new table starts from the model's past predictions. Customers written since their prediction,
-    or last scored by another model, are scored again, and those no longer live are dropped.
+    or last scored by another model, are scored again, and those no longer live are dropped. Only
+    these changes are written.
     """
     model = registry.resolve(address)
-    table = KeyedTable(log.sparkSession, table_path, key=["customer_id"], order=["scored_millis"])
+    table = KeyedTable(log.sparkSession, table_path, key=["customer_id"], order=["refresh_no"])
     if not table.exists():
-        table.replace(last_predictions(prediction_log, model.model_id))
-    previous = table.read().where(F.col("model_id") == model.model_id)
-    merged = rescore_changed(snapshot(log), previous, registry.forest(model))
-    table.replace(merged.withColumn("model_id", F.lit(model.model_id).cast("bigint")))
-    return table.read()
+        unknown = ("bigint(NULL) AS record_id", "'kept' AS action", "0 AS refresh_no")
+        table.replace(last_predictions(prediction_log, model.model_id).selectExpr("*", *unknown))
+    refresh_no = table.last_step() + 1
+    stamp = (f"{model.model_id}L AS model_id", f"{refresh_no} AS refresh_no")
+    with materialized(outdated(newest_records(log), table.read(), model.model_id)) as changes:
+        table.apply_changes(refreshed(changes, registry.predictor(model)).selectExpr("*", *stamp))
+    action = F.when(F.col("refresh_no") == refresh_no, F.col("action")).otherwise("kept")
+    return table.read().where("action != 'dropped'").withColumn("action", action)

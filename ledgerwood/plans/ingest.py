@@ -11,6 +11,7 @@ from ledgerwood.operators.records import (
     accepted_log_rows,
     as_unchecked_log_rows,
     first_arrivals,
+    with_declared_types,
     with_failure_reason,
 )
 from ledgerwood.session import side_by_side
@@ -24,8 +25,11 @@ from ledgerwood.storage.scratch import cached
 def bulk_load(
     rows: DataFrame, log_path: Path, batch_id: str, run_time: datetime | None = None
 ) -> Manifest:
-    """Append encoded rows to the log unchecked, each in the folder of its own event time."""
-    log_rows = as_unchecked_log_rows(rows, F.lit(clock_millis(run_time)))
+    """Append encoded rows to the log unchecked, each in the folder of its own event time.
+
+    Only their types are made the log's, since one file of another type would fail every read.
+    """
+    log_rows = as_unchecked_log_rows(with_declared_types(rows), F.lit(clock_millis(run_time)))
     return FeatureLog(rows.sparkSession, log_path).append(log_rows, batch_id)
 
 

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from ledgerwood.errors import ModelNotFound
 from ledgerwood.functions.event_time import clock_millis, from_epoch_millis
 from ledgerwood.lifecycle import ACCURACY_GATE, CHALLENGER, CHAMPION, MODEL_NAME, Step
+from ledgerwood.operators.experiments import finished_runs
 from ledgerwood.operators.monitoring import judge_versions
 from ledgerwood.operators.registry import admitted_runs, as_versions, with_alias
 from ledgerwood.operators.scoring import compare_models
 from ledgerwood.sources.registry import ModelRegistry
-from ledgerwood.sources.run_log import Metadata, Run
+from ledgerwood.sources.run_log import Metadata, Run, Upstream, inputs_read
 
 
 def promote_runs(
@@ -26,7 +27,8 @@ def promote_runs(
     They become new versions in the order in which they finished, and the last becomes champion.
     Runs that fail the gate or are registered already are passed over.
     """
-    with run.step(Step.PROMOTION, upstream=[Step.TRAINING]) as metadata:
+    upstream: list[Upstream] = []
+    with run.step(Step.PROMOTION, upstream, serves=[registry.root]) as metadata:
         versions = registry.versions()
         admitted = admitted_runs(receipts, metrics, versions, gate)
         if new_count := admitted.count():
@@ -37,7 +39,10 @@ def promote_runs(
             newest = before.last_version + new_count
             registry.revise(with_alias(enlarged, model_name, CHAMPION, newest))
         after = _standing(registry.versions(), model_name, run)
+        upstream += _runs_judged(receipts, registry.versions(), run)
         metadata.update(
+            inputs_read(receipts, metrics),
+            output_path=registry.root.uri,
             model_name=model_name,
             model_version=after.registered_version,
             registered_count=after.registered_count,
@@ -52,15 +57,17 @@ def promote_challenger(
     """Make the challenger champion if it passes the gate and does better on the labelled records.
 
     Both are scored on the same records, so the outcome doesn't rest on two different test sets.
+    The winner is no longer the challenger, so after a rollback it isn't promoted again.
     """
     with run.step(Step.CHALLENGE) as metadata:
         champion = registry.resolve(f"models:/{model_name}@{CHAMPION}")
         challenger = registry.resolve(f"models:/{model_name}@{CHALLENGER}")
-        forests = registry.forest(champion), registry.forest(challenger)
-        verdict = compare_models(records, *forests).first()
+        models = registry.predictor(champion), registry.predictor(challenger)
+        verdict = compare_models(records, *models).first()
         wins = verdict is not None and verdict.promote
         if wins:
-            registry.set_alias(model_name, CHAMPION, challenger.version)
+            crowned = with_alias(registry.versions(), model_name, CHAMPION, challenger.version)
+            registry.revise(with_alias(crowned, model_name, CHALLENGER, None))
         metadata.update(
             model_name=model_name,
             previous_version=champion.version,
@@ -104,6 +111,15 @@ def roll_back(
     return metadata
 
 
+def _runs_judged(receipts: DataFrame, versions: DataFrame, run: Run) -> list[Upstream]:
+    """The training runs that this run registered, one per version, or else the last to finish."""
+    finished = finished_runs(receipts).dropna(subset="run_name")
+    own = versions.where(F.col("registered_by") == run.id)
+    names = finished.join(own, "training_run_id", "left_semi").select("run_name").collect()
+    names = names or finished.orderBy(F.desc("finished_at")).select("run_name").take(1)
+    return sorted({(Step.TRAINING, row.run_name) for row in names})
+
+
 def _standing(versions: DataFrame, model_name: str, run: Run) -> Row:
     version = F.when(F.col("model_name") == model_name, F.col("model_version"))
     by_this_run = F.when(F.col("registered_by") == run.id, version)

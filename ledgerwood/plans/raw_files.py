@@ -12,7 +12,7 @@ from ledgerwood.operators.raw_lines import (
     header_check,
     inspected_rows,
 )
-from ledgerwood.operators.vocabulary import fit_vocabulary
+from ledgerwood.operators.vocabulary import fit_vocabulary, label_rows
 from ledgerwood.schema import CATEGORICAL_COLUMNS, CLASSES, RAW_COLUMNS
 from ledgerwood.sources.csv_files import read_customer_files, read_lines
 from ledgerwood.storage.location import Location, Path
@@ -70,9 +70,11 @@ def explore_files(spark: SparkSession, raw_folder: Path, preview_rows: int = 5)
         columns=[*CATEGORICAL_COLUMNS, "target"],
     )
     if preview_rows:
-        encoding = OneHotEncoding.of_vocabulary(counts.where("column_name != 'target'"))
-        raw.show(preview_rows)
-        encoding.apply(impute(raw)).show(preview_rows)
+        # The preview has only its own rows' columns, however many labels the files hold.
+        shown = small_table(spark, raw.schema, [row.asDict() for row in raw.take(preview_rows)])
+        own_labels = counts.join(label_rows(shown), ["column_name", "label"], "left_semi")
+        shown.show(preview_rows)
+        OneHotEncoding.of_vocabulary(own_labels).apply(impute(shown)).show(preview_rows)
 
     is_target = F.col("column_name") == "target"
     items = {

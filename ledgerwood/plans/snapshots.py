@@ -1,44 +1,54 @@
 """Training sets taken from the feature log and stored."""
 
+import time
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwood.errors import TooLarge
 from ledgerwood.functions.entries import first_entry
 from ledgerwood.functions.event_time import month_text
 from ledgerwood.lifecycle import Step
+from ledgerwood.operators.key_filter import KeyFilter
 from ledgerwood.operators.runs import last_successes
 from ledgerwood.operators.snapshot import merge_changes, snapshot, snapshots_at
 from ledgerwood.operators.split import SEED, with_split
-from ledgerwood.schema import FOLDER_COLUMNS, UNLOAD_COLUMNS, WRITE_ORDER
+from ledgerwood.schema import FOLDER_COLUMNS, RECORD_KEY, UNLOAD_COLUMNS, WRITE_ORDER
 from ledgerwood.sources.feature_log import FeatureLog
 from ledgerwood.sources.keyed_table import KeyedTable, Notes
-from ledgerwood.sources.run_log import Metadata, Run, Upstream
+from ledgerwood.sources.run_log import Metadata, Run, Upstream, inputs_read
 from ledgerwood.storage.location import Location, Path, folder_name
+from ledgerwood.storage.scratch import materialize, materialized
 from ledgerwood.storage.tables import publish, supersede
 
-_MAX_MONTHS = 1200
-
 
 def unload_snapshot(
-    log: DataFrame,
+    log: FeatureLog,
     output_root: Path,
     run: Run,
     cutoff: str | None = None,
     written_by: int | None = None,
     upstream: Upstream = Step.FEATURES,
+    *,
+    trust_folders: bool = False,
 ) -> Metadata:
-    """Write a snapshot to the run's folder. The folder appears only when it is complete."""
+    """Write a snapshot to the run's folder. The folder appears only when it is complete.
+
+    Appends that lie wholly after the cutoff aren't opened. `trust_folders` skips all hour folders
+    after it instead, which is right only if no row is misfiled.
+    """
     folder = run.folder_in(output_root)
-    with run.step(Step.SNAPSHOT, upstream=[upstream]) as metadata:
-        rows = snapshot(log, cutoff, written_by).select(
+    with run.step(Step.SNAPSHOT, [upstream], serves=[folder, log.root]) as metadata:
+        read_to = log.read_through if trust_folders else log.read_until
+        records = log.read() if cutoff is None else read_to(cutoff)
+        rows = snapshot(records, cutoff, written_by).select(
             *UNLOAD_COLUMNS,
             F.lit(cutoff).cast("string").alias("cutoff"),
             F.lit(run.id).alias("run_id"),
         )
         metadata.update(
+            inputs_read(records),
+            feature_log=log.root.uri,
             output_path=folder.uri,
             created_time=cutoff,
             write_time=written_by,
@@ -52,13 +62,14 @@ def unload_training_set(
     log_path: Path,
     output_root: Path,
     run_log: Path,
+    run_id: str | None = None,
     *,
     trust_folders: bool = False,
 ) -> Metadata | None:
-    """The snapshot job: unload the log as of the last successful feature run, as part of that run.
+    """The snapshot job: unload the log as of the last successful feature run.
 
-    Returns None if the events hold no such run with a cutoff. `trust_folders` skips the hour
-    folders after the cutoff, which is right only if no row is misfiled.
+    Without a run id of its own it is part of that run. Returns None if the events hold no such run
+    with a cutoff.
     """
     spark = events.sparkSession
     feature_run = (
@@ -72,13 +83,13 @@ def unload_training_set(
     )
     if feature_run is None or feature_run.cutoff is None:
         return None
-    log = FeatureLog.existing(spark, log_path)
     return unload_snapshot(
-        log.read_through(feature_run.cutoff) if trust_folders else log.read(),
+        FeatureLog.existing(spark, log_path),
         output_root,
-        Run(spark, run_log, feature_run.reported_id),
+        Run(spark, run_log, run_id or feature_run.reported_id),
         feature_run.cutoff,
         upstream=(Step.FEATURES, feature_run.run_id),
+        trust_folders=trust_folders,
     )
 
 
@@ -100,7 +111,8 @@ def backfill_snapshots(log: DataFrame, cutoffs: Sequence[str], output_root: Path
 
 def write_split(records: DataFrame, output_root: Path, seed: int = SEED) -> DataFrame:
     """Write a snapshot as the two datasets `split=train` and `split=test`, and read both back."""
-    return publish(with_split(records, seed=seed), output_root, partition_by=["split"])
+    with materialized(records) as stored:
+        return publish(with_split(stored, seed=seed), output_root, partition_by=["split"])
 
 
 def snapshot_table(spark: SparkSession, path: Path) -> KeyedTable:
@@ -111,25 +123,40 @@ def snapshot_table(spark: SparkSession, path: Path) -> KeyedTable:
     return KeyedTable(spark, path, key=["customer_id"], order=WRITE_ORDER)
 
 
+def merge_new_appends(log: FeatureLog, table_path: Path) -> list[Notes]:
+    """`merge_months` for a stored log, without opening the appends that an earlier call merged."""
+    calls = Location(log.spark, table_path) / "_merged_writes"
+    merged = {write for name in calls.names()[-1:] for write in (calls / name).read_json()}
+    finished = log.finished_writes()
+    report = merge_months(log.read(skip=merged), table_path)
+    if finished - merged:
+        (calls / f"{time.time_ns()}.json").write_json(sorted(finished))
+    return report
+
+
 def merge_months(log: DataFrame, table_path: Path) -> list[Notes]:
-    """Merge the event months that are new or have grown into the snapshot table, oldest first.
+    """Merge the event months that are new or have changed into the snapshot table, oldest first.
 
     Returns, for every merge now or before, how many customers it inserted, updated and deleted
-    and how many were live after it. The counts are stored in one step with the changes.
+    and how many were live after it. The counts are stored in one step with the changes, and so is
+    a fingerprint of the month's record keys, which tells whether it has changed.
     """
     table = snapshot_table(log.sparkSession, table_path)
-    merged = {(notes["event_month"], notes["log_rows"]) for notes in table.notes()}
-    months = log.groupBy(month_text("created_time")).count().take(_MAX_MONTHS + 1)
-    if len(months) > _MAX_MONTHS:
-        raise TooLarge(f"the log has more than {_MAX_MONTHS} event months: check created_time")
-    for month, log_rows in sorted(set(map(tuple, months)) - merged):
-        _merge_month(log, month, log_rows, table)
-    return table.notes()
+    history = table.notes()
+    merged = {(notes["event_month"], notes.pop("fingerprint", None)) for notes in history}
+    fingerprint = F.sum(F.xxhash64(*RECORD_KEY).cast("decimal(38)")).cast("string")
+    months = log.groupBy(month_text("created_time").alias("event_month")).agg(
+        F.count("*").alias("log_rows"), fingerprint.alias("fingerprint")
+    )
+    for month in materialize(months.dropna()).orderBy("event_month").toLocalIterator():
+        if (month.event_month, month.fingerprint) not in merged:
+            live_before = history[-1]["live_customers"] if history else 0
+            history.append(_merge_month(log, month, live_before, table))
+    return history
 
 
-def _merge_month(log: DataFrame, month: str, log_rows: int, table: KeyedTable) -> None:
-    history = table.notes()
-    live_before = history[-1]["live_customers"] if history else 0
+def _merge_month(log: DataFrame, month: Row, live_before: int, table: KeyedTable) -> Notes:
+    report = {"event_month": month.event_month, "log_rows": month.log_rows}
 
     def describe(changes: DataFrame) -> Notes:
         counts = changes.selectExpr(
@@ -138,10 +165,13 @@ def _merge_month(log: DataFrame, month: str, log_rows: int, table: KeyedTable) -
             "count_if(was_live AND is_deleted) AS deleted",
         ).first()
         live = live_before + counts.inserted - counts.deleted
-        return dict(event_month=month, log_rows=log_rows, **counts.asDict(), live_customers=live)
+        report.update(counts.asDict(), live_customers=live)
+        return report | {"fingerprint": month.fingerprint}
 
     # The prefix test reaches Parquet, which then skips the files of other months.
-    in_month = F.col("created_time").startswith(month) & (month_text("created_time") == month)
+    has_prefix = F.col("created_time").startswith(month.event_month)
+    in_month = has_prefix & (month_text("created_time") == month.event_month)
     records = log.where(in_month).drop(*FOLDER_COLUMNS)
-    stored = table.read() if table.exists() else records.limit(0)
+    stored = KeyFilter(records).maybe_in(table.read()) if table.exists() else records.limit(0)
     table.apply_changes(merge_changes(records, stored), describe)
+    return report

@@ -1,22 +1,45 @@
 """The training job: split, fit, evaluate and save."""
 
 import uuid
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, field, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerwood.errors import NoTrainingRows
 from ledgerwood.functions.outcomes import is_labelled
 from ledgerwood.lifecycle import EXPERIMENT, Step
-from ledgerwood.operators.evaluation import metric_rows
-from ledgerwood.operators.forest import DEFAULT_SETTINGS, ForestSettings, fit_forest
-from ledgerwood.operators.split import TEST, TRAIN, with_split
+from ledgerwood.operators.evaluation import accuracy_of, metric_rows
+from ledgerwood.operators.forest import (
+    DEFAULT_SETTINGS,
+    FittedForest,
+    ForestSettings,
+    fit_forest,
+    fits_in_memory,
+)
+from ledgerwood.operators.split import TEST, TRAIN, VALIDATION, with_fold, with_split
 from ledgerwood.schema import feature_types
-from ledgerwood.sources.run_log import Metadata, Run
+from ledgerwood.session import side_by_side
+from ledgerwood.sources.run_log import Metadata, Run, inputs_read
 from ledgerwood.sources.saved_model import SavedModel
 from ledgerwood.storage.location import Path
-from ledgerwood.storage.scratch import materialized
+from ledgerwood.storage.scratch import materialize
 from ledgerwood.storage.tables import read_dataset
 
+_SUMMARY = "summary.json"
+
+
+@dataclass(frozen=True)
+class Trained:
+    """A fitted forest, the labelled rows with their `split`, and what else is worth recording."""
+
+    forest: FittedForest
+    settings: ForestSettings
+    rows: DataFrame
+    findings: Metadata = field(default_factory=dict)
+
 
 def train_model(
     spark: SparkSession,
@@ -30,43 +53,102 @@ def train_model(
     Every column but ids, target and bookkeeping is an input. The model folder appears only when
     it is complete, and a run that starts again keeps the model it has finished.
     """
+
+    def fit(labelled: DataFrame) -> Trained:
+        rows = with_split(labelled, seed=settings.seed)
+        return Trained(_fit_on_train_rows(rows, settings), settings, rows)
+
+    return _run_training(spark, snapshot_folder, model_folder, run, fit)
+
+
+def tune_model(
+    spark: SparkSession,
+    snapshot_folder: Path,
+    model_folder: Path,
+    run: Run,
+    candidates: Sequence[ForestSettings],
+) -> Metadata:
+    """`train_model` with the best of several settings, which the metadata lists as `candidates`.
+
+    Each is fitted on the same three fifths of each class and judged on a fourth. Ties go to the
+    smaller depth, then to fewer bins. Only the winner is tested on the last fifth.
+    """
+
+    def fit(labelled: DataFrame) -> Trained:
+        part = F.lit([TEST, VALIDATION, TRAIN, TRAIN, TRAIN])[F.col("fold") - 1]
+        rows = materialize(with_fold(labelled, 5).withColumn("split", part).drop("fold"))
+        sizes = dict(rows.groupBy("split").count().collect())
+        if len(sizes) < 3:
+            raise NoTrainingRows("there are too few labelled rows to train, validate and test")
+        trials = (partial(_validate, rows, settings) for settings in candidates)
+        results = side_by_side(spark, trials, max(1, fits_in_memory(spark, sizes[TRAIN])))
+        log = [asdict(result.settings) | result.findings for result in results]
+        findings = {"validation_rows": sizes[VALIDATION], "candidates": log}
+        return replace(min(results, key=_preference), findings=findings)
+
+    return _run_training(spark, snapshot_folder, model_folder, run, fit)
+
+
+def _fit_on_train_rows(rows: DataFrame, settings: ForestSettings) -> FittedForest:
+    train = rows.where(F.col("split") == TRAIN)
+    return fit_forest(train, list(feature_types(rows.schema)), settings)
+
+
+def _validate(rows: DataFrame, settings: ForestSettings) -> Trained:
+    forest = _fit_on_train_rows(rows, settings)
+    accuracy = accuracy_of(forest.predict(rows.where(F.col("split") == VALIDATION)))
+    return Trained(forest, settings, rows, {"validation_accuracy": accuracy})
+
+
+def _preference(trial: Trained) -> tuple[float, int, int]:
+    return -trial.findings["validation_accuracy"], trial.settings.max_depth, trial.settings.max_bins
+
+
+def _run_training(
+    spark: SparkSession,
+    snapshot_folder: Path,
+    model_folder: Path,
+    run: Run,
+    fit: Callable[[DataFrame], Trained],
+) -> Metadata:
     model = SavedModel(spark, model_folder)
-    with run.step(Step.TRAINING, upstream=[Step.SNAPSHOT]) as metadata:
-        if not model.folder.exists():
-            labelled = read_dataset(spark, snapshot_folder).where(is_labelled())
-            with materialized(with_split(labelled, seed=settings.seed)) as rows:
-                _train(rows, model, run, settings)
-        receipt = model.receipt.read_json() if model.receipt.exists() else {}
+    with run.step(Step.TRAINING, run.last_to_serve(Step.SNAPSHOT, snapshot_folder)) as metadata:
+        records = read_dataset(spark, snapshot_folder)
+        if not model.folder.exists() or model.folder.is_unfinished():
+            _save(fit(records.where(is_labelled())), model, run)
+        summary = model.folder / _SUMMARY
+        receipt = summary.read_json() if summary.exists() else {}
         if receipt.get("run_name") != run.id:
             raise FileExistsError(f"{model.folder} is taken, and not by a model of run {run.id}")
+        # The promotion job goes by receipts, so a model gets its own only once it is in place.
+        if not model.receipt.exists():
+            model.receipt.write_json(receipt)
         metadata.update(
+            inputs_read(records) | receipt["findings"],
+            input_path=str(snapshot_folder),
             training_run_id=receipt["run_id"],
             output_path=receipt["artifact_uri"],
-            labelled_rows=receipt["labelled_rows"],
-            test_rows=receipt["test_rows"],
+            row_count=records.count(),
             accuracy=model.metrics().get("accuracy"),
         )
     return metadata
 
 
-def _train(rows: DataFrame, model: SavedModel, run: Run, settings: ForestSettings) -> None:
-    spark = rows.sparkSession
-    train = rows.where(F.col("split") == TRAIN)
-    forest = fit_forest(train, list(feature_types(rows.schema)), settings)
-    training_run_id = uuid.uuid4().hex
-
+def _save(trained: Trained, model: SavedModel, run: Run) -> None:
+    spark, training_run_id = model.spark, uuid.uuid4().hex
     with model.folder.drafted() as folder:
         draft = SavedModel(spark, folder)
-        draft.save(forest)
+        draft.save(trained.forest)
         # The metrics are those of the saved trees, scored just as the scoring jobs will score them.
-        predictions = rows.select(
+        trained.rows.select(
             "customer_id", "target", "split", draft.forest().prediction().alias("prediction")
-        )
-        predictions.write.parquet(draft.predictions.uri)
-        labelled_rows = rows.count()
-        held_out = draft.read_predictions().where(F.col("split") == TEST)
-        draft.log_metrics(training_run_id, dict(metric_rows(held_out).collect()))
-        draft.receipt.write_json(
+        ).write.parquet(draft.predictions.uri)
+        predictions = draft.read_predictions()
+        is_test = F.col("split") == TEST
+        labelled_rows, test_rows = predictions.agg(F.count("*"), F.count_if(is_test)).first()
+        draft.log_metrics(training_run_id, dict(metric_rows(predictions.where(is_test)).collect()))
+        counts = {"labelled_rows": labelled_rows, "test_rows": test_rows}
+        (folder / _SUMMARY).write_json(
             {
                 "run_name": run.id,
                 "run_id": training_run_id,
@@ -74,7 +156,6 @@ def _train(rows: DataFrame, model: SavedModel, run: Run, settings: ForestSetting
                 "artifact_uri": model.folder.absolute().uri,
                 "sm_job_name": spark.sparkContext.applicationId,
                 "signature": draft.signature(),
-                "labelled_rows": labelled_rows,
-                "test_rows": labelled_rows - forest.training_rows,
+                "findings": asdict(trained.settings) | counts | trained.findings,
             }
         )

@@ -8,10 +8,18 @@ the old one.
 import uuid
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerwood.functions.event_time import clock_text
+from ledgerwood.operators.key_filter import KeyFilter
 from ledgerwood.operators.log_audit import footprint
-from ledgerwood.operators.log_upkeep import compacted, deleted_customers, refiled, tombstones
+from ledgerwood.operators.log_upkeep import (
+    compacted,
+    deleted_customers,
+    refiled,
+    tombstones,
+    without_customers,
+)
 from ledgerwood.sources.append_table import Manifest
 from ledgerwood.sources.feature_log import FeatureLog
 from ledgerwood.storage.location import Path
@@ -20,24 +28,37 @@ from ledgerwood.storage.scratch import materialize
 
 def compact_log(log: FeatureLog, horizon: int, new_path: Path) -> FeatureLog:
     """Rewrite the log without copies and without what was superseded before the horizon."""
-    return log.rewrite(compacted(_everything(log), horizon), new_path, shuffled=True)
+    with log.everything() as rows:
+        old = rows.where(F.col("write_time") < horizon)
+        return log.rewrite(compacted(rows, horizon), new_path, old, shuffled=True)
 
 
 def refile_log(log: FeatureLog, new_path: Path) -> FeatureLog:
     """Rewrite the log with every row in the folder of its UTC event time."""
-    return log.rewrite(refiled(_everything(log)), new_path)
+    with log.everything() as rows:
+        return log.rewrite(refiled(rows), new_path)
 
 
 def purge_log(log: FeatureLog, new_path: Path) -> DataFrame:
     """Rewrite the log without any row of the deleted customers, and report what that leaves out."""
-    rows = _everything(log)
-    deleted = materialize(deleted_customers(rows))
-    log.rewrite(rows.join(deleted, "customer_id", "left_anti"), new_path)
-    return footprint(rows, deleted).withColumnsRenamed(
+    with log.everything() as rows:
+        deleted = materialize(deleted_customers(rows))
+        log.rewrite(without_customers(rows, deleted), new_path, KeyFilter(deleted).maybe_in(rows))
+    return footprint(log.read(), deleted).withColumnsRenamed(
         {"row_count": "rows_removed", "folder_count": "folders_touched"}
     )
 
 
+def publish_log(source: FeatureLog, target_path: Path) -> list[Manifest]:
+    """Copy each append, told by its write time, that another log lacks. Rows keep their folders.
+
+    The target may lie on an object store: its readers see an append whole or not at all.
+    """
+    with source.everything() as rows:
+        appends = rows.withColumn("batch_id", F.expr("'written-' || write_time"))
+        return FeatureLog(source.spark, target_path).append_batches(appends)
+
+
 def delete_customers(log: FeatureLog, ids: DataFrame) -> Manifest:
     """Append a tombstone, newer than all else in the log, for each listed customer who is live.
 
@@ -51,9 +72,3 @@ def delete_customers(log: FeatureLog, ids: DataFrame) -> Manifest:
         f"tombstones-{uuid.uuid4().hex}",
         {"write_time": write_time},
     )
-
-
-def _everything(log: FeatureLog) -> DataFrame:
-    """All that a rewrite must carry over: stopped appends and undeclared columns too."""
-    log.resume_all()
-    return log.read(log.full_schema())

@@ -55,7 +55,7 @@ def fit_final_model(
 
     Both are judged on the same test rows. The first has seen them, so its accuracy is too good.
     """
-    rows = materialize(with_split(labelled_records(records), seed=settings.seed))
+    rows = with_split(materialize(labelled_records(records)), seed=settings.seed)
     train = rows.where(F.col("split") == TRAIN)
     on_all, on_train = _fit_side_by_side(
         [(rows, model_folder), (train, work_folder(records.sparkSession) / "model")], settings

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwood.plans.flows import Stores
 from ledgerwood.schema import ID_FILE_COLUMNS, RAW_COLUMNS
-from ledgerwood.sources.csv_files import restore_files
+from ledgerwood.sources.csv_files import restore_as_one_file, restore_files
 from ledgerwood.sources.feature_log import FeatureLog
 from ledgerwood.sources.registry import ModelRegistry
 from ledgerwood.storage.location import Location
@@ -34,6 +34,13 @@ def customer_files(spark: SparkSession, data_dir: str) -> Location:
     return _landing_folder(read_table(spark, data_dir, "customer_csv_lines"), RAW_COLUMNS)
 
 
+def customer_archive(spark: SparkSession, data_dir: str) -> Location:
+    """A landing folder in which the customer lines follow each other as they were archived."""
+    folder = work_folder(spark)
+    restore_as_one_file(read_table(spark, data_dir, "customer_csv_lines"), folder, RAW_COLUMNS)
+    return folder
+
+
 def id_files(spark: SparkSession, data_dir: str) -> Location:
     """A landing folder with the archived id files."""
     return _landing_folder(read_table(spark, data_dir, "id_csv_lines"), ID_FILE_COLUMNS)

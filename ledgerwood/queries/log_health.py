@@ -15,10 +15,17 @@ from ledgerwood.operators.log_audit import (
     tied_writes,
 )
 from ledgerwood.operators.sketches import dominant_customers, monthly_reach
-from ledgerwood.plans.upkeep import compact_log, delete_customers, purge_log, refile_log
+from ledgerwood.plans.upkeep import (
+    compact_log,
+    delete_customers,
+    publish_log,
+    purge_log,
+    refile_log,
+)
 from ledgerwood.queries.defaults import COMPACTION_HORIZON
 from ledgerwood.queries.inputs import feature_log, log_rows
 from ledgerwood.schema import FOLDER_COLUMNS, UNLOAD_COLUMNS
+from ledgerwood.sources.feature_log import FeatureLog
 from ledgerwood.storage.scratch import work_folder
 from ledgerwood.storage.tables import read_table
 
@@ -54,6 +61,19 @@ def misfiled_folder_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return folder_moves(log.read())
 
 
+def publish_feature_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the log append by append to a new place, and sum up what a reader finds there."""
+    published = FeatureLog(spark, work_folder(spark) / "log")
+    publish_log(feature_log(spark, data_dir), published.root)
+    appends = published.read().groupBy("write_time")
+    return appends.agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct(F.struct(*FOLDER_COLUMNS)).alias("folder_count"),
+        F.min("created_time").alias("first_created_time"),
+        F.max("created_time").alias("last_created_time"),
+    )
+
+
 def write_time_ties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers with several records in one append, where write time can't tell the newest."""
     return tied_writes(log_rows(spark, data_dir))

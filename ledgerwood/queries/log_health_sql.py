@@ -85,3 +85,8 @@ FEATURE_FRESHNESS = f"""
         SELECT ((SELECT max(write_time) FROM feature_log) - write_time) // 86400000 AS age_days,
             count(DISTINCT customer_id) AS customer_count, count(request_id) AS request_count
         FROM {CURRENT} LEFT JOIN inference_requests USING (customer_id) GROUP BY 1)"""
+
+PUBLISH_FEATURE_LOG_JOB = f"""
+    SELECT write_time, count(*) AS row_count, count(DISTINCT ({FOLDER_LIST})) AS folder_count,
+        min(created_time) AS first_created_time, max(created_time) AS last_created_time
+    FROM feature_log GROUP BY write_time"""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwood.errors import ModelNotFound
-from ledgerwood.lifecycle import CHAMPION
+from ledgerwood.lifecycle import CHAMPION, CHAMPION_ADDRESS
 from ledgerwood.operators.experiments import leaderboard, receipt_table
 from ledgerwood.operators.monitoring import judge_versions, provenance
 from ledgerwood.operators.registry import resolve_addresses, signature_report
@@ -14,7 +14,7 @@ from ledgerwood.plans.promotion import promote_challenger, promote_runs, roll_ba
 from ledgerwood.queries.empty import no_rows_on
 from ledgerwood.queries.inputs import log_rows
 from ledgerwood.sources.registry import ModelRegistry
-from ledgerwood.sources.run_log import Run, new_run_id
+from ledgerwood.sources.run_log import Metadata, Run, new_run_id
 from ledgerwood.storage.scratch import work_folder
 from ledgerwood.storage.tables import read_table, small_table
 
@@ -48,7 +48,7 @@ def challenger_promotion_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """In a copy of the registry, let the challenger take over if it wins on today's snapshot."""
     registry, run = _trial(spark, data_dir)
     outcome = promote_challenger(registry, snapshot(log_rows(spark, data_dir)), run)
-    return small_table(spark, _CHALLENGE, [outcome])
+    return _with_stored_champion(registry, outcome, _CHALLENGE)
 
 
 @no_rows_on(ModelNotFound, _ROLLBACK)
@@ -56,7 +56,7 @@ def rollback_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """In a copy of the registry, go back a version if the champion fails in production."""
     registry, run = _trial(spark, data_dir)
     outcome = roll_back(registry, read_table(spark, data_dir, "prediction_log"), run)
-    return small_table(spark, _ROLLBACK, [outcome])
+    return _with_stored_champion(registry, outcome, _ROLLBACK)
 
 
 def training_receipt_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,6 +100,11 @@ def _versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return ModelRegistry(spark, data_dir).versions()
 
 
+def _with_stored_champion(registry: ModelRegistry, outcome: Metadata, schema: str) -> DataFrame:
+    champion = {"champion_version": registry.resolve(CHAMPION_ADDRESS).version}
+    return small_table(registry.spark, schema, [outcome | champion])
+
+
 def _trial(spark: SparkSession, data_dir: str) -> tuple[ModelRegistry, Run]:
     work = work_folder(spark)
     registry = ModelRegistry(spark, data_dir).copy_to(work / "registry")

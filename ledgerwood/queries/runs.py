@@ -1,12 +1,52 @@
 """The run log and the lineage that it records."""
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerwood.operators.lineage import ancestors, asset_edges, raw_input_impact
+from ledgerwood.errors import ModelNotFound, NoTrainingRows
+from ledgerwood.lifecycle import CHAMPION_ADDRESS
+from ledgerwood.operators.lineage import ancestors, asset_edges, raw_input_impact, run_report
 from ledgerwood.operators.runs import latest_results, step_states
+from ledgerwood.plans.features import engineer_features
+from ledgerwood.plans.inference import enrich_id_files, score_folder
+from ledgerwood.plans.promotion import promote_runs
+from ledgerwood.plans.snapshots import unload_training_set
+from ledgerwood.plans.training import train_model
+from ledgerwood.queries.defaults import RUN_TIME
+from ledgerwood.queries.inputs import customer_files, id_files, writable_stores
+from ledgerwood.sources.registry import ModelRegistry
+from ledgerwood.sources.run_log import Run, read_run_events
+from ledgerwood.sources.saved_model import read_metrics, read_receipts
+from ledgerwood.storage.location import Location
 from ledgerwood.storage.tables import read_table
 
 
+def run_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the six jobs one by one, each under a run id of its own, and report their run log.
+
+    A job that fails for lack of labelled rows or of a champion is reported as failed.
+    """
+    stores = writable_stores(spark, data_dir)
+    log, run_log, models = stores.feature_log, stores.run_log, stores.output("models")
+    runs = {number: Run(spark, run_log, f"r{number}") for number in range(1, 7)}
+
+    engineer_features(spark, customer_files(spark, data_dir), log, runs[1], RUN_TIME)
+    events = read_run_events(spark, run_log)
+    unloaded = unload_training_set(events, log, stores.output("snapshots"), run_log, runs[2].id)
+    model_folder = runs[3].folder_in(Location(spark, models).create())
+    with suppress(NoTrainingRows):
+        train_model(spark, unloaded["output_path"], model_folder, runs[3])
+    receipts, metrics = read_receipts(spark, models), read_metrics(spark, models)
+    promote_runs(ModelRegistry(spark, stores.registry), receipts, metrics, runs[4])
+    ids = id_files(spark, data_dir)
+    enriched = enrich_id_files(spark, ids, log, stores.output("enriched"), runs[5])
+    folders = enriched["output_path"], stores.output("predictions")
+    with suppress(ModelNotFound):
+        score_folder(spark, stores.registry, CHAMPION_ADDRESS, *folders, runs[6])
+    return run_report(read_run_events(spark, run_log)).drop("reason")
+
+
 def latest_materializations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each step's latest successful result and its metadata, as the next step would look it up."""
     return latest_results(read_table(spark, data_dir, "run_events"))

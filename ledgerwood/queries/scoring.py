@@ -4,17 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwood.errors import ModelNotFound
-from ledgerwood.lifecycle import CHALLENGER_ADDRESS, CHAMPION_ADDRESS
+from ledgerwood.lifecycle import CHALLENGER_ADDRESS, CHAMPION_ADDRESS, MODEL_NAME
+from ledgerwood.operators.evaluation import threshold_curve
 from ledgerwood.operators.scoring import compare_models, top_customers
 from ledgerwood.operators.snapshot import snapshot
+from ledgerwood.plans.feedback import attach_outcomes, log_predictions
 from ledgerwood.plans.flows import run_inference_flow
 from ledgerwood.plans.inference import refresh_predictions, score_folder
-from ledgerwood.queries.defaults import SCORING_ADDRESS
+from ledgerwood.queries.defaults import SCORECARD, SCORED_AT, SCORING_ADDRESS
 from ledgerwood.queries.empty import no_rows_on
 from ledgerwood.queries.inputs import id_files, log_rows, serving_stores
 from ledgerwood.sources.csv_files import read_id_files
+from ledgerwood.sources.prediction_log import PREDICTION_SCHEMA, PredictionLog
 from ledgerwood.sources.registry import ModelRegistry
-from ledgerwood.sources.run_log import Run, new_run_id
+from ledgerwood.sources.run_log import Metadata, Run, new_run_id
 from ledgerwood.storage.scratch import work_folder
 from ledgerwood.storage.tables import read_table, table_path
 
@@ -36,8 +39,7 @@ def continuous_inference_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole inference flow, from the id files to the champion's predictions."""
     folder, stores = id_files(spark, data_dir), serving_stores(spark, data_dir)
     scored = run_inference_flow(read_id_files(spark, folder), folder, stores, new_run_id())
-    version = F.lit(scored["model_version"]).cast("bigint").alias("model_version")
-    return spark.read.parquet(scored["output_path"]).select("customer_id", version, "prediction")
+    return _with_version(spark, scored)
 
 
 @no_rows_on(ModelNotFound, "customer_id string, record_id bigint, action string, prediction double")
@@ -80,3 +82,44 @@ def champion_challenger_comparison(spark: SparkSession, data_dir: str) -> DataFr
         F.lit(challenger.version).cast("bigint").alias("challenger_version"),
         "*",
     )
+
+
+def foreign_model_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register a hand-made scorecard in a copy of the registry, and score the staged rows."""
+    work = work_folder(spark)
+    registry = ModelRegistry(spark, data_dir).copy_to(work / "registry")
+    inputs = dict.fromkeys(SCORECARD.points, "int")
+    model = registry.register_python_model(MODEL_NAME, SCORECARD, inputs)
+    staged, run = table_path(data_dir, "staged_features"), Run(spark, work / "runs", new_run_id())
+    scored = score_folder(spark, registry.root, model.address, staged, work / "predictions", run)
+    return _with_version(spark, scored)
+
+
+@no_rows_on(ModelNotFound, PREDICTION_SCHEMA)
+def scoring_feedback_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prediction log after scoring every id list and attaching the later outcomes."""
+    work = work_folder(spark)
+    predictions = PredictionLog(spark, work / "predictions")
+    scoring, attaching = (Run(spark, work / "runs", new_run_id()) for _ in range(2))
+    requests, log = read_table(spark, data_dir, "inference_requests"), log_rows(spark, data_dir)
+    registry = ModelRegistry(spark, data_dir)
+    log_predictions(requests, log, registry, predictions, scoring, scored_at=SCORED_AT)
+    attach_outcomes(read_table(spark, data_dir, "customer_rows"), predictions, attaching)
+    return predictions.read()
+
+
+@no_rows_on(
+    ModelNotFound,
+    "threshold_percent int, true_positives bigint, false_positives bigint, precision_score double, "
+    "recall_score double, roc_auc double",
+)
+def score_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The champion's precision and recall at every threshold, and its area under the ROC curve."""
+    registry = ModelRegistry(spark, data_dir)
+    score = registry.forest(registry.resolve(CHAMPION_ADDRESS)).score().alias("score")
+    return threshold_curve(snapshot(log_rows(spark, data_dir)).select("target", score))
+
+
+def _with_version(spark: SparkSession, scored: Metadata) -> DataFrame:
+    version = F.lit(scored["model_version"]).cast("bigint").alias("model_version")
+    return spark.read.parquet(scored["output_path"]).select("customer_id", version, "prediction")

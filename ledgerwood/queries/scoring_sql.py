@@ -52,3 +52,34 @@ CHAMPION_CHALLENGER_COMPARISON = f"""
         avg(champion::INT) AS champion_accuracy, avg(challenger::INT) AS challenger_accuracy,
         challenger_accuracy > greatest(0.75, champion_accuracy) AS promote
     FROM verdicts HAVING count(*) > 0"""
+
+FOREIGN_MODEL_SCORING_JOB = f"""
+    SELECT customer_id,
+        (SELECT coalesce(max(model_version), 0) + 1 FROM {model_where("true")}) AS model_version,
+        (2000::HUGEINT * coalesce(spending_score, 0) + coalesce(annual_income, 0)
+            + 250::HUGEINT * coalesce(credit_score, 0)
+            - 4000::HUGEINT * coalesce(num_of_children, 0)
+            - 13000::HUGEINT * coalesce(employment_status_unemployed, 0)
+            > 320000)::DOUBLE AS prediction
+    FROM staged_features"""
+
+SCORING_FEEDBACK_JOB = f"""
+    WITH outcomes AS (
+        SELECT customer_id, target AS outcome FROM customer_rows
+        WHERE delivery_date > '2025-07-02' AND target IN ('0', '1')
+        QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY delivery_date, row_id) = 1)
+    SELECT list_name AS run_id, (SELECT model_id FROM {CHAMPION}) AS model_id,
+        TIMESTAMP '2025-07-02 06:30:00' AS scored_at, customer_id, prediction, outcome AS target
+    FROM inference_requests JOIN {_SCORED} USING (customer_id)
+    LEFT JOIN outcomes USING (customer_id)"""
+
+SCORE_THRESHOLD_CURVE = f"""
+    WITH labelled AS MATERIALIZED (SELECT target, score FROM {_SCORED} WHERE target IN ('0', '1'))
+    SELECT step::INT AS threshold_percent,
+        count(*) FILTER (target = '1' AND score > step / 100) AS true_positives,
+        count(*) FILTER (target = '0' AND score > step / 100) AS false_positives,
+        true_positives / greatest(true_positives + false_positives, 1) AS precision_score,
+        true_positives / greatest(count(*) FILTER (target = '1'), 1) AS recall_score,
+        (SELECT avg((sign(one.score - zero.score) + 1) / 2) FROM labelled one, labelled zero
+            WHERE one.target = '1' AND zero.target = '0') AS roc_auc
+    FROM range(101) steps(step), labelled GROUP BY step"""

@@ -9,7 +9,8 @@ from ledgerwood.functions.event_time import clock_millis
 from ledgerwood.operators.history import latest_values, state_intervals
 from ledgerwood.operators.profile import feature_profile
 from ledgerwood.operators.snapshot import changes_between, snapshot
-from ledgerwood.plans.snapshots import backfill_snapshots, merge_months, unload_training_set
+from ledgerwood.plans.snapshots import backfill_snapshots, merge_new_appends, unload_training_set
+from ledgerwood.plans.upkeep import refile_log
 from ledgerwood.queries.defaults import (
     LATER_CUTOFF,
     MONTHLY_CUTOFFS,
@@ -48,6 +49,14 @@ def current_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshot(log.read()).select(*UNLOAD_COLUMNS, *FOLDER_COLUMNS)
 
 
+def snapshot_from_trusted_folders(
+    spark: SparkSession, data_dir: str, cutoff: str = TRAINING_CUTOFF
+) -> DataFrame:
+    """File every row under its own event time, and take a snapshot that opens no later folder."""
+    log = refile_log(feature_log(spark, data_dir), work_folder(spark) / "log")
+    return snapshot(log.read_through(cutoff), cutoff).select("customer_id", *RECORD_COLUMNS)
+
+
 def snapshot_as_known_then(
     spark: SparkSession,
     data_dir: str,
@@ -78,7 +87,7 @@ def snapshot_changes(
 
 def incremental_snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the log month by month into a snapshot table, and tell what each month changed."""
-    report = merge_months(log_rows(spark, data_dir), work_folder(spark) / "snapshot")
+    report = merge_new_appends(feature_log(spark, data_dir), work_folder(spark) / "snapshot")
     return small_table(spark, _MERGE_REPORT, report)
 
 

@@ -23,6 +23,8 @@ TRAINING_SNAPSHOT_JOB = f"""
 CURRENT_SNAPSHOT = f"""
     SELECT customer_id, {RECORD_LIST}, api_invocation_time, {FOLDER_LIST} FROM {CURRENT}"""
 
+SNAPSHOT_FROM_TRUSTED_FOLDERS = f"SELECT customer_id, {RECORD_LIST} FROM {APRIL_SNAPSHOT}"
+
 _KNOWN_THEN = "created_time <= '2025-04-01T00:00:00.000Z' AND write_time <= 1745107200000"
 SNAPSHOT_AS_KNOWN_THEN = f"SELECT customer_id, {RECORD_LIST} FROM {snapshot_where(_KNOWN_THEN)}"
 

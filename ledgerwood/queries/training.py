@@ -1,5 +1,6 @@
 """Splitting, fitting and judging the classifier."""
 
+from collections.abc import Sequence
 from dataclasses import asdict
 from datetime import date
 
@@ -8,26 +9,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwood.errors import NoTrainingRows
-from ledgerwood.operators.forest import fit_forest, fit_raw_model, score_raw_rows
-from ledgerwood.operators.raw_lines import typed_rows
+from ledgerwood.operators.forest import ForestSettings, fit_forest, fit_raw_model, score_raw_rows
 from ledgerwood.operators.snapshot import snapshot
 from ledgerwood.plans.flows import TRAINING_OUTCOME_SCHEMA, run_training_flow
 from ledgerwood.plans.snapshots import unload_snapshot, write_split
-from ledgerwood.plans.training import train_model
+from ledgerwood.plans.training import train_model, tune_model
 from ledgerwood.plans.validation import (
     cross_validate,
     fit_final_model,
     labelled_records,
     out_of_time,
 )
-from ledgerwood.queries.defaults import FIRST_UNSEEN_DELIVERY, TRAINING_CUTOFF
+from ledgerwood.queries.defaults import FIRST_UNSEEN_DELIVERY, FOREST_CANDIDATES, TRAINING_CUTOFF
 from ledgerwood.queries.empty import no_rows_on
-from ledgerwood.queries.inputs import log_rows, writable_stores
+from ledgerwood.queries.inputs import customer_archive, feature_log, log_rows, writable_stores
 from ledgerwood.schema import FEATURES, UNLOAD_COLUMNS
+from ledgerwood.sources.csv_files import read_customer_files
 from ledgerwood.sources.run_log import Run, new_run_id
 from ledgerwood.sources.saved_model import SavedModel
 from ledgerwood.storage.scratch import materialize, work_folder
-from ledgerwood.storage.tables import read_table, small_table, table_path
+from ledgerwood.storage.tables import read_table, small_table
+
+_TUNING_REPORT = (
+    "max_depth int, max_bins int, labelled_rows bigint, validation_rows bigint, test_rows bigint, "
+    "validation_accuracy double, is_best boolean, test_accuracy double"
+)
 
 
 @no_rows_on(
@@ -38,20 +44,33 @@ def train_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the training job on the current snapshot, and return the saved model's predictions."""
     work = work_folder(spark)
     run = Run(spark, work / "runs", new_run_id())
-    unloaded = unload_snapshot(log_rows(spark, data_dir), work / "snapshots", run)
+    unloaded = unload_snapshot(feature_log(spark, data_dir), work / "snapshots", run)
     trained = train_model(spark, unloaded["output_path"], work / "model", run)
     predictions = SavedModel(spark, work / "model").read_predictions()
     return predictions.withColumn("test_accuracy", F.lit(trained["accuracy"]).cast("double"))
 
 
+@no_rows_on(NoTrainingRows, _TUNING_REPORT)
+def forest_tuning_job(
+    spark: SparkSession, data_dir: str, candidates: Sequence[ForestSettings] = FOREST_CANDIDATES
+) -> DataFrame:
+    """Try depths and split resolutions on validation rows, then test and save the best forest."""
+    work = work_folder(spark)
+    run = Run(spark, work / "runs", new_run_id())
+    unloaded = unload_snapshot(feature_log(spark, data_dir), work / "snapshots", run)
+    tuned = tune_model(spark, unloaded["output_path"], work / "model", run, candidates)
+    rows = []
+    for trial in tuned["candidates"]:
+        is_best = all(trial[name] == tuned[name] for name in ("max_depth", "max_bins"))
+        verdict = {"is_best": is_best, "test_accuracy": tuned["accuracy"] if is_best else None}
+        rows.append(tuned | trial | verdict)
+    return small_table(spark, _TUNING_REPORT, rows)
+
+
 def continuous_training_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole training flow on a branch of the log, and sum the run up in one row."""
-    outcome = run_training_flow(
-        typed_rows(read_table(spark, data_dir, "customer_csv_lines")),
-        table_path(data_dir, "customer_csv_lines"),
-        writable_stores(spark, data_dir),
-        new_run_id(),
-    )
+    files, stores = customer_archive(spark, data_dir), writable_stores(spark, data_dir)
+    outcome = run_training_flow(read_customer_files(spark, files), files, stores, new_run_id())
     return small_table(spark, TRAINING_OUTCOME_SCHEMA, [asdict(outcome)])
 
 

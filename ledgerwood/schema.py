@@ -28,6 +28,8 @@ RAW_COLUMNS = (
 )
 NUMBER_COLUMNS = ("age", "annual_income", "spending_score", "num_of_children", "credit_score")
 ID_FILE_COLUMNS = ("customer_id",)
+# Where a row of a landed file comes from. Rows that are greater in these columns came later.
+LANDING_ORDER = ("landed_millis", "file_name", "file_part")
 
 # The labels that have a one-hot column in the feature group. Any other label is all zeros.
 DECLARED_LABELS = {

@@ -35,8 +35,9 @@ class Setting:
 
 # A key or group with more rows than this is cut into parts for several tasks.
 HOT_KEY_ROWS = Setting("spark.ledgerwood.hotKeyRows", 100_000)
-# The most 64-bit words that a broadcast key filter has. A word serves up to ten keys well.
-KEY_FILTER_WORDS = Setting("spark.ledgerwood.keyFilterWords", 1 << 20)
+# The most 64-bit words that a broadcast key filter has. It has no more words than keys, and a word
+# serves up to ten keys well.
+KEY_FILTER_WORDS = Setting("spark.ledgerwood.keyFilterWords", 1 << 22)
 
 
 def build_session(

@@ -1,19 +1,22 @@
-"""A Parquet table that takes each named batch exactly once."""
+"""A Parquet table that takes each named batch exactly once, and shows it whole or not at all."""
 
 import threading
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from itertools import batched, chain
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerwood.errors import TooLarge
 from ledgerwood.storage.location import Location, Path, folder_name
-from ledgerwood.storage.tables import count_stored, lies_grouped, small_table
+from ledgerwood.storage.tables import lies_grouped, small_table
 
-MAX_BATCHES_AT_ONCE = 10_000
+BATCHES_PER_WRITE = 10_000
+_FILE_CALLS_AT_ONCE = 16
+_STAGED, _DONE = ".staged", ".done"
 
 Manifest = dict[str, Any]
 
@@ -21,37 +24,67 @@ Manifest = dict[str, Any]
 class AppendTable:
     """An append-only folder that any Parquet reader can read. It takes one writer at a time.
 
-    A batch is first written in full to `_pending/BATCH`. Its files are then moved into the table,
-    and what is left, its manifest, becomes `_appends/BATCH`. Wherever a writer stopped, submitting
-    the batch again goes on from there, so no row lands twice and no stored file is touched.
-    Threads that share this object may append different batches at once.
+    A write goes to a hidden folder, with its id at the start of every file name. The file
+    `ID.staged` then says that it is complete, its files are moved into the table, and `ID.done`
+    follows. In between, `read` leaves these files out, and any later writer completes the move. So
+    no row lands twice and no stored file is touched. Only single files have to appear whole;
+    nothing has to be renamed atomically. Threads that share this object may append at once.
+
+    `summary` holds SQL aggregates by name, which each batch's manifest records.
     """
 
-    def __init__(self, spark: SparkSession, path: Path, partition_by: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: Path,
+        partition_by: Sequence[str] = (),
+        summary: Mapping[str, str] | None = None,
+    ):
         self.spark = spark
         self.root = Location(spark, path)
         self.partition_by = tuple(partition_by)
+        self._summary = {"row_count": "count(*)", **(summary or {})}
+        self._writes = self.root / "_writes"
         self._moving = threading.Lock()
 
     def read(self, schema: StructType | str | None = None) -> DataFrame:
         """All rows, under the given schema or else with every column that some batch has."""
         if schema is None:
-            return self.spark.read.option("mergeSchema", True).parquet(self.root.uri)
+            return self.scan(lambda: self.spark.read.parquet(self.root.uri, mergeSchema=True))
         if not self.root.exists():
             return small_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(self.root.uri)
+        return self.scan(lambda: self.spark.read.schema(schema).parquet(self.root.uri))
+
+    def scan(self, open_files: Callable[[], DataFrame], skip: Collection[str] = ()) -> DataFrame:
+        """A read of the table's files, without unfinished writes and without those to `skip`."""
+        # A write counts only if it was done before the files were listed.
+        done = self.finished_writes()
+        rows = open_files()
+        hidden = self._marked(_STAGED) - done | set(skip)
+        if not hidden:
+            return rows
+        return rows.where(~F.substring_index("_metadata.file_name", "-", 1).isin(sorted(hidden)))
+
+    def finished_writes(self) -> set[str]:
+        """The ids of the writes that readers see."""
+        return self._marked(_DONE)
+
+    def manifests(self) -> dict[str, list[Manifest]]:
+        """The batches of each finished write."""
+        writes = sorted(self.finished_writes())
+        with ThreadPoolExecutor(_FILE_CALLS_AT_ONCE) as pool:
+            return dict(zip(writes, pool.map(self._batches_of, writes), strict=True))
 
     def resume(self, batch_id: str) -> Manifest | None:
         """Complete a batch that was begun and return its manifest; None if it wasn't begun."""
-        name = folder_name(batch_id)
-        self._move_in(name)
-        manifest = self._finished(name) / "_manifest.json"
-        return manifest.read_json() if manifest.exists() else None
+        self.resume_all()
+        return self._manifest(batch_id)
 
     def resume_all(self) -> None:
         """Complete every batch whose writer stopped while moving it in."""
-        for name in (self.root / "_pending").names():
-            self._move_in(name)
+        with self._moving:
+            for write in sorted(self._marked(_STAGED) - self.finished_writes()):
+                self._move_in(write)
 
     def append(
         self,
@@ -64,81 +97,97 @@ class AppendTable:
         """Append a batch unless the table has it, after completing any that was stopped halfway.
 
         `into` is the partition folder of rows that all share it and so lack the partition columns.
-        The manifest holds `batch_id`, `row_count` and the details of the attempt that landed.
+        The manifest holds `batch_id`, `row_count`, the summary and the details of the attempt that
+        landed.
         """
-        self.resume_all()
         if manifest := self.resume(batch_id):
             return manifest
-        with self._pending(folder_name(batch_id)).drafted() as draft:
-            if into is None:
-                rows.write.partitionBy(*self.partition_by).parquet(draft.uri)
-            else:
-                rows.write.parquet(str(draft / into))
-            row_count = count_stored(self.spark, draft)
-            manifest = {**(details or {}), "batch_id": batch_id, "row_count": row_count}
-            (draft / "_manifest.json").write_json(manifest)
-        return self.resume(batch_id)
+        write, writer = _new_write(rows)
+        folder = self._writes / write
+        if into is None:
+            writer.partitionBy(*self.partition_by).parquet(folder.uri)
+        else:
+            writer.parquet(str(folder / into))
+        written = self.spark.read.schema(rows.schema).parquet(folder.uri, recursiveFileLookup=True)
+        summary = written.agg(*self._aggregates()).first().asDict()
+        self._stage(write, [{**(details or {}), "batch_id": batch_id, **summary}])
+        return self._manifest(batch_id)
 
     def append_batches(self, rows: DataFrame) -> list[Manifest]:
-        """Append many batches, told apart by the column `batch_id`, in one write."""
-        sizes = dict(rows.groupBy("batch_id").count().take(MAX_BATCHES_AT_ONCE + 1))
-        if len(sizes) > MAX_BATCHES_AT_ONCE:
-            raise TooLarge(f"more than {MAX_BATCHES_AT_ONCE} batches in one submission")
-        fresh = {batch_id: size for batch_id, size in sizes.items() if not self.resume(batch_id)}
-        if fresh:
-            self._write_pending(rows, fresh)
-        return [self.resume(batch_id) for batch_id in sorted(sizes)]
-
-    def rewrite(self, rows: DataFrame, path: Path) -> None:
-        """Write a successor of this table to a new folder.
-
-        The successor appears whole or not at all, and knows which batches were taken already.
-        """
-        with Location(self.spark, path).drafted() as draft:
-            rows.write.partitionBy(*self.partition_by).parquet(draft.uri)
-            if (self.root / "_appends").exists():
-                (self.root / "_appends").copy_to(draft / "_appends")
-
-    def _pending(self, name: str) -> Location:
-        return self.root / "_pending" / name
-
-    def _finished(self, name: str) -> Location:
-        return self.root / "_appends" / name
-
-    def _write_pending(self, rows: DataFrame, sizes: Mapping[str, int]) -> None:
-        numbered = (
-            rows.withColumn("batch_no", F.array_position(F.lit(list(sizes)), F.col("batch_id")))
-            .where("batch_no > 0")
-            .drop("batch_id")
-        )
-        if not lies_grouped(numbered, ["batch_no"]):
-            numbered = numbered.hint("rebalance", "batch_no")
-        with self.root.temporary() as draft:
-            numbered.write.partitionBy("batch_no", *self.partition_by).parquet(draft.uri)
-            for number, (batch_id, size) in enumerate(sizes.items(), start=1):
-                batch = draft / f"batch_no={number}"
-                (batch / "_manifest.json").write_json({"batch_id": batch_id, "row_count": size})
-                batch.move_to(self._pending(folder_name(batch_id)))
-
-    def _move_in(self, name: str) -> None:
-        pending = self._pending(name)
-        with self._moving:
-            if not pending.exists():
-                return
-            # An empty file would be clutter in a partition, but gives a flat table its schema.
-            if (pending / "_manifest.json").read_json()["row_count"] or not self.partition_by:
-                _merge_folders(pending, self.root)
-            pending.move_to(self._finished(name))
+        """Append any number of batches, told apart by the column `batch_id`, many to a write."""
+        self.resume_all()
+        summaries = rows.groupBy("batch_id").agg(*self._aggregates())
+        manifests = []
+        for some in batched(summaries.toLocalIterator(), BATCHES_PER_WRITE):
+            earlier = {row.batch_id: self._manifest(row.batch_id) for row in some}
+            if fresh := [row.asDict() for row in some if not earlier[row.batch_id]]:
+                self._write_together(rows, fresh)
+            manifests += [*filter(None, earlier.values()), *fresh]
+        return sorted(manifests, key=lambda manifest: manifest["batch_id"])
+
+    def write_successor(self, rows: DataFrame, folder: Location) -> None:
+        """Write rows as a new table that knows which batches this one has taken already."""
+        rows.write.partitionBy(*self.partition_by).parquet(folder.uri)
+        if (self.root / "_appends").exists():
+            (self.root / "_appends").copy_to(folder / "_appends")
+
+    def _aggregates(self) -> list:
+        return [F.expr(aggregate).alias(name) for name, aggregate in self._summary.items()]
+
+    def _marked(self, state: str) -> set[str]:
+        names = self._writes.names() if self.root.is_folder() else ()
+        return {name.removesuffix(state) for name in names if name.endswith(state)}
+
+    def _batches_of(self, write: str) -> list[Manifest]:
+        return (self._writes / f"{write}{_STAGED}").read_json()
+
+    def _manifest_file(self, batch_id: str) -> Location:
+        return self.root / "_appends" / folder_name(batch_id) / "_manifest.json"
+
+    def _manifest(self, batch_id: str) -> Manifest | None:
+        file = self._manifest_file(batch_id)
+        return file.read_json() if file.exists() else None
+
+    def _write_together(self, rows: DataFrame, manifests: list[Manifest]) -> None:
+        chosen = rows.where(F.col("batch_id").isin([each["batch_id"] for each in manifests]))
+        if self.partition_by and not lies_grouped(chosen, self.partition_by):
+            chosen = chosen.hint("rebalance", *self.partition_by)
+        write, writer = _new_write(chosen.drop("batch_id"))
+        writer.partitionBy(*self.partition_by).parquet(str(self._writes / write))
+        self._stage(write, manifests)
+
+    def _stage(self, write: str, manifests: list[Manifest]) -> None:
+        (self._writes / f"{write}{_STAGED}").write_json(manifests)
+        self.resume_all()
+
+    def _move_in(self, write: str) -> None:
+        manifests = self._batches_of(write)
+        # An empty file would be clutter in a partition, but gives a flat table its schema.
+        if any(manifest["row_count"] for manifest in manifests) or not self.partition_by:
+            _merge_folders(self._writes / write, self.root)
+        for manifest in manifests:
+            if not (file := self._manifest_file(manifest["batch_id"])).exists():
+                file.write_json(manifest)
+        (self._writes / f"{write}{_DONE}").write_bytes(b"")
+
+
+def _new_write(rows: DataFrame) -> tuple[str, DataFrameWriter]:
+    write = uuid.uuid4().hex
+    return write, rows.write.option("mapreduce.output.basename", write)
 
 
 def _merge_folders(source: Location, target: Location) -> None:
-    """Move a folder's content into another, by whole subfolders where the target lacks them."""
-    for name in source.names():
-        destination = target / name
-        if destination.is_folder():
-            _merge_folders(source / name, destination)
-        elif destination.exists():
-            # Batches that were written together have files of the same name.
-            (source / name).move_to(target / f"{uuid.uuid4().hex}-{name}")
-        else:
-            (source / name).move_to(destination)
+    """Move a folder's content into another, many moves at once, and whole subfolders if it can."""
+
+    def move(path: str) -> list[str]:
+        if not (target / path).exists():
+            (source / path).move_to(target / path)
+        elif (target / path).is_folder():
+            return [f"{path}/{name}" for name in (source / path).names()]
+        return []
+
+    paths = source.names()
+    with ThreadPoolExecutor(_FILE_CALLS_AT_ONCE) as pool:
+        while paths:
+            each = pool.map if len(paths) > _FILE_CALLS_AT_ONCE else map
+            paths = list(chain.from_iterable(each(move, paths)))

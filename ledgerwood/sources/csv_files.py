@@ -1,20 +1,21 @@
 """Landing folders of customer files and id files.
 
-A landing folder holds plain CSV files, or files restored from a line table by `restore_files`.
-Either way each row tells its `file_name` and, as `landed_millis`, when that file landed.
+A landing folder holds plain CSV files, files restored from a line table by `restore_files`, or
+both. Each row tells its `file_name`, as `landed_millis` when that file landed, and as `file_part`
+which part of the file it is in.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from ledgerwood.functions.csv_text import DIALECT, is_data_line, text_schema
-from ledgerwood.functions.event_time import epoch_millis, from_epoch_millis
+from ledgerwood.functions.event_time import clock_millis, epoch_millis, from_epoch_millis
 from ledgerwood.operators.raw_lines import with_typed_numbers
 from ledgerwood.operators.running import SUM, with_running
-from ledgerwood.schema import ID_FILE_COLUMNS, RAW_COLUMNS
+from ledgerwood.schema import ID_FILE_COLUMNS, LANDING_ORDER, RAW_COLUMNS
 from ledgerwood.storage.location import Location, Path
 from ledgerwood.storage.tables import file_stream
 
@@ -35,7 +36,16 @@ _SUBFOLDER = """if(octet_length(file_name) <= 48, url_encode(file_name), '~' ||
     AS file"""
 _LONG_NAMES = "_long_names"
 # Spark reports a file's name as it stands in a URI, where a plus sign is no space.
-_FILE_NAME = "url_decode(replace({}, '+', '%2B')) AS file_name"
+_DECODED = "url_decode(replace({}, '+', '%2B'))"
+_FILE_NAME = f"{_DECODED.format('_metadata.file_name')} AS file_name"
+# The value of a folder level that a restored piece lies below, counted from the end of its path.
+_RESTORED = """if(startswith(substring_index(_metadata.file_path, '/', -3), 'landed_millis='),
+    substring_index(
+        substring_index(substring_index(_metadata.file_path, '/', -{}), '/', 1), '=', -1),
+    NULL)"""
+_FILE_PART = """struct(
+    length(_metadata.file_path), _metadata.file_path, _metadata.file_block_start) AS file_part"""
+_EMPTY_LEVEL = "__HIVE_DEFAULT_PARTITION__"
 
 
 def read_lines(spark: SparkSession, folder: Path) -> DataFrame:
@@ -47,7 +57,7 @@ def read_lines(spark: SparkSession, folder: Path) -> DataFrame:
     lines = spark.read.text(str(folder), recursiveFileLookup=True).select(
         F.monotonically_increasing_id().alias("line_id"),
         "_metadata.file_path",
-        "_metadata.file_name",
+        F.expr(_FILE_NAME),
         "_metadata.file_block_start",
         landed_at.alias("landed_at"),
         F.col("value").alias("line_text"),
@@ -60,9 +70,7 @@ def read_lines(spark: SparkSession, folder: Path) -> DataFrame:
         order=["line_id"],
         block=F.col("file_block_start"),
     )
-    return numbered.selectExpr(
-        "line_id", _FILE_NAME.format("file_name"), "int(line_no)", "landed_at", "line_text"
-    )
+    return numbered.selectExpr("line_id", "file_name", "int(line_no)", "landed_at", "line_text")
 
 
 def restore_files(lines: DataFrame, folder: Path, columns: Sequence[str]) -> None:
@@ -72,30 +80,29 @@ def restore_files(lines: DataFrame, folder: Path, columns: Sequence[str]) -> Non
     many tasks, as pieces that each begin with the header of the given columns.
     """
     landing = Location(lines.sparkSession, folder)
-    # The CSV reader would take a line of nothing but tabs or control characters for a blank one.
-    text = F.regexp_replace("line_text", r"\A([\x00-\x20]+)\z", '"$1"')
-    origin = ("file", "landed_millis")
-    (
-        lines.where(is_data_line())
-        .select(
-            F.expr(_SUBFOLDER),
-            epoch_millis(F.col("landed_at")).alias("landed_millis"),
-            F.expr(f"line_no DIV {_LINES_PER_PIECE} AS piece"),
-            "line_no",
-            text.alias(",".join(columns)),
-        )
-        .hint("rebalance", *origin, "piece")
-        .sortWithinPartitions(*origin, "line_no")
-        .drop("piece", "line_no")
-        .write.options(**_VERBATIM)
-        .partitionBy(*origin)
-        .csv(landing.uri, mode="append")
+    origin = ("file", "landed_millis", "piece")
+    pieces = lines.where(is_data_line()).select(
+        F.expr(_SUBFOLDER),
+        epoch_millis(F.col("landed_at")).alias("landed_millis"),
+        F.expr(f"lpad(line_no DIV {_LINES_PER_PIECE}, 5, '0') AS piece"),
+        "line_no",
+        _as_written(columns),
     )
+    in_order = pieces.repartition(*origin).sortWithinPartitions(*origin, "line_no").drop("line_no")
+    in_order.write.options(**_VERBATIM).partitionBy(*origin).csv(landing.uri, mode="append")
     if landing.holds("file=~*"):
         names = lines.selectExpr(_SUBFOLDER, "file_name AS long_name").where("file LIKE '~%'")
         names.distinct().write.parquet(str(landing / _LONG_NAMES), mode="append")
 
 
+def restore_as_one_file(lines: DataFrame, folder: Path, columns: Sequence[str]) -> None:
+    """Put all data lines of a line table into one landed file, in the order of their `line_id`."""
+    landed = clock_millis()
+    file = Location(lines.sparkSession, folder) / f"file=archive/landed_millis={landed}/piece=0"
+    in_order = lines.where(is_data_line()).orderBy("line_id").select(_as_written(columns))
+    in_order.write.options(**_VERBATIM).csv(file.uri)
+
+
 def read_customer_files(spark: SparkSession, folder: Path) -> DataFrame:
     """The raw columns of every data line, by position. Unreadable numbers are null."""
     return with_typed_numbers(_scan(spark.read, Location(spark, folder), RAW_COLUMNS))
@@ -122,7 +129,7 @@ class IdTable:
     def __init__(self, spark: SparkSession, name: str, folder: Path):
         self.spark = spark
         self.name = name
-        read_id_files(spark, folder).createOrReplaceTempView(name)
+        read_id_files(spark, folder).drop("file_part").createOrReplaceTempView(name)
 
     def read(self) -> DataFrame:
         """The rows of the files that are in the folder now."""
@@ -130,27 +137,31 @@ class IdTable:
         return self.spark.table(self.name)
 
 
+def _as_written(columns: Sequence[str]) -> Column:
+    # The CSV reader would take a line of nothing but tabs or control characters for a blank one.
+    text = F.regexp_replace("line_text", r"\A([\x00-\x20]+)\z", '"$1"')
+    return text.alias(",".join(columns))
+
+
 def _scan(
     reader: DataFrameReader | DataStreamReader, folder: Location, columns: Sequence[str]
 ) -> DataFrame:
-    reader = reader.options(header="true", **DIALECT)
-    if folder.holds("file=*"):
-        schema = f"{text_schema(columns)}, file string, landed_millis bigint"
-        named = _with_restored_names(reader.schema(schema).csv(folder.uri), folder)
-        return named.select(*columns, "file_name", "landed_millis")
-    rows = reader.schema(text_schema(columns)).option("recursiveFileLookup", True).csv(folder.uri)
-    return rows.selectExpr(
+    """One scan of all files below a folder. Each file's own path tells whether it was restored."""
+    reader = reader.options(header="true", recursiveFileLookup="true", **DIALECT)
+    scanned = reader.schema(text_schema(columns)).csv(folder.uri)
+    landed = f"bigint({_RESTORED.format(3)}), unix_millis(_metadata.file_modification_time)"
+    rows = scanned.selectExpr(
         *columns,
-        _FILE_NAME.format("_metadata.file_name"),
-        "unix_millis(_metadata.file_modification_time) AS landed_millis",
-    )
-
-
-def _with_restored_names(rows: DataFrame, folder: Location) -> DataFrame:
-    short_name = F.expr("coalesce(url_decode(file), '')")
-    if not (folder / _LONG_NAMES).exists():
-        return rows.withColumn("file_name", short_name)
-    long_names = folder.spark.read.parquet(f"{folder / _LONG_NAMES}/*.parquet").distinct()
-    return rows.join(long_names, "file", "left").withColumn(
-        "file_name", F.coalesce("long_name", short_name)
+        _FILE_NAME,
+        f"coalesce({landed}) AS landed_millis",
+        _FILE_PART,
+        # A folder level is escaped once as a level and once more as part of a URI.
+        f"{_DECODED.format(_DECODED.format(_RESTORED.format(4)))} AS file",
     )
+    names = [F.expr(f"if(file = '{_EMPTY_LEVEL}', '', url_decode(file))"), F.col("file_name")]
+    if folder.is_folder() and (folder / _LONG_NAMES).exists():
+        long_names = folder.spark.read.parquet(f"{folder / _LONG_NAMES}/*.parquet").distinct()
+        # There is at most one name per file, and a shuffle would disturb the order of the lines.
+        rows = rows.join(F.broadcast(long_names), "file", "left")
+        names.insert(0, F.col("long_name"))
+    return rows.withColumn("file_name", F.coalesce(*names)).select(*columns, *LANDING_ORDER)

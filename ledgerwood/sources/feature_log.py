@@ -1,6 +1,7 @@
 """The offline feature store: an append log of Parquet files in year/month/day/hour folders."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,9 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from ledgerwood.functions.event_time import folder_path, folder_values
+from ledgerwood.functions.names import quoted
+from ledgerwood.operators.records import RECEIPT_SCHEMA, receipt
 from ledgerwood.schema import FOLDER_COLUMNS, LOG_SCHEMA
+from ledgerwood.session import overridden
 from ledgerwood.sources.append_table import AppendTable, Manifest
-from ledgerwood.storage.location import Path
+from ledgerwood.storage.location import Location, Path
 from ledgerwood.storage.tables import lies_grouped, small_table, stream_table
 
 _LEVELS = ("year", "month", "day", "hour")
@@ -19,6 +23,8 @@ _COLUMN_OF_LEVEL = dict(zip(_LEVELS, FOLDER_COLUMNS, strict=True))
 
 # Beyond this many hours, picking folders saves little and the whole log is read.
 _MAX_PICKED_HOURS = 20_000
+_EVENT_TIMES = {"first_created_time": "min(created_time)", "last_created_time": "max(created_time)"}
+_REMOVED = "_removed/receipts"
 
 
 class FeatureLog:
@@ -29,7 +35,7 @@ class FeatureLog:
 
     def __init__(self, spark: SparkSession, path: Path):
         self.spark = spark
-        self._table = AppendTable(spark, path, _LEVELS)
+        self._table = AppendTable(spark, path, _LEVELS, _EVENT_TIMES)
         self.root = self._table.root
         self._base_link = self.root / "_base.json"
 
@@ -37,7 +43,7 @@ class FeatureLog:
     def existing(cls, spark: SparkSession, path: Path) -> "FeatureLog":
         """Open a log that must be there, so that a mistyped path doesn't pass for an empty log."""
         log = cls(spark, path)
-        if not log.root.exists():
+        if not log.root.require_finished().exists():
             raise FileNotFoundError(f"there is no feature log at {path}")
         return log
 
@@ -51,15 +57,15 @@ class FeatureLog:
             return self.root.exists()
         return self.root.holds("[!_.]*") and not self.is_foldered()
 
-    def read(self, schema: StructType = LOG_SCHEMA) -> DataFrame:
-        """All appends as one table.
+    def read(self, schema: StructType = LOG_SCHEMA, skip: Collection[str] = ()) -> DataFrame:
+        """All finished appends as one table, but for the writes to `skip`, which aren't opened.
 
         A column that an append lacks is null in its rows, and columns outside the schema are left
         out. Folder values keep their leading zeros. Rows that other writers stored without a
         `record_id` get one from their place in their file.
         """
         if self.is_foldered():
-            own = self._read_folders(schema, [self.root.uri])
+            own = self._read_folders(schema, [self.root.uri], skip)
         else:
             own = self._table.read(_with_texts(schema, FOLDER_COLUMNS))
         return self._with_base(own, lambda base: base.read(schema))
@@ -71,16 +77,36 @@ class FeatureLog:
         own = _as_columns(stream_table(self.spark, self.root, _with_texts(LOG_SCHEMA, _LEVELS)))
         return self._with_base(own, FeatureLog.stream)
 
-    def full_schema(self) -> StructType:
-        """The declared columns, then those that some append has beyond them. Reads all footers."""
-        fields = {field.name: field for field in LOG_SCHEMA}
-        stored = list(self._table.read().schema) if self.is_foldered() or self.is_export() else []
-        if base := self._base():
-            stored += base.full_schema()
-        for field in stored:
-            if field.name.lower() not in (*LOG_SCHEMA.names, *_LEVELS):
-                fields.setdefault(field.name, field)
-        return StructType(list(fields.values()))
+    def finished_writes(self) -> set[str]:
+        """The ids of the writes that `read` shows, for a job that skips them the next time."""
+        return self._table.finished_writes()
+
+    @contextmanager
+    def everything(self) -> Iterator[DataFrame]:
+        """A block with all that a rewrite must carry over: stopped appends and undeclared columns.
+
+        Names are told apart by case inside it, as the columns of 'Süd' and 'SÜd' are different.
+        """
+        self.resume_all()
+        with overridden(self.spark, {"spark.sql.caseSensitive": "true"}):
+            rows = self.read(self._full_schema())
+            for name in rows.columns:
+                if name != name.lower() and name.lower() in LOG_SCHEMA.names:
+                    rows = rows.withColumn(name.lower(), F.coalesce(quoted(name), name.lower()))
+                    rows = rows.drop(name)
+            yield rows
+
+    def read_until(self, cutoff: str) -> DataFrame:
+        """At least the rows created up to an event time, however they are filed.
+
+        Appends whose manifests show only later event times aren't opened.
+        """
+        later = [
+            write
+            for write, batches in self._table.manifests().items()
+            if all((batch["first_created_time"] or "") > cutoff for batch in batches)
+        ]
+        return self.read(skip=later)
 
     def read_through(self, cutoff: str) -> DataFrame:
         """The hour folders up to that of an event time. Later folders aren't opened.
@@ -106,6 +132,15 @@ class FeatureLog:
         wanted = F.split(F.lit(",".join("/".join(hour) for hour in hours)), ",")
         return self._read_folders(rows.schema, paths).where(F.array_contains(wanted, folder_path()))
 
+    def unseen(self, rows: DataFrame) -> DataFrame:
+        """The rows whose record the log neither holds nor held before a purge or a compaction."""
+        seen = self.read_beside(rows).select(*receipt())
+        if (removed := self._removed()) is not None:
+            first, last = rows.agg(F.min("created_time"), F.max("created_time")).first()
+            seen = seen.unionByName(removed.where(F.col("created_time").between(first, last)))
+        digest = receipt()[-1]
+        return rows.select("*", digest).join(seen, "digest", "left_anti").drop("digest")
+
     def last_write_time(self) -> int | None:
         """The greatest write time in the log; None if it is empty."""
         return self.read().agg(F.max("write_time")).first()[0]
@@ -148,14 +183,26 @@ class FeatureLog:
         """Complete every append that was stopped halfway."""
         self._table.resume_all()
 
-    def rewrite(self, rows: DataFrame, path: Path, *, shuffled: bool = False) -> "FeatureLog":
+    def rewrite(
+        self,
+        rows: DataFrame,
+        path: Path,
+        left_out: DataFrame | None = None,
+        *,
+        shuffled: bool = False,
+    ) -> "FeatureLog":
         """Write these rows as the successor of this log. This log stays as it is.
 
-        Rows are regrouped by folder only if they don't lie so already, as those read from a log
-        do. `shuffled` saves looking.
+        The successor keeps a receipt, without customer data, of each record in `left_out`, so that
+        sending it again doesn't bring it back. Rows are regrouped by folder only if they don't lie
+        so already, as those read from a log do. `shuffled` saves looking.
         """
         regroup = shuffled or not lies_grouped(rows, FOLDER_COLUMNS)
-        self._table.rewrite(_filed(rows, regroup=regroup), path)
+        with Location(self.spark, path).drafted() as draft:
+            self._table.write_successor(_filed(rows, regroup=regroup), draft)
+            for receipts in (self._removed(), left_out and left_out.select(*receipt())):
+                if receipts is not None:
+                    receipts.write.parquet(str(draft / _REMOVED), mode="append")
         return FeatureLog(self.spark, path)
 
     def branch(self, path: Path) -> "FeatureLog":
@@ -169,6 +216,22 @@ class FeatureLog:
         branch._base_link.write_json({"path": self.root.absolute().uri})
         return branch
 
+    def _full_schema(self) -> StructType:
+        """The declared columns, then those that some append has beyond them. Reads all footers."""
+        fields = {field.name: field for field in LOG_SCHEMA}
+        stored = list(self._table.read().schema) if self.is_foldered() or self.is_export() else []
+        if base := self._base():
+            stored += base._full_schema()
+        for field in stored:
+            if field.name not in _LEVELS:
+                fields.setdefault(field.name, field)
+        return StructType(list(fields.values()))
+
+    def _removed(self) -> DataFrame | None:
+        if self.root.is_folder() and (self.root / _REMOVED).exists():
+            return self.spark.read.schema(RECEIPT_SCHEMA).parquet(str(self.root / _REMOVED))
+        return (base := self._base()) and base._removed()
+
     def _base(self) -> "FeatureLog | None":
         if not (self.root.is_folder() and self._base_link.exists()):
             return None
@@ -183,9 +246,12 @@ class FeatureLog:
             raise ValueError(f"{self.root} is a flat export: refile or branch it before appending")
         return self._table
 
-    def _read_folders(self, schema: StructType, paths: list[str]) -> DataFrame:
+    def _read_folders(
+        self, schema: StructType, paths: list[str], skip: Collection[str] = ()
+    ) -> DataFrame:
         reader = self.spark.read.schema(_with_texts(schema, _LEVELS))
-        return _as_columns(reader.option("basePath", self.root.uri).parquet(*paths))
+        reader = reader.option("basePath", self.root.uri)
+        return _as_columns(self._table.scan(lambda: reader.parquet(*paths), skip))
 
 
 def _folder(*values: str) -> str:

@@ -22,10 +22,11 @@ _MAX_STEPS = 500
 class KeyedTable:
     """Of all rows ever given for a key, the table holds the greatest in the `order` columns.
 
-    So giving rows again, or out of order, changes nothing. Every step is a numbered folder that
-    is renamed into place. An upsert writes only its own rows, and reads merge them with the last
-    full folder. A new full folder is written once there are `compact_after` upserts that add up to
-    half its size, so rewriting stays in proportion to the changes. It takes one writer at a time.
+    So giving rows again, or out of order, changes nothing. Every step is a numbered folder, which
+    counts once its `_step.json` is written. An upsert writes only its own rows, and reads merge
+    them with the last full folder. A new full folder is written once there are `compact_after`
+    upserts that add up to half its size, so rewriting stays in proportion to the changes. It takes
+    one writer at a time.
     """
 
     def __init__(
@@ -83,6 +84,10 @@ class KeyedTable:
         """Make rows with distinct keys the whole table. They may be derived from the table."""
         self._write_step(rows, _FULL, None)
 
+    def last_step(self) -> int:
+        """The number of the newest step, which only ever grows; 0 for an empty table."""
+        return max((_number(step.name) for step in self._steps()), default=0)
+
     def notes(self) -> list[Notes]:
         """The notes of all steps that have some, oldest first."""
         kept = ((step / "_step.json").read_json()["notes"] for step in self._steps())
@@ -94,19 +99,23 @@ class KeyedTable:
         return [step.uri for step in steps[: _last_full(steps)]]
 
     def _steps(self) -> list[Location]:
-        return [self.root / name for name in self.root.names() if name.endswith((_FULL, _CHANGES))]
+        return [self.root / name for name in self.root.folders_with("_step.json")]
 
     def _live_steps(self) -> list[Location]:
         steps = self._steps()
         return steps[_last_full(steps) :]
 
     def _write_step(self, rows: DataFrame, kind: str, describe: Describe | None) -> None:
-        steps = self._steps()
-        number = int(steps[-1].name.partition("-")[0]) + 1 if steps else 1
-        with (self.root / f"{number:010d}-{kind}").drafted() as draft:
-            rows.write.parquet(draft.uri)
-            notes = describe and describe(self.spark.read.schema(rows.schema).parquet(draft.uri))
-            (draft / "_step.json").write_json({"schema": rows.schema.jsonValue(), "notes": notes})
+        # A step that was stopped keeps its folder and its number.
+        number = 1 + max(map(_number, self.root.names()), default=0)
+        step = self.root / f"{number:010d}-{kind}"
+        rows.write.parquet(step.uri)
+        notes = describe and describe(self.spark.read.schema(rows.schema).parquet(step.uri))
+        (step / "_step.json").write_json({"schema": rows.schema.jsonValue(), "notes": notes})
+
+
+def _number(step_name: str) -> int:
+    return int(step_name.partition("-")[0])
 
 
 def _last_full(steps: Sequence[Location]) -> int:

@@ -10,6 +10,8 @@ from ledgerwood.storage.location import Path
 # Where a record came from. At equal write times the origin that sorts last wins.
 FROM_LOG = "log"
 FROM_STAGING = "staged"
+# Up to this many ids are handed to Parquet as a filter.
+_MAX_PUSHED_IDS = 1000
 
 
 class OnlineTable:
@@ -39,3 +41,13 @@ class OnlineTable:
     def live(self) -> DataFrame:
         """One row per customer who isn't deleted."""
         return self.read().where(~F.col("is_deleted")).drop("is_deleted")
+
+    def live_for(self, requests: DataFrame) -> DataFrame:
+        """At least the live rows of the requested customers.
+
+        The files are sorted by customer, so a few ids cost only the pages that hold them.
+        """
+        ids = requests.select("customer_id").dropna().take(_MAX_PUSHED_IDS + 1)
+        if len(ids) > _MAX_PUSHED_IDS:
+            return self.live()
+        return self.live().where(F.col("customer_id").isin([row.customer_id for row in ids]))

@@ -1,14 +1,19 @@
 """The model registry: numbered versions of each model name, their aliases and their trees."""
 
+import uuid
+from collections.abc import Mapping
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwood.errors import ModelNotFound
+from ledgerwood.errors import BrokenModel, ModelNotFound
 from ledgerwood.functions.addresses import canonical_address, version_addresses
 from ledgerwood.functions.entries import ENTRIES_TYPE
+from ledgerwood.operators.python_models import PythonModel
 from ledgerwood.operators.registry import SIGNATURE_TYPE, with_alias
+from ledgerwood.operators.scoring import Predictor
 from ledgerwood.operators.trees import Forest
 from ledgerwood.sources.keyed_table import KeyedTable
 from ledgerwood.sources.saved_model import SavedModel
@@ -53,10 +58,11 @@ class ModelRegistry:
 
     def __init__(self, spark: SparkSession, path: Path):
         self.spark = spark
+        self.root = Location(spark, path)
         self._imported_versions = Location(spark, table_path(path, "model_versions"))
         self._imported_nodes = Location(spark, table_path(path, "forest_nodes"))
         self._revisions = KeyedTable(
-            spark, Location(spark, path) / "revisions", key=["model_id"], order=["registered_at"]
+            spark, self.root / "revisions", key=["model_id"], order=["registered_at"]
         )
 
     def versions(self) -> DataFrame:
@@ -77,6 +83,28 @@ class ModelRegistry:
         self.revise(with_alias(self.versions(), model_name, alias, version))
         return target
 
+    def register_python_model(
+        self, model_name: str, model: PythonModel, inputs: Mapping[str, str]
+    ) -> ModelVersion:
+        """Save a model that was made elsewhere as the name's next version. No alias moves."""
+        saved = SavedModel(self.spark, self.root / "models" / uuid.uuid4().hex)
+        saved.save_python_model(model, inputs)
+        versions = self.versions()
+        own_version = F.when(F.col("model_name") == model_name, F.col("model_version"))
+        last_id, last_version = versions.agg(F.max("model_id"), F.max(own_version)).first()
+        row = {
+            "model_id": (last_id or 0) + 1,
+            "model_name": model_name,
+            "model_version": (last_version or 0) + 1,
+            "registered_at": datetime.now(UTC).replace(tzinfo=None),
+            "aliases": [],
+            "tags": [],
+            "signature": saved.signature(),
+            "artifact_uri": saved.folder.absolute().uri,
+        }
+        self.revise(versions.unionByName(small_table(self.spark, VERSION_SCHEMA, [row])))
+        return self.resolve(f"models:/{model_name}/{row['model_version']}")
+
     def resolve(self, address: str) -> ModelVersion:
         """The version that models:/NAME/NUMBER, models:/NAME@ALIAS or runs:/ID/model names."""
         model = self.find(address)
@@ -104,15 +132,22 @@ class ModelRegistry:
             row.registered_by,
         )
 
-    def forest(self, model: ModelVersion) -> Forest:
-        """A version's trees, ready to score."""
+    def predictor(self, model: ModelVersion) -> Predictor:
+        """A version of any kind, ready to score. Raises `BrokenModel` if it isn't stored whole."""
         if model.artifact_uri is not None:
-            return SavedModel(self.spark, model.artifact_uri).forest()
+            return SavedModel(self.spark, model.artifact_uri).predictor()
         if not self._imported_nodes.exists():
-            raise ModelNotFound(f"{model.address} has neither a model folder nor stored trees")
+            raise BrokenModel(f"{model.address} has neither a model folder nor stored trees")
         nodes = self.spark.read.schema(NODE_SCHEMA).parquet(self._imported_nodes.uri)
         return Forest.of_nodes(nodes.where(F.col("model_id") == model.model_id))
 
+    def forest(self, model: ModelVersion) -> Forest:
+        """`predictor` for work that needs scores, which only a forest gives."""
+        predictor = self.predictor(model)
+        if not isinstance(predictor, Forest):
+            raise ValueError(f"{model.address} is no forest, and gives no scores")
+        return predictor
+
     def copy_to(self, path: Path) -> "ModelRegistry":
         """A registry in another folder with the same versions, to be changed in place of this."""
         copy = ModelRegistry(self.spark, path)

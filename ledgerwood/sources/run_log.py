@@ -1,6 +1,8 @@
 """The run log: what each step of each run did, what it read, and how it ended."""
 
+import hashlib
 import logging
+import os.path
 import time
 import uuid
 from collections.abc import Iterator, Sequence
@@ -12,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwood.functions.entries import ENTRIES_TYPE
 from ledgerwood.lifecycle import DEFAULT_RUN_ID, Status
-from ledgerwood.storage.location import Location, Path, folder_name
+from ledgerwood.storage.location import Location, Path, folder_name, java_texts
 from ledgerwood.storage.tables import small_table
 
 EVENT_SCHEMA = (
@@ -40,6 +42,18 @@ def read_run_events(spark: SparkSession, run_log: Path) -> DataFrame:
     return spark.read.schema(EVENT_SCHEMA).option("recursiveFileLookup", True).json(str(run_log))
 
 
+def inputs_read(*tables: DataFrame) -> Metadata:
+    """Where some tables lie, and a `data_version` that changes when they gain or lose a file."""
+    listed = (sorted(java_texts(table.sparkSession, table._jdf.inputFiles())) for table in tables)
+    files = [names for names in listed if names]
+    places = (
+        names[0] if len(names) == 1 else os.path.commonprefix(names).rpartition("/")[0]
+        for names in files
+    )
+    version = hashlib.sha256(repr(files).encode()).hexdigest()[:16]
+    return {"input_files": ",".join(places), "data_version": version} if files else {}
+
+
 class Run:
     """One run's part of the run log. Every event is a file of its own, so runs never collide."""
 
@@ -47,6 +61,7 @@ class Run:
         self.id = DEFAULT_RUN_ID if run_id is None else run_id
         self._spark = spark
         self._events = self.folder_in(run_log)
+        self._served = Location(spark, run_log) / "_served"
 
     def folder_in(self, root: Path) -> Location:
         """This run's own folder below a root. No run id can lead out of the root."""
@@ -62,9 +77,19 @@ class Run:
         event = (self._events / successes[-1]).read_json()
         return {entry["entry_key"]: entry["entry_value"] for entry in event["metadata"]}
 
+    def last_to_serve(self, step: str, location: Path) -> list[Upstream]:
+        """The result, of any run, in which a step last served a location; none if it never did."""
+        notes = self._notes_on(step, location)
+        return [(step, (notes / name).read_json()) for name in notes.names()[-1:]]
+
     @contextmanager
-    def step(self, step: str, upstream: Sequence[Upstream] = ()) -> Iterator[Metadata]:
-        """Record the start and the end of a block, with the metadata that the block fills in."""
+    def step(
+        self, step: str, upstream: Sequence[Upstream] = (), serves: Sequence[Path] = ()
+    ) -> Iterator[Metadata]:
+        """Record the start and the end of a block, with the metadata that the block fills in.
+
+        A later step that reads one of the locations this one `serves` can find it as its upstream.
+        """
         metadata: Metadata = {"job_id": self._spark.sparkContext.applicationId}
         self._record(step, Status.RUNNING)
         try:
@@ -75,6 +100,8 @@ class Run:
         except Exception as error:
             self._record(step, Status.FAILED, reason=f"{type(error).__name__}: {error}")
             raise
+        for location in serves:
+            (self._notes_on(step, location) / f"{time.time_ns()}.json").write_json(self.id)
         sources = [(source, self.id) if isinstance(source, str) else source for source in upstream]
         self._record(
             step,
@@ -83,11 +110,18 @@ class Run:
             upstream=[{"asset": asset, "run_id": run_id} for asset, run_id in sources],
         )
 
-    def record_input(self, step: str, location: Path) -> None:
-        """Record, once, where raw data comes from, so that lineage can be traced back to it."""
+    def record_input(
+        self, step: str, location: Path, rows: DataFrame, count: int | None = None
+    ) -> None:
+        """Record, once, where raw rows come from, so that lineage can be traced back to them."""
         if self.result(step) is None:
             with self.step(step) as metadata:
-                metadata["raw_data"] = str(location)
+                row_count = rows.count() if count is None else count
+                metadata.update(inputs_read(rows), raw_data=str(location), row_count=row_count)
+
+    def _notes_on(self, step: str, location: Path) -> Location:
+        place = Location(self._spark, location).absolute().uri
+        return self._served / folder_name(step) / hashlib.sha256(place.encode()).hexdigest()
 
     def _record(self, step: str, status: Status, **fields: Any) -> None:
         event_id = time.time_ns()

@@ -1,20 +1,28 @@
 """A trained model on disk, with all that a later session needs to use and to evaluate it."""
 
+import pickle
 import time
 from collections.abc import Mapping
+from dataclasses import dataclass
 from datetime import UTC, datetime
 from typing import Any
 
+from pyspark import cloudpickle
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerwood.errors import BrokenModel, TooLarge
 from ledgerwood.functions.event_time import from_epoch_millis
 from ledgerwood.functions.names import quoted
 from ledgerwood.operators.forest import FittedForest
+from ledgerwood.operators.python_models import LoadedPythonModel, PythonModel
 from ledgerwood.operators.trees import Forest
 from ledgerwood.storage.location import Location, Path
+from ledgerwood.storage.shipping import ship_library
 
+# Every executor holds a Python model whole.
+MAX_PYTHON_MODEL_BYTES = 256 << 20
 METRIC_SCHEMA = (
     "metric_id bigint, training_run_id string, metric string, metric_value double, "
     "logged_at timestamp_ntz"
@@ -25,12 +33,23 @@ _SAVED_NODES = """treeID int, nodeData struct<
     split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>>>"""
 
 
+@dataclass(frozen=True)
+class _Pickled:
+    """Arrives as the pickled object wherever it is sent, so only executors need its classes."""
+
+    content: bytes
+
+    def __reduce__(self):
+        return pickle.loads, (self.content,)
+
+
 class SavedModel:
     """A model folder.
 
     `model/` is the Spark ML forest, `signature.json` its inputs and output, and
     `input_example.json` one input row. A training job adds `predictions/`, `metrics.json` and
-    `receipt.json`.
+    `receipt.json`. A Python model has `model.pickle` and its signature instead. Loading that runs
+    its code, so only those you trust should be able to write model folders.
     """
 
     def __init__(self, spark: SparkSession, folder: Path):
@@ -47,6 +66,28 @@ class SavedModel:
         (self.folder / "signature.json").write_json({"inputs": signature, "output": "double"})
         (self.folder / "input_example.json").write_json(inputs.first().asDict())
 
+    def save_python_model(self, model: PythonModel, inputs: Mapping[str, str]) -> None:
+        """Save any object with a `predict` method, and the names and types of its inputs."""
+        signature = [{"feature": name, "data_type": kind} for name, kind in inputs.items()]
+        with self.folder.drafted() as draft:
+            (draft / "model.pickle").write_bytes(cloudpickle.dumps(model))
+            (draft / "signature.json").write_json({"inputs": signature, "output": "double"})
+
+    def predictor(self) -> Forest | LoadedPythonModel:
+        """The model of either kind, ready to score."""
+        if self.folder.is_unfinished() or not (self.folder / "signature.json").exists():
+            raise BrokenModel(f"the model in {self.folder} is missing or unfinished")
+        if (self.folder / "model" / "data").exists():
+            return self.forest()
+        pickled = self.folder / "model.pickle"
+        if not pickled.exists():
+            raise BrokenModel(f"{self.folder} holds a signature but no model")
+        if pickled.size() > MAX_PYTHON_MODEL_BYTES:
+            raise TooLarge(f"a Python model may have {MAX_PYTHON_MODEL_BYTES} bytes at most")
+        ship_library(self.spark)
+        sent = self.spark.sparkContext.broadcast(_Pickled(pickled.read_bytes()))
+        return LoadedPythonModel(tuple(entry["feature"] for entry in self.signature()), sent)
+
     def signature(self) -> list[dict[str, str]]:
         """Each input's `feature` and `data_type`, in training order."""
         return (self.folder / "signature.json").read_json()["inputs"]

@@ -3,6 +3,7 @@
 import hashlib
 import json
 import re
+import time
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
@@ -14,6 +15,7 @@ from urllib.parse import quote
 from pyspark.sql import SparkSession
 
 _LONGEST_NAME = 160
+_FINISHED = "_FINISHED"
 
 
 def folder_name(text: str) -> str:
@@ -24,6 +26,12 @@ def folder_name(text: str) -> str:
     return name
 
 
+def java_texts(spark: SparkSession, array) -> list[str]:
+    """The items of a Java array as texts, fetched in one piece instead of one call each."""
+    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(array).mkString("\0")
+    return joined.split("\0") if joined else []
+
+
 class Location:
     """A path with the few operations that Spark's readers and writers don't offer."""
 
@@ -80,9 +88,18 @@ class Location:
         """The sorted names in this folder, without those that Spark treats as hidden."""
         if not self.exists():
             return []
-        names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
+        names = (path.rpartition("/")[2] for path in self._paths(self._fs.listStatus(self._path)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def folders_with(self, file_name: str) -> list[str]:
+        """The sorted names of the subfolders that hold a file of this name."""
+        found = self._fs.globStatus((self / "*" / file_name)._path)
+        return sorted(path.split("/")[-2] for path in self._paths(found)) if found else []
+
+    def _paths(self, statuses) -> list[str]:
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        return java_texts(self.spark, paths)
+
     def size(self) -> int:
         """The bytes of all files at or below this path."""
         return self._fs.getContentSummary(self._path).getLength()
@@ -126,14 +143,49 @@ class Location:
         """Write a small new JSON file on one line. It appears whole or not at all."""
         self.write_bytes(json.dumps(content).encode())
 
+    def is_unfinished(self) -> bool:
+        """Whether a folder was being moved here or away, and that move didn't come to its end."""
+        return self._claim.exists() and self.is_folder() and not (self / _FINISHED).exists()
+
+    def require_finished(self) -> "Location":
+        """This location, unless it holds only a part of a folder."""
+        if self.is_unfinished():
+            raise FileNotFoundError(f"{self} is unfinished: run the job that writes it again")
+        return self
+
+    def take_in(self, folder: "Location") -> None:
+        """Move a complete folder here.
+
+        An object store moves it file by file. So the place is claimed first, and marked as
+        finished last, which lets `is_unfinished` tell a part from the whole.
+        """
+        if not self._claim.exists():
+            self._claim.write_bytes(b"")
+        folder.move_to(self)
+        if not (self / _FINISHED).exists():
+            (self / _FINISHED).write_bytes(b"")
+
+    def set_aside(self) -> None:
+        """Move this folder to `_superseded` beside it, where no reader looks."""
+        aside = self.parent / "_superseded" / str(time.time_ns())
+        if (self / _FINISHED).exists():
+            (self / _FINISHED).move_to(aside / _FINISHED)
+        self.move_to(aside / self.name)
+
+    @cached_property
+    def _claim(self) -> "Location":
+        return self.parent / "_claims" / self.name
+
     @contextmanager
     def drafted(self) -> Iterator["Location"]:
         """Give a path in a hidden folder to write to, and move it here if the block ends well."""
+        if self.is_unfinished():
+            self.set_aside()
         if self.exists():
             raise FileExistsError(self.uri)
         with self.parent.temporary() as hidden:
             yield hidden / "draft"
-            (hidden / "draft").move_to(self)
+            self.take_in(hidden / "draft")
 
     @contextmanager
     def temporary(self) -> Iterator["Location"]:

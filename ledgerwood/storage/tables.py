@@ -1,6 +1,5 @@
 """Plain Parquet tables."""
 
-import time
 from collections.abc import Mapping, Sequence
 from typing import Any
 
@@ -29,7 +28,7 @@ def read_table(spark: SparkSession, data_dir: Path, name: str) -> DataFrame:
 
 def read_dataset(spark: SparkSession, path: Path) -> DataFrame:
     """Read a Parquet file or folder, with names like Customer_ID turned into customer_id."""
-    rows = spark.read.parquet(str(path))
+    rows = spark.read.parquet(Location(spark, path).require_finished().uri)
     names = [plain_name(name) for name in rows.columns]
     return rows if names == rows.columns else rows.toDF(*names)
 
@@ -61,12 +60,6 @@ def small_table(
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)
 
 
-def count_stored(spark: SparkSession, path: Path) -> int:
-    """The number of rows in the Parquet files below a folder. Only their footers are read."""
-    reader = spark.read.schema(StructType()).option("recursiveFileLookup", True)
-    return reader.parquet(str(path)).count()
-
-
 def lies_grouped(rows: DataFrame, columns: Sequence[str]) -> bool:
     """Whether rows can be written to folders by these columns without a shuffle.
 
@@ -89,7 +82,7 @@ def publish(rows: DataFrame, path: Path, partition_by: Sequence[str] = ()) -> Da
     It supersedes a dataset that an earlier attempt left there. Any other folder is refused.
     """
     target = Location(rows.sparkSession, path)
-    if not (target / "_SUCCESS").exists() and target.names():
+    if not (target / "_SUCCESS").exists() and target.names() and not target.is_unfinished():
         raise FileExistsError(f"{target} is taken, and not by a finished dataset")
     with target.parent.temporary() as draft:
         rows.write.partitionBy(*partition_by).parquet(draft.uri)
@@ -104,5 +97,5 @@ def supersede(target: Location, finished: Location) -> None:
     failed attempt nor a mistyped path costs any data.
     """
     if target.exists():
-        target.move_to(target.parent / "_superseded" / str(time.time_ns()) / target.name)
-    finished.move_to(target)
+        target.set_aside()
+    target.take_in(finished)

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerwood.lifecycle import CHAMPION_ADDRESS
-from ledgerwood.operators.scoring import score_requests
-from ledgerwood.operators.trees import Forest
+from ledgerwood.operators.scoring import Predictor, score_requests
 from ledgerwood.plans.flows import Stores, run_inference_flow
 from ledgerwood.sources.append_table import AppendTable
 from ledgerwood.sources.csv_files import stream_id_files
@@ -18,20 +17,20 @@ from ledgerwood.streaming.batches import start_batches
 
 
 class _ServedModel:
-    """The model that an address names at the moment. Its trees are loaded only when it changes."""
+    """The model that an address names at the moment. It is loaded only when it changes."""
 
     def __init__(self, registry: ModelRegistry, address: str):
         self._registry = registry
         self._address = address
         self._model = registry.resolve(address)
-        self._forest = registry.forest(self._model)
+        self._predictor = registry.predictor(self._model)
 
-    def current(self) -> tuple[ModelVersion, Forest]:
+    def current(self) -> tuple[ModelVersion, Predictor]:
         model = self._registry.resolve(self._address)
         if model.model_id != self._model.model_id:
-            self._forest.arrays.unpersist()
-            self._model, self._forest = model, self._registry.forest(model)
-        return self._model, self._forest
+            self._predictor.release()
+            self._model, self._predictor = model, self._registry.predictor(model)
+        return self._model, self._predictor
 
 
 def score_request_stream(
@@ -54,9 +53,9 @@ def score_request_stream(
     output = AppendTable(spark, output_path)
 
     def score(batch: DataFrame, batch_id: str) -> None:
-        model, forest = served.current()
+        model, predictor = served.current()
         with cached(batch):
-            scored = score_requests(batch, online.live(), forest)
+            scored = score_requests(batch, online.live_for(batch), predictor)
             rows = scored.withColumn("model_version", F.lit(model.version).cast("bigint"))
             output.append(rows, batch_id, {"model_uri": model.address})
 

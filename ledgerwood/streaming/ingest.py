@@ -23,9 +23,6 @@ from ledgerwood.storage.location import Path
 from ledgerwood.storage.scratch import cached
 from ledgerwood.streaming.batches import start_batches
 
-# Ids of staged records are their sender's own, so a stored record is a copy only if all agree.
-_SAME_RECORD = ["record_id", "customer_id", "created_time"]
-
 
 def ingest_files(
     spark: SparkSession,
@@ -44,11 +41,11 @@ def ingest_files(
 
     def append(batch: DataFrame, batch_id: str) -> None:
         run = Run(spark, run_log, batch_id)
-        run.record_input(Step.RAW_CUSTOMERS, raw_folder)
         with run.step(Step.FEATURES, upstream=[Step.RAW_CUSTOMERS]) as metadata:
             records = as_new_records(batch, F.col("landed_millis")).drop("landed_millis")
             details = {"landed_by": clock_text(clock_millis())}
             manifest = log.append(records, batch_id, details, regroup=False)
+            run.record_input(Step.RAW_CUSTOMERS, raw_folder, batch, manifest["row_count"])
             metadata.update(
                 output_path=str(log_path),
                 run_id=batch_id,
@@ -70,18 +67,21 @@ def ingest_record_stream(
 
     A copy may come any time later, so no watermark could bound the ids to remember. The log itself
     is the memory instead: a copy has the event time of its original, and is looked for only in
-    that hour's folder. The stream holds no state.
+    that hour's folder and among the receipts of purged records. The stream holds no state.
     """
 
     def store(batch: DataFrame, batch_id: str) -> None:
         log = FeatureLog(batch.sparkSession, log_path)
         failures = AppendTable(batch.sparkSession, failed_path)
         with cached(first_arrivals(batch)) as arrived:
-            accepted = accepted_log_rows(arrived)
-            stored_before = log.read_beside(accepted)
-            log.append(accepted.join(stored_before, _SAME_RECORD, "left_anti"), batch_id)
+            log.resume_all()
+            log.append(log.unseen(accepted_log_rows(arrived)), batch_id)
+            failures.resume_all()
             failed = arrived.dropna(subset="reason")
-            failed_before = failures.read("record_id bigint")
+            # Parquet skips the earlier failures whose ids lie outside this batch's range.
+            lowest, highest = failed.agg(F.min("record_id"), F.max("record_id")).first()
+            in_range = F.col("record_id").between(lowest, highest)
+            failed_before = failures.read("record_id bigint").where(in_range)
             failures.append(failed.join(failed_before, "record_id", "left_anti"), batch_id)
 
     return start_batches(with_failure_reason(records), store, checkpoint, every)

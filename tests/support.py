@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from ledgerwood.session import HOT_KEY_ROWS, KEY_FILTER_WORDS
+from ledgerwood.storage.location import Location
 
 # Makes small tables take the ways of huge ones: hot keys, full key filters and shuffled joins.
 AS_IF_HUGE = {
@@ -99,6 +100,27 @@ def stopped_at(owner: object, name: str, call: int = 1, *, after: bool = False)
         yield
 
 
+@contextmanager
+def on_object_store(stop_after: int) -> Iterator[None]:
+    """Expect a block to fail, because folders move file by file and only so many files do."""
+    real, moved = Location.move_to, count()
+
+    def file_by_file(source: Location, target: Location) -> None:
+        if source.is_folder():
+            path = Path(source.uri.removeprefix("file:"))
+            for name in sorted(child.name for child in path.glob("[!.]*")):
+                file_by_file(source / name, target / name)
+            path.rmdir()
+        elif next(moved) < stop_after:
+            real(source, target)
+        else:
+            raise RuntimeError("stopped on purpose")
+
+    with patch.object(Location, "move_to", file_by_file):
+        with pytest.raises(RuntimeError, match="stopped on purpose"):
+            yield
+
+
 def _same(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-10, abs_tol=1e-12)

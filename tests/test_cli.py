@@ -1,11 +1,14 @@
 import json
+import pickle
 from datetime import date, datetime
 
 import pytest
 
 from ledgerwood.cli import main
 from ledgerwood.lifecycle import CHAMPION_ADDRESS
+from ledgerwood.operators.python_models import Scorecard
 from ledgerwood.sources.feature_log import FeatureLog
+from ledgerwood.streaming.monitors import LiveAccuracy
 from tests.builders import (
     DELIVERIES,
     HEADER,
@@ -16,7 +19,9 @@ from tests.builders import (
     STAGED,
     customer_line,
     learnable_lines,
+    record,
     staged,
+    stored_log,
     stump_registry,
     version,
     write_lines,
@@ -51,23 +56,69 @@ def test_a_wrong_path_is_reported_in_one_line(spark, tmp_path, capsys, line):
     assert f"{tmp_path}/none" in capsys.readouterr().err.splitlines()[-1]
 
 
-def test_the_jobs_chain_up_one_by_one(spark, tmp_path, command):
+def test_separate_runs_chain_up_and_leave_their_lineage(spark, tmp_path, command):
     write_lines(tmp_path / "raw" / "a.csv", HEADER, *learnable_lines(50), "short,1")
-    write_lines(tmp_path / "ids" / "a.csv", "Customer_ID", "c1", "c2")
+    write_lines(tmp_path / "ids" / "a.csv", "Customer_ID", "c1", "c2", "stranger")
     run = "--run-log @/runs --run-id r"
 
     assert command("check-files --raw @/raw --output @/checked")["quarantined_lines"] == 1
-    assert command(f"features --raw @/raw --log @/log --encoding declared {run}")["row_count"] == 51
-    command("snapshot --log @/log --output @/sets --run-log @/runs --trust-folders")
-    command(f"train --rows @/sets/r --model-folder @/models/r --trees {SMALL_FOREST.trees} {run}")
-    assert command(f"promote --models @/models --registry @/registry {run}")["model_version"] == 1
-    command(f"enrich --ids @/ids --log @/log --output @/enriched {run}")
+    command(f"features --raw @/raw --log @/log --encoding declared {run}1")
+    command(f"snapshot --log @/log --output @/sets --trust-folders {run}2")
+    trained = command(f"train --rows @/sets/r2 --model-folder @/models/m --max-bins 64 {run}3")
+    assert trained["max_bins"] == 64
+    assert command(f"promote --models @/models --registry @/registry {run}4")["model_version"] == 1
+    command(f"enrich --ids @/ids --log @/log --output @/enriched {run}5")
     scored = command(
-        f"score --registry @/registry --address {CHAMPION_ADDRESS} --rows @/enriched/r "
-        f"--output @/predictions {run}"
+        f"score --registry @/registry --address {CHAMPION_ADDRESS} --rows @/enriched/r5 "
+        f"--output @/predictions {run}6"
     )
     assert rows_of(spark.read.parquet(scored["output_path"])) == [("c1", 1.0), ("c2", 0.0)]
 
+    command("runs --run-log @/runs --output @/report")
+    steps = spark.read.parquet(str(tmp_path / "report" / "steps"))
+    assert rows_of(steps, "run_id", "row_count", "upstream", "ancestor_count") == [
+        ("r1", 51, "", 0),
+        ("r1", 51, "r1/training_data", 1),
+        ("r2", 51, "r1/feature_engineer_data", 2),
+        ("r3", 51, "r2/load_training_data", 3),
+        ("r4", None, "r3/create_training_job", 4),
+        ("r5", 2, "r2/load_training_data,r5/inference_data", 4),
+        ("r5", 3, "", 0),
+        ("r6", 2, "r4/check_and_register_model,r5/enrich_inference_data", 7),
+    ]
+    assert rows_of(spark.read.parquet(str(tmp_path / "report" / "impact"))) == [
+        (f"{tmp_path}/ids", 2, 0, 1, 2),
+        (f"{tmp_path}/raw", 6, 1, 1, 2),
+    ]
+
+
+def test_a_python_model_that_fails_in_production_is_rolled_back(spark, tmp_path, command):
+    stump_registry(spark, tmp_path / "registry", version(1, "champion"))
+    stored_log(spark, tmp_path / "log", record(1, "a", 1, spending_score=40, target="0"))
+    (tmp_path / "model").write_bytes(pickle.dumps(Scorecard({"spending_score": 1}, cutoff=99)))
+    assert command("register --model-file @/model --inputs spending_score --registry @/registry")
+    stores = "--predictions @/predictions --run-log @/runs"
+    for number in (1, 2, 2):
+        asked = [{"list_name": f"list-{number}", "customer_id": "a"}] * 2
+        write_parquet(tmp_path / "asked.parquet", REQUESTS, asked)
+        command(f"set-alias --registry @/registry --alias champion --version {number}")
+        scoring = "--rows @/asked.parquet --log @/log --registry @/registry --run-time 2025-07-02"
+        assert command(f"log-predictions {scoring} {stores}")["row_count"] == 2
+    assert command(f"rollback --registry @/registry {stores}")["champion_version"] == 2
+
+    outcomes = [
+        {"row_id": -day, "delivery_date": date(2025, 7, day), "customer_id": "a", "target": target}
+        for day, target in [(2, "0"), (3, "N/A"), (4, "1"), (5, "0")]
+    ]
+    write_parquet(tmp_path / "outcomes.parquet", DELIVERIES, outcomes)
+    attach = f"attach-outcomes --rows @/outcomes.parquet {stores}"
+    assert [command(attach)["row_count"], command(attach)["row_count"]] == [4, 0]
+    assert command(f"rollback --registry @/registry {stores}")["champion_version"] == 1
+    line = "monitor --kind accuracy --rows {0}/predictions --output {0}/days --checkpoint {0}/state"
+    assert main(line.format(tmp_path).split()) == 0
+    days = LiveAccuracy(spark, tmp_path / "days").read()
+    assert rows_of(days, "model_id", "judged_rows", "accuracy") == [(1, 2, 1.0), (2, 2, 0.0)]
+
 
 def test_records_go_from_staging_through_upkeep_to_a_scoring_stream(spark, tmp_path, command):
     records = [staged(1, "a", spending_score=30), staged(2, "b"), staged(3, None)]
@@ -120,7 +171,7 @@ def test_restored_files_run_through_the_flows_and_their_streams(spark, tmp_path,
     registry = "--registry @/registry --run-log @/runs"
     stores = f"--log @/log {registry} --output @/out"
 
-    command(f"stream-training --raw @/raw {stores} --checkpoint @/training-state")
+    command(f"stream-training --raw @/raw {stores} --checkpoint @/training-state --max-depth 4")
     trained = command(f"training-flow --raw @/raw {stores} --trees {SMALL_FOREST.trees}")
     assert (trained["snapshot_rows"], trained["champion_version"]) == (50, 2)
     command(f"stream-inference --ids @/ids {stores} --checkpoint @/inference-state")

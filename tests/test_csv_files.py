@@ -1,11 +1,15 @@
 """Reading landed files. The broken lines here are made up for the tests."""
 
+from datetime import datetime
+
 from ledgerwood.operators.raw_lines import header_check, typed_rows
 from ledgerwood.plans.raw_files import explore_files, sort_out_lines
 from ledgerwood.schema import RAW_COLUMNS
 from ledgerwood.session import overridden
 from ledgerwood.sources.csv_files import IdTable, read_customer_files, read_lines, restore_files
-from tests.builders import HEADER, customer_line, write_lines
+from ledgerwood.sources.feature_log import FeatureLog
+from ledgerwood.streaming.ingest import ingest_files
+from tests.builders import HEADER, LINES, customer_line, table, write_lines
 from tests.support import rows_of
 
 ODD_LINES = [
@@ -99,3 +103,22 @@ def test_exploration_counts_and_shows_rows_before_and_after_encoding(spark, tmp_
     ]
     shown = capsys.readouterr().out
     assert shown.index("|region|") < shown.index("|region_north|")
+
+
+def test_exploration_counts_a_column_with_too_many_labels_to_encode(spark, tmp_path):
+    lines = (customer_line("a", region=f"r{n}") for n in range(20_000))
+    findings = explore_files(spark, write_lines(tmp_path / "a.csv", HEADER, *lines))
+    assert findings.where("section = 'one_hot'").count() == 19_999
+
+
+def test_a_plain_file_beside_restored_ones_reaches_every_reader(spark, tmp_path):
+    names = ["", "a b+c%2F*é/=.csv", "long" * 30]
+    lines = [(n, name, 2, datetime(2025, 7, 1), customer_line("a")) for n, name in enumerate(names)]
+    landing, log = tmp_path / "landing", FeatureLog(spark, tmp_path / "log")
+    restore_files(table(spark, LINES, lines), landing, RAW_COLUMNS)
+    ids = IdTable(spark, "mixed_ids", landing)
+    write_lines(landing / "plain.csv", HEADER, customer_line("b"))
+    ingest_files(spark, landing, log.root, tmp_path / "runs", tmp_path / "state").awaitTermination()
+
+    for rows in (ids.read(), read_customer_files(spark, landing), spark.read.parquet(log.root.uri)):
+        assert sorted(row.file_name for row in rows.collect()) == [*names, "plain.csv"]

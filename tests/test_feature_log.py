@@ -1,5 +1,6 @@
 """The stored log, the jobs that fill it and the jobs that keep it in order."""
 
+import os
 from datetime import date, datetime
 
 import pytest
@@ -8,14 +9,27 @@ from ledgerwood.errors import SchemaMismatch
 from ledgerwood.operators.snapshot import snapshot
 from ledgerwood.plans.features import backfill_deliveries, encoding_of_run, engineer_features
 from ledgerwood.plans.ingest import bulk_load, ingest_records
-from ledgerwood.plans.snapshots import unload_snapshot, unload_training_set
-from ledgerwood.plans.upkeep import compact_log, delete_customers, purge_log, refile_log
+from ledgerwood.plans.snapshots import (
+    merge_new_appends,
+    snapshot_table,
+    unload_snapshot,
+    unload_training_set,
+)
+from ledgerwood.plans.upkeep import (
+    compact_log,
+    delete_customers,
+    publish_log,
+    purge_log,
+    refile_log,
+)
 from ledgerwood.schema import CATEGORICAL_COLUMNS, FOLDER_COLUMNS, LOG_SCHEMA
+from ledgerwood.session import overridden
 from ledgerwood.sources.feature_log import FeatureLog
 from ledgerwood.sources.online_table import OnlineTable
 from ledgerwood.sources.run_log import Run, read_run_events
 from ledgerwood.storage.location import Location
-from ledgerwood.storage.tables import small_table
+from ledgerwood.storage.tables import small_table, stream_table
+from ledgerwood.streaming.ingest import ingest_record_stream
 from tests.builders import (
     DELIVERIES,
     HEADER,
@@ -31,7 +45,7 @@ from tests.builders import (
     write_lines,
     write_parquet,
 )
-from tests.support import data_files, rows_of, stopped_at
+from tests.support import data_files, on_object_store, rows_of, stopped_at
 
 
 def run_features(spark, tmp_path, run_id, hour, *regions, encoding=None):
@@ -92,7 +106,7 @@ def test_the_training_set_is_cut_at_the_last_feature_run(spark, tmp_path, trust_
 
 
 def test_runs_without_an_id_do_not_get_each_others_snapshot(spark, tmp_path):
-    log = log_of(spark, record(1, "a", 1, at(1)), record(2, "b", 2, at(2)))
+    log = stored_log(spark, tmp_path / "log", record(1, "a", 1, at(1)), record(2, "b", 2, at(2)))
     run = Run(spark, tmp_path / "runs")
     assert unload_snapshot(log, tmp_path / "sets", run, at(1))["row_count"] == 1
     assert unload_snapshot(log, tmp_path / "sets", run, at(2))["row_count"] == 2
@@ -112,6 +126,8 @@ def test_a_log_of_another_writer_reads_under_the_declared_names(spark, tmp_path)
     rows = FeatureLog(spark, tmp_path).read()
     assert rows.select("record_id").distinct().count() == 2
     assert rows_of(snapshot(rows), "customer_id", "gender_male", "age") == [("a", 1, None)]
+    rewritten = compact_log(FeatureLog(spark, tmp_path), 0, tmp_path / "_next")
+    assert rows_of(rewritten.read()) == rows_of(rows)
 
 
 def test_a_flat_export_takes_appends_only_in_a_branch(spark, tmp_path):
@@ -130,9 +146,10 @@ def test_a_backfill_adds_only_the_deliveries_that_the_log_lacks(spark, tmp_path)
     rows = [{"row_id": n, "delivery_date": date(2025, 7, 1 + n // 2)} for n in range(3)]
     backfill_deliveries(small_table(spark, DELIVERIES, rows[:2]), tmp_path)
     before = data_files(tmp_path)
-    assert backfill_deliveries(small_table(spark, DELIVERIES, rows), tmp_path) == [
-        {"batch_id": "delivery-2025-07-01", "row_count": 2},
-        {"batch_id": "delivery-2025-07-02", "row_count": 1},
+    manifests = backfill_deliveries(small_table(spark, DELIVERIES, rows), tmp_path)
+    assert [tuple(manifest.values()) for manifest in manifests] == [
+        ("delivery-2025-07-01", 2, at(0, 1, 7), at(0, 1, 7)),
+        ("delivery-2025-07-02", 1, at(0, 2, 7), at(0, 2, 7)),
     ]
     assert before.items() < data_files(tmp_path).items()
     assert FeatureLog(spark, tmp_path).read().count() == 3
@@ -215,3 +232,99 @@ def test_a_stopped_purge_leaves_the_log_as_it_was(spark, tmp_path):
 
     assert rows_of(purge_log(log, tmp_path / "purged")) == [("gone", 2, 2, 1)]
     assert rows_of(FeatureLog(spark, tmp_path / "purged").read(), "record_id") == [(3,), (4,), (4,)]
+
+
+@pytest.mark.parametrize("split_bytes", ["3000", "32m"])
+def test_the_file_that_landed_later_wins_whatever_its_size(spark, tmp_path, split_bytes):
+    for name, landed, spendings in [("z", 100, [1]), ("b", 200, range(200)), ("a", 200, [2] * 9)]:
+        lines = (customer_line("a", spending) for spending in spendings)
+        os.utime(write_lines(tmp_path / "raw" / name, HEADER, *lines) / name, (landed, landed))
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        engineer_features(spark, tmp_path / "raw", tmp_path / "log", Run(spark, tmp_path / "runs"))
+    rows = FeatureLog(spark, tmp_path / "log").read().orderBy("record_id").collect()
+    assert [row.spending_score for row in rows] == [1, *[2] * 9, *range(200)]
+
+
+def test_a_load_with_a_number_too_large_for_the_log_appends_nothing(spark, tmp_path):
+    rows = small_table(spark, STAGED.replace(" age int", " age long"), [staged(1, "a", age=2**31)])
+    with pytest.raises(SchemaMismatch, match="age"):
+        bulk_load(rows, tmp_path / "log", "load")
+    assert not (tmp_path / "log").exists()
+
+
+def test_the_log_stays_readable_and_a_purged_customer_stays_away(spark, tmp_path):
+    def stream_into(log_name: str) -> None:
+        paths = (tmp_path / name for name in (log_name, "failed", "state"))
+        ingest_record_stream(stream_table(spark, tmp_path / "in"), *paths).awaitTermination()
+
+    log = FeatureLog(spark, tmp_path / "log")
+    wide = small_table(spark, STAGED.replace(" age int", " age long"), [staged(1, "wide", age=7)])
+    bulk_load(wide, log.root, "load")
+    run_features(spark, tmp_path, "f", 3, "Süd", "SÜd", "West")
+    write_parquet(tmp_path / "in" / "1.parquet", STAGED, [staged(2, "gone")])
+    stream_into("log")
+    delete_customers(log, table(spark, "customer_id string", [("gone",)]))
+    purge_log(log, tmp_path / "purged")
+    compact = compact_log(FeatureLog(spark, tmp_path / "purged"), 2**62, tmp_path / "compact")
+    write_parquet(tmp_path / "in" / "2.parquet", STAGED, [staged(2, "gone"), staged(3, "new")])
+    stream_into("compact")
+
+    assert dict(rows_of(compact.read(), "customer_id", "age")) == {
+        **dict.fromkeys(("f0", "f1", "f2"), 40),
+        "new": None,
+        "wide": 7,
+    }
+    with compact.everything() as rows:
+        marked = rows.where("`region_süd` = 1 OR `region_sÜd` = 1")
+        assert rows_of(marked, "customer_id", "`region_süd`") == [("f0", 1), ("f1", 0)]
+
+
+@pytest.mark.parametrize("files", range(7))
+def test_publishing_to_an_object_store_shows_whole_appends_only(spark, tmp_path, files):
+    first = [record(1, "a", 1, at(1))]
+    later = [record(2, "a", 2, at(1)), record(3, "b", 2, at(2)), record(4, "b", 3, at(1, day=2))]
+    target = FeatureLog(spark, tmp_path / "target")
+    for name, records in {"first": first, "all": first + later}.items():
+        write_parquet(tmp_path / name, LOG_SCHEMA, records)
+    publish_log(FeatureLog(spark, tmp_path / "first"), target.root)
+    before = data_files(tmp_path / "target")
+
+    with on_object_store(stop_after=files):
+        publish_log(FeatureLog(spark, tmp_path / "all"), target.root)
+    assert rows_of(target.read(), "record_id") == [(1,)]
+    manifests = publish_log(FeatureLog(spark, tmp_path / "all"), target.root)
+    assert rows_of(target.read()) == rows_of(log_of(spark, *first, *later))
+    assert tuple(manifests[1].values()) == ("written-2", 2, at(1), at(2))
+    assert before.items() < data_files(tmp_path / "target").items()
+
+
+def spoil(folder, names) -> None:
+    """Make files unreadable on purpose, so that opening one fails the test."""
+    for name in names:
+        (folder / name).write_text("not Parquet")
+
+
+def test_a_cutoff_skips_later_appends_but_no_misfiled_row(spark, tmp_path):
+    log = stored_log(spark, tmp_path, record(1, "later", 1, at(9), folder_hour="01"))
+    spoil(tmp_path, data_files(tmp_path))
+    log.append(log_of(spark, record(2, "misfiled", 2, at(2), folder_hour="23")), "second")
+    assert rows_of(log.read_until(at(5)), "customer_id") == [("misfiled",)]
+
+
+def test_a_merge_opens_only_the_new_appends(spark, tmp_path):
+    log = stored_log(spark, tmp_path / "log", record(1, "a", 1), record(2, "b", 1))
+    merge_new_appends(log, tmp_path / "table")
+    spoil(tmp_path / "log", data_files(tmp_path / "log"))
+    log.append(log_of(spark, record(3, "c", 2)), "second")
+    report = merge_new_appends(log, tmp_path / "table")[-1]
+    assert (report["log_rows"], report["live_customers"]) == (1, 3)
+
+
+def test_a_merge_sees_a_month_that_changed_but_kept_its_size(spark, tmp_path):
+    log = stored_log(spark, tmp_path / "log", *[record(1, "a", 1)] * 2, record(2, "b", 1))
+    merge_new_appends(log, tmp_path / "table")
+    compact = compact_log(log, 0, tmp_path / "compact")
+    compact.append(log_of(spark, tombstone(3, "a", 2)), "deletion")
+    merge_new_appends(compact, tmp_path / "table")
+    live = snapshot_table(spark, tmp_path / "table").read().where("NOT is_deleted")
+    assert rows_of(live, "record_id") == rows_of(snapshot(compact.read()), "record_id") == [(2,)]

@@ -99,3 +99,16 @@ def test_a_failing_champion_hands_back_to_the_last_good_version(
     predictions = table(spark, "model_id bigint, prediction double, target string", outcomes)
     roll_back(registry, predictions, run, force=force)
     assert registry.resolve(CHAMPION_ADDRESS).version == expected
+
+
+def test_a_version_that_was_rolled_back_is_not_promoted_again(spark, tmp_path, run):
+    registry = stump_registry(spark, tmp_path, version(1, "champion"), version(2, "challenger"))
+    records = log_of(spark, record(1, "a", 1, spending_score=40, target="0"))
+    assert promote_challenger(registry, records, run)["champion_version"] == 2
+    outcomes = [(1, 1.0, "1"), (2, 0.0, "1")]
+    roll_back(
+        registry, table(spark, "model_id long, prediction double, target string", outcomes), run
+    )
+    with pytest.raises(ModelNotFound, match="challenger"):
+        promote_challenger(registry, records, run)
+    assert registry.resolve(CHAMPION_ADDRESS).version == 1

@@ -3,10 +3,11 @@ from random import Random
 
 import pytest
 
-from ledgerwood.operators.lineage import ancestors
+from ledgerwood.operators.lineage import ancestors, run_report
 from ledgerwood.operators.runs import latest_results, step_states
-from ledgerwood.sources.run_log import EVENT_SCHEMA, Run, read_run_events
+from ledgerwood.sources.run_log import EVENT_SCHEMA, Run, inputs_read, read_run_events
 from ledgerwood.storage.tables import small_table
+from tests.builders import log_of, record, stored_log
 from tests.support import assert_same_rows, rows_of
 
 
@@ -41,6 +42,22 @@ def test_the_reports_read_what_runs_record(spark, tmp_path):
         ("retried", "SUCCEEDED", 2, 1, None),
     ]
     assert rows_of(latest_results(events), "run_id", "output_path") == [("../r", "somewhere")]
+    with run.step("unfinished"):
+        report = run_report(read_run_events(spark, tmp_path))
+        assert rows_of(report, "status", "row_count", "reason") == [
+            ("CANCELLED", None, "interrupted"),
+            ("FAILED", None, "OSError: disk full"),
+            ("RUNNING", None, None),
+            ("SUCCEEDED", 3, None),
+        ]
+
+
+def test_a_data_version_changes_only_with_the_files(spark, tmp_path):
+    log = stored_log(spark, tmp_path, record(1, "a", 1))
+    before = inputs_read(log.read())
+    assert before == inputs_read(log.read()) and str(tmp_path) in before["input_files"]
+    log.append(log_of(spark, record(2, "b", 2)), "second")
+    assert inputs_read(log.read())["data_version"] != before["data_version"]
 
 
 def test_ancestors_equal_a_breadth_first_search_on_a_deep_graph_with_cycles(spark):

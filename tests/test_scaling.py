@@ -5,15 +5,19 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerwood.operators import key_filter
 from ledgerwood.operators.enrich import requested_records
 from ledgerwood.operators.key_filter import KeyFilter
+from ledgerwood.operators.log_upkeep import without_customers
 from ledgerwood.operators.running import with_position
 from ledgerwood.operators.skew import HotKeys, salted_join
 from ledgerwood.operators.snapshot import snapshot
 from ledgerwood.operators.split import with_split
+from ledgerwood.plans.snapshots import write_split
 from ledgerwood.queries import encoding, raw_data, snapshots
 from ledgerwood.queries.inputs import log_rows
 from ledgerwood.session import HOT_KEY_ROWS, KEY_FILTER_WORDS, overridden
+from ledgerwood.sources.online_table import OnlineTable
 from ledgerwood.storage.tables import read_table
 from tests.support import final_plan
 
@@ -97,3 +101,35 @@ def test_a_large_group_is_numbered_exactly_by_many_tasks(spark):
         numbered = with_position(rows, [F.desc("id")], "place", per=["is_small"])
         assert largest_task_share(numbered) < 1 / 4
         assert numbered.where("place = if(is_small, 10, 3000) - id").count() == 3000
+
+
+def test_a_key_filter_that_would_pass_nearly_all_is_left_out(spark, monkeypatch):
+    monkeypatch.setattr(key_filter, "_WORTH_COUNTING", 0)
+    everyone = customers(spark, 5000)
+    with overridden(spark, {KEY_FILTER_WORDS.key: "10"}):
+        assert "Join" in final_plan(KeyFilter(everyone.where("id < 50")).maybe_in(everyone))
+        assert "Join" not in final_plan(KeyFilter(everyone).maybe_in(everyone))
+        assert KeyFilter(everyone).surely_not_in(everyone).isEmpty()
+
+
+def test_a_split_computes_its_snapshot_once_and_does_not_shuffle_it(spark, tmp_path):
+    computed = spark.sparkContext.accumulator(0)
+    target = F.udf(lambda number: computed.add(1) or str(number % 2))("id")
+    written = write_split(customers(spark, 500).withColumn("target", target), tmp_path / "split")
+    assert computed.value == 500 and written.where("split = 'test'").count() == 100
+    assert SHUFFLE not in final_plan(with_split(written.drop("split")))
+
+
+def test_a_purge_does_not_shuffle_the_rows_of_other_customers(spark):
+    log = customers(spark, 3000, "'shared'").withColumn("task", F.spark_partition_id())
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = without_customers(log, customers(spark, 3).where("id > 0"))
+        stayed = kept.withColumn("now", F.spark_partition_id()).collect()
+    assert len(stayed) == 2998 and all(row.task == row.now for row in stayed)
+
+
+def test_a_few_requests_reach_the_online_tables_files_as_a_filter(spark, small_data, tmp_path):
+    online = OnlineTable(spark, tmp_path)
+    online.upsert(log_rows(spark, small_data))
+    with overridden(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        assert "In(customer_id, [0,1,2])" in final_plan(online.live_for(customers(spark, 3)))

@@ -3,17 +3,20 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerwood.errors import ModelNotFound, SchemaMismatch, TooLarge
+from ledgerwood.errors import BrokenModel, ModelNotFound, SchemaMismatch, TooLarge
 from ledgerwood.lifecycle import CHAMPION_ADDRESS, MODEL_NAME
 from ledgerwood.operators import trees
+from ledgerwood.operators.evaluation import threshold_curve
 from ledgerwood.operators.scoring import batch_prediction
 from ledgerwood.operators.trees import Forest
 from ledgerwood.plans.inference import refresh_predictions, score_folder
-from ledgerwood.sources.registry import NODE_SCHEMA
+from ledgerwood.queries.scoring import batch_inference_job
+from ledgerwood.sources.registry import NODE_SCHEMA, VERSION_SCHEMA, ModelRegistry
 from ledgerwood.sources.run_log import Run
 from ledgerwood.storage.tables import small_table
 from tests.builders import (
     PREDICTIONS,
+    STAGED,
     log_of,
     node,
     record,
@@ -136,5 +139,44 @@ def test_only_changed_customers_are_rescored_until_the_champion_changes(spark, t
     later = [*first, record(3, "b", 2, spending_score=10), tombstone(4, "c", 2)]
     assert refresh(*first) == [(customer, "scored", 1.0) for customer in "abc"]
     assert refresh(*later) == [("a", "kept", 1.0), ("b", "scored", 0.0)]
+    last_step = spark.read.parquet(str(max((tmp_path / "current").glob("0*"))))
+    assert rows_of(last_step, "customer_id") == [("b",), ("c",)]
     registry.set_alias(MODEL_NAME, "champion", 2)
     assert refresh(*later) == [("a", "scored", 0.0), ("b", "scored", 0.0)]
+
+
+def test_a_python_model_is_scored_by_the_same_job_and_moves_no_alias(spark, score, tmp_path):
+    class Parity:
+        def predict(self, batch):
+            return batch["age"] % 2
+
+    registry = ModelRegistry(spark.newSession(), tmp_path / "registry")
+    before = registry.versions().collect()
+    model = registry.register_python_model(MODEL_NAME, Parity(), {"age": "bigint"})
+    assert model.version == 3 and registry.versions().where("model_id = 2").collect() == before
+    rows = [{"customer_id": "odd", "age": 2**60 + 1}, {}]
+    scored = score("age long, customer_id string", rows, address=model.address)
+    assert scored == [("odd", 1.0), (None, 0.0)]
+    with pytest.raises(SchemaMismatch, match="age is int"):
+        score("age int, customer_id string", [{}], address=model.address)
+
+
+@pytest.mark.parametrize("folder", [None, "missing"])
+def test_a_registered_model_that_is_not_stored_is_an_error_and_no_empty_result(
+    spark, tmp_path, folder
+):
+    registered = version(5, artifact_uri=folder and str(tmp_path / folder))
+    write_parquet(tmp_path / "model_versions.parquet", VERSION_SCHEMA, [registered])
+    write_parquet(tmp_path / "staged_features.parquet", STAGED, [{}])
+    with pytest.raises(BrokenModel):
+        batch_inference_job(spark, str(tmp_path))
+
+
+def test_a_score_on_a_threshold_is_not_above_it_and_ties_count_half(spark):
+    scores = [("1", 0.9), ("1", 0.29), ("0", 0.29), ("0", 0.0), ("N/A", 1.0)]
+    curve = threshold_curve(table(spark, "target string, score double", scores))
+    rows = {row[0]: row[1:] for row in curve.collect()}
+    assert rows.keys() == set(range(101))
+    assert rows[0] == rows[28] == (2, 1, 2 / 3, 1.0, 0.875)
+    assert rows[29] == rows[89] == (1, 0, 1.0, 0.5, 0.875)
+    assert rows[90] == rows[100] == (0, 0, 0.0, 0.0, 0.875)

@@ -8,13 +8,14 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
 from ledgerwood.errors import LedgerwoodError
+from ledgerwood.sources import append_table
 from ledgerwood.sources.append_table import AppendTable
 from ledgerwood.sources.keyed_table import KeyedTable
 from ledgerwood.storage import scratch
 from ledgerwood.storage.location import Location, folder_name
 from ledgerwood.storage.tables import lies_grouped, publish, read_dataset, supersede
 from tests.builders import table
-from tests.support import data_files, rows_of, stopped_at
+from tests.support import data_files, on_object_store, rows_of, stopped_at
 
 
 def session_like(master: str, settings: dict[str, str]) -> SimpleNamespace:
@@ -53,6 +54,17 @@ def test_only_a_complete_write_takes_a_datasets_place(spark, tmp_path):
     assert publish(spark.range(5), tmp_path / "out").count() == 5
 
 
+@pytest.mark.parametrize("files", [2, 3, 4])
+def test_a_dataset_that_was_moved_only_in_part_is_refused_and_written_again(spark, tmp_path, files):
+    rows = spark.range(9, numPartitions=3)
+    with on_object_store(stop_after=files):
+        publish(rows, tmp_path / "out")
+    with pytest.raises(FileNotFoundError, match="unfinished"):
+        read_dataset(spark, tmp_path / "out")
+    publish(rows, tmp_path / "out")
+    assert read_dataset(spark, tmp_path / "out").count() == 9
+
+
 def test_a_folder_with_other_content_is_never_written_over(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep")
     with pytest.raises(FileExistsError):
@@ -90,12 +102,13 @@ def test_a_batch_stopped_at_any_move_lands_once(spark, tmp_path, move):
 
     with stopped_at(Location, "move_to", move):
         store.append(batch, "second")
+    assert rows_of(store.read(), "n") == [(0,)]
     assert store.append(batch, "second")["row_count"] == 3
     assert rows_of(store.read(), "n") == [(0,), (1,), (2,), (3,)]
     assert before.items() <= data_files(tmp_path).items()
 
 
-@pytest.mark.parametrize("move", [1, 3, 6])
+@pytest.mark.parametrize("move", range(1, 6))
 def test_many_batches_stopped_halfway_land_once(spark, tmp_path, move):
     store = AppendTable(spark, tmp_path)
     rows = table(spark, "batch_id string, n int", [("a", 1), ("a", 1), ("../b", 2)])
@@ -105,11 +118,19 @@ def test_many_batches_stopped_halfway_land_once(spark, tmp_path, move):
     assert rows_of(store.read()) == [(1,), (1,), (2,)]
 
 
+def test_more_batches_than_one_write_takes_go_in_several(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(append_table, "BATCHES_PER_WRITE", 2)
+    store = AppendTable(spark, tmp_path)
+    manifests = store.append_batches(spark.range(10).selectExpr("id", "string(id % 5) batch_id"))
+    assert [manifest["row_count"] for manifest in manifests] == [2] * 5
+    assert len(store.finished_writes()) == 3 and store.read().count() == 10
+
+
 def test_the_next_writer_completes_a_batch_that_nobody_submits_again(spark, tmp_path):
     store = AppendTable(spark, tmp_path, ["part"])
     with stopped_at(Location, "move_to", 4):
         store.append(table(spark, "part int, n int", [(0, 0), (1, 1)]), "abandoned")
-    assert store.read().count() == 1
+    assert data_files(tmp_path) and store.read().count() == 0
     store.append(table(spark, "part int, n int", [(2, 2)]), "next")
     assert rows_of(store.read(), "n") == [(0,), (1,), (2,)]
 
@@ -143,7 +164,7 @@ def test_readers_of_a_keyed_table_never_see_part_of_a_step(spark, tmp_path):
     opened_before = store.read()
     change = table(spark, "key string, n int", [("a", 2), ("b", 2)])
 
-    with stopped_at(Location, "write_json", after=True):
+    with stopped_at(Location, "write_json"):
         store.upsert(change)
     assert rows_of(store.read()) == [("a", 1)]
     store.upsert(change)

@@ -3,6 +3,7 @@
 import json
 from collections import Counter
 from datetime import date
+from random import Random
 from statistics import mean
 
 import pytest
@@ -12,14 +13,17 @@ from pyspark.sql import functions as F
 from ledgerwood.errors import NoTrainingRows
 from ledgerwood.operators.evaluation import class_report
 from ledgerwood.operators.experiments import RECEIPT_FIELDS
-from ledgerwood.operators.forest import fit_forest
+from ledgerwood.operators.forest import ForestSettings, fit_forest
 from ledgerwood.operators.split import with_fold, with_split
-from ledgerwood.plans.training import train_model
+from ledgerwood.plans.promotion import promote_runs
+from ledgerwood.plans.training import train_model, tune_model
+from ledgerwood.plans.validation import cross_validate, fit_final_model, out_of_time
 from ledgerwood.queries import training
 from ledgerwood.schema import FEATURES, LOG_SCHEMA
 from ledgerwood.session import overridden
+from ledgerwood.sources.registry import ModelRegistry
 from ledgerwood.sources.run_log import Run
-from ledgerwood.sources.saved_model import SavedModel
+from ledgerwood.sources.saved_model import SavedModel, read_metrics, read_receipts
 from tests.builders import (
     DELIVERIES,
     SMALL_FOREST,
@@ -48,6 +52,19 @@ NOT_TO_BE_USED = [
     record(1003, "gone", 1, target="1"),
     tombstone(1004, "gone", 2),
 ]
+# Their classes are coin flips: a deep forest is right on rows it saw, and guesses on the others.
+NOISE = [
+    record(
+        n,
+        f"c{n}",
+        1,
+        at(0, month=1 + n % 2),
+        target=Random(-n).choice("01"),
+        **dict(zip(FEATURES, Random(n + 1000).choices(range(30), k=len(FEATURES)), strict=True)),
+    )
+    for n in range(500)
+]
+DEEP_FOREST = ForestSettings(trees=15, max_depth=12)
 
 
 @pytest.fixture(scope="module")
@@ -220,8 +237,53 @@ def test_the_raw_row_model_scores_labels_it_never_saw(spark, tmp_path):
         training.fit_on_all_rows,
         training.forest_cross_validation,
         training.out_of_time_evaluation,
+        training.forest_tuning_job,
     ],
 )
 def test_without_labelled_rows_there_are_no_predictions(spark, tmp_path, query):
     write_parquet(tmp_path / "feature_log.parquet", LOG_SCHEMA, NOT_TO_BE_USED[1:])
     assert query(spark, str(tmp_path)).isEmpty()
+
+
+def test_only_the_final_model_has_seen_the_test_rows(spark, tmp_path):
+    row = fit_final_model(log_of(spark, *NOISE), tmp_path / "model", DEEP_FOREST).first()
+    assert row.accuracy_all > 0.9 and row.accuracy_train < 0.65
+
+
+def test_no_fold_is_predicted_by_a_forest_that_saw_it(spark):
+    rows = cross_validate(log_of(spark, *NOISE), 3, DEEP_FOREST).collect()
+    assert max(row.fold_accuracy for row in rows) < 0.65
+
+
+def test_an_out_of_time_forest_has_not_seen_the_later_records(spark):
+    assert out_of_time(log_of(spark, *NOISE), at(0), DEEP_FOREST).first().accuracy < 0.65
+
+
+def test_training_and_tuning_fit_on_their_train_rows_alone(spark, tmp_path):
+    write_parquet(tmp_path / "snapshot", LOG_SCHEMA, NOISE)
+    run = Run(spark, tmp_path / "runs", "r")
+    train_model(spark, tmp_path / "snapshot", tmp_path / "plain", run, DEEP_FOREST)
+    tune_model(spark, tmp_path / "snapshot", tmp_path / "tuned", run, [DEEP_FOREST])
+    for name in ("plain", "tuned"):
+        rows = SavedModel(spark, tmp_path / name).read_predictions().collect()
+        for part in {row.split for row in rows}:
+            accuracy = share_right([row for row in rows if row.split == part])
+            assert accuracy > 0.9 if part == "train" else accuracy < 0.65
+
+
+def test_tuning_takes_the_simplest_of_the_best_and_leaves_a_model_to_promote(spark, tmp_path):
+    # No single split tells the middle band from both of its sides.
+    values = [(f"c{n}", n % 3, str(int(n % 3 == 1))) for n in range(300)]
+    snapshot, models = str(tmp_path / "snapshot"), tmp_path / "models"
+    table(spark, "customer_id string, age int, target string", values).write.parquet(snapshot)
+    candidates = [ForestSettings(1, depth, bins) for depth in (4, 2, 1) for bins in (16, 8)]
+    run = Run(spark, tmp_path / "runs", "r")
+    tuned = tune_model(spark, snapshot, models / "m", run, candidates)
+
+    is_perfect = [trial["validation_accuracy"] == 1 for trial in tuned["candidates"]]
+    assert is_perfect == [True] * 4 + [False] * 2
+    assert (tuned["max_depth"], tuned["max_bins"], tuned["accuracy"]) == (2, 8, 1.0)
+    assert (tuned["validation_rows"], tuned["test_rows"]) == (60, 60)
+    finished = read_receipts(spark, models), read_metrics(spark, models)
+    registry = ModelRegistry(spark, tmp_path / "registry")
+    assert promote_runs(registry, *finished, run)["model_version"] == 1

@@ -9,7 +9,8 @@ that many items and many documents share from pairing them all.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerwood.llm.documents import ascii_lower, identity, merge_spans, text_of, with_keys
+from ledgerwood.functions.names import ascii_lower
+from ledgerwood.llm.documents import identity, merge_spans, text_of, with_keys
 from ledgerwood.llm.execution import stored
 from ledgerwood.operators.skew import salted_join
 from ledgerwood.session import Setting
@@ -124,13 +125,15 @@ def _shingle_sets(item_windows: DataFrame, shingle_words: int, containment: floa
 
 
 def _postings(docs: DataFrame, windows: DataFrame) -> DataFrame:
-    """One pass over the texts: each place of a benchmark shingle, and one row that opens each text."""
+    """One pass over the texts: each place of a benchmark shingle, and a row opening each text."""
     known = stored(windows.select(F.explode("shingles").alias("shingle"), "width").distinct())
     memory = F.sum(F.octet_length("shingle") + _BYTES_PER_ENTRY)
     widths, needed_bytes = known.agg(F.collect_set("width"), F.zeroifnull(memory)).first()
     widths = sorted(widths) or [1]
     phrases = (
-        docs.select(F.monotonically_increasing_id().alias("row"), *identity(), _words().alias("words"))
+        docs.select(
+            F.monotonically_increasing_id().alias("row"), *identity(), _words().alias("words")
+        )
         .withColumn("width", F.explode(F.lit(widths)))
         .withColumn("place", F.explode(_places(F.col("width"))))
         .select(
@@ -152,7 +155,7 @@ def _postings(docs: DataFrame, windows: DataFrame) -> DataFrame:
 
 
 def _prefixes(windows: DataFrame, postings: DataFrame) -> DataFrame:
-    """The shingles of each window that are rarest in the corpus; an occurrence can't miss them all."""
+    """Each window's shingles that are rarest in the corpus; no occurrence can miss them all."""
     frequencies = stored(postings.groupBy("shingle").count())
     by_rarity = Window.partitionBy("window").orderBy(F.asc_nulls_first("count"), "offset")
     placed = windows.select("*", F.posexplode("shingles").alias("offset", "shingle"))

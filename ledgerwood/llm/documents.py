@@ -5,7 +5,6 @@ Operators read only the columns they need, and filters hand all the others back
 """
 
 from collections.abc import Sequence
-from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,11 +17,6 @@ def text_of(column: str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
 
 
-def ascii_lower(text: Column) -> Column:
-    """The text with A-Z in lower case and every other character as it is."""
-    return F.translate(text, ascii_uppercase, ascii_lowercase)
-
-
 def identity() -> list[Column]:
     """The columns `doc_id` and `text_hash` of a document."""
     return [F.col("doc_id").cast("long").alias("doc_id"), text_hash().alias("text_hash")]

@@ -59,7 +59,11 @@ def near_duplicate_vectors(
     nodes = stored(
         rows.where("key IS NOT NULL")
         .groupBy("key", "group")
-        .agg(F.first("vector").alias("vector"), F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
+        .agg(
+            F.first("vector").alias("vector"),
+            F.min("vec_id").alias("first_id"),
+            F.count("*").alias("copies"),
+        )
         .withColumn("node", F.monotonically_increasing_id())
     )
     reach = math.sqrt(2 - 2 * threshold) + _SLACK
@@ -67,7 +71,7 @@ def near_duplicate_vectors(
     blocks = stored(_grid_order_blocks(nodes, axes, reach, block_size))
     pairs = _close_blocks(blocks.drop("members"), axes.shape[1], reach)
     for side in ("left", "right"):
-        members = blocks.select("group", F.col("block").alias(side), F.col("members").alias(f"{side}_members"))
+        members = blocks.select("group", "block", "members").toDF("group", side, f"{side}_members")
         pairs = pairs.join(members, ["group", side])
     schema = "node long, other long, links long"
     dealt = pairs.repartition("group", "left", "right")
@@ -125,7 +129,8 @@ def _moments(batches: Batches, width: int) -> Iterator[Columns]:
 
 def _unit_vectors(vectors: pa.Array, width: int) -> np.ndarray:
     lengths = pc.list_value_length(vectors).to_numpy()
-    row, column, starts = arrays.owners(lengths), arrays.ranges(0, lengths), arrays.bounds_of(lengths)[:-1]
+    row, column = arrays.owners(lengths), arrays.ranges(0, lengths)
+    starts = arrays.bounds_of(lengths)[:-1]
     values = vectors.flatten().to_numpy()
     values = values / np.maximum.reduceat(abs(values), starts)[row]
     values /= np.sqrt(np.add.reduceat(values**2, starts))[row]
@@ -145,7 +150,9 @@ def _grid_order_blocks(nodes: DataFrame, axes: np.ndarray, reach: float, size: i
     schema = "group string, node long, copies long, vector array<double>, point array<double>"
     points = map_batches(nodes.select("group", "node", "copies", "vector"), _project, schema, axes)
     celled = points.withColumn("cells", F.transform("point", lambda x: F.floor(x / reach)))
-    members = F.sort_array(F.collect_list(F.struct("position", "node", "copies", "vector", "point")))
+    members = F.sort_array(
+        F.collect_list(F.struct("position", "node", "copies", "vector", "point"))
+    )
     return (
         with_position(celled, ["cells", "node"], "position", per=["group"])
         .groupBy("group", F.floor((F.col("position") - 1) / size).alias("block"))
@@ -161,7 +168,7 @@ def _box(low: str, high: str, dimensions: int) -> list[Column]:
 
 
 def _close_blocks(boxes: DataFrame, dimensions: int, reach: float) -> DataFrame:
-    """The pairs (group, left, right) of intervals that may hold a link, from those of their parents."""
+    """The pairs (group, left, right) of intervals that may hold a link, from their parents'."""
     if boxes.where("block > 0").isEmpty():
         return boxes.select("group", F.col("block").alias("left"), F.col("block").alias("right"))
     parent = F.floor(F.col("block") / _BRANCHES)
@@ -190,13 +197,17 @@ def _join_blocks(batches: Batches, threshold: float, reach: float) -> Iterator[C
 
 def _block(members: pa.StructArray) -> _Block:
     _, nodes, copies, vectors, points = members.flatten()
-    vectors, points = (rows.flatten().to_numpy().reshape(len(nodes), -1) for rows in (vectors, points))
+    vectors, points = (
+        rows.flatten().to_numpy().reshape(len(nodes), -1) for rows in (vectors, points)
+    )
     # Scaling by a power of two changes no cosine, and keeps squares from overflowing.
     vectors = np.ldexp(vectors, -np.frexp(abs(vectors).max(axis=1, keepdims=True))[1])
     return _Block(nodes.to_numpy(), copies.to_numpy(), vectors, points)
 
 
-def _join_block_pair(left: _Block, right: _Block, threshold: float, reach: float) -> Iterator[Columns]:
+def _join_block_pair(
+    left: _Block, right: _Block, threshold: float, reach: float
+) -> Iterator[Columns]:
     left_links, right_links = (np.zeros(len(side.nodes), np.int64) for side in (left, right))
     stars = [np.zeros((2, 0), np.int64)]
     for ours, theirs in close_intervals(left.points, right.points, reach):
@@ -235,7 +246,9 @@ def close_intervals(
             yield slice(start, end), slice(other_start, other_end)
         elif len(ours) >= len(theirs):
             middle = (start + end) // 2
-            waiting += [(start, middle, other_start, other_end), (middle, end, other_start, other_end)]
+            waiting.append((start, middle, other_start, other_end))
+            waiting.append((middle, end, other_start, other_end))
         else:
             middle = (other_start + other_end) // 2
-            waiting += [(start, end, other_start, middle), (start, end, middle, other_end)]
+            waiting.append((start, end, other_start, middle))
+            waiting.append((start, end, middle, other_end))

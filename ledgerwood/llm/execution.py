@@ -1,21 +1,17 @@
 """How the operators store intermediate tables and run numpy over Arrow batches."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
-from pathlib import Path
 from typing import Any
-from weakref import WeakSet
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-import ledgerwood
 from ledgerwood.session import overridden
-from ledgerwood.storage.scratch import materialize, materialized, work_folder
+from ledgerwood.storage.scratch import materialize, materialized
+from ledgerwood.storage.shipping import ship_library
 
 Batches = Iterator[pa.RecordBatch]
 Columns = Mapping[str, Any]
@@ -25,11 +21,10 @@ _WHILE_STORING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
-_CONTEXTS_WITH_LIBRARY = WeakSet()
 
 
 def stored(rows: DataFrame) -> DataFrame:
-    """Write rows to the shared folder and read them back, so that no lost executor can lose them."""
+    """Write rows to the shared folder and read them back, so that they outlive any executor."""
     with overridden(rows.sparkSession, _WHILE_STORING):
         return materialize(rows)
 
@@ -56,19 +51,3 @@ def map_batches(
 
     run.__name__ = work.__name__.lstrip("_")
     return rows.mapInArrow(run, schema)
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Let executors import this library even if it is only a checkout on the submitting machine."""
-    package = Path(ledgerwood.__file__).parent
-    if spark.sparkContext in _CONTEXTS_WITH_LIBRARY or not package.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in sorted(package.rglob("*.py")):
-            archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
-    folder = work_folder(spark).absolute()
-    target = folder / f"{folder.name}.zip"
-    target.write_bytes(content.getvalue())
-    spark.sparkContext.addPyFile(target.uri)
-    _CONTEXTS_WITH_LIBRARY.add(spark.sparkContext)

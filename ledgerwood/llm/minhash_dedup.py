@@ -27,8 +27,10 @@ from ledgerwood.operators.skew import salted_join
 from ledgerwood.storage.tables import small_table
 
 _SKETCH = (
-    "doc_id long, text_hash long, n_shingles long, set_key binary, halves array<long>, parity binary"
+    "doc_id long, text_hash long, n_shingles long, "
+    "set_key binary, halves array<long>, parity binary"
 )
+_DOCUMENT = ("doc_id", "text_hash")
 _CHUNK_BYTES = 1 << 19
 _PAIRS_AT_ONCE = 1 << 13
 _FIRST_PARTNERS, _PARTNER_GROWTH = 2, 16
@@ -77,7 +79,7 @@ def near_duplicates(
     nodes = stored(distinct_sets.withColumn("node", F.monotonically_increasing_id()))
 
     seats = _shared_buckets(nodes, banding)
-    seated = nodes.select("node", "doc_id", "text_hash").join(seats.select("node").distinct(), "node")
+    seated = nodes.join(seats.select("node").distinct(), "node").select("node", *_DOCUMENT)
     with stored_briefly(_full_sets(docs, seated, shingle_words)) as sets:
         roots = _link(seats, nodes, sets, least, tile_size)
 
@@ -284,7 +286,8 @@ def _confirmed(proposed: DataFrame, sets: DataFrame, least: Fraction) -> DataFra
             F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")
         ).distinct()
     )
-    with_sets = salted_join(pairs, sets.toDF("other", "others"), "inner", "other").join(sets, "node")
+    with_others = salted_join(pairs, sets.toDF("other", "others"), "inner", "other")
+    with_sets = with_others.join(sets, "node")
     return map_batches(with_sets, _confirm, LINK, least)
 
 

@@ -17,9 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwood.llm.documents import identity, text_of, unused_name, with_keys
-from ledgerwood.llm.execution import ship_library, stored
+from ledgerwood.llm.execution import stored
 from ledgerwood.operators.running import with_position
 from ledgerwood.operators.skew import salted_join
+from ledgerwood.storage.shipping import ship_library
 from ledgerwood.storage.tables import small_table
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -89,7 +90,9 @@ def mix(docs: DataFrame, weights: Weights, **options) -> DataFrame:
     )
 
 
-def pivot(masses: Sequence[float], capacities: Sequence[int], draws: Sequence[float]) -> list[float]:
+def pivot(
+    masses: Sequence[float], capacities: Sequence[int], draws: Sequence[float]
+) -> list[float]:
     """Round masses to nothing or to their capacity, but for one, keeping sum and expectations."""
     masses, held = list(masses), None
     for other, draw in enumerate(draws):
@@ -145,7 +148,7 @@ def _with_weights(sources: DataFrame, weights: Weights) -> DataFrame:
 
 
 def _round_in_tree(fractions: DataFrame, largest_source: int, fan_in: int) -> DataFrame:
-    """Round in groups of about `fan_in`, then their leftovers likewise, up to one group a source."""
+    """Round in groups of about `fan_in`, then their leftovers, up to one group per source."""
     ship_library(fractions.sparkSession)
     undecided = (F.col("mass") > 0) & (F.col("mass") < F.col("words"))
     decided = []
@@ -153,7 +156,8 @@ def _round_in_tree(fractions: DataFrame, largest_source: int, fan_in: int) -> Da
         groups = F.ceil(F.col("units") / float(fan_in**height))
         dealt = fractions.withColumn("lot", F.xxhash64("lot"))
         dealt = dealt.withColumn("group", F.pmod("lot", groups))
-        rounded = stored(dealt.groupBy("source_key", "group").applyInArrow(_round_group, dealt.schema))
+        grouped = dealt.groupBy("source_key", "group")
+        rounded = stored(grouped.applyInArrow(_round_group, dealt.schema))
         if fan_in**height >= largest_source:
             return reduce(DataFrame.unionByName, decided, rounded)
         decided.append(rounded.where(~undecided))

@@ -22,7 +22,7 @@ Example = tuple[str, Sequence[Span]]
 
 
 class _Lattice:
-    """The segments of several texts as edges. Overlapping or touching ones form a chain of nodes."""
+    """The segments of several texts as edges. Those that overlap or touch form a chain."""
 
     def __init__(self, texts: Iterable[tuple[str, Iterable[tuple[int, int]]]]):
         self.segments: list[tuple[int, int, int]] = []
@@ -88,10 +88,12 @@ class _Lattice:
         forward = np.exp(self._ending_plain(self.is_first))
         backward = np.outer(self.is_last, np.ones(_LABELS))
         for edges in self.steps:
-            np.add.at(forward, self.target[edges], forward[self.source[edges]] @ change * weight[edges])
+            arriving = forward[self.source[edges]] @ change * weight[edges]
+            np.add.at(forward, self.target[edges], arriving)
         backward[self.is_last] /= forward[self.is_last].sum(axis=1, keepdims=True)
         for edges in reversed(self.steps):
-            np.add.at(backward, self.source[edges], weight[edges] * backward[self.target[edges]] @ change.T)
+            leaving = (weight[edges] * backward[self.target[edges]]) @ change.T
+            np.add.at(backward, self.source[edges], leaving)
         before, onward = forward[self.source], weight * backward[self.target]
         return before @ change * onward, before.T @ onward * change
 
@@ -109,7 +111,9 @@ class SpanModel:
     transitions: np.ndarray
 
     @classmethod
-    def fit(cls, examples: Sequence[Example], penalty: float = 0.05, steps: int = 80) -> "SpanModel":
+    def fit(
+        cls, examples: Sequence[Example], penalty: float = 0.05, steps: int = 80
+    ) -> "SpanModel":
         """Maximise the conditional likelihood of short texts with their true spans."""
         lattice = _Lattice(
             (text, candidates(text) | {span[1:] for span in spans}) for text, spans in examples
@@ -127,7 +131,9 @@ class SpanModel:
             weights, transitions = unpack(parameters)
             edges, changes = lattice.expectations(lattice.scores(design, weights), transitions)
             excess = (edges - true_edges).T[1:]
-            by_feature = np.stack([np.bincount(feature, row[edge], len(names)) for row in excess], 1)
+            by_feature = np.stack(
+                [np.bincount(feature, row[edge], len(names)) for row in excess], 1
+            )
             return np.append(changes - true_changes, by_feature) + penalty * parameters
 
         start = np.zeros(_LABELS**2 + len(names) * len(KINDS))

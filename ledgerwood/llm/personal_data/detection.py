@@ -14,11 +14,12 @@ from pyspark.sql.types import DataType
 
 from ledgerwood.llm import arrays
 from ledgerwood.llm.documents import text_of, unused_name
-from ledgerwood.llm.execution import Batches, Columns, map_batches, ship_library
+from ledgerwood.llm.execution import Batches, Columns, map_batches
 from ledgerwood.llm.personal_data.crf import Example, SpanModel
 from ledgerwood.llm.personal_data.patterns import KINDS, Span, pattern_spans
 from ledgerwood.llm.personal_data.segments import candidates, may_hold_data
 from ledgerwood.llm.personal_data.surrogates import surrogates
+from ledgerwood.storage.shipping import ship_library
 
 _SPANS = "array<struct<kind: string, start: int, end: int, by_pattern: boolean>>"
 _CHUNK_BYTES = 1 << 18
@@ -42,7 +43,9 @@ def fit_span_model(
     chosen = found.distinct().orderBy(F.xxhash64("snippet"), "snippet").take(max_snippets)
     examples = [(snippet, pattern_spans(snippet)) for (snippet,) in chosen]
     around = ((text[: spans[0].start], text[spans[0].end :]) for text, spans in examples if spans)
-    contexts = [(left.strip(), right.strip()) for left, right in around if not may_hold_data(left + right)]
+    contexts = [
+        (left.strip(), right.strip()) for left, right in around if not may_hold_data(left + right)
+    ]
     return SpanModel.fit([*labelled, *examples, *surrogates(contexts, surrogate_count, seed)])
 
 
@@ -100,7 +103,9 @@ def tag_texts(texts: Sequence[str], model: SpanModel) -> list[list[tuple[str, in
 def _free_candidates(text: str, taken: Sequence[Span]) -> list[tuple[int, int]]:
     taken = sorted(span[1:] for span in taken)
     starts, reach = [start for start, _ in taken], [0, *accumulate((end for _, end in taken), max)]
-    return [(start, end) for start, end in candidates(text) if reach[bisect_left(starts, end)] <= start]
+    return [
+        (start, end) for start, end in candidates(text) if reach[bisect_left(starts, end)] <= start
+    ]
 
 
 def _spans(docs: DataFrame, model: SpanModel) -> Column:

@@ -27,7 +27,7 @@ def pattern_spans(text: str) -> list[Span]:
     spans = list(_emails(text))
     checks = (("ip", _IP, is_ip), ("card", _CARD, is_card), ("phone", _PHONE, is_phone))
     for kind, pattern, is_valid in checks:
-        spans += [Span(kind, *match.span()) for match in pattern.finditer(text) if is_valid(match[0])]
+        spans += [Span(kind, *hit.span()) for hit in pattern.finditer(text) if is_valid(hit[0])]
     return spans
 
 

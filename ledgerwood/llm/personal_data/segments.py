@@ -76,4 +76,5 @@ def _addresses(text: str) -> Iterator[tuple[int, int]]:
         domain = _NAME_AFTER.match(text, at.end(), at.end() + _MAX_REACH)
         if name and domain:
             starts = [word.start() for word in _WORD.finditer(text, *name.span())]
-            yield from product(starts, [word.end() for word in _WORD.finditer(text, *domain.span())])
+            ends = [word.end() for word in _WORD.finditer(text, *domain.span())]
+            yield from product(starts, ends)

@@ -45,8 +45,9 @@ def surrogates(contexts: Sequence[tuple[str, str]], count: int, seed: int) -> It
     """Labelled examples, half of them look-alikes, each between a text before and one after."""
     chance = random.Random(seed)
     kinds_and_forms = [(kind, form) for kind, forms in _FORMS.items() for form in forms]
+    look_alikes = [(None, form) for form in _LOOK_ALIKES]
     for number in range(count):
-        kind, form = chance.choice(kinds_and_forms) if number % 2 else (None, chance.choice(_LOOK_ALIKES))
+        kind, form = chance.choice(kinds_and_forms if number % 2 else look_alikes)
         value = _fill(form, chance)
         if kind == "card":
             value = next(filter(is_card, (value[:-1] + digit for digit in digits)))

@@ -29,7 +29,7 @@ URL_RULES = (
 
 
 def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: its words, those inside ten-word benchmark passages, and which items they are."""
+    """Per document: its words, those inside ten-word benchmark passages, and from which items."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     items = F.sort_array(F.col("item_ids").cast("array<string>"))
     return contamination(docs, benchmark).select(
@@ -50,7 +50,9 @@ def token_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: the bytes that repeat an earlier 100-byte string, and a digest of the rest."""
     result = remove_repeats(read_table(spark, data_dir, "documents"))
-    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda sum_, span: sum_ + span.end - span.start)
+    removed = F.aggregate(
+        "spans", F.lit(0).cast("long"), lambda sum_, span: sum_ + span.end - span.start
+    )
     return result.select(
         "doc_id",
         "n_bytes",
@@ -110,7 +112,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per vector: its links within its label at a cosine of 0.98, its group, and whether it stays."""
+    """Per vector: its links within its label at a cosine of 0.98, its group, and if it stays."""
     return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
 
 
@@ -128,7 +130,8 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_checksums(docs: DataFrame) -> DataFrame:
     """Write documents to a token store in a work folder, and list what it holds of each."""
     store = TokenStore.write(docs, work_folder(docs.sparkSession) / "tokens")
-    return store.documents().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return store.documents().select("doc_id", "start", "n_tokens", checksum)
 
 
 def chat_checksums(turns: DataFrame) -> DataFrame:

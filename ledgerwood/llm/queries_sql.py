@@ -38,7 +38,8 @@ WITH joined AS (
         conv_id,
         count(*) AS n_turns,
         string_agg(concat(role, chr(10), text, chr(10)), '' ORDER BY turn, role, text) AS turns,
-        string_agg(if(role = 'assistant', concat(text), ''), '' ORDER BY turn, role, text) AS learned
+        string_agg(if(role = 'assistant', concat(text), ''), '' ORDER BY turn, role, text)
+            AS learned
     FROM conversations
     GROUP BY conv_id
 )

@@ -20,7 +20,7 @@ class ShingleSets(NamedTuple):
 
     @classmethod
     def of(cls, texts: pa.Array, width: int) -> "ShingleSets":
-        """Shingle texts on ASCII white space with A-Z in lower case. A short text is one shingle."""
+        """Split on ASCII white space, with A-Z in lower case. A short text is one shingle."""
         data, text_bounds = arrays.byte_view(texts)
         starts, lengths, n_words = arrays.word_spans(_IN_WORD[data], text_bounds)
         # Each text is followed by blanks, which fill up the one shingle of a short text.
@@ -46,7 +46,8 @@ class ShingleSets(NamedTuple):
 
     def half_keys(self, count: int, minhashes: int) -> np.ndarray:
         """`count` keys per set, each a hash of its own few independent minhashes."""
-        low, high = self.members.astype(np.uint32), (self.members >> np.uint64(32)).astype(np.uint32)
+        low = self.members.astype(np.uint32)
+        high = (self.members >> np.uint64(32)).astype(np.uint32)
         seeds = arrays.scramble(np.arange(2 * count * minhashes, dtype=np.uint64))
         factors = (seeds.astype(np.uint32) | np.uint32(1)).reshape(minhashes, count, 2)
         keys = seeds[:count, None]

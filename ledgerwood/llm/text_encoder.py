@@ -21,7 +21,7 @@ _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
 
 def read_tokenizer(path: str | os.PathLike | None = None) -> Tokenizer:
-    """Load a tokenizer file; by default the byte-level one in the folder that TOKENIZER_DIR names."""
+    """Load a tokenizer file; by default the byte-level one in the folder TOKENIZER_DIR."""
     if path is None:
         if "TOKENIZER_DIR" not in os.environ:
             raise LedgerwoodError("name a tokenizer file, or set TOKENIZER_DIR")

@@ -20,7 +20,9 @@ from ledgerwood.llm.execution import Batches, Columns, map_batches
 from ledgerwood.llm.text_encoder import read_tokenizer, worker_encoder
 from ledgerwood.storage.location import Location, Path
 
-_SHARD = "part int, offset long, n_tokens long, doc_ids array<long>, lengths array<long>, matrix binary"
+_SHARD = (
+    "part int, offset long, n_tokens long, doc_ids array<long>, lengths array<long>, matrix binary"
+)
 _CHUNK_BYTES = 2 << 20
 
 
@@ -152,7 +154,8 @@ def _locate_token(batches: Batches, token: int) -> Iterator[Columns]:
     for start, doc_ids, bounds, matrix in _opened(batches):
         places = matrix.locate(token)
         doc = np.searchsorted(bounds, places, "right") - 1
-        yield {"position": start + places, "doc_id": doc_ids.take(doc), "offset": places - bounds[doc]}
+        offsets = places - bounds[doc]
+        yield {"position": start + places, "doc_id": doc_ids.take(doc), "offset": offsets}
 
 
 def _read_range(batches: Batches, first: int, end: int) -> Iterator[Columns]:

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from ledgerwood.llm import arrays
 from ledgerwood.llm.descent import minimise
 from ledgerwood.llm.documents import first_per, text_hash, text_of
-from ledgerwood.llm.execution import Batches, Columns, map_batches, ship_library, stored_briefly
+from ledgerwood.llm.execution import Batches, Columns, map_batches, stored_briefly
+from ledgerwood.storage.shipping import ship_library
 
 _IN_WORD = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
 _PREFIX_BYTES = (4, 5, 6, 7, 8)
@@ -254,7 +255,7 @@ def _design(texts: pa.Array, features: np.ndarray) -> Design:
 
 
 def _features(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Per chunk: its first text, each text's word count, and all features marked with their text."""
+    """Per chunk: its first text, each text's word count, and the features marked by text."""
     costs = np.diff(arrays.byte_view(texts)[1]) + (_CHUNK_BYTES >> _TEXT_BITS)
     for chunk in arrays.portions(costs, _CHUNK_BYTES):
         data, bounds = arrays.byte_view(pc.utf8_lower(texts[chunk]))

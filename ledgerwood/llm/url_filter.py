@@ -14,7 +14,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwood.llm.documents import ascii_lower, text_of
+from ledgerwood.functions.names import ascii_lower
+from ledgerwood.llm.documents import text_of
 from ledgerwood.llm.execution import Batches, Columns, map_batches, stored
 from ledgerwood.operators.skew import salted_join
 from ledgerwood.storage.tables import small_table
@@ -124,7 +125,8 @@ def viterbi(name: str, arcs: Iterable[tuple[int, int, float]], unknown_cost: flo
     for end in range(1, len(name) + 1):
         cost, start = min(unknown, (best[-1][0] + unknown_cost, end - 1))
         unknown = (cost + _COST_PER_UNKNOWN_LETTER, start)
-        best.append(min([unknown, *((best[start][0] + cost, start) for start, cost in ending_at[end])]))
+        known = ((best[start][0] + cost, start) for start, cost in ending_at[end])
+        best.append(min([unknown, *known]))
     words, end = [], len(name)
     while end:
         words.append(name[best[end][1] : end])
@@ -141,7 +143,8 @@ def fit_naive_bayes(addresses: DataFrame, blocked: Column, smoothing: float = 1.
     """Count the tokens of all tokenized addresses by class. A null `blocked` leaves a row out."""
     labelled = addresses.select(blocked.alias("blocked"), "tokens").dropna()
     by_class = (F.count_if("blocked").alias("bad"), F.count_if(~F.col("blocked")).alias("good"))
-    counts = stored(labelled.withColumn("token", F.explode("tokens")).groupBy("token").agg(*by_class))
+    tokens = labelled.withColumn("token", F.explode("tokens"))
+    counts = stored(tokens.groupBy("token").agg(*by_class))
     bad_rows, good_rows = labelled.agg(*by_class).first()
     totals = counts.agg(*(F.sum(F.col(name) + smoothing).alias(name) for name in ("bad", "good")))
     bad, good = (
@@ -186,7 +189,8 @@ def _longest_rule(rules: Sequence[Rule]) -> Column:
     for verdict, host, path in rules:
         fits = F.concat(F.lit("."), "host").endswith(f".{host}") & F.col("path").startswith(path)
         fields = {"length": len(host + path), "verdict": verdict, "rule": host + path}
-        fitting.append(F.when(fits, F.struct(*(F.lit(fields[name]).alias(name) for name in fields))))
+        rule = F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
+        fitting.append(F.when(fits, rule))
     return F.array_max(F.array(*fitting))
 
 

@@ -96,7 +96,8 @@ class WaveletMatrix:
 
     def _descend(self, token: int, end: int) -> np.ndarray:
         """The range below the last plane that holds an id's occurrences before `end`."""
-        span = np.array([0, min(max(end, 0), self._length) if 0 <= token < 1 << self._planes else 0])
+        can_occur = 0 <= token < 1 << self._planes
+        span = np.array([0, min(max(end, 0), self._length) if can_occur else 0])
         for plane in range(self._planes):
             ones = self._rank(plane, span)
             span = self._zeros[plane] + ones if self._bit(token, plane) else span - ones

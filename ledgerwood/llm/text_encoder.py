@@ -2,22 +2,25 @@
 
 import json
 import os
+from collections.abc import Callable
 from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from ledgerwood.errors import LedgerwoodError
 from ledgerwood.llm import arrays
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
-_REMEMBERED_WORDS = 500_000
+_BYTES_PER_ENTRY = 20
 _WORDS_PER_CALL = 200
 # The first UTF-8 bytes of the white space characters beyond ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
 
 def read_tokenizer(path: str | os.PathLike | None = None) -> Tokenizer:
@@ -32,16 +35,66 @@ def read_tokenizer(path: str | os.PathLike | None = None) -> Tokenizer:
     return tokenizer
 
 
+class _Shelf:
+    """A bounded list of binary values in two flat arrays. Entry 0 is the empty value."""
+
+    def __init__(self, capacity: int):
+        self.count = 1
+        self._data = np.empty(capacity * _BYTES_PER_ENTRY, np.uint8)
+        self._bounds = np.zeros(capacity + 2, np.int32)
+
+    def has_room_for(self, values: pa.Array) -> bool:
+        end = self._bounds[self.count] + arrays.byte_view(values)[1][-1]
+        return self.count + len(values) < len(self._bounds) and end <= len(self._data)
+
+    def add(self, values: pa.Array) -> None:
+        data, bounds = arrays.byte_view(values)
+        start = self._bounds[self.count]
+        self._data[start : start + len(data)] = data
+        self._bounds[self.count : self.count + len(bounds)] = start + bounds
+        self.count += len(values)
+
+    def take(self, entries: np.ndarray) -> pa.Array:
+        return arrays.binary_column(self._data, self._bounds[: self.count + 1]).take(entries)
+
+
+class _WordCache:
+    """The ids of words that were met before. A word's hash names the one entry to compare with."""
+
+    def __init__(self, capacity: int):
+        self._slots = np.zeros(4 * capacity, np.int32)
+        self._words, self._ids = _Shelf(capacity), _Shelf(capacity)
+
+    def get(self, words: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        data, bounds = arrays.byte_view(words)
+        slots = arrays.hash_stretches(data, bounds[:-1], np.diff(bounds)) % len(self._slots)
+        entries = self._slots[slots]
+        is_new = pc.not_equal(self._words.take(entries), words)
+        new_words = words.filter(is_new)
+        new_ids = encode(new_words)
+        ids = pc.replace_with_mask(self._ids.take(entries), is_new, new_ids)
+        if self._words.has_room_for(new_words) and self._ids.has_room_for(new_ids):
+            self._slots[slots[np.asarray(is_new)]] = self._words.count + np.arange(len(new_words))
+            self._words.add(new_words)
+            self._ids.add(new_ids)
+        else:
+            # Frequent words are met early, so the words met last are the ones to forget.
+            self._words.count = self._ids.count = (self._words.count + 1) // 2
+            self._slots[self._slots >= self._words.count] = 0
+        return ids
+
+
 class TextEncoder:
     """Gives the ids that the tokenizer gives for whole texts, without adding special tokens.
 
     A plain byte-level tokenizer always starts a token at a space or line break that precedes a
-    word. So texts are cut there, and a word that comes again is not encoded again.
+    word, and at a comma or full stop that follows a letter. So texts are cut there, and a word that
+    comes again is not encoded again.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, remembered_words: int = 1_500_000):
         self.tokenizer = Tokenizer.from_str(definition)
-        self._known: dict[bytes, bytes] = {}
+        self._known = _WordCache(remembered_words)
         self._cuts_at_words = _is_plain_byte_level(json.loads(definition))
         vocabulary = self.tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
@@ -60,14 +113,14 @@ class TextEncoder:
         is_cut = self._word_starts(data)
         # A blank that ends a text precedes no word, whatever the next text starts with.
         is_cut[bounds - 1] = False
+        stops = np.flatnonzero((data[1:] == ord(",")) | (data[1:] == ord(".")))
+        is_cut[stops + 1] = _IS_LETTER[data[stops]]
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = arrays.binary_column(data, cuts).dictionary_encode()
-        ids, id_bounds = self._encode_distinct(words.dictionary.to_numpy(zero_copy_only=False))
-        word = words.indices.to_numpy()
-        lengths = np.diff(id_bounds)[word]
-        text_bounds = arrays.bounds_of(lengths)[np.searchsorted(cuts, bounds)]
-        return ids[arrays.ranges(id_bounds[word], lengths)], text_bounds
+        encoded = self._known.get(words.dictionary, self._encode_new).take(words.indices)
+        ids, id_bounds = arrays.byte_view(encoded)
+        return ids.view(np.uint32), id_bounds[np.searchsorted(cuts, bounds)] // 4
 
     def _word_starts(self, data: np.ndarray) -> np.ndarray:
         blanks = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
@@ -80,28 +133,16 @@ class TextEncoder:
         ids = [np.array(encoding.ids, np.uint32) for encoding in encodings]
         return np.concatenate([np.zeros(0, np.uint32), *ids]), arrays.bounds_of(list(map(len, ids)))
 
-    def _encode_distinct(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        # Frequent words are met early, so the words met last are the ones to forget.
-        if len(self._known) > _REMEMBERED_WORDS:
-            for _ in range(len(self._known) - 3 * _REMEMBERED_WORDS // 4):
-                self._known.popitem()
-        if new := [word for word in words if word not in self._known]:
-            self._known.update(zip(new, self._encode_new(new), strict=True))
-        encoded = [self._known[word] for word in words]
-        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
-        return np.frombuffer(b"".join(encoded), np.uint32), arrays.bounds_of(lengths)
-
-    def _encode_new(self, words: list[bytes]) -> np.ndarray:
-        """Encode many words per call, strung together wherever a text would have been cut."""
-        joined = b"".join(words)
-        bounds = arrays.bounds_of(np.fromiter(map(len, words), np.int64, len(words)))
-        follows = self._word_starts(np.frombuffer(joined, np.uint8))[bounds]
+    def _encode_new(self, words: pa.Array) -> pa.Array:
+        """Encode many words per call, strung together wherever a blank parts them for sure."""
+        data, bounds = arrays.byte_view(words)
+        joined, follows = data.tobytes(), self._word_starts(data)[bounds]
         follows[:-1] &= np.diff(bounds) > 1
         follows[::_WORDS_PER_CALL] = False
         strings = [joined[start:end].decode() for start, end in pairwise(bounds[~follows])]
         ids, _ = self._encode_whole(strings)
         id_bounds = np.searchsorted(arrays.bounds_of(self._token_bytes[ids]), bounds)
-        return arrays.binary_column(ids, id_bounds).to_numpy(zero_copy_only=False)
+        return arrays.binary_column(ids, id_bounds)
 
 
 @lru_cache(maxsize=1)
@@ -123,7 +164,7 @@ def _is_plain_byte_level(definition: dict) -> bool:
         and not (model["continuing_subword_prefix"] or model["end_of_word_suffix"])
         and sum(len(token) == 1 for token in model["vocab"]) == 256
         and not any(
-            any(token[flag] for flag in reaches_around) or any(map(str.isspace, token["content"]))
+            any(token[flag] for flag in reaches_around) or set(" \n,.") & set(token["content"])
             for token in definition["added_tokens"]
         )
     )

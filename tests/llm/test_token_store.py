@@ -7,7 +7,6 @@ import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
-from ledgerwood.llm import text_encoder
 from ledgerwood.llm.text_encoder import TextEncoder, read_tokenizer
 from ledgerwood.llm.token_store import TokenStore
 from ledgerwood.llm.wavelet import WaveletMatrix, pack
@@ -54,10 +53,11 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(encoder, tokenizer, t
     assert_encodes_like(encoder, tokenizer, texts)
 
 
-def test_forgetting_words_changes_no_id(encoder, tokenizer, monkeypatch):
-    monkeypatch.setattr(text_encoder, "_REMEMBERED_WORDS", 50)
-    for seed in range(3):
-        assert_encodes_like(encoder, tokenizer, [prose(seed, 700)])
+@pytest.mark.parametrize("remembered_words", [1, 900])
+def test_forgetting_words_changes_no_id(tokenizer, remembered_words):
+    encoder = TextEncoder(tokenizer.to_str(), remembered_words)
+    for seed in range(12):
+        assert_encodes_like(encoder, tokenizer, [prose(seed, 300)])
 
 
 def test_another_kind_of_tokenizer_is_given_whole_texts():

@@ -9,7 +9,7 @@ other components that an exact bound doesn't rule out, these are confirmed on th
 the components are merged. Passes allow ever more partners, until none was held back.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -213,23 +213,23 @@ def _tiles(seats: DataFrame, nodes: DataFrame, partners: int) -> DataFrame:
     own_row, own_column = (F.pmod(F.xxhash64("node"), side) for side in ("rows", "columns"))
     asks = F.col("component") != F.col("host")
 
-    def line(length: Column, wanted: Column, tile) -> Column:
-        tiles = F.transform(F.sequence(F.lit(0).cast("long"), length - 1), tile)
+    def tile(row: Column, column: Column) -> Column:
+        return F.struct(
+            F.xxhash64("bucket", row, column).alias("tile"),
+            (asks & (row == own_row)).alias("asks"),
+            (column == own_column).alias("answers"),
+        )
+
+    def line(wanted: Column, length: Column, tile_at: Callable[[Column], Column]) -> Column:
+        tiles = F.transform(F.sequence(F.lit(0).cast("long"), length - 1), tile_at)
         return F.when(wanted, tiles).otherwise(F.array())
 
-    asks_in = line(
-        F.least("columns", F.lit(partners)), asks, lambda at: F.xxhash64("bucket", own_row, at)
-    )
-    answers_in = line(
-        F.col("rows"), own_column < partners, lambda at: F.xxhash64("bucket", at, own_column)
-    )
+    asks_in = line(asks, F.least("columns", F.lit(partners)), lambda at: tile(own_row, at))
+    answers_in = line(own_column < partners, F.col("rows"), lambda at: tile(at, own_column))
+    others = F.filter(answers_in, lambda other: ~other["asks"])
     return (
-        seats.select("node", "component", asks_in.alias("asks_in"), answers_in.alias("answers_in"))
-        .join(nodes.select("node", "n_shingles", "parity"), "node")
-        .withColumn("tile", F.explode(F.array_union("asks_in", "answers_in")))
-        .withColumn("asks", F.array_contains("asks_in", F.col("tile")))
-        .withColumn("answers", F.array_contains("answers_in", F.col("tile")))
-        .drop("asks_in", "answers_in")
+        seats.join(nodes.select("node", "n_shingles", "parity"), "node")
+        .select("node", "component", "n_shingles", "parity", F.inline(F.concat(asks_in, others)))
         .repartition("tile")
         .sortWithinPartitions("tile", "node")
     )

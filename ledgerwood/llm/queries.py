@@ -15,6 +15,7 @@ from ledgerwood.llm.personal_data.patterns import KINDS
 from ledgerwood.llm.substring_dedup import remove_repeats
 from ledgerwood.llm.token_store import TokenStore
 from ledgerwood.llm.toxicity import fit_from_labels, score_toxicity
+from ledgerwood.storage.location import Path
 from ledgerwood.storage.scratch import work_folder
 from ledgerwood.storage.tables import read_table
 
@@ -127,9 +128,9 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "labels").where(~_held_out())
 
 
-def token_checksums(docs: DataFrame) -> DataFrame:
-    """Write documents to a token store in a work folder, and list what it holds of each."""
-    store = TokenStore.write(docs, work_folder(docs.sparkSession) / "tokens")
+def token_checksums(docs: DataFrame, folder: Path | None = None) -> DataFrame:
+    """Write documents to a token store, by default in a work folder, and list what it holds."""
+    store = TokenStore.write(docs, folder or work_folder(docs.sparkSession) / "tokens")
     checksum = F.crc32("ids").alias("ids_crc32")
     return store.documents().select("doc_id", "start", "n_tokens", checksum)
 

@@ -36,5 +36,6 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
     assert harmless == raw - Counter(toxic)
     assert distinct == harmless - Counter([400, 401, 904])
     assert clean == distinct - Counter([402])
-    assert mixed.keys() < clean.keys() and max(mixed.values()) == 3
+    assert mixed.keys() < clean.keys()
+    assert {mixed[doc_id] / clean[doc_id] for doc_id in clean} == {0, 1, 2, 3}
     assert written == mixed

@@ -6,6 +6,9 @@ whatever their names. A null text counts as empty, null ids and sources are allo
 give no rows.
 """
 
+import argparse
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwood.llm.decontamination import drop_contaminated
@@ -14,6 +17,8 @@ from ledgerwood.llm.minhash_dedup import drop_near_duplicates
 from ledgerwood.llm.mixing import mix
 from ledgerwood.llm.queries import SOURCE_WEIGHTS, token_checksums, training_labels
 from ledgerwood.llm.toxicity import drop_toxic, fit_from_labels
+from ledgerwood.session import build_session
+from ledgerwood.storage.location import Path
 from ledgerwood.storage.tables import read_table
 
 
@@ -37,9 +42,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mix(docs, SOURCE_WEIGHTS)
 
 
-def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write every row, repeated ones too, to token shards; return their places and checksums."""
-    return token_checksums(docs)
+def write_tokens(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, token_folder: Path | None = None
+) -> DataFrame:
+    """Write every row, repeated ones too, to token shards; return their places and checksums.
+
+    Without a `token_folder` the shards go to a work folder, which lasts as long as the application.
+    """
+    return token_checksums(docs, token_folder)
 
 
 STAGES = [
@@ -51,9 +61,25 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, token_folder: Path | None = None) -> DataFrame:
     """Apply the stages to `documents`. Each result is written as Parquet and read by the next."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+        destination = {"token_folder": token_folder} if stage is write_tokens else {}
+        docs = stored(stage(spark, docs, sf_dir, **destination))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and print what the shards hold as JSON."""
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("--data", required=True, help="folder with documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="new folder for the token shards")
+    options = parser.parse_args()
+    written = run(build_session("corpus pipeline"), options.data, options.output)
+    totals = written.selectExpr("count(*) AS documents", "zeroifnull(sum(n_tokens)) AS tokens")
+    print(json.dumps(totals.first().asDict()))
+
+
+if __name__ == "__main__":
+    main()

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -61,6 +61,29 @@ def with_alias(versions: DataFrame, model_name: str, alias: str, version: int |
     )
 
 
+def alias_terms(moves: DataFrame, versions: DataFrame) -> DataFrame:
+    """From a history of alias moves, each stretch of time in which a version held an alias.
+
+    Of moves at one time the greatest `move_id` counts, and a move to the holder is none.
+    `held_until` is null for today's holder, and `is_registered` tells if the version still exists.
+    """
+    alias = ["model_name", "alias"]
+    in_time = Window.partitionBy(*alias).orderBy("held_from")
+    is_change = ~F.col("model_version").eqNullSafe(F.lag("model_version").over(in_time))
+    registered = versions.select("model_name", "model_version", F.lit(True).alias("is_registered"))
+    return (
+        moves.groupBy(*alias, F.col("moved_at").alias("held_from"))
+        .agg(F.max_by("model_version", "move_id").alias("model_version"))
+        .withColumn("is_change", is_change)
+        .where("is_change")
+        .withColumn("held_until", F.lead("held_from").over(in_time))
+        .where("model_version IS NOT NULL")
+        .join(registered, ["model_name", "model_version"], "left")
+        .fillna(False, "is_registered")
+        .select(*alias, "model_version", "held_from", "held_until", "is_registered")
+    )
+
+
 def resolve_addresses(rows: DataFrame, versions: DataFrame) -> DataFrame:
     """Add the kind of each row's `model_uri` and the version it names today, nulls if none."""
     model = F.struct("model_id", "model_name", "model_version")

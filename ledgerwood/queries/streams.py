@@ -1,11 +1,15 @@
 """The streaming jobs, run until they have worked through a table, and what they leave behind."""
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from ledgerwood.errors import ModelNotFound
 from ledgerwood.functions.event_time import epoch_millis, floor_div, folder_path
+from ledgerwood.lifecycle import CHAMPION, MODEL_NAME
+from ledgerwood.operators.registry import alias_terms
 from ledgerwood.queries.empty import no_rows_on
 from ledgerwood.queries.inputs import (
     customer_files,
@@ -21,15 +25,20 @@ from ledgerwood.sources.append_table import AppendTable
 from ledgerwood.sources.csv_files import restore_files
 from ledgerwood.sources.feature_log import FeatureLog
 from ledgerwood.sources.online_table import OnlineTable
+from ledgerwood.sources.registry import ModelRegistry
 from ledgerwood.storage.location import Location
 from ledgerwood.storage.scratch import work_folder
-from ledgerwood.storage.tables import read_table
+from ledgerwood.storage.tables import publish, read_table
 from ledgerwood.streaming.inference import score_new_files, score_request_stream
 from ledgerwood.streaming.ingest import ingest_files, ingest_record_stream, maintain_online_table
 from ledgerwood.streaming.monitors import HourlyIngest, LabelWatch, LiveAccuracy, Monitor
 from ledgerwood.streaming.retraining import retrain_on_new_files, retraining_history
 
 _PREDICTIONS = "customer_id string, prediction double"
+_ANSWERS = (
+    "request_id bigint, customer_id string, requested_at timestamp_ntz, model_version bigint, "
+    "status string, record_id bigint, prediction double"
+)
 
 
 def stream_csv_feature_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,6 +84,46 @@ def stream_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return AppendTable(spark, work / "predictions").read().drop("model_version")
 
 
+@no_rows_on(ModelNotFound, _ANSWERS)
+def stream_inference_champion_switch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the requests and the champion's history through one stream that is never restarted.
+
+    Each request is answered by the champion of its time. Requests before the first champion wait
+    for it, and while the alias names no registered version the last one goes on serving.
+    """
+    work = work_folder(spark)
+    registry = ModelRegistry(spark, data_dir).copy_to(work / "registry")
+    terms = alias_terms(read_table(spark, data_dir, "alias_moves"), registry.versions())
+    is_champion = (F.col("model_name") == MODEL_NAME) & (F.col("alias") == CHAMPION)
+    reigns = sorted(
+        terms.where(is_champion & F.col("is_registered"))
+        .select(F.col("held_from").cast("string"), "model_version")
+        .collect()
+    )
+    if not reigns:
+        raise ModelNotFound(f"{MODEL_NAME} never had a {CHAMPION}")
+    registry.set_alias(MODEL_NAME, CHAMPION, reigns[0].model_version)
+    OnlineTable(spark, work / "online").upsert(log_rows(spark, data_dir))
+    requests, inbox = read_table(spark, data_dir, "inference_requests"), (work / "inbox").create()
+    has_begun = (F.col("requested_at") >= reign.held_from for reign in reigns[1:])
+
+    query = score_request_stream(
+        spark.readStream.schema(requests.schema).parquet(f"{inbox}/term-*"),
+        *(work / name for name in ("online", "registry", "predictions", "checkpoint")),
+        every="50 milliseconds",
+    )
+    try:
+        for number, (begun, ended) in enumerate(pairwise([F.lit(True), *has_begun, F.lit(False)])):
+            if number:
+                registry.set_alias(MODEL_NAME, CHAMPION, reigns[number].model_version)
+            publish(requests.where(begun & ~ended), inbox / f"term-{number}")
+            while not (work / "checkpoint" / "commits" / str(number)).exists():
+                query.processAllAvailable()
+    finally:
+        query.stop()
+    return AppendTable(spark, work / "predictions").read(_ANSWERS)
+
+
 @no_rows_on(ModelNotFound, _PREDICTIONS)
 def stream_inference_on_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predictions of all the inference runs that the id files set off by landing."""

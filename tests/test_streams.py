@@ -7,6 +7,7 @@ from ledgerwood.lifecycle import MODEL_NAME, Step
 from ledgerwood.operators.runs import successes
 from ledgerwood.queries import streams
 from ledgerwood.queries.shared_sql import CUSTOMER_LINES
+from ledgerwood.schema import LOG_SCHEMA
 from ledgerwood.sources.append_table import AppendTable
 from ledgerwood.sources.feature_log import FeatureLog
 from ledgerwood.sources.keyed_table import KeyedTable
@@ -34,6 +35,7 @@ from tests.builders import (
     staged,
     stored_log,
     stump_registry,
+    table,
     tombstone,
     version,
     write_lines,
@@ -146,6 +148,28 @@ def test_a_running_stream_scores_each_batch_with_the_champion_of_the_moment(spar
     ]
 
 
+def test_a_replay_answers_each_request_with_the_champion_of_its_time(spark, tmp_path):
+    stump_registry(spark, tmp_path, version(1), version(2))
+    write_parquet(
+        tmp_path / "feature_log.parquet", LOG_SCHEMA, [record(1, "a", 1, spending_score=40)]
+    )
+    asked = [(day, "list", "a", datetime(2025, 7, day)) for day in range(1, 8)]
+    table(spark, REQUESTS, asked).write.parquet(f"{tmp_path}/inference_requests.parquet")
+    history = [(2, 2), (2, 1), (4, 2), (5, None), (6, 99), (7, 1)]
+    table(
+        spark,
+        "move_id long, model_name string, alias string, model_version long, moved_at timestamp_ntz",
+        (
+            (number, MODEL_NAME, "champion", holder, datetime(2025, 7, day))
+            for number, (day, holder) in enumerate(history)
+        ),
+    ).write.parquet(f"{tmp_path}/alias_moves.parquet")
+
+    answers = sorted(streams.stream_inference_champion_switch(spark, str(tmp_path)).collect())
+    assert [row.model_version for row in answers] == [1, 1, 1, 2, 2, 2, 1]
+    assert [row.prediction for row in answers] == [1, 1, 1, 0, 0, 0, 1]
+
+
 def test_each_landed_id_file_is_scored_once(spark, stores, tmp_path):
     stump_registry(spark, stores.registry, version(1, "champion"))
     stored_log(spark, stores.feature_log, record(1, "a", 1, spending_score=40), record(2, "b", 1))

@@ -1,3 +1,3 @@
 """Feature log, continuous training and continuous scoring on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ledgerwood.functions.event_time import hour_text
 from ledgerwood.operators.key_filter import KeyFilter
 from ledgerwood.operators.running import MAX, with_running
-from ledgerwood.operators.skew import HotKeys, salted_join
+from ledgerwood.operators.skew import HotKeys, salted_join, salted_join_on
 from ledgerwood.operators.snapshot import newest_records, snapshot, write_stamp
 from ledgerwood.schema import FEATURES, RECORD_COLUMNS, STATE_COLUMNS
 from ledgerwood.storage.scratch import materialize
@@ -137,7 +137,8 @@ def _answer_by_hour(asked: DataFrame, timeline: DataFrame) -> DataFrame:
         order=["time"],
         block=hour_text("time"),
     )
-    return asked.join(answers, ["customer_id", "time"]).select("request", "newest")
+    answered = salted_join_on(asked, answers, "inner", ["customer_id", "time"])
+    return answered.select("request", "newest")
 
 
 def _match_status() -> Column:

@@ -9,6 +9,7 @@ from ledgerwood.functions.addresses import bucket_and_path
 from ledgerwood.functions.barrier import computed_once
 from ledgerwood.functions.outcomes import passes_gate
 from ledgerwood.operators.running import with_position
+from ledgerwood.operators.skew import salted_join_on
 from ledgerwood.storage.scratch import materialize
 
 # The fields of the JSON receipt that a training job leaves behind.
@@ -96,8 +97,7 @@ def leaderboard(metrics: DataFrame, versions: DataFrame) -> DataFrame:
     ranks = materialize(runs.groupBy("accuracy").agg(F.min("position").alias("accuracy_rank")))
     registered = versions.select("training_run_id", F.lit(True).alias("is_registered")).distinct()
     return (
-        runs.drop("position")
-        .join(ranks, "accuracy", "left")
+        salted_join_on(runs.drop("position"), ranks.dropna(), "left", ["accuracy"])
         .join(registered, "training_run_id", "left")
         .select(
             "training_run_id",

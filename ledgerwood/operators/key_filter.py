@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwood.session import KEY_FILTER_WORDS
+from ledgerwood.storage.tables import estimated_bytes
 
 # A key sets four bits of its word. A shift takes only the lowest six bits of its distance.
 _MARKS = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {at})))" for at in (40, 46, 52, 58))
@@ -51,6 +52,6 @@ class KeyFilter:
 
 
 def _has_more_keys(keys: DataFrame, bound: int) -> bool:
-    if keys._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < _WORTH_COUNTING:
+    if estimated_bytes(keys) < _WORTH_COUNTING:
         return False
     return keys.agg(F.approx_count_distinct(F.xxhash64("*"))).first()[0] > bound

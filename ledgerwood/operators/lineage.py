@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ledgerwood.functions.entries import first_entry
 from ledgerwood.lifecycle import Step
 from ledgerwood.operators.runs import step_states, successes
+from ledgerwood.operators.skew import salted_join_on
 from ledgerwood.operators.snapshot import greatest_per_key
 from ledgerwood.storage.scratch import materialize
 
@@ -127,9 +128,9 @@ def _within_doubling_reach(links: DataFrame) -> Iterator[DataFrame]:
         longest = newest.where(F.col("distance") == reach).select(*_RESULT, *_ANCESTOR)
         if longest.isEmpty():
             return
+        onward = known.toDF(*_VIA, *_ANCESTOR, "distance")
         newest = materialize(
-            longest.toDF(*_RESULT, *_VIA)
-            .join(known.toDF(*_VIA, *_ANCESTOR, "distance"), _VIA)
+            salted_join_on(longest.toDF(*_RESULT, *_VIA), onward, "inner", _VIA)
             .where(_IS_OTHER_RESULT)
             .groupBy(*_RESULT, *_ANCESTOR)
             .agg((F.min("distance") + reach).alias("distance"))
@@ -147,8 +148,7 @@ def _downstream(sources: DataFrame, links: DataFrame) -> DataFrame:
         if step >= _PLAIN_STEPS:
             strides = next(longer_strides, strides)
         frontier = materialize(
-            frontier.toDF("raw_data", *_ANCESTOR)
-            .join(strides, _ANCESTOR)
+            salted_join_on(strides, frontier.toDF("raw_data", *_ANCESTOR), "inner", _ANCESTOR)
             .select("raw_data", *_RESULT)
             .distinct()
             .join(reached, ["raw_data", *_RESULT], "left_anti")

@@ -1,6 +1,7 @@
 """Keys, such as a shared account, that have too large a part of the rows for one task."""
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 from math import ceil
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerwood.functions.names import quoted
 from ledgerwood.session import HOT_KEY_ROWS
+from ledgerwood.storage.tables import estimated_bytes
 
 # Only the largest keys are cut. Any key after them has less than a thousandth of the rows, and
 # takes the ordinary path.
@@ -20,7 +22,7 @@ _SIGHTINGS = 200
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hot values of a text key, each with the number of slices that its rows call for."""
+    """The hot values of a key, each with the number of slices that its rows call for."""
 
     key: str
     slices: dict[str, int]
@@ -30,8 +32,11 @@ class HotKeys:
         """Estimate them from a thinned-out scan of the key column.
 
         The estimate decides only which way a key's rows take. Either gives the same, whole result.
+        A table of fewer bytes than a hot key has rows isn't scanned at all.
         """
         hot_rows = HOT_KEY_ROWS.of(rows.sparkSession)
+        if estimated_bytes(rows) < hot_rows:
+            return cls(key, {})
         rate = min(1.0, _SIGHTINGS / hot_rows)
         largest = (
             rows.select(key)
@@ -56,7 +61,7 @@ class HotKeys:
 def salted_join(
     rows: DataFrame, lookup: DataFrame, how: str, key: str = "customer_id"
 ) -> DataFrame:
-    """Join rows, 'inner' or 'left', with a table that has one row per key.
+    """Join rows, 'inner' or 'left', with a table that has few rows per key.
 
     A hot key's rows are dealt to its slices by their content and the partition they come from.
     That also spreads rows that are all alike, and gives the same deal when a task is run again.
@@ -73,3 +78,10 @@ def salted_join(
     dealt = rows.withColumn("_slice", own_slice)
     copied = lookup.withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
     return dealt.join(copied, [key, "_slice"], how).drop("_slice")
+
+
+def salted_join_on(rows: DataFrame, lookup: DataFrame, how: str, key: Sequence[str]) -> DataFrame:
+    """`salted_join` on several columns of any type. A null in them matches a null."""
+    as_text = F.to_json(F.array(*(F.col(column).cast("string") for column in key)))
+    keyed_lookup = lookup.withColumn("_key", as_text).drop(*key)
+    return salted_join(rows.withColumn("_key", as_text), keyed_lookup, how, "_key").drop("_key")

@@ -60,6 +60,11 @@ def small_table(
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """How large Spark's planner takes some rows to be. Nothing is run."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def lies_grouped(rows: DataFrame, columns: Sequence[str]) -> bool:
     """Whether rows can be written to folders by these columns without a shuffle.
 

@@ -37,11 +37,13 @@ _TWO_CLASSES = {"ml_attr": {"type": "nominal", "vals": list(CLASSES)}}
 class ForestSettings:
     """How a forest is grown. Every level of depth costs at least one pass over the rows.
 
-    A split is chosen among the borders of at most `max_bins` value ranges of a feature.
+    A split is chosen among the borders of at most `max_bins` value ranges of a feature. On the
+    sample tables, more depth or bins than the defaults gain less than half a point of accuracy;
+    `tune_model` measures that for other data.
     """
 
     trees: int = 100
-    max_depth: int = 8
+    max_depth: int = 12
     max_bins: int = 32
     seed: int = SEED
 

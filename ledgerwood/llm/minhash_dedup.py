@@ -34,6 +34,7 @@ _DOCUMENT = ("doc_id", "text_hash")
 _CHUNK_BYTES = 1 << 19
 _PAIRS_AT_ONCE = 1 << 13
 _FIRST_PARTNERS, _PARTNER_GROWTH = 2, 16
+_TILES_PER_POOL = 4
 
 
 @dataclass(frozen=True)
@@ -78,7 +79,7 @@ def near_duplicates(
     distinct_sets = first_per(sketches.where("n_shingles > 0"), ["set_key"], *by_id)
     nodes = stored(distinct_sets.withColumn("node", F.monotonically_increasing_id()))
 
-    seats = _shared_buckets(nodes, banding)
+    seats = _shared_buckets(nodes, banding, _TILES_PER_POOL * tile_size)
     seated = nodes.join(seats.select("node").distinct(), "node").select("node", *_DOCUMENT)
     with stored_briefly(_full_sets(docs, seated, shingle_words)) as sets:
         roots = _link(seats, nodes, sets, least, tile_size)
@@ -117,38 +118,33 @@ def _sketch(batches: Batches, shingle_words: int, banding: Banding) -> Iterator[
         }
 
 
-def _shared_buckets(nodes: DataFrame, banding: Banding) -> DataFrame:
+def _shared_buckets(nodes: DataFrame, banding: Banding, pool_size: int) -> DataFrame:
     """(bucket, node) for the table keys that several sets share.
 
-    A half that no other set has can't be part of a shared key, so it is not combined. Of buckets
-    with the very same members, as two near copies have in most tables, one is enough.
+    A half that no other set has can't be part of a shared key, so it is not combined. Near copies
+    meet in most tables. So the buckets of one left half are pooled, which saves comparing the same
+    members once per right half, unless more than `pool_size` sets have that half.
     """
     halves = nodes.select("node", F.posexplode("halves").alias("slot", "half"))
-    shared = stored(halves.groupBy("half").count().where("count > 1").select("half"))
+    shared = stored(halves.groupBy("half").count().where("count > 1"))
     is_left = F.col("slot") < banding.halves
     sides = stored(
         salted_join(halves, shared, "inner", "half")
         .groupBy("node")
         .agg(
-            F.collect_list(F.when(is_left, F.col("half"))).alias("lefts"),
+            F.collect_list(F.when(is_left, F.struct("half", "count"))).alias("lefts"),
             F.collect_list(F.when(~is_left, F.col("half"))).alias("rights"),
         )
     )
+    table_key = F.xxhash64("left.half", "right")
+    bucket = F.when(F.col("left.count") <= pool_size, F.col("left.half")).otherwise(table_key)
     keys = (
         sides.withColumn("left", F.explode("lefts"))
         .withColumn("right", F.explode("rights"))
-        .select(F.xxhash64("left", "right").alias("bucket"), "node")
+        .select(table_key.alias("key"), bucket.alias("bucket"), "node")
     )
-    members = F.struct(F.count("*").alias("size"), F.min("node"), F.bit_xor(F.xxhash64("node")))
-    buckets = stored(
-        keys.groupBy("bucket")
-        .agg(members.alias("members"))
-        .where("members.size > 1")
-        .groupBy("members")
-        .agg(F.min("bucket").alias("bucket"))
-        .select("bucket")
-    )
-    return stored(salted_join(keys, buckets, "inner", "bucket"))
+    shared_keys = stored(keys.groupBy("key").count().where("count > 1").select("key"))
+    return stored(salted_join(keys, shared_keys, "inner", "key").drop("key").distinct())
 
 
 def _full_sets(docs: DataFrame, nodes: DataFrame, shingle_words: int) -> DataFrame:
@@ -172,12 +168,12 @@ def _link(
     while True:
         buckets = stored(_undecided_buckets(labelled, tile_size))
         tiles = _tiles(salted_join(labelled, buckets, "inner", "bucket"), nodes, partners)
-        rank = F.dense_rank().over(Window.partitionBy("node").orderBy("other"))
+        rank = F.row_number().over(Window.partitionBy("node").orderBy("other"))
         proposed = stored(
             map_batches(tiles, _propose, LINK, least, partners + 1)
+            .distinct()
             .withColumn("rank", rank)
             .where(F.col("rank") <= partners + 1)
-            .distinct()
         )
         links = stored(_confirmed(proposed.where(F.col("rank") <= partners), sets, least))
         roots = connected_components(roots.unionByName(links))

@@ -142,9 +142,16 @@ def _definition(rows: DataFrame, tokenizer_file: str | os.PathLike | None) -> Br
 
 def _grow_trees(
     batches: Batches, definition: Broadcast, max_tokens: int, max_members: int, learned_role: str
+) -> Iterator[Columns]:
+    with worker_encoder(definition.value) as encoder:
+        yield from _merged(_encoded(batches, encoder, learned_role), max_tokens, max_members)
+
+
+def _merged(
+    conversations: Iterator[tuple[int | None, list[_Turn]]], max_tokens: int, max_members: int
 ) -> Iterator[Columns]:
     trees, held_tokens = [], 0
-    for conv_id, turns in _encoded(batches, worker_encoder(definition.value), learned_role):
+    for conv_id, turns in conversations:
         shared = trees[-1].shared_with(turns) if trees else 0
         new_tokens = sum(len(turn.ids) for turn in turns[shared:])
         overflows = shared and new_tokens and trees[-1].size + new_tokens > max_tokens
@@ -194,22 +201,23 @@ def _tree_columns(trees: Sequence[_Tree]) -> Columns:
 
 
 def _read_trees(batches: Batches, definition: Broadcast) -> Iterator[Columns]:
-    tokenizer = worker_encoder(definition.value).tokenizer
-
-    def read(tree: pa.StructScalar) -> Iterator[tuple]:
-        ids, learned = (np.asarray(tree[name].values) for name in ("input_ids", "loss_mask"))
-        for member in tree["members"].as_py():
-            attends = tree["nodes"][member["node"]]["attends"].as_py()
-            seen = np.concatenate([np.arange(part["start"], part["end"]) for part in attends])
-            formatted, loss_text = (
-                tokenizer.decode(ids[places].tolist(), skip_special_tokens=False)
-                for places in (seen, seen[learned[seen]])
-            )
-            yield member["conv_id"], formatted, parse_turns(formatted), unescape(loss_text)
-
-    for batch in batches:
-        tokens, members = (np.diff(batch[name].offsets) for name in ("input_ids", "members"))
-        for part in arrays.portions(tokens.astype(np.int64) * members, _TOKENS_PER_BATCH):
-            rows = [row for tree in batch[part].to_struct_array() for row in read(tree)]
-            names = ("conv_id", "formatted", "turns", "loss_text")
-            yield dict(zip(names, zip(*rows, strict=True), strict=True))
+    names = ("conv_id", "formatted", "turns", "loss_text")
+    with worker_encoder(definition.value) as encoder:
+        for batch in batches:
+            tokens, members = (np.diff(batch[name].offsets) for name in ("input_ids", "members"))
+            for part in arrays.portions(tokens.astype(np.int64) * members, _TOKENS_PER_BATCH):
+                trees = batch[part].to_struct_array()
+                rows = [row for tree in trees for row in _read_members(tree, encoder)]
+                yield dict(zip(names, zip(*rows, strict=True), strict=True))
+
+
+def _read_members(tree: pa.StructScalar, encoder: TextEncoder) -> Iterator[tuple]:
+    ids, learned = (np.asarray(tree[name].values) for name in ("input_ids", "loss_mask"))
+    for member in tree["members"].as_py():
+        attends = tree["nodes"][member["node"]]["attends"].as_py()
+        seen = np.concatenate([np.arange(part["start"], part["end"]) for part in attends])
+        formatted, loss_text = (
+            encoder.tokenizer.decode(ids[places].tolist(), skip_special_tokens=False)
+            for places in (seen, seen[learned[seen]])
+        )
+        yield member["conv_id"], formatted, parse_turns(formatted), unescape(loss_text)

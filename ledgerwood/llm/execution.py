@@ -5,7 +5,7 @@ from contextlib import ExitStack, contextmanager
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -21,6 +21,7 @@ _WHILE_STORING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def stored(rows: DataFrame) -> DataFrame:
@@ -38,11 +39,18 @@ def stored_briefly(rows: DataFrame) -> Iterator[DataFrame]:
         yield table
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the library, and keep Arrow batches small unless the session sets their size."""
+    ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "8m")
+
+
 def map_batches(
     rows: DataFrame, work: Callable[..., Iterator[Columns]], schema: str, *arguments: Any
 ) -> DataFrame:
     """Run `work(batches, *arguments)` on each partition. It yields the columns of `schema`."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Batches) -> Batches:

@@ -14,12 +14,11 @@ from pyspark.sql.types import DataType
 
 from ledgerwood.llm import arrays
 from ledgerwood.llm.documents import text_of, unused_name
-from ledgerwood.llm.execution import Batches, Columns, map_batches
+from ledgerwood.llm.execution import Batches, Columns, map_batches, prepare_workers
 from ledgerwood.llm.personal_data.crf import Example, SpanModel
 from ledgerwood.llm.personal_data.patterns import KINDS, Span, pattern_spans
 from ledgerwood.llm.personal_data.segments import candidates, may_hold_data
 from ledgerwood.llm.personal_data.surrogates import surrogates
-from ledgerwood.storage.shipping import ship_library
 
 _SPANS = "array<struct<kind: string, start: int, end: int, by_pattern: boolean>>"
 _CHUNK_BYTES = 1 << 18
@@ -109,7 +108,7 @@ def _free_candidates(text: str, taken: Sequence[Span]) -> list[tuple[int, int]]:
 
 
 def _spans(docs: DataFrame, model: SpanModel) -> Column:
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     arrow_type = to_arrow_type(DataType.fromDDL(_SPANS))
 
     @F.arrow_udf(_SPANS)

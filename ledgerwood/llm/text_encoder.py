@@ -2,10 +2,11 @@
 
 import json
 import os
-from collections.abc import Callable
-from functools import lru_cache
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from itertools import pairwise
 from pathlib import Path
+from threading import Timer
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ from ledgerwood.llm import arrays
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 _BYTES_PER_ENTRY = 20
 _WORDS_PER_CALL = 200
+_IDLE_SECONDS = 3
 # The first UTF-8 bytes of the white space characters beyond ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
@@ -145,11 +147,21 @@ class TextEncoder:
         return arrays.binary_column(ids, id_bounds)
 
 
-@lru_cache(maxsize=1)
-def worker_encoder(definition: str) -> TextEncoder:
-    """The encoder that the tasks of one Python worker share. It uses that worker's one core."""
+_SPARE: dict[str, tuple[TextEncoder, Timer]] = {}
+
+
+@contextmanager
+def worker_encoder(definition: str) -> Iterator[TextEncoder]:
+    """An encoder on one core, which a Python worker keeps for its next task if that comes soon."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return TextEncoder(definition)
+    encoder, expiry = _SPARE.pop(definition, None) or (TextEncoder(definition), None)
+    if expiry:
+        expiry.cancel()
+    yield encoder
+    expiry = Timer(_IDLE_SECONDS, _SPARE.pop, (definition, None))
+    expiry.daemon = True
+    _SPARE[definition] = encoder, expiry
+    expiry.start()
 
 
 def _is_plain_byte_level(definition: dict) -> bool:

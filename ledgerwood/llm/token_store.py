@@ -99,15 +99,22 @@ class TokenStore:
         return placed.withColumn("start", F.col("part_start") + F.col("offset"))
 
 
+def _encoded(
+    batches: Batches, definition: Broadcast
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    with worker_encoder(definition.value) as encoder:
+        for batch in batches:
+            yield batch, *encoder.encode(batch["text"])
+
+
 def _build_shards(
     batches: Batches, definition: Broadcast, end_id: int, shard_tokens: int
 ) -> Iterator[Columns]:
-    encoder, offset = worker_encoder(definition.value), 0
-    chunks = arrays.small_batches(batches, "text", min(_CHUNK_BYTES, shard_tokens))
+    small = arrays.small_batches(batches, "text", min(_CHUNK_BYTES, shard_tokens))
+    chunks, offset = _encoded(small, definition), 0
     while True:
         doc_ids, ids, lengths, size = [], [], [], 0
-        for chunk in chunks:
-            text_ids, bounds = encoder.encode(chunk["text"])
+        for chunk, text_ids, bounds in chunks:
             doc_ids += chunk["doc_id"].to_pylist()
             ids.append(np.insert(text_ids, bounds[1:], end_id))
             lengths.append(np.diff(bounds) + 1)

@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 from ledgerwood.llm import arrays
 from ledgerwood.llm.descent import minimise
 from ledgerwood.llm.documents import first_per, text_hash, text_of
-from ledgerwood.llm.execution import Batches, Columns, map_batches, stored_briefly
-from ledgerwood.storage.shipping import ship_library
+from ledgerwood.llm.execution import Batches, Columns, map_batches, prepare_workers, stored_briefly
 
 _IN_WORD = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
 _PREFIX_BYTES = (4, 5, 6, 7, 8)
@@ -162,7 +161,7 @@ def minimise_pu_risk(design: Design, width: int, confirmed: np.ndarray, prior: f
 
 
 def _score(docs: DataFrame, model: ToxicityModel) -> Column:
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     @F.arrow_udf("double")
     def toxicity(texts: pa.Array) -> pa.Array:

@@ -71,20 +71,22 @@ def remove_repeats(
     suspects = (
         first_per(texts, _DOCUMENT)
         .join(_suspect_stretches(texts, min_bytes, runs_per_task), _DOCUMENT)
-        .sortWithinPartitions(*_DOCUMENT)
-    )
-    runs = (
-        map_batches(suspects, _search_shards, _RUN, min_bytes, shard_bytes)
-        .repartition("anchor", "part")
-        .sortWithinPartitions("anchor", "part", *_DOCUMENT, "start")
-    )
-    repeats = map_batches(runs, _merge_shards, _WINDOWS, min_bytes)
-    covered = repeats.withColumn("end", F.col("start") + F.col("windows") + (min_bytes - 1))
-    removed = stored(
-        merge_spans(covered, _DOCUMENT)
-        .groupBy(*_DOCUMENT)
-        .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+        .withColumn("text", _bytes_of_stretches(min_bytes))
     )
+    with stored_briefly(suspects) as excerpts:
+        in_order = excerpts.sortWithinPartitions(*_DOCUMENT)
+        runs = (
+            map_batches(in_order, _search_shards, _RUN, min_bytes, shard_bytes)
+            .repartition("anchor", "part")
+            .sortWithinPartitions("anchor", "part", *_DOCUMENT, "start")
+        )
+        repeats = map_batches(runs, _merge_shards, _WINDOWS, min_bytes)
+        covered = repeats.withColumn("end", F.col("start") + F.col("windows") + (min_bytes - 1))
+        removed = stored(
+            merge_spans(covered, _DOCUMENT)
+            .groupBy(*_DOCUMENT)
+            .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+        )
     return rows.join(removed, _DOCUMENT, "left").select(
         "doc_id",
         "text_hash",
@@ -97,6 +99,20 @@ def remove_repeats(
 def _between_spans() -> Column:
     starts = F.concat(F.array(F.lit(0)), "spans.end")
     ends = F.concat("spans.start", F.array(F.length("text")))
+    return _excerpt(starts, ends)
+
+
+def _bytes_of_stretches(length: int) -> Column:
+    """Their windows' bytes end to end. A stretch that the next one continues shares its tail."""
+
+    def end_of(stretch: Column, place: Column) -> Column:
+        end = stretch.start + stretch.windows
+        return F.when(F.get("stretches", place + 1).start == end, end).otherwise(end + length - 1)
+
+    return _excerpt(F.col("stretches.start"), F.transform("stretches", end_of))
+
+
+def _excerpt(starts: Column, ends: Column) -> Column:
     pieces = F.zip_with(
         starts, ends, lambda start, end: F.substring("text", start + 1, end - start).cast("string")
     )
@@ -163,20 +179,19 @@ def _anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _search_shards(batches: Batches, length: int, shard_bytes: int) -> Iterator[Columns]:
     for batch in batches:
-        data, bounds = arrays.byte_view(batch["text"])
         doc = arrays.owners(pc.list_value_length(batch["stretches"]).to_numpy())
         stretches = _Stretches(
             *(batch[name].to_numpy()[doc] for name in _DOCUMENT),
             *(field.to_numpy() for field in batch["stretches"].flatten().flatten()),
         )
-        places = bounds[doc] + stretches.start
-        continued = np.append(places[1:] == (places + stretches.windows)[:-1], False)
+        adjoins = stretches.start[1:] == (stretches.start + stretches.windows)[:-1]
+        continued = np.append(adjoins & (doc[1:] == doc[:-1]), False)
         sizes = stretches.windows + (length - 1) * ~continued
+        data, starts = arrays.byte_view(batch["text"])[0], arrays.bounds_of(sizes)
         for part in arrays.portions(sizes, shard_bytes - length):
-            shard = _Stretches(*(column[part] for column in stretches))
-            own_sizes = np.append(sizes[part][:-1], shard.windows[-1] + length - 1)
-            text = data[arrays.ranges(places[part], own_sizes)]
-            yield from _search_shard(text, arrays.bounds_of(own_sizes)[:-1], shard, length)
+            shard, places = _Stretches(*(column[part] for column in stretches)), starts[part]
+            text = data[places[0] : places[-1] + shard.windows[-1] + length - 1]
+            yield from _search_shard(text, places - places[0], shard, length)
 
 
 def _search_shard(

@@ -1,8 +1,10 @@
-"""Finding and masking email addresses, IP addresses, card numbers and phone numbers.
+"""Finding and masking addresses, account and phone numbers, and credentials.
 
-Strict patterns find the usual spellings. A semi-Markov conditional random field adds what they
-miss, such as national phone numbers, "name [at] host [dot] org", or a card number that runs into
-its expiry date, and tells these from dates, amounts and order numbers.
+Strict patterns find the usual spellings of emails, IP addresses, cards and phones. A semi-Markov
+conditional random field adds what they miss, such as national phone numbers, "name [at] host [dot]
+org", IPv6 addresses or a card number that runs into its expiry date. It also finds bank accounts,
+social security numbers, keys and passwords, and tells all these from dates, amounts, order numbers
+and checksums. Names of people aren't found.
 """
 
 from ledgerwood.llm.personal_data.detection import find_personal_data, fit_span_model, redact

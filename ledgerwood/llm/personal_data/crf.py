@@ -13,10 +13,10 @@ import numpy as np
 
 from ledgerwood.llm import arrays
 from ledgerwood.llm.descent import minimise
-from ledgerwood.llm.personal_data.patterns import KINDS, Span
+from ledgerwood.llm.personal_data.patterns import ALL_KINDS, Span
 from ledgerwood.llm.personal_data.segments import candidates, features
 
-_PLAIN, _LABELS = 0, len(KINDS) + 1
+_PLAIN, _LABELS = 0, len(ALL_KINDS) + 1
 _IMPOSSIBLE = -1e9
 Example = tuple[str, Sequence[Span]]
 
@@ -125,7 +125,7 @@ class SpanModel:
 
         def unpack(parameters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             transitions, weights = np.split(parameters, [_LABELS**2])
-            return weights.reshape(-1, len(KINDS)), transitions.reshape(_LABELS, _LABELS)
+            return weights.reshape(-1, len(ALL_KINDS)), transitions.reshape(_LABELS, _LABELS)
 
         def gradient(parameters: np.ndarray) -> np.ndarray:
             weights, transitions = unpack(parameters)
@@ -136,7 +136,7 @@ class SpanModel:
             )
             return np.append(changes - true_changes, by_feature) + penalty * parameters
 
-        start = np.zeros(_LABELS**2 + len(names) * len(KINDS))
+        start = np.zeros(_LABELS**2 + len(names) * len(ALL_KINDS))
         return cls(vocabulary, *unpack(minimise(gradient, start, steps, rate=0.3)))
 
     def tag(self, texts: Sequence[tuple[str, Iterable[tuple[int, int]]]]) -> list[list[Span]]:
@@ -146,7 +146,7 @@ class SpanModel:
         for edge, label, _ in lattice.best_path(scores, self.transitions):
             if label != _PLAIN:
                 number, start, end = lattice.segments[edge]
-                found[number].append(Span(KINDS[label - 1], start, end))
+                found[number].append(Span(ALL_KINDS[label - 1], start, end))
         return found
 
 
@@ -169,7 +169,7 @@ def _true_counts(lattice: _Lattice, examples: Sequence[Example]) -> tuple[np.nda
         number, start, end = lattice.segments[edge]
         for span in examples[number][1]:
             if span[1:] == (start, end):
-                rewards[edge, KINDS.index(span.kind) + 1] = end - start
+                rewards[edge, ALL_KINDS.index(span.kind) + 1] = end - start
     edges, changes = np.zeros_like(rewards), np.zeros((_LABELS, _LABELS))
     for edge, label, before in lattice.best_path(rewards, np.zeros_like(changes)):
         edges[edge, label] = 1

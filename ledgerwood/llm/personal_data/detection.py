@@ -2,7 +2,7 @@
 
 import re
 from bisect import bisect_left
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import accumulate
 
 import numpy as np
@@ -16,8 +16,8 @@ from ledgerwood.llm import arrays
 from ledgerwood.llm.documents import text_of, unused_name
 from ledgerwood.llm.execution import Batches, Columns, map_batches, prepare_workers
 from ledgerwood.llm.personal_data.crf import Example, SpanModel
-from ledgerwood.llm.personal_data.patterns import KINDS, Span, pattern_spans
-from ledgerwood.llm.personal_data.segments import candidates, may_hold_data
+from ledgerwood.llm.personal_data.patterns import ALL_KINDS, Span, pattern_spans
+from ledgerwood.llm.personal_data.segments import candidates, codes, may_hold_data
 from ledgerwood.llm.personal_data.surrogates import surrogates
 
 _SPANS = "array<struct<kind: string, start: int, end: int, by_pattern: boolean>>"
@@ -29,7 +29,7 @@ def fit_span_model(
     docs: DataFrame,
     labelled: Sequence[Example] = (),
     max_snippets: int = 1000,
-    surrogate_count: int = 4000,
+    surrogate_count: int = 6000,
     seed: int = 0,
 ) -> SpanModel:
     """Train without hand-made labels, or with some `labelled` snippets besides.
@@ -52,9 +52,10 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     """doc_id and `spans` for each input row, from its whole text and without a shuffle.
 
     A span has a kind, a half-open range of code points, and `by_pattern`. They are ordered by kind
-    (email, ip, card, phone), then start. The model adds spans only where no pattern matched. A null
-    or empty text has none. Null ids and repeated rows pass through, other columns are ignored, and
-    no rows give no rows.
+    (email, ip, card, phone, iban, ssn, secret), then start. The model adds spans where no pattern
+    matched, and around the digits of an account or key that pass for a card. A null or empty text
+    has none. Null ids and repeated rows pass through, other columns are ignored, and no rows give
+    no rows.
     """
     return docs.select("doc_id", _spans(docs, model).alias("spans"))
 
@@ -93,18 +94,24 @@ def tag_texts(texts: Sequence[str], model: SpanModel) -> list[list[tuple[str, in
     return [
         sorted(
             [*((*span, True) for span in matched or ()), *((*span, False) for span in added)],
-            key=lambda span: (KINDS.index(span[0]), span[1]),
+            key=lambda span: (ALL_KINDS.index(span[0]), span[1]),
         )
         for matched, added in zip(strict, model.tag(open_texts), strict=True)
     ]
 
 
-def _free_candidates(text: str, taken: Sequence[Span]) -> list[tuple[int, int]]:
-    taken = sorted(span[1:] for span in taken)
-    starts, reach = [start for start, _ in taken], [0, *accumulate((end for _, end in taken), max)]
-    return [
-        (start, end) for start, end in candidates(text) if reach[bisect_left(starts, end)] <= start
-    ]
+def _free_candidates(text: str, taken: Sequence[Span]) -> set[tuple[int, int]]:
+    """The candidates beside the matches, and the codes that only hold a card number by chance."""
+
+    def beside(segments: Iterable[tuple[int, int]], spans: Iterable[Span]) -> set[tuple[int, int]]:
+        ranges = sorted(span[1:] for span in spans)
+        starts = [start for start, _ in ranges]
+        reach = [0, *accumulate((end for _, end in ranges), max)]
+        return {(start, end) for start, end in segments if reach[bisect_left(starts, end)] <= start}
+
+    free = beside(candidates(text), taken)
+    no_cards = [span for span in taken if span.kind != "card"]
+    return free if len(no_cards) == len(taken) else free | beside(codes(text), no_cards)
 
 
 def _spans(docs: DataFrame, model: SpanModel) -> Column:

@@ -2,10 +2,13 @@
 
 import re
 from collections.abc import Iterator
+from ipaddress import AddressValueError, IPv6Address
 from string import ascii_letters, digits
 from typing import NamedTuple
 
 KINDS = ("email", "ip", "card", "phone")
+# The last three have no strict pattern, and are left to the model.
+ALL_KINDS = (*KINDS, "iban", "ssn", "secret")
 _LOCAL_PART = ascii_letters + digits + "._%+-"
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)++")
 _IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
@@ -42,6 +45,22 @@ def is_ip(text: str) -> bool:
     return len(parts) == 4 and all(len(part) <= 3 and int(part or 0) <= 255 for part in parts)
 
 
+def is_ipv6(text: str) -> bool:
+    """Whether a text is an IPv6 address."""
+    try:
+        IPv6Address(text)
+    except AddressValueError:
+        return False
+    return True
+
+
+def is_iban(text: str) -> bool:
+    """Whether 15 to 34 digits and capitals, with any blanks, pass a bank account's mod 97 check."""
+    code = text.replace(" ", "")
+    number = "".join(str(int(sign, 36)) for sign in code[4:] + code[:4])
+    return 15 <= len(code) <= 34 and int(number) % 97 == 1
+
+
 def is_card(text: str) -> bool:
     """Whether a text holds 13 to 19 digits that pass the Luhn check."""
     number = digits_of(text)

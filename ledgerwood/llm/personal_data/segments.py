@@ -5,7 +5,7 @@ from collections.abc import Iterator
 from itertools import product
 from string import digits
 
-from ledgerwood.llm.personal_data.patterns import digits_of, is_card, is_ip
+from ledgerwood.llm.personal_data.patterns import digits_of, is_card, is_iban, is_ip, is_ipv6
 
 # No candidate has more digits than the longest card number, or reaches further from its "@".
 _MAX_DIGITS = 19
@@ -15,6 +15,12 @@ _NUMBER = re.compile(r"[0-9]+")
 _AT = re.compile(r"@|\[at\]|\(at\)|\[AT\]|\(AT\)")
 _NAME = r"(?:[\w.%+-]| ?[\[(](?i:dot)[\])] ?)+"
 _NAME_BEFORE, _NAME_AFTER = re.compile(rf"(?>{_NAME}) ?\Z"), re.compile(rf" ?{_NAME}")
+_MAX_KEY_LENGTH = 512
+_KEY = re.compile(r"(?<![\w+/-])[A-Za-z0-9_+/-]{8,}+(?!\w)(?:={1,2}(?![\w\"'=]))?")
+_KEY_PREFIX = re.compile(r"[a-z]{2,5}[_-]|[A-Za-z]{4}|")
+_ACCOUNT = re.compile(r"[A-Z](?<!\w.)[A-Z][0-9]{2}(?: ?[A-Z0-9]){11,30}\b")
+_COLON_GROUPS = re.compile(r"(?i)(?<![\w:])[0-9a-f]{1,4}+(?:::?[0-9a-f]{1,4}+){2,7}(?!\w)")
+_ALPHABETS = tuple(map(re.compile, ("[a-z]", "[A-Z]", "[g-zG-Z]", "[-_]", "[+/=]")))
 _WORD = re.compile(r"\w+")
 _LETTERS = re.compile(r"[^\W0-9]+")
 _NINES = str.maketrans(digits, "9" * 10)
@@ -26,8 +32,19 @@ def may_hold_data(text: str) -> bool:
 
 
 def candidates(text: str) -> set[tuple[int, int]]:
-    """The (start, end) of every bounded run of numbers, and of every stretch around an "@"."""
-    return {*_number_runs(text), *_addresses(text)}
+    """The (start, end) of every bounded run of numbers, stretch around an "@", and code."""
+    return {*_number_runs(text), *_addresses(text), *codes(text)}
+
+
+def codes(text: str) -> Iterator[tuple[int, int]]:
+    """The (start, end) of bounded stretches of letters and digits, as in keys and bank accounts."""
+    for key in _KEY.finditer(text):
+        if len(key[0]) <= _MAX_KEY_LENGTH and _NUMBER.search(key[0]) and _LETTERS.search(key[0]):
+            yield key.span()
+    for account in _ACCOUNT.finditer(text):
+        ends = (group.end() for group in _WORD.finditer(text, *account.span()))
+        yield from ((account.start(), end) for end in ends if end - account.start() >= 15)
+    yield from (groups.span() for groups in _COLON_GROUPS.finditer(text))
 
 
 def features(text: str, start: int, end: int) -> list[str]:
@@ -35,11 +52,18 @@ def features(text: str, start: int, end: int) -> list[str]:
     span, before, after = text[start:end], text[max(start - 24, 0) : start], text[end : end + 6]
     number = digits_of(span)
     left, right = _outline(before[-2:]), _outline(after[:2])
+    cue = "".join(_LETTERS.findall(before.lower())[-1:])
     if at := _AT.search(span):
         domain = re.sub(r" ?[\[(]dot[\])] ?", ".", span[at.end() :].strip().lower())
         check = f"domain={bool(re.fullmatch(r'[\w-]+(\.[\w-]+)*\.[^\W0-9_]{2,}', domain))}"
         goes_on = (bool(re.search(r"(?i)dot[\])] ?\Z", before)), "dot" in after.lower())
         own = [f"at={_outline(span[max(at.start() - 1, 0) : at.end() + 1])}", f"dot={goes_on}"]
+    elif _COLON_GROUPS.fullmatch(span):
+        check, own = f"ipv6={is_ipv6(span)}", []
+    elif _ACCOUNT.fullmatch(span) and (is_iban(span) or " " in span):
+        check, own = f"iban={is_iban(span)}", []
+    elif _LETTERS.search(span):
+        check, own = "key", _key_features(span, before, cue)
     else:
         check = f"card={is_card(span)},ip={is_ip(span)}"
         own = [
@@ -48,10 +72,21 @@ def features(text: str, start: int, end: int) -> list[str]:
             f"digits={len(number)},{check}",
             f"digits={len(number)},zero={number.startswith('0')},grouped={number != span}",
         ]
-    cue = "".join(_LETTERS.findall(before.lower())[-1:])
     return ["any", check, *own, f"left={left}", f"right={right}", f"cue={cue}"]
 
 
+def _key_features(span: str, before: str, cue: str) -> list[str]:
+    """A key looks like a checksum. Its issuer's prefix or the name it is given tells them apart."""
+    alphabets = [bool(alphabet.search(span)) for alphabet in _ALPHABETS]
+    is_assigned = before.rstrip(" \"'").endswith(("=", ":"))
+    return [
+        f"alphabets={alphabets},size={len(span).bit_length()}",
+        f"prefix={_KEY_PREFIX.match(span)[0]},long={len(span) >= 20}",
+        f"name={cue[-3:]},assigned={is_assigned}",
+        f"name={cue.rpartition('_')[2][-6:]}",
+    ]
+
+
 def _outline(text: str) -> str:
     return _NUMBER.sub("9", _LETTERS.sub("a", text))
 

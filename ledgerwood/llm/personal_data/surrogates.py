@@ -1,16 +1,18 @@
 """Random stand-ins for personal data, and look-alikes, to train on spellings the patterns miss.
 
-In a form, # is a digit, x a hexadecimal digit, o a number up to 255, w a word and t a top-level
-domain. A card's last digit is set to pass the Luhn check.
+In a form, # is a digit, % a hexadecimal digit, ^ a capital or digit, and * any letter or digit. In
+braces, o is a number up to 255, w a word, t a top-level domain and k a key of any alphabet; s
+gives a value the name of a secret, and h a harmless name. Where a form has < and >, only
+what they enclose is the value. Cards and bank accounts are given check digits that fit.
 """
 
 import random
 import re
 from collections.abc import Iterator, Sequence
-from string import ascii_lowercase, digits
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
 from ledgerwood.llm.personal_data.crf import Example
-from ledgerwood.llm.personal_data.patterns import Span, is_card, pattern_spans
+from ledgerwood.llm.personal_data.patterns import Span, is_card, is_iban, pattern_spans
 
 _FORMS = {
     "email": (
@@ -18,7 +20,10 @@ _FORMS = {
         *("{w} @ {w}.{t}", "{w}.{w} [at] {w} [dot] {t}", "{w}(at){w}(dot){w}(dot){t}"),
         *("{w}.##[at]{w}#.{w}.{t}", "{w} (dot) {w} (at) {w} (dot) {t}"),
     ),
-    "ip": ("{o}.{o}.{o}.{o}", "{o}[.]{o}[.]{o}[.]{o}", "{o}.{o}.{o}[.]{o}"),
+    "ip": (
+        *("{o}.{o}.{o}.{o}", "{o}[.]{o}[.]{o}[.]{o}", "{o}.{o}.{o}[.]{o}"),
+        *("2%%%:%%%%:%%%:%%%%:%:%%%%:%%:%%%%", "2###:%%%::%%:%"),
+    ),
     "card": (
         *("4###############", "5### #### #### ####", "4###-####-####-####"),
         *("5###.####.####.####", "37## ###### #####"),
@@ -28,14 +33,34 @@ _FORMS = {
         *("(###) ###-####", "###-###-####", "###.###.####", "1-###-###-####", "(0##) #### ####"),
         *("0## #### ####", "0# ## ## ## ##", "0###/#######", "0#### ######"),
     ),
+    "iban": (
+        *("DE00 #### #### #### #### ##", "GB00 ^^^^ #### #### #### ##", "ES00" + "#" * 20),
+        *("FR00 #### #### #### #### #^## ###", "NL00^^^^##########"),
+    ),
+    "ssn": ("###-##-####",),
+    "secret": (
+        *["{s}<{k}>"] * 8,
+        *("Authorization: Bearer <{k}>", "{s}<{w}{w}####>", "AKIA#" + "^" * 15),
+        *("ghp_#" + "*" * 35, "sk-#" + "*" * 47, "sk_live_#" + "*" * 23, "AIza#" + "*" * 34),
+    ),
 }
+_KEYS = (
+    *("a#" + "%" * count for count in (14, 30, 38, 62)),
+    *("#" + "*" * count for count in (11, 23, 39)),
+    *("#" + "^" * 31, "F#A#" * 10, "#" + "*" * 20 + "+" + "*" * 9 + "/" + "*" * 11 + "="),
+)
+_SECRET_NAMES = ("token", "{w}_token", "api_key", "apiKey", "secret", "password", "passwd", "pwd")
+_HARMLESS_NAMES = ("commit", "sha", "checksum", "hash", "id", "{w}_id", "etag", *["{w}"] * 5)
+_ASSIGNMENTS = (" = ", "=", ": ", ' = "', "='", '": "')
 _LOOK_ALIKES = (
     *("20##-0#-1#", "1#/0#/19##", "2#.0#.20##", "20##-0#-2# 1#:3#:4#", "19##-20##", "19##, 20##"),
     *("#,###.##", "##.###,##", "# ### ###", "###,###,###", "### ### ###", "##.######, -##.######"),
     *("#.#.##", "##.#.####.###", "3##.{o}.{o}.{o}", "{o}.{o}.9##.{o}", "978-#-##-######-#"),
     *("#, #, #, #, #", "## ## ## ##", "# # # #", "#### #### #### ####", "####-####-####-####"),
     *("###-###", "#####-####", "(20##) ###-###", "@{w}", "{w} @{w}", "{w} @ {w}", "# @ #.##"),
-    *("x" * 40, "xxxxxxxx-xxxx-xxxx-xxxx-xxxxxxxxxxxx", *("#" * count for count in range(4, 20))),
+    *("%" * 40, "%%%%%%%%-%%%%-%%%%-%%%%-%%%%%%%%%%%%", *("#" * count for count in range(4, 20))),
+    *("%%:%%:%%:%%:%%:%%", "PO## #### #### #### #### ##", "{w}{w}##", "{w}-{w}-20##", "{w}/##/{w}"),
+    *["{k}", "{h}{k}", "{h}{k}"] * 3,
 )
 _BEFORE = (*[" "] * 6, "\n", ": ", ". ", " (", ' "', " ## ")
 _AFTER = (*[" "] * 6, "\n", ". ", ".\n", ", ", ") ", '" ', "! ", " ## ", " 0#/2# ")
@@ -48,23 +73,41 @@ def surrogates(contexts: Sequence[tuple[str, str]], count: int, seed: int) -> It
     look_alikes = [(None, form) for form in _LOOK_ALIKES]
     for number in range(count):
         kind, form = chance.choice(kinds_and_forms if number % 2 else look_alikes)
-        value = _fill(form, chance)
-        if kind == "card":
-            value = next(filter(is_card, (value[:-1] + digit for digit in digits)))
+        lead, _, value = _fill(form, chance).removesuffix(">").rpartition("<")
+        value = _with_check_digits(kind, value)
         before, after = chance.choice(contexts or [(_fill("{w}", chance),) * 2])
         # Now and then the value opens or ends the text.
         before = before + _fill(chance.choice(_BEFORE), chance) if chance.random() < 0.9 else ""
-        ending = _fill(chance.choice(_AFTER), chance)
+        before += lead
+        closing = "".join(re.findall(r"[\"'](?=[^\"' ]*\Z)", lead + value))
+        ending = closing + _fill(chance.choice(_AFTER), chance)
         text = before + value + (ending + after if chance.random() < 0.8 else ending.rstrip())
         yield text, [Span(kind, len(before), len(before + value))] if kind else pattern_spans(text)
 
 
+def _with_check_digits(kind: str | None, value: str) -> str:
+    if kind == "card":
+        return next(filter(is_card, (value[:-1] + digit for digit in digits)))
+    if kind == "iban":
+        return next(filter(is_iban, (f"{value[:2]}{n:02d}{value[4:]}" for n in range(2, 99))))
+    return value
+
+
 def _fill(form: str, chance: random.Random) -> str:
+    def assignment(names: Sequence[str]) -> str:
+        name = _fill(chance.choice(names), chance)
+        return chance.choice((name, name.upper())) + chance.choice(_ASSIGNMENTS)
+
     makers = {
         "#": lambda: chance.choice(digits),
-        "x": lambda: chance.choice(digits + "abcdef"),
+        "%": lambda: chance.choice(digits + "abcdef"),
+        "^": lambda: chance.choice(digits + ascii_uppercase),
+        "*": lambda: chance.choice(digits + ascii_letters),
+        "{k}": lambda: _fill(chance.choice(_KEYS), chance),
+        "{s}": lambda: assignment(_SECRET_NAMES),
+        "{h}": lambda: assignment(_HARMLESS_NAMES),
         "{o}": lambda: str(chance.randrange(256)),
         "{w}": lambda: "".join(chance.choices(ascii_lowercase, k=chance.randint(2, 9))),
         "{t}": lambda: chance.choice(("com", "org", "net", "de", "fr", "es")),
     }
-    return re.sub(r"[#x]|\{.\}", lambda mark: makers[mark[0]](), form)
+    return re.sub(r"[#%^*]|\{.\}", lambda mark: makers[mark[0]](), form)

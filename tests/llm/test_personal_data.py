@@ -1,4 +1,4 @@
-"""All addresses and numbers here are made up."""
+"""All addresses, numbers, keys and passwords here are made up."""
 
 import re
 
@@ -20,6 +20,7 @@ PLAIN_PATTERNS = {
     "card": r"[0-9]([\x20-]?[0-9])+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
+HEX = "0123456789abcdef" * 2 + "a1b2c3d4"
 PIECES = (*"a@.+-( é7\n", "0", "255", "256", "1.2.", "x.y", "@b.c", "4111111111111111", "555 0132")
 
 
@@ -57,6 +58,15 @@ def test_the_linear_scan_equals_the_plain_patterns(text):
         ("mail jo.doe [at] example [dot] org now", [("email", "jo.doe [at] example [dot] org")]),
         ("card 4111 1111 1111 1111 09/27 ok", [("card", "4111 1111 1111 1111")]),
         ("seen at 192[.]0[.]2[.]17.", [("ip", "192[.]0[.]2[.]17")]),
+        ("from 2001:db8::8a2e:370:7334 at 12:30:45", [("ip", "2001:db8::8a2e:370:7334")]),
+        ("to GB82 WEST 1234 5698 7654 32 NOW", [("iban", "GB82 WEST 1234 5698 7654 32")]),
+        ("not to GB83 WEST 1234 5698 7654 32 now", []),
+        ("with number 000-12-3456.", [("ssn", "000-12-3456")]),
+        (f'set token = "{HEX}" for commit {HEX[::-1]}', [("secret", HEX)]),
+        (f'WOW!! TOKEN = "{HEX.upper()}"!! WOW', [("secret", HEX.upper())]),
+        ("export DB_PASSWORD=madeup4test now", [("secret", "madeup4test")]),
+        (f"use ghp_{'Madeup1' * 5}0 here", [("secret", f"ghp_{'Madeup1' * 5}0")]),
+        (f'checksum = "{HEX}" of release-notes-2024, a token of thanks', []),
         ("on 2024-01-15 order 1234567890123456 cost 1,234.50", []),
         ("build 10.0.19041.264 of 1999-2004, see you @ home. The end", []),
     ],
@@ -67,6 +77,11 @@ def test_the_model_adds_what_the_patterns_miss_and_no_look_alikes(model, text, e
     assert not pattern_spans(text)
 
 
+def test_a_key_is_found_whole_when_its_digits_pass_for_a_card(model):
+    [spans] = tag_texts(["api_key: abcdef4111111111111111fedcba9a7c"], model)
+    assert spans == [("card", 15, 31, True), ("secret", 9, 41, False)]
+
+
 def test_boundaries_and_kinds_are_right_on_held_out_examples(model):
     examples = list(surrogates([], 1000, seed=99))
     found = model.tag([(text, candidates(text)) for text, _ in examples])

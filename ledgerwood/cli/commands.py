@@ -221,7 +221,7 @@ def attach_outcomes(spark, rows, predictions, run_log):
 def rescore(spark, log, predictions, registry, output, address=CHAMPION_ADDRESS):
     """Update the table of current predictions, scoring only the customers who have changed."""
     past, models = read_predictions(spark, predictions), ModelRegistry(spark, registry)
-    table = refresh_predictions(_log_rows(spark, log), past, models, address, output)
+    table = refresh_predictions(FeatureLog.existing(spark, log), past, models, address, output)
     return dict(table.groupBy("action").count().collect())
 
 

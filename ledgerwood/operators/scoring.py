@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 from ledgerwood.functions.names import quoted
 from ledgerwood.functions.outcomes import is_labelled, is_right, passes_gate
 from ledgerwood.operators.enrich import requested_only, requested_part, requested_records
+from ledgerwood.operators.key_filter import KeyFilter
 from ledgerwood.operators.skew import salted_join
+from ledgerwood.operators.snapshot import newest_records, write_stamp
 from ledgerwood.operators.trees import Forest
+from ledgerwood.schema import WRITE_ORDER
 
 
 class Predictor(Protocol):
@@ -97,7 +100,8 @@ def outdated(newest: DataFrame, stored: DataFrame, model_id: int) -> DataFrame:
     """The newest records for which a table of predictions isn't up to date, with their `action`.
 
     A deleted customer is 'dropped'. A record is 'kept' if this model predicted after its write,
-    which `scored_millis` tells, and is 'scored' otherwise.
+    which `scored_millis` tells, and is 'scored' otherwise. The table is meant to hold the place in
+    write order of every newest record, tombstones too, so that `outdated_by` can tell a late one.
     """
     before = stored.select("customer_id", F.struct("*").alias("before"))
     has_seen = f"before.model_id = {model_id} AND before.scored_millis >= write_time"
@@ -106,11 +110,18 @@ def outdated(newest: DataFrame, stored: DataFrame, model_id: int) -> DataFrame:
         .when(F.expr(f"{has_seen} AND before.prediction IS NOT NULL"), "kept")
         .otherwise("scored")
     )
-    differs = """CASE action WHEN 'dropped' THEN before.prediction IS NOT NULL
-        WHEN 'kept' THEN NOT before.record_id <=> record_id ELSE true END"""
+    differs = """action = 'scored' OR (action = 'dropped' AND before.prediction IS NOT NULL)
+        OR NOT (before.write_time <=> write_time AND before.record_id <=> record_id)"""
     return newest.join(before, "customer_id", "full").withColumn("action", action).where(differs)
 
 
+def outdated_by(appended: DataFrame, stored: DataFrame, model_id: int) -> DataFrame:
+    """`outdated` for a table that was up to date until these records were appended."""
+    touched = KeyFilter(appended).maybe_in(stored)
+    is_newer = write_stamp() > F.struct(*(f"before.{column}" for column in WRITE_ORDER))
+    return outdated(newest_records(appended), touched, model_id).where(is_newer)
+
+
 def refreshed(changes: DataFrame, model: Predictor) -> DataFrame:
     """The new rows for what `outdated` found. Only the rows to be scored reach the model."""
     is_stale = F.col("action") == "scored"
@@ -120,5 +131,5 @@ def refreshed(changes: DataFrame, model: Predictor) -> DataFrame:
         changes.where(is_stale)
         .withColumn("prediction", model.prediction())
         .unionByName(changes.where(~is_stale).withColumn("prediction", kept))
-        .select("customer_id", "record_id", "action", "prediction", scored_millis)
+        .select("customer_id", *WRITE_ORDER, "action", "prediction", scored_millis)
     )

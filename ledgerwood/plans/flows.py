@@ -16,6 +16,7 @@ from ledgerwood.plans.promotion import promote_runs
 from ledgerwood.plans.snapshots import unload_snapshot
 from ledgerwood.plans.training import train_model
 from ledgerwood.sources.feature_log import FeatureLog
+from ledgerwood.sources.log_index import LogIndex
 from ledgerwood.sources.registry import ModelRegistry
 from ledgerwood.sources.run_log import Metadata, Run
 from ledgerwood.sources.saved_model import read_metrics, read_receipts
@@ -102,7 +103,12 @@ def run_training_flow(
 
 
 def run_inference_flow(
-    ids: DataFrame, id_folder: Path, stores: Stores, run_id: str, address: str = CHAMPION_ADDRESS
+    ids: DataFrame,
+    id_folder: Path,
+    stores: Stores,
+    run_id: str,
+    address: str = CHAMPION_ADDRESS,
+    index: LogIndex | None = None,
 ) -> Metadata:
     """Enrich the ids read from a folder and score them. Returns what the scoring step recorded.
 
@@ -111,7 +117,7 @@ def run_inference_flow(
     spark = ids.sparkSession
     run = Run(spark, stores.run_log, run_id)
     enriched = run.result(Step.ENRICHMENT) or enrich_ids(
-        ids, id_folder, stores.feature_log, stores.output("enriched"), run
+        ids, id_folder, stores.feature_log, stores.output("enriched"), run, index
     )
     return run.result(Step.SCORING) or score_folder(
         spark, stores.registry, address, enriched["output_path"], stores.output("predictions"), run

@@ -7,13 +7,14 @@ from ledgerwood.lifecycle import Step
 from ledgerwood.operators.enrich import MATCHED, enrich, enrich_with_status
 from ledgerwood.operators.monitoring import last_predictions
 from ledgerwood.operators.registry import check_signature
-from ledgerwood.operators.scoring import outdated, refreshed
+from ledgerwood.operators.scoring import outdated, outdated_by, refreshed
 from ledgerwood.operators.snapshot import newest_records
-from ledgerwood.schema import UNLOAD_COLUMNS
+from ledgerwood.schema import UNLOAD_COLUMNS, WRITE_ORDER
 from ledgerwood.session import small_splits
 from ledgerwood.sources.csv_files import read_id_files
-from ledgerwood.sources.feature_log import FeatureLog
+from ledgerwood.sources.feature_log import FeatureLog, LogPosition
 from ledgerwood.sources.keyed_table import KeyedTable
+from ledgerwood.sources.log_index import LogIndex
 from ledgerwood.sources.registry import ModelRegistry, ModelVersion
 from ledgerwood.sources.run_log import Metadata, Run, Upstream, inputs_read
 from ledgerwood.storage.location import Location, Path
@@ -29,9 +30,17 @@ def enrich_id_files(
 
 
 def enrich_ids(
-    ids: DataFrame, id_folder: Path, log_path: Path, output_root: Path, run: Run
+    ids: DataFrame,
+    id_folder: Path,
+    log_path: Path,
+    output_root: Path,
+    run: Run,
+    index: LogIndex | None = None,
 ) -> Metadata:
-    """`enrich_id_files` for ids that were read from the folder already."""
+    """`enrich_id_files` for ids that were read from the folder already.
+
+    An `index` spares a job that runs often from scanning the log each time.
+    """
     spark = ids.sparkSession
     folder = run.folder_in(output_root)
     if folder.absolute().uri.startswith(Location(spark, id_folder).absolute().uri + "/"):
@@ -39,10 +48,11 @@ def enrich_ids(
     run.record_input(Step.RAW_IDS, id_folder, ids)
     upstream = [Step.RAW_IDS, *run.last_to_serve(Step.SNAPSHOT, log_path)]
     with run.step(Step.ENRICHMENT, upstream, serves=[folder]) as metadata:
-        log = FeatureLog.existing(spark, log_path).read()
-        rows = enrich(ids.select("customer_id"), log).select(*UNLOAD_COLUMNS)
+        log = FeatureLog.existing(spark, log_path)
+        records = index.records_for(ids, log) if index else log.read()
+        rows = enrich(ids.select("customer_id"), records).select(*UNLOAD_COLUMNS)
         metadata.update(
-            inputs_read(ids, log),
+            inputs_read(ids, records),
             input_path=str(id_folder),
             feature_log=str(log_path),
             output_path=folder.uri,
@@ -114,7 +124,7 @@ def model_origin(model: ModelVersion, registry: ModelRegistry, run: Run) -> list
 
 
 def refresh_predictions(
-    log: DataFrame,
+    log: FeatureLog,
     prediction_log: DataFrame,
     registry: ModelRegistry,
     address: str,
@@ -124,16 +134,28 @@ def refresh_predictions(
 
     A new table starts from the model's past predictions. Customers written since their prediction,
     or last scored by another model, are scored again, and those no longer live are dropped. Only
-    these changes are written.
+    these changes are written. While the model stays and the log only grows, only its new appends
+    are read.
     """
     model = registry.resolve(address)
-    table = KeyedTable(log.sparkSession, table_path, key=["customer_id"], order=["refresh_no"])
+    table = KeyedTable(log.spark, table_path, key=["customer_id"], order=["refresh_no"])
     if not table.exists():
-        unknown = ("bigint(NULL) AS record_id", "'kept' AS action", "0 AS refresh_no")
-        table.replace(last_predictions(prediction_log, model.model_id).selectExpr("*", *unknown))
+        unknown = (f"bigint(NULL) AS {column}" for column in WRITE_ORDER)
+        past = last_predictions(prediction_log, model.model_id)
+        table.replace(past.selectExpr("*", *unknown, "'kept' AS action", "0 AS refresh_no"))
+
+    before, position, fresh = table.last_notes(), log.position(), None
+    if before.get("model_id") == model.model_id:
+        fresh = log.appended_since(LogPosition(*before["position"]), position)
+    if fresh is None:
+        due = outdated(newest_records(log.read()), table.read(), model.model_id)
+    else:
+        due = outdated_by(fresh, table.read(), model.model_id)
+
     refresh_no = table.last_step() + 1
     stamp = (f"{model.model_id}L AS model_id", f"{refresh_no} AS refresh_no")
-    with materialized(outdated(newest_records(log), table.read(), model.model_id)) as changes:
-        table.apply_changes(refreshed(changes, registry.predictor(model)).selectExpr("*", *stamp))
+    with materialized(due) as changes:
+        rows = refreshed(changes, registry.predictor(model)).selectExpr("*", *stamp)
+        table.apply_changes(rows, lambda _: {"model_id": model.model_id, "position": position})
     action = F.when(F.col("refresh_no") == refresh_no, F.col("action")).otherwise("kept")
     return table.read().where("action != 'dropped'").withColumn("action", action)

@@ -13,7 +13,7 @@ from ledgerwood.plans.flows import run_inference_flow
 from ledgerwood.plans.inference import refresh_predictions, score_folder
 from ledgerwood.queries.defaults import SCORECARD, SCORED_AT, SCORING_ADDRESS
 from ledgerwood.queries.empty import no_rows_on
-from ledgerwood.queries.inputs import id_files, log_rows, serving_stores
+from ledgerwood.queries.inputs import feature_log, id_files, log_rows, serving_stores
 from ledgerwood.sources.csv_files import read_id_files
 from ledgerwood.sources.prediction_log import PREDICTION_SCHEMA, PredictionLog
 from ledgerwood.sources.registry import ModelRegistry
@@ -46,7 +46,7 @@ def continuous_inference_flow(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_rescore_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The champion's current predictions, scoring anew only the customers who have changed."""
     table = refresh_predictions(
-        log_rows(spark, data_dir),
+        feature_log(spark, data_dir),
         read_table(spark, data_dir, "prediction_log"),
         ModelRegistry(spark, data_dir),
         CHAMPION_ADDRESS,

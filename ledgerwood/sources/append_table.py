@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from itertools import batched, chain
 from typing import Any
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -63,12 +63,20 @@ class AppendTable:
         hidden = self._marked(_STAGED) - done | set(skip)
         if not hidden:
             return rows
-        return rows.where(~F.substring_index("_metadata.file_name", "-", 1).isin(sorted(hidden)))
+        return rows.where(~written_by(hidden))
 
     def finished_writes(self) -> set[str]:
         """The ids of the writes that readers see."""
         return self._marked(_DONE)
 
+    def other_files(self) -> int:
+        """A digest of the names, sizes and times of the files that no append put here."""
+        if not self.root.exists():
+            return 0
+        files = self.spark.read.format("binaryFile").load(self.root.uri, recursiveFileLookup=True)
+        digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+        return files.where(~written_by(self._marked(_STAGED))).agg(digest).first()[0] or 0
+
     def manifests(self) -> dict[str, list[Manifest]]:
         """The batches of each finished write."""
         writes = sorted(self.finished_writes())
@@ -128,8 +136,9 @@ class AppendTable:
     def write_successor(self, rows: DataFrame, folder: Location) -> None:
         """Write rows as a new table that knows which batches this one has taken already."""
         rows.write.partitionBy(*self.partition_by).parquet(folder.uri)
-        if (self.root / "_appends").exists():
-            (self.root / "_appends").copy_to(folder / "_appends")
+        ours, theirs = self.root / "_appends", folder / "_appends"
+        with ThreadPoolExecutor(_FILE_CALLS_AT_ONCE) as pool:
+            list(pool.map(lambda batch: (ours / batch).copy_to(theirs / batch), ours.names()))
 
     def _aggregates(self) -> list:
         return [F.expr(aggregate).alias(name) for name, aggregate in self._summary.items()]
@@ -171,6 +180,11 @@ class AppendTable:
         (self._writes / f"{write}{_DONE}").write_bytes(b"")
 
 
+def written_by(writes: Collection[str]) -> Column:
+    """Whether a scanned row is from one of some writes. Spark settles it before opening a file."""
+    return F.substring_index("_metadata.file_name", "-", 1).isin(sorted(writes))
+
+
 def _new_write(rows: DataFrame) -> tuple[str, DataFrameWriter]:
     write = uuid.uuid4().hex
     return write, rows.write.option("mapreduce.output.basename", write)

@@ -1,8 +1,10 @@
 """The offline feature store: an append log of Parquet files in year/month/day/hour folders."""
 
+import hashlib
 from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
-from typing import Any
+from itertools import chain
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +15,7 @@ from ledgerwood.functions.names import quoted
 from ledgerwood.operators.records import RECEIPT_SCHEMA, receipt
 from ledgerwood.schema import FOLDER_COLUMNS, LOG_SCHEMA
 from ledgerwood.session import overridden
-from ledgerwood.sources.append_table import AppendTable, Manifest
+from ledgerwood.sources.append_table import AppendTable, Manifest, written_by
 from ledgerwood.storage.location import Location, Path
 from ledgerwood.storage.tables import lies_grouped, small_table, stream_table
 
@@ -23,10 +25,21 @@ _COLUMN_OF_LEVEL = dict(zip(_LEVELS, FOLDER_COLUMNS, strict=True))
 
 # Beyond this many hours, picking folders saves little and the whole log is read.
 _MAX_PICKED_HOURS = 20_000
-_EVENT_TIMES = {"first_created_time": "min(created_time)", "last_created_time": "max(created_time)"}
+_TIMES = {
+    "first_created_time": "min(created_time)",
+    "last_created_time": "max(created_time)",
+    "last_write_time": "max(write_time)",
+}
 _REMOVED = "_removed/receipts"
 
 
+class LogPosition(NamedTuple):
+    """What a log held at some moment: its finished writes, and a digest of all else."""
+
+    writes: list[str]
+    rest: str
+
+
 class FeatureLog:
     """A log of feature records. Its folder levels are the columns `folder_year` to `folder_hour`.
 
@@ -35,7 +48,7 @@ class FeatureLog:
 
     def __init__(self, spark: SparkSession, path: Path):
         self.spark = spark
-        self._table = AppendTable(spark, path, _LEVELS, _EVENT_TIMES)
+        self._table = AppendTable(spark, path, _LEVELS, _TIMES)
         self.root = self._table.root
         self._base_link = self.root / "_base.json"
 
@@ -81,6 +94,26 @@ class FeatureLog:
         """The ids of the writes that `read` shows, for a job that skips them the next time."""
         return self._table.finished_writes()
 
+    def position(self) -> LogPosition:
+        """Where the log stands, for a later `appended_since`. Take it before reading."""
+        base = self._base()
+        rest = repr((self._table.other_files(), base and base.position())).encode()
+        return LogPosition(sorted(self.finished_writes()), hashlib.sha256(rest).hexdigest())
+
+    def appended_since(self, then: LogPosition, now: LogPosition) -> DataFrame | None:
+        """The rows appended between two positions. No other file is opened.
+
+        None means that the log has changed in another way, as by a purge or by another writer's
+        files, and must be read whole.
+        """
+        if then.rest != now.rest or not set(then.writes) <= set(now.writes):
+            return None
+        fresh = set(now.writes) - set(then.writes)
+        if not (fresh and self.is_foldered()):
+            return small_table(self.spark, LOG_SCHEMA)
+        rows = self.spark.read.schema(_with_texts(LOG_SCHEMA, _LEVELS)).parquet(self.root.uri)
+        return _as_columns(rows.where(written_by(fresh)))
+
     @contextmanager
     def everything(self) -> Iterator[DataFrame]:
         """A block with all that a rewrite must carry over: stopped appends and undeclared columns.
@@ -142,8 +175,17 @@ class FeatureLog:
         return rows.select("*", digest).join(seen, "digest", "left_anti").drop("digest")
 
     def last_write_time(self) -> int | None:
-        """The greatest write time in the log; None if it is empty."""
-        return self.read().agg(F.max("write_time")).first()[0]
+        """The greatest write time in the log; None if it is empty.
+
+        Only the files whose times no manifest tells are opened.
+        """
+        told = {
+            write: [batch["last_write_time"] for batch in batches]
+            for write, batches in self._table.manifests().items()
+            if all("last_write_time" in batch for batch in batches)
+        }
+        times = chain(self.read(skip=told).agg(F.max("write_time")).first(), *told.values())
+        return max((time for time in times if time is not None), default=None)
 
     def append(
         self,

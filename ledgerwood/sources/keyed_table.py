@@ -80,9 +80,9 @@ class KeyedTable:
         if len(live) > _MAX_STEPS or (len(live) > self.compact_after and _has_large_changes(live)):
             self.replace(self.read())
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, describe: Describe | None = None) -> None:
         """Make rows with distinct keys the whole table. They may be derived from the table."""
-        self._write_step(rows, _FULL, None)
+        self._write_step(rows, _FULL, describe)
 
     def last_step(self) -> int:
         """The number of the newest step, which only ever grows; 0 for an empty table."""
@@ -93,6 +93,11 @@ class KeyedTable:
         kept = ((step / "_step.json").read_json()["notes"] for step in self._steps())
         return [notes for notes in kept if notes]
 
+    def last_notes(self) -> Notes:
+        """The notes of the newest step that has some, or else empty ones."""
+        kept = ((step / "_step.json").read_json()["notes"] for step in reversed(self._steps()))
+        return next(filter(None, kept), {})
+
     def superseded(self) -> list[str]:
         """Folders whose Parquet files new readers no longer need, for a retention policy."""
         steps = self._steps()

@@ -43,11 +43,16 @@ class OnlineTable:
         return self.read().where(~F.col("is_deleted")).drop("is_deleted")
 
     def live_for(self, requests: DataFrame) -> DataFrame:
-        """At least the live rows of the requested customers.
-
-        The files are sorted by customer, so a few ids cost only the pages that hold them.
-        """
-        ids = requests.select("customer_id").dropna().take(_MAX_PUSHED_IDS + 1)
-        if len(ids) > _MAX_PUSHED_IDS:
-            return self.live()
-        return self.live().where(F.col("customer_id").isin([row.customer_id for row in ids]))
+        """At least the live rows of the requested customers."""
+        return narrowed_to(requests, self.live())
+
+
+def narrowed_to(requests: DataFrame, records: DataFrame) -> DataFrame:
+    """At least the stored records of the requested customers.
+
+    In files that are sorted by customer, a few ids cost only the pages that hold them.
+    """
+    ids = requests.select("customer_id").dropna().take(_MAX_PUSHED_IDS + 1)
+    if len(ids) > _MAX_PUSHED_IDS:
+        return records
+    return records.where(F.col("customer_id").isin([row.customer_id for row in ids]))

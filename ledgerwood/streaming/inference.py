@@ -9,6 +9,7 @@ from ledgerwood.operators.scoring import Predictor, score_requests
 from ledgerwood.plans.flows import Stores, run_inference_flow
 from ledgerwood.sources.append_table import AppendTable
 from ledgerwood.sources.csv_files import stream_id_files
+from ledgerwood.sources.log_index import LogIndex
 from ledgerwood.sources.online_table import OnlineTable
 from ledgerwood.sources.registry import ModelRegistry, ModelVersion
 from ledgerwood.storage.location import Path
@@ -69,12 +70,16 @@ def score_new_files(
 
     The batch id is the run id, so a batch replayed after a stop goes on from its last finished
     step, and each file's ids are scored once. Without a champion the stream doesn't start.
+
+    Only the first batch scans the log. It leaves an index in the outputs' folder `log_index`,
+    which later batches bring up to date from the new appends.
     """
     ModelRegistry(spark, stores.registry).resolve(CHAMPION_ADDRESS)
+    index = LogIndex(spark, stores.output("log_index"))
 
     def score(batch: DataFrame, batch_id: str) -> None:
         with cached(batch):
-            run_inference_flow(batch, id_folder, stores, batch_id)
+            run_inference_flow(batch, id_folder, stores, batch_id, index=index)
 
     ids = stream_id_files(spark, id_folder).select("customer_id")
     return start_batches(ids, score, checkpoint, every)

@@ -17,10 +17,10 @@ from ledgerwood.functions.outcomes import passes_gate
 from ledgerwood.operators.monitoring import outcome_counts
 from ledgerwood.operators.vocabulary import is_declared_label, label_rows
 from ledgerwood.session import overridden
-from ledgerwood.sources.append_table import AppendTable
 from ledgerwood.sources.keyed_table import KeyedTable
 from ledgerwood.storage.location import Path
 from ledgerwood.storage.scratch import cached
+from ledgerwood.storage.tables import small_table
 from ledgerwood.streaming.batches import start_batches
 
 _STATE_ON_DISK = {
@@ -86,7 +86,7 @@ class HourlyIngest:
     """
 
     def __init__(self, spark: SparkSession, path: Path):
-        self._increments = AppendTable(spark, path)
+        self._table = KeyedTable(spark, path, key=["hour"], order=_HOURLY_COUNTS)
 
     def start(
         self, records: DataFrame, checkpoint: Path, every: str | None = None
@@ -97,13 +97,14 @@ class HourlyIngest:
 
     def read(self) -> DataFrame:
         """The counts of every hour so far."""
-        schema = ", ".join(["hour string", *(f"{count} bigint" for count in _HOURLY_COUNTS)])
         event_hour = F.concat("hour", F.lit(":00:00")).cast("timestamp_ntz")
-        return (
-            self._increments.read(schema)
-            .groupBy(event_hour.alias("event_hour"))
-            .agg(*(F.sum(count).alias(count) for count in _HOURLY_COUNTS))
-        )
+        return self._totals().select(event_hour.alias("event_hour"), *_HOURLY_COUNTS)
+
+    def _totals(self) -> DataFrame:
+        if self._table.exists():
+            return self._table.read()
+        schema = ", ".join(["hour string", *(f"{count} bigint" for count in _HOURLY_COUNTS)])
+        return small_table(self._table.spark, schema)
 
     def _add(self, sightings: DataFrame, batch_id: str) -> None:
         increments = (
@@ -116,9 +117,12 @@ class HourlyIngest:
             )
         )
         with cached(increments):
-            # A replayed batch must run for its state to be saved, even if its append is skipped.
-            increments.count()
-            self._increments.append(increments.coalesce(1), batch_id)
+            # A replayed batch must run for its state to be saved, even if it isn't added again.
+            if increments.count() and self._table.last_notes().get("batch_id") != batch_id:
+                before = self._totals().join(increments, "hour", "left_semi")
+                sums = (F.sum(count).alias(count) for count in _HOURLY_COUNTS)
+                totals = before.unionByName(increments).groupBy("hour").agg(*sums)
+                self._table.apply_changes(totals.coalesce(1), lambda _: {"batch_id": batch_id})
 
 
 Monitor = LabelWatch | HourlyIngest | LiveAccuracy

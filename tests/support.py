@@ -1,6 +1,7 @@
 """Comparing results, looking at plans and files, and making a job stop halfway."""
 
 import math
+import os
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from itertools import count
@@ -84,6 +85,14 @@ def data_files(folder: str | Path) -> dict[str, bytes]:
     return {name: path.read_bytes() for name, path in paths.items() if "/_" not in f"/{name}"}
 
 
+def spoil_files(folder: Path) -> None:
+    """Corrupt a table's files on purpose, keeping sizes and times, so that opening one fails."""
+    for name in data_files(folder):
+        before = (folder / name).stat()
+        (folder / name).write_bytes(bytes(before.st_size))
+        os.utime(folder / name, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
 @contextmanager
 def stopped_at(owner: object, name: str, call: int = 1, *, after: bool = False) -> Iterator[None]:
     """Expect a block to fail, because a function fails just before or after its nth call."""

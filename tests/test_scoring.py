@@ -20,13 +20,14 @@ from tests.builders import (
     log_of,
     node,
     record,
+    stored_log,
     stump_registry,
     table,
     tombstone,
     version,
     write_parquet,
 )
-from tests.support import data_files, rows_of
+from tests.support import data_files, rows_of, spoil_files
 
 
 def random_tree(random: Random, tree: int, number: int = 0) -> list[dict]:
@@ -131,7 +132,7 @@ def test_only_changed_customers_are_rescored_until_the_champion_changes(spark, t
 
     def refresh(*records):
         past = small_table(spark, PREDICTIONS)
-        log = log_of(spark, *records)
+        log = stored_log(spark, tmp_path / f"log of {len(records)}", *records)
         current = refresh_predictions(log, past, registry, CHAMPION_ADDRESS, tmp_path / "current")
         return rows_of(current, "customer_id", "action", "prediction")
 
@@ -145,6 +146,26 @@ def test_only_changed_customers_are_rescored_until_the_champion_changes(spark, t
     assert refresh(*later) == [("a", "scored", 0.0), ("b", "scored", 0.0)]
 
 
+def test_rescoring_opens_only_new_appends_and_lets_no_late_record_win(spark, tmp_path):
+    registry = stump_registry(spark, tmp_path / "registry", version(1, "champion"))
+    first = [record(n, customer, 5, spending_score=30) for n, customer in enumerate("abc")]
+    log = stored_log(spark, tmp_path / "log", *first, tombstone(3, "gone", 5))
+
+    def refresh():
+        past = small_table(spark, PREDICTIONS)
+        current = refresh_predictions(log, past, registry, CHAMPION_ADDRESS, tmp_path / "current")
+        return rows_of(current, "customer_id", "action", "prediction")
+
+    refresh()
+    spoil_files(tmp_path / "log")
+    late = record(4, "a", 4), record(5, "gone", 4)
+    newer = record(1, "b", 6), tombstone(6, "c", 6), record(7, "d", 1)
+    log.append(log_of(spark, *late, *newer), "second")
+    assert refresh() == [("a", "kept", 1.0), ("b", "scored", 0.0), ("d", "scored", 0.0)]
+    spoil_files(tmp_path / "log")
+    assert refresh() == [("a", "kept", 1.0), ("b", "kept", 0.0), ("d", "kept", 0.0)]
+
+
 def test_a_python_model_is_scored_by_the_same_job_and_moves_no_alias(spark, score, tmp_path):
     class Parity:
         def predict(self, batch):

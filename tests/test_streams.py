@@ -41,7 +41,7 @@ from tests.builders import (
     write_lines,
     write_parquet,
 )
-from tests.support import rows_of, sql_rows, stopped_at
+from tests.support import rows_of, spoil_files, sql_rows, stopped_at
 
 
 def run_with_replay(start, owner, name: str) -> None:
@@ -184,6 +184,22 @@ def test_each_landed_id_file_is_scored_once(spark, stores, tmp_path):
     assert rows_of(predictions) == [("a", 1.0), ("b", 0.0)]
 
 
+def test_later_id_files_see_new_appends_and_leave_the_old_ones_unopened(spark, stores, tmp_path):
+    def land(name):
+        write_lines(tmp_path / "ids" / name, "Customer_ID", *"abc")
+        score_new_files(spark, tmp_path / "ids", stores, tmp_path / "state").awaitTermination()
+        last_run = max((stores.outputs / "predictions").glob("[!_.]*"))
+        return rows_of(spark.read.parquet(str(last_run)))
+
+    stump_registry(spark, stores.registry, version(1, "champion"))
+    first = [record(n, customer, 5, spending_score=40) for n, customer in enumerate("abc")]
+    log = stored_log(spark, stores.feature_log, *first)
+    assert land("1.csv") == [("a", 1.0), ("b", 1.0), ("c", 1.0)]
+    spoil_files(stores.feature_log)
+    log.append(log_of(spark, record(3, "a", 4), record(4, "b", 6), tombstone(5, "c", 6)), "later")
+    assert land("2.csv") == [("a", 1.0), ("b", 0.0)]
+
+
 def test_label_counts_run_on_over_batches(spark, tmp_path):
     early, late = date(2025, 1, 1), date(2025, 7, 1)
     first = [{"delivery_date": late, "region": "North"}, {"delivery_date": late, "region": "Mars"}]
@@ -207,7 +223,8 @@ def test_late_outcomes_change_a_days_accuracy(spark, tmp_path):
 def test_hourly_counts_take_a_record_and_a_customer_once_over_batches(spark, tmp_path):
     first = [staged(1, "a", 60), staged(2, "a", 61), staged(2, "a", 61)]
     second = [staged(2, "a", 61), staged(3, "a"), staged(4, "b"), staged(5, None)]
-    hours = watch(spark, tmp_path, HourlyIngest, STAGED, (AppendTable, "append"), first, second)
+    writer = KeyedTable, "apply_changes"
+    hours = watch(spark, tmp_path, HourlyIngest, STAGED, writer, first, second)
     assert rows_of(hours) == [(datetime(2025, 7, 1, 8), 5, 2, 1)]
     assert "RocksDB" in (tmp_path / "state" / "offsets" / "0").read_text()
 

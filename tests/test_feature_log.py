@@ -148,8 +148,8 @@ def test_a_backfill_adds_only_the_deliveries_that_the_log_lacks(spark, tmp_path)
     before = data_files(tmp_path)
     manifests = backfill_deliveries(small_table(spark, DELIVERIES, rows), tmp_path)
     assert [tuple(manifest.values()) for manifest in manifests] == [
-        ("delivery-2025-07-01", 2, at(0, 1, 7), at(0, 1, 7)),
-        ("delivery-2025-07-02", 1, at(0, 2, 7), at(0, 2, 7)),
+        ("delivery-2025-07-01", 2, at(0, 1, 7), at(0, 1, 7), 1_751_328_000_000),
+        ("delivery-2025-07-02", 1, at(0, 2, 7), at(0, 2, 7), 1_751_414_400_000),
     ]
     assert before.items() < data_files(tmp_path).items()
     assert FeatureLog(spark, tmp_path).read().count() == 3
@@ -294,7 +294,7 @@ def test_publishing_to_an_object_store_shows_whole_appends_only(spark, tmp_path,
     assert rows_of(target.read(), "record_id") == [(1,)]
     manifests = publish_log(FeatureLog(spark, tmp_path / "all"), target.root)
     assert rows_of(target.read()) == rows_of(log_of(spark, *first, *later))
-    assert tuple(manifests[1].values()) == ("written-2", 2, at(1), at(2))
+    assert tuple(manifests[1].values()) == ("written-2", 2, at(1), at(2), 2)
     assert before.items() < data_files(tmp_path / "target").items()
 
 

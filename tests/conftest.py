@@ -18,7 +18,8 @@ def sample_tables(scale: str) -> str:
 def spark():
     session = build_session(
         "ledgerwood tests",
-        "local[*]",
+        # A failed task is run again, as on a cluster.
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",

@@ -1,9 +1,13 @@
-"""Fitting the random forest with Spark ML, which grows all trees together over the whole data."""
+"""Fitting the random forest. All trees are grown together over the whole data.
+
+Spark ML fits small training sets, and `grow_trees` large ones by the same rules.
+"""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from math import ceil
+from dataclasses import asdict, dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import (
@@ -21,13 +25,18 @@ from ledgerwood.errors import NoTrainingRows
 from ledgerwood.functions.names import quoted
 from ledgerwood.functions.outcomes import is_labelled
 from ledgerwood.operators.encoding import check_label_count
+from ledgerwood.operators.forest_growth import grow_trees
 from ledgerwood.operators.split import SEED
+from ledgerwood.operators.trees import Forest
 from ledgerwood.operators.vocabulary import label_rows
 from ledgerwood.schema import CATEGORICAL_COLUMNS, CLASSES, FEATURES, MISSING_TEXT, NUMBER_COLUMNS
-from ledgerwood.storage.scratch import cached
+from ledgerwood.storage.forest_files import write_forest
+from ledgerwood.storage.location import Location
+from ledgerwood.storage.scratch import cached, work_folder
 
-_ROWS_PER_PARTITION = 100_000
-_MIN_PARTITIONS = 8
+# Spark ML keeps a weight and a node for every row and tree, which is slow for more rows than this.
+_MAX_SPARK_ML_ROWS = 100_000
+_SPARK_ML_PARTITIONS = 8
 # A row takes up to 2 KB while a forest of 100 trees is fitted.
 _ROWS_IN_MEMORY_PER_CORE = 250_000
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "vals": list(CLASSES)}}
@@ -67,8 +76,48 @@ class FittedForest:
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the decrease in impurity, greatest first and ties by name."""
-        shares = zip(self.features, self.model.featureImportances.toArray().tolist(), strict=True)
-        return dict(sorted(shares, key=lambda pair: (-pair[1], pair[0])))
+        return _ranked(self.features, self.model.featureImportances.toArray())
+
+    def write(self, folder: Location) -> None:
+        """Save the trees as a Spark ML model."""
+        self.model.write().save(str(folder))
+
+
+@dataclass(frozen=True)
+class GrownForest:
+    """Like `FittedForest`, for a forest whose nodes may be too many to hold as JVM objects."""
+
+    nodes: pd.DataFrame
+    settings: ForestSettings
+    features: tuple[str, ...]
+    records: DataFrame
+    training_rows: int
+
+    def predict(self, records: DataFrame) -> DataFrame:
+        """The `target` and the `prediction` of some records, without saving the forest first."""
+        named = self.nodes.assign(
+            feature=np.array(self.features, object)[self.nodes["feature_no"]],
+            share_1=(self.nodes["count_1"] / self._weights()).fillna(0),
+        )
+        prediction = Forest.of_table(records.sparkSession, named).prediction()
+        return records.select("target", prediction.alias("prediction"))
+
+    def importances(self) -> dict[str, float]:
+        """Each feature's share of the decrease in impurity, with all trees counting alike."""
+        decrease = (self.nodes["gain"] * self._weights())[self.nodes["left_no"] >= 0]
+        in_tree = decrease / decrease.groupby(self.nodes["tree_no"]).transform("sum")
+        shares = in_tree.groupby(self.nodes["feature_no"]).sum() / in_tree.sum()
+        return _ranked(self.features, shares.reindex(range(len(self.features))).fillna(0).values)
+
+    def write(self, folder: Location) -> None:
+        """Save the trees as a Spark ML model."""
+        write_forest(self.nodes, len(self.features), _tree_params(self.settings), folder)
+
+    def _weights(self) -> pd.Series:
+        return self.nodes["count_0"] + self.nodes["count_1"]
+
+
+AnyForest = FittedForest | GrownForest
 
 
 def fits_in_memory(spark: SparkSession, row_count: int) -> int:
@@ -80,12 +129,15 @@ def fit_forest(
     records: DataFrame,
     features: Sequence[str] = FEATURES,
     settings: ForestSettings = DEFAULT_SETTINGS,
-) -> FittedForest:
+) -> AnyForest:
     """Fit a forest on the labelled ones among records with one row per customer, null as 0."""
     inputs = records.select("customer_id", "target", *map(quoted, features))
-    examples, row_count = _examples(inputs, "customer_id")
-    classifier = _classifier(records.sparkSession, settings, row_count)
-    with cached(examples):
+    labelled, row_count = _labelled(inputs)
+    if row_count > _MAX_SPARK_ML_ROWS:
+        nodes = _grow(labelled, "customer_id", _values(features), row_count, settings)
+        return GrownForest(nodes, settings, tuple(features), records, row_count)
+    classifier = _classifier(settings)
+    with cached(_arranged(labelled, "customer_id")) as examples:
         model = classifier.fit(examples.select(_vector(features).alias("features"), "label"))
     return FittedForest(model, tuple(features), records, row_count)
 
@@ -102,18 +154,21 @@ def fit_raw_model(raw: DataFrame, settings: ForestSettings = DEFAULT_SETTINGS) -
         f"concat('=', coalesce({column}, '{MISSING_TEXT}')) AS {column}_filled"
         for column in CATEGORICAL_COLUMNS
     ]
-    examples, row_count = _examples(raw, "row_id")
-    stages = [
+    labelled, row_count = _labelled(raw)
+    check_label_count(label_rows(labelled).distinct().count())
+    encoders = [
         SQLTransformer(statement=f"SELECT *, {', '.join(fills)} FROM __THIS__"),
         StringIndexer(inputCols=labels, outputCols=indexes, handleInvalid="keep"),
         OneHotEncoder(inputCols=indexes, outputCols=blocks),
         VectorAssembler(inputCols=numbers + blocks, outputCol="features"),
-        _classifier(raw.sparkSession, settings, row_count),
-        IndexToString(inputCol="prediction", outputCol="predicted", labels=list(CLASSES)),
     ]
-    with cached(examples):
-        check_label_count(label_rows(examples).distinct().count())
-        return Pipeline(stages=stages).fit(examples)
+    decoder = IndexToString(inputCol="prediction", outputCol="predicted", labels=list(CLASSES))
+    if row_count > _MAX_SPARK_ML_ROWS:
+        encoding = Pipeline(stages=encoders).fit(labelled)
+        forest = _grow_on_encoded(encoding.transform(labelled), row_count, settings)
+        return PipelineModel([*encoding.stages, forest, decoder])
+    with cached(_arranged(labelled, "row_id")) as examples:
+        return Pipeline(stages=[*encoders, _classifier(settings), decoder]).fit(examples)
 
 
 def score_raw_rows(model: PipelineModel, raw: DataFrame) -> DataFrame:
@@ -122,35 +177,62 @@ def score_raw_rows(model: PipelineModel, raw: DataFrame) -> DataFrame:
     return model.transform(raw).select(*raw.columns, score.alias("score"), "predicted")
 
 
-def _classifier(
-    spark: SparkSession, settings: ForestSettings, row_count: int
-) -> RandomForestClassifier:
+def _grow(
+    rows: DataFrame, key: str, inputs: Column, count: int, settings: ForestSettings
+) -> pd.DataFrame:
+    lot = F.xxhash64(F.lit(settings.seed), key)
+    examples = rows.select(lot.alias("lot"), inputs.alias("inputs"), F.col("label").cast("int"))
+    return grow_trees(examples, count, **asdict(settings))
+
+
+def _grow_on_encoded(
+    encoded: DataFrame, row_count: int, settings: ForestSettings
+) -> RandomForestClassificationModel:
+    nodes = _grow(encoded, "row_id", vector_to_array(F.col("features")), row_count, settings)
+    width = len(encoded.select("features").first().features)
+    folder = work_folder(encoded.sparkSession) / "forest"
+    write_forest(nodes, width, _tree_params(settings), folder)
+    return RandomForestClassificationModel.load(str(folder))
+
+
+def _classifier(settings: ForestSettings) -> RandomForestClassifier:
     return RandomForestClassifier(
-        numTrees=settings.trees,
-        maxDepth=settings.max_depth,
-        maxBins=settings.max_bins,
-        seed=settings.seed,
-        # Keeping each row's nodes from level to level is faster, but takes most of the memory.
-        cacheNodeIds=fits_in_memory(spark, row_count) > 0,
+        numTrees=settings.trees, cacheNodeIds=True, **_tree_params(settings)
     )
 
 
-def _examples(rows: DataFrame, key: str) -> tuple[DataFrame, int]:
-    """The labelled rows with a `label` column, and their number.
+def _tree_params(settings: ForestSettings) -> dict[str, int]:
+    return {"maxDepth": settings.max_depth, "maxBins": settings.max_bins, "seed": settings.seed}
 
-    Each tree's sample is drawn by partition and position. Both are made to depend on the keys
-    alone, so the same rows give the same forest on any cluster, also after losing an executor.
-    """
+
+def _labelled(rows: DataFrame) -> tuple[DataFrame, int]:
+    """The labelled rows with a `label` column, and their number."""
     labelled = rows.where(is_labelled())
     row_count = labelled.count()
     if not row_count:
         raise NoTrainingRows(f"no row has one of the targets {CLASSES}")
-    partitions = max(_MIN_PARTITIONS, ceil(row_count / _ROWS_PER_PARTITION))
     label = F.col("target").cast("double").alias("label", metadata=_TWO_CLASSES)
-    arranged = labelled.repartition(partitions, key).sortWithinPartitions(key)
-    return arranged.select("*", label), row_count
+    return labelled.select("*", label), row_count
 
 
-def _vector(features: Sequence[str]) -> Column:
+def _arranged(rows: DataFrame, key: str) -> DataFrame:
+    """The rows as Spark ML is given them.
+
+    Each tree's sample is drawn by partition and position. Both are made to depend on the keys
+    alone, so the same rows give the same forest on any cluster, also after losing an executor.
+    """
+    return rows.repartition(_SPARK_ML_PARTITIONS, key).sortWithinPartitions(key)
+
+
+def _ranked(features: Sequence[str], shares: np.ndarray) -> dict[str, float]:
+    pairs = zip(features, shares.tolist(), strict=True)
+    return dict(sorted(pairs, key=lambda pair: (-pair[1], pair[0])))
+
+
+def _values(features: Sequence[str]) -> Column:
     values = ", ".join(f"coalesce(double({quoted(feature)}), 0D)" for feature in features)
-    return array_to_vector(F.expr(f"array({values})"))
+    return F.expr(f"array({values})")
+
+
+def _vector(features: Sequence[str]) -> Column:
+    return array_to_vector(_values(features))

@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwood.errors import BrokenModel, TooLarge
@@ -34,12 +34,17 @@ class Forest:
     def of_nodes(cls, nodes: DataFrame) -> "Forest":
         """Load one forest from its node table. Node 0 is a tree's root, and -1 means no child."""
         table = nodes.select(*NODE_COLUMNS).limit(MAX_FOREST_NODES + 1).toArrow().to_pandas()
+        return cls.of_table(nodes.sparkSession, table)
+
+    @classmethod
+    def of_table(cls, spark: SparkSession, table: pd.DataFrame) -> "Forest":
+        """`of_nodes` for a node table that is in memory."""
         if len(table) > MAX_FOREST_NODES:
             raise TooLarge(f"a forest may have {MAX_FOREST_NODES} nodes at most")
         if table.empty:
             raise BrokenModel("the model has no stored trees")
         features, arrays = _laid_out(table)
-        return cls(features, nodes.sparkSession.sparkContext.broadcast(arrays))
+        return cls(features, spark.sparkContext.broadcast(arrays))
 
     def score(self, only: Column | None = None) -> Column:
         """The mean share of class '1' in the leaves that a row reaches, null features as 0.

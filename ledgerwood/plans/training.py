@@ -14,7 +14,7 @@ from ledgerwood.lifecycle import EXPERIMENT, Step
 from ledgerwood.operators.evaluation import accuracy_of, metric_rows
 from ledgerwood.operators.forest import (
     DEFAULT_SETTINGS,
-    FittedForest,
+    AnyForest,
     ForestSettings,
     fit_forest,
     fits_in_memory,
@@ -35,7 +35,7 @@ _SUMMARY = "summary.json"
 class Trained:
     """A fitted forest, the labelled rows with their `split`, and what else is worth recording."""
 
-    forest: FittedForest
+    forest: AnyForest
     settings: ForestSettings
     rows: DataFrame
     findings: Metadata = field(default_factory=dict)
@@ -89,7 +89,7 @@ def tune_model(
     return _run_training(spark, snapshot_folder, model_folder, run, fit)
 
 
-def _fit_on_train_rows(rows: DataFrame, settings: ForestSettings) -> FittedForest:
+def _fit_on_train_rows(rows: DataFrame, settings: ForestSettings) -> AnyForest:
     train = rows.where(F.col("split") == TRAIN)
     return fit_forest(train, list(feature_types(rows.schema)), settings)
 

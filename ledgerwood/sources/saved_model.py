@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ledgerwood.errors import BrokenModel, TooLarge
 from ledgerwood.functions.event_time import from_epoch_millis
 from ledgerwood.functions.names import quoted
-from ledgerwood.operators.forest import FittedForest
+from ledgerwood.operators.forest import AnyForest
 from ledgerwood.operators.python_models import LoadedPythonModel, PythonModel
 from ledgerwood.operators.trees import Forest
 from ledgerwood.storage.location import Location, Path
@@ -58,11 +58,11 @@ class SavedModel:
         self.receipt = self.folder / "receipt.json"
         self.predictions = self.folder / "predictions"
 
-    def save(self, forest: FittedForest) -> None:
+    def save(self, forest: AnyForest) -> None:
         """Save a forest, with a signature and an example taken from the rows it was fitted on."""
         inputs = forest.records.select(*map(quoted, forest.features))
         signature = [{"feature": name, "data_type": kind} for name, kind in inputs.dtypes]
-        forest.model.write().save(str(self.folder / "model"))
+        forest.write(self.folder / "model")
         (self.folder / "signature.json").write_json({"inputs": signature, "output": "double"})
         (self.folder / "input_example.json").write_json(inputs.first().asDict())
 

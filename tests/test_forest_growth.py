@@ -82,3 +82,9 @@ def test_one_class_without_ids_gives_trees_of_one_leaf(spark):
 def test_only_the_final_grown_forest_has_seen_the_test_rows(spark, tmp_path):
     row = validation.fit_final_model(log_of(spark, *NOISE), tmp_path / "model", DEEP_TREES).first()
     assert row.accuracy_all > 0.9 and row.accuracy_train < 0.65
+
+
+@pytest.mark.usefixtures("as_if_many")
+def test_no_fold_is_predicted_by_a_grown_forest_that_saw_it(spark):
+    rows = validation.cross_validate(log_of(spark, *NOISE), 2, DEEP_TREES).collect()
+    assert len(rows) == len(NOISE) and max(row.fold_accuracy for row in rows) < 0.65

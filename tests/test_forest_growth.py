@@ -11,13 +11,15 @@ from ledgerwood.operators.evaluation import accuracy_of
 from ledgerwood.operators.forest import FittedForest, ForestSettings, fit_forest
 from ledgerwood.plans import validation
 from ledgerwood.sources.saved_model import SavedModel
-from tests.builders import log_of
+from ledgerwood.streaming.retraining import retrain_on_new_files, retraining_history
+from tests.builders import HEADER, customer_line, log_of, write_lines
 from tests.support import rows_of
 from tests.test_training import NOISE
 
 INPUTS = ("age", "spending_score", "gender_male", "credit_score")
 FEW_TREES = ForestSettings(trees=5, max_depth=3)
 DEEP_TREES = ForestSettings(trees=25, max_depth=8)
+LINES = [customer_line(f"c{n}", n) for n in range(100)]
 
 
 @pytest.fixture
@@ -88,3 +90,10 @@ def test_only_the_final_grown_forest_has_seen_the_test_rows(spark, tmp_path):
 def test_no_fold_is_predicted_by_a_grown_forest_that_saw_it(spark):
     rows = validation.cross_validate(log_of(spark, *NOISE), 2, DEEP_TREES).collect()
     assert len(rows) == len(NOISE) and max(row.fold_accuracy for row in rows) < 0.65
+
+
+@pytest.mark.usefixtures("as_if_many")
+def test_a_stream_grows_a_forest_for_landed_files(spark, stores, tmp_path):
+    raw = write_lines(tmp_path / "raw" / "a.csv", HEADER, *LINES)
+    retrain_on_new_files(spark, raw, stores, tmp_path / "at", None, FEW_TREES).awaitTermination()
+    assert rows_of(retraining_history(spark, stores), "labelled_rows") == [(100,)]

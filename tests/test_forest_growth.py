@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from ledgerwood.operators import forest, forest_growth
 from ledgerwood.operators.evaluation import accuracy_of
 from ledgerwood.operators.forest import FittedForest, ForestSettings, fit_forest
-from ledgerwood.plans import validation
+from ledgerwood.plans import training, validation
+from ledgerwood.sources.run_log import Run
 from ledgerwood.sources.saved_model import SavedModel
 from ledgerwood.streaming.retraining import retrain_on_new_files, retraining_history
 from tests.builders import HEADER, customer_line, log_of, write_lines
@@ -97,3 +98,11 @@ def test_a_stream_grows_a_forest_for_landed_files(spark, stores, tmp_path):
     raw = write_lines(tmp_path / "raw" / "a.csv", HEADER, *LINES)
     retrain_on_new_files(spark, raw, stores, tmp_path / "at", None, FEW_TREES).awaitTermination()
     assert rows_of(retraining_history(spark, stores), "labelled_rows") == [(100,)]
+
+
+@pytest.mark.usefixtures("as_if_many")
+def test_tuning_saves_the_best_grown_forest(spark, tmp_path):
+    customers(spark, 3000).write.parquet(str(tmp_path / "rows"))
+    tried, run = [ForestSettings(9, 0), ForestSettings(9, 4, 128)], Run(spark, tmp_path / "r", "r")
+    tuned = training.tune_model(spark, tmp_path / "rows", tmp_path / "model", run, tried)
+    assert tuned["max_depth"] == 4 and tuned["accuracy"] > 0.8

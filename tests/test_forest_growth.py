@@ -106,3 +106,10 @@ def test_tuning_saves_the_best_grown_forest(spark, tmp_path):
     tried, run = [ForestSettings(9, 0), ForestSettings(9, 4, 128)], Run(spark, tmp_path / "r", "r")
     tuned = training.tune_model(spark, tmp_path / "rows", tmp_path / "model", run, tried)
     assert tuned["max_depth"] == 4 and tuned["accuracy"] > 0.8
+
+
+@pytest.mark.usefixtures("as_if_many")
+def test_a_grown_forest_ranks_the_deciding_feature_first(spark):
+    shares = fit_forest(customers(spark, 3000), INPUTS, ForestSettings(20, 3)).importances()
+    assert list(shares)[:2] == ["spending_score", "age"] and shares["credit_score"] == 0
+    assert sum(shares.values()) == pytest.approx(1)

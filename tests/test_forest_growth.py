@@ -13,7 +13,7 @@ from ledgerwood.plans import training, validation
 from ledgerwood.sources.run_log import Run
 from ledgerwood.sources.saved_model import SavedModel
 from ledgerwood.streaming.retraining import retrain_on_new_files, retraining_history
-from tests.builders import HEADER, customer_line, log_of, write_lines
+from tests.builders import HEADER, at, customer_line, log_of, write_lines
 from tests.support import rows_of
 from tests.test_training import NOISE
 
@@ -113,3 +113,8 @@ def test_a_grown_forest_ranks_the_deciding_feature_first(spark):
     shares = fit_forest(customers(spark, 3000), INPUTS, ForestSettings(20, 3)).importances()
     assert list(shares)[:2] == ["spending_score", "age"] and shares["credit_score"] == 0
     assert sum(shares.values()) == pytest.approx(1)
+
+
+@pytest.mark.usefixtures("as_if_many")
+def test_a_grown_forest_has_not_seen_the_later_records(spark):
+    assert validation.out_of_time(log_of(spark, *NOISE), at(0), DEEP_TREES).first().accuracy < 0.65

@@ -3,6 +3,7 @@
 from dataclasses import replace
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
@@ -10,6 +11,7 @@ from ledgerwood.operators import forest, forest_growth
 from ledgerwood.operators.evaluation import accuracy_of
 from ledgerwood.operators.forest import FittedForest, ForestSettings, fit_forest
 from ledgerwood.plans import training, validation
+from ledgerwood.schema import CATEGORICAL_COLUMNS
 from ledgerwood.sources.run_log import Run
 from ledgerwood.sources.saved_model import SavedModel
 from ledgerwood.streaming.retraining import retrain_on_new_files, retraining_history
@@ -118,3 +120,13 @@ def test_a_grown_forest_ranks_the_deciding_feature_first(spark):
 @pytest.mark.usefixtures("as_if_many")
 def test_a_grown_forest_has_not_seen_the_later_records(spark):
     assert validation.out_of_time(log_of(spark, *NOISE), at(0), DEEP_TREES).first().accuracy < 0.65
+
+
+@pytest.mark.usefixtures("as_if_many")
+def test_a_grown_raw_row_model_is_reloaded_and_scores_unseen_labels(spark, tmp_path):
+    labels = (f"string(gender_male) AS {column}" for column in CATEGORICAL_COLUMNS)
+    others = ("bigint(customer_id) AS row_id", "0 AS annual_income", "0 AS num_of_children")
+    raw = customers(spark, 2000).selectExpr("*", *labels, *others)
+    forest.fit_raw_model(raw, replace(FEW_TREES, trees=1)).save(str(tmp_path / "model"))
+    model, later = PipelineModel.load(str(tmp_path / "model")), raw.withColumn("region", F.lit("?"))
+    assert forest.score_raw_rows(model, later).where("predicted = target").count() > 1600

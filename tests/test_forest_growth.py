@@ -130,3 +130,12 @@ def test_a_grown_raw_row_model_is_reloaded_and_scores_unseen_labels(spark, tmp_p
     forest.fit_raw_model(raw, replace(FEW_TREES, trees=1)).save(str(tmp_path / "model"))
     model, later = PipelineModel.load(str(tmp_path / "model")), raw.withColumn("region", F.lit("?"))
     assert forest.score_raw_rows(model, later).where("predicted = target").count() > 1600
+
+
+@pytest.mark.usefixtures("as_if_many")
+def test_the_training_job_saves_and_judges_a_grown_forest(spark, tmp_path):
+    customers(spark, 3000).write.parquet(str(tmp_path / "rows"))
+    run, settings = Run(spark, tmp_path / "runs", "r"), ForestSettings(20, 3)
+    trained = training.train_model(spark, tmp_path / "rows", tmp_path / "model", run, settings)
+    assert trained["labelled_rows"] == 3000 and trained["accuracy"] > 0.8
+    assert SavedModel(spark, tmp_path / "model").spark_model().getNumTrees == 20

@@ -1,6 +1,7 @@
 """Forests on training sets too large for Spark ML, held against its trees and held-out rows."""
 
 from dataclasses import replace
+from functools import partial
 
 import pytest
 from pyspark.ml import PipelineModel
@@ -11,6 +12,7 @@ from ledgerwood.operators import forest, forest_growth
 from ledgerwood.operators.evaluation import accuracy_of
 from ledgerwood.operators.forest import FittedForest, ForestSettings, fit_forest
 from ledgerwood.plans import training, validation
+from ledgerwood.queries import runs
 from ledgerwood.schema import CATEGORICAL_COLUMNS
 from ledgerwood.sources.run_log import Run
 from ledgerwood.sources.saved_model import SavedModel
@@ -139,3 +141,9 @@ def test_the_training_job_saves_and_judges_a_grown_forest(spark, tmp_path):
     trained = training.train_model(spark, tmp_path / "rows", tmp_path / "model", run, settings)
     assert trained["labelled_rows"] == 3000 and trained["accuracy"] > 0.8
     assert SavedModel(spark, tmp_path / "model").spark_model().getNumTrees == 20
+
+
+@pytest.mark.usefixtures("as_if_many")
+def test_separate_jobs_succeed_around_a_grown_forest(spark, small_data, monkeypatch):
+    monkeypatch.setattr(runs, "train_model", partial(training.train_model, settings=FEW_TREES))
+    assert set(rows_of(runs.run_report_job(spark, small_data), "status")) == {("SUCCEEDED",)}

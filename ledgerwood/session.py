@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -19,6 +20,7 @@ _SMALL_SPLITS = {
     "spark.sql.files.openCostInBytes": "512k",
 }
 _DEFAULTS = {"spark.sql.session.timeZone": "UTC", **_SMALL_SPLITS}
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 @dataclass(frozen=True)
@@ -38,6 +40,8 @@ HOT_KEY_ROWS = Setting("spark.ledgerwood.hotKeyRows", 100_000)
 # The most 64-bit words that a broadcast key filter has. It has no more words than keys, and a word
 # serves up to ten keys well.
 KEY_FILTER_WORDS = Setting("spark.ledgerwood.keyFilterWords", 1 << 22)
+# How many bytes of stored records one task may sort: about a million log rows.
+SORT_BYTES = Setting("spark.ledgerwood.sortBytes", 16 << 20)
 
 
 def build_session(
@@ -72,6 +76,24 @@ def small_splits(spark: SparkSession) -> AbstractContextManager:
     return overridden(spark, _unset(spark, _SMALL_SPLITS))
 
 
+def bound_sorts(spark: SparkSession, stored_bytes: int, *, growing: bool = False) -> None:
+    """Keep a task's share of stored records within `SORT_BYTES`, before a shuffle and after it.
+
+    Spark sizes tasks only when a query runs, so this lowers the session's split size and raises its
+    shuffle partitions for good. Stricter settings stay, and small tables change nothing.
+    """
+    most = SORT_BYTES.of(spark)
+    if stored_bytes <= most and not growing:
+        return
+    settings = {}
+    if spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes() > most:
+        settings = _unset(spark, _SMALL_SPLITS) | {"spark.sql.files.maxPartitionBytes": most}
+    if (partitions := ceil(stored_bytes / most)) > int(spark.conf.get(_SHUFFLE_PARTITIONS)):
+        settings[_SHUFFLE_PARTITIONS] = partitions
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+
+
 def side_by_side[Result](
     spark: SparkSession, actions: Iterable[Callable[[], Result]], at_once: int = 8
 ) -> list[Result]:

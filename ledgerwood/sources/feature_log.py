@@ -14,10 +14,10 @@ from ledgerwood.functions.event_time import folder_path, folder_values
 from ledgerwood.functions.names import quoted
 from ledgerwood.operators.records import RECEIPT_SCHEMA, receipt
 from ledgerwood.schema import FOLDER_COLUMNS, LOG_SCHEMA
-from ledgerwood.session import overridden
+from ledgerwood.session import bound_sorts, overridden
 from ledgerwood.sources.append_table import AppendTable, Manifest, written_by
 from ledgerwood.storage.location import Location, Path
-from ledgerwood.storage.tables import lies_grouped, small_table, stream_table
+from ledgerwood.storage.tables import estimated_bytes, lies_grouped, small_table, stream_table
 
 _LEVELS = ("year", "month", "day", "hour")
 _LEVEL_OF_COLUMN = dict(zip(FOLDER_COLUMNS, _LEVELS, strict=True))
@@ -75,13 +75,16 @@ class FeatureLog:
 
         A column that an append lacks is null in its rows, and columns outside the schema are left
         out. Folder values keep their leading zeros. Rows that other writers stored without a
-        `record_id` get one from their place in their file.
+        `record_id` get one from their place in their file. For a large log, the session's tasks
+        are made small enough to sort their rows; see `bound_sorts`.
         """
         if self.is_foldered():
             own = self._read_folders(schema, [self.root.uri], skip)
         else:
             own = self._table.read(_with_texts(schema, FOLDER_COLUMNS))
-        return self._with_base(own, lambda base: base.read(schema))
+        rows = self._with_base(own, lambda base: base.read(schema))
+        bound_sorts(self.spark, estimated_bytes(rows))
+        return rows
 
     def stream(self) -> DataFrame:
         """`read` as a stream, which goes on with the files of later appends."""

@@ -88,6 +88,7 @@ class FeatureLog:
 
     def stream(self) -> DataFrame:
         """`read` as a stream, which goes on with the files of later appends."""
+        bound_sorts(self.spark, estimated_bytes(self.read()), growing=True)
         if self.is_export():
             return stream_table(self.spark, self.root, LOG_SCHEMA)
         own = _as_columns(stream_table(self.spark, self.root, _with_texts(LOG_SCHEMA, _LEVELS)))

@@ -10,6 +10,7 @@ SORTING_THE_LOG = [
     "snapshot_changes",
     "stream_online_table",
     "training_snapshot_job",
+    "champion_challenger_comparison",
 ]
 
 

@@ -11,6 +11,7 @@ SORTING_THE_LOG = [
     "stream_online_table",
     "training_snapshot_job",
     "champion_challenger_comparison",
+    "score_threshold_curve",
 ]
 
 

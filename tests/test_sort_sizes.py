@@ -12,6 +12,7 @@ SORTING_THE_LOG = [
     "training_snapshot_job",
     "champion_challenger_comparison",
     "score_threshold_curve",
+    "stream_inference_champion_switch",
 ]
 
 

@@ -4,6 +4,7 @@ import pytest
 
 from ledgerwood.queries.catalog import all_queries
 from ledgerwood.sources.feature_log import FeatureLog
+from ledgerwood.sources.keyed_table import KeyedTable
 
 SORT_BYTES, SPLIT_BYTES = "spark.ledgerwood.sortBytes", "spark.sql.files.maxPartitionBytes"
 SORTING_THE_LOG = [
@@ -37,3 +38,15 @@ def test_a_large_log_is_read_and_shuffled_in_small_tasks(session, tmp_path):
 def test_a_job_bounds_its_splits_in_a_session_that_the_caller_brings(session, small_data, name):
     all_queries()[name](session, small_data)
     assert session.conf.get(SPLIT_BYTES) == "20000"
+
+
+def test_a_stream_builds_its_log_index_in_small_tasks(session, small_data, monkeypatch):
+    splits, replace = [], KeyedTable.replace
+
+    def noted(table, rows, describe):
+        splits.append(rows.sparkSession.conf.get(SPLIT_BYTES))
+        replace(table, rows, describe)
+
+    monkeypatch.setattr(KeyedTable, "replace", noted)
+    all_queries()["stream_inference_on_new_files"](session, small_data)
+    assert splits == ["20000"]

@@ -14,6 +14,7 @@ SORTING_THE_LOG = [
     "champion_challenger_comparison",
     "score_threshold_curve",
     "stream_inference_champion_switch",
+    "training_set_profile",
 ]
 
 

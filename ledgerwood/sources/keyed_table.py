@@ -8,7 +8,9 @@ from pyspark.sql.types import StructType
 
 from ledgerwood.operators.key_filter import KeyFilter
 from ledgerwood.operators.snapshot import greatest_per_key
+from ledgerwood.session import bound_sorts
 from ledgerwood.storage.location import Location, Path
+from ledgerwood.storage.tables import estimated_bytes
 
 Notes = dict[str, Any]
 Describe = Callable[[DataFrame], Notes]
@@ -60,6 +62,7 @@ class KeyedTable:
         if len(live) == 1:
             return base
         changes = self.spark.read.schema(schema).parquet(*map(str, live[1:]))
+        bound_sorts(self.spark, estimated_bytes(base) + estimated_bytes(changes))
         if _has_large_changes(live):
             return greatest_per_key(base.union(changes), self.key, self.order)
         changed = KeyFilter(changes, self.key)

@@ -15,6 +15,7 @@ SORTING_THE_LOG = [
     "score_threshold_curve",
     "stream_inference_champion_switch",
     "training_set_profile",
+    "online_table_upsert",
 ]
 
 

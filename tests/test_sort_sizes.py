@@ -16,6 +16,7 @@ SORTING_THE_LOG = [
     "stream_inference_champion_switch",
     "training_set_profile",
     "online_table_upsert",
+    "challenger_promotion_job",
 ]
 
 

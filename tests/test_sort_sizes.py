@@ -18,6 +18,7 @@ SORTING_THE_LOG = [
     "online_table_upsert",
     "challenger_promotion_job",
     "snapshot_as_known_then",
+    "incremental_snapshot_merge",
 ]
 
 

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from ledgerwood.operators import forest, forest_growth
 from ledgerwood.operators.evaluation import accuracy_of
 from ledgerwood.operators.forest import FittedForest, ForestSettings, fit_forest
-from ledgerwood.plans import training, validation
+from ledgerwood.plans import flows, training, validation
 from ledgerwood.queries import runs
 from ledgerwood.schema import CATEGORICAL_COLUMNS
+from ledgerwood.sources.csv_files import read_customer_files
 from ledgerwood.sources.run_log import Run
 from ledgerwood.sources.saved_model import SavedModel
 from ledgerwood.streaming.retraining import retrain_on_new_files, retraining_history
@@ -147,3 +148,10 @@ def test_the_training_job_saves_and_judges_a_grown_forest(spark, tmp_path):
 def test_separate_jobs_succeed_around_a_grown_forest(spark, small_data, monkeypatch):
     monkeypatch.setattr(runs, "train_model", partial(training.train_model, settings=FEW_TREES))
     assert set(rows_of(runs.run_report_job(spark, small_data), "status")) == {("SUCCEEDED",)}
+
+
+@pytest.mark.usefixtures("as_if_many")
+def test_the_training_flow_promotes_a_grown_forest(spark, stores, tmp_path):
+    raw, settings = write_lines(tmp_path / "raw" / "a.csv", HEADER, *LINES), ForestSettings(1, 2)
+    outcome = flows.run_training_flow(read_customer_files(spark, raw), raw, stores, "r", settings)
+    assert outcome.promoted and outcome.champion_version == 1

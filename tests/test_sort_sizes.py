@@ -19,6 +19,7 @@ SORTING_THE_LOG = [
     "challenger_promotion_job",
     "snapshot_as_known_then",
     "incremental_snapshot_merge",
+    "incremental_rescore_merge",
 ]
 
 

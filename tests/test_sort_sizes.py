@@ -20,6 +20,7 @@ SORTING_THE_LOG = [
     "snapshot_as_known_then",
     "incremental_snapshot_merge",
     "incremental_rescore_merge",
+    "log_compaction",
 ]
 
 

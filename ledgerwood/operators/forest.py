@@ -37,8 +37,9 @@ from ledgerwood.storage.scratch import cached, work_folder
 # Spark ML keeps a weight and a node for every row and tree, which is slow for more rows than this.
 _MAX_SPARK_ML_ROWS = 100_000
 _SPARK_ML_PARTITIONS = 8
-# A row takes up to 2 KB while a forest of 100 trees is fitted.
+# A row takes up to 2 KB while Spark ML fits a forest of 100 trees, and about 100 bytes as bins.
 _ROWS_IN_MEMORY_PER_CORE = 250_000
+_BINNED_ROWS_IN_MEMORY_PER_CORE = 4_000_000
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "vals": list(CLASSES)}}
 
 
@@ -122,7 +123,9 @@ AnyForest = FittedForest | GrownForest
 
 def fits_in_memory(spark: SparkSession, row_count: int) -> int:
     """How many fits on so many rows the cluster can hold in memory at once. One more may spill."""
-    return spark.sparkContext.defaultParallelism * _ROWS_IN_MEMORY_PER_CORE // max(row_count, 1)
+    is_binned = row_count > _MAX_SPARK_ML_ROWS
+    per_core = _BINNED_ROWS_IN_MEMORY_PER_CORE if is_binned else _ROWS_IN_MEMORY_PER_CORE
+    return spark.sparkContext.defaultParallelism * per_core // max(row_count, 1)
 
 
 def fit_forest(

@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Iterator
 from itertools import groupby
 from math import ceil, gcd, sqrt
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -30,6 +31,8 @@ _VALUES_PER_SHARD = 32_000_000
 # So many rows stay in a core's cache while they are led through a tree.
 _ROWS_PER_STEP = 16_000
 _ROWS_FOR_BORDERS = 10_000
+# Near the root, testing whole columns at every node is cheaper than looking up each row's node.
+_LEVELS_BY_COLUMN = 4
 # How often a row is in a bootstrap sample, by a 16-bit lot: the quantiles of Poisson(1).
 _TIMES_DRAWN = np.searchsorted(
     np.cumsum(np.exp(-1) / np.cumprod([1, *range(1, 12)])), (np.arange(1 << 16) + 0.5) / (1 << 16)
@@ -45,6 +48,14 @@ _SPLITS = (
 )
 
 
+class _Rows(NamedTuple):
+    """A shard's codes by feature, its labels, and each row's two-valued features as bits."""
+
+    columns: np.ndarray
+    labels: np.ndarray
+    flags: np.ndarray
+
+
 def grow_trees(
     examples: DataFrame, row_count: int, *, trees: int, max_depth: int, max_bins: int, seed: int
 ) -> pd.DataFrame:
@@ -143,8 +154,7 @@ def _level(
 ) -> pd.DataFrame:
     """The best split of every open node, in one row per tree, from one pass over the shards."""
     context = shards.sparkSession.sparkContext
-    needed = ("feature", "cut", "left", "is_open")
-    sent = context.broadcast({no: {n: tree[n] for n in needed} for no, tree in growing.items()})
+    sent = context.broadcast({no: _outline(tree) for no, tree in growing.items()})
     partitions = min(len(growing), max(context.defaultParallelism, shard_count))
     kind = np.min_scalar_type(2 * bins.max() - 1)
 
@@ -155,9 +165,9 @@ def _level(
 
     def count(batches: Batches) -> Batches:
         for shard, codes, copy in (row for batch in batches for row in zip(*batch.columns)):
-            rows = np.frombuffer(codes.as_buffer(), kind).reshape(-1, len(bins))
+            rows = _unpacked(np.frombuffer(codes.as_buffer(), kind).reshape(-1, len(bins)), bins)
             for no in list(sent.value)[copy.as_py() :: copies]:
-                sample = _bootstrap(seed, no, shard.as_py(), len(rows))
+                sample = _bootstrap(seed, no, shard.as_py(), len(rows.labels))
                 counts = _class_counts(rows, sample, sent.value[no], candidates(no), bins)
                 small = counts.astype(np.min_scalar_type(counts.max()))
                 yield pa.record_batch(
@@ -168,7 +178,9 @@ def _level(
         rows = (row for batch in batches for row in zip(*batch.columns))
         for no, parts in groupby(rows, lambda row: row[0].as_py()):
             counts = (np.frombuffer(part.as_buffer(), dtype.as_py()) for _, dtype, part in parts)
-            best = _best_splits(sum(counts, np.int64(0)), candidates(no), bins)
+            features = candidates(no)
+            whole = _with_unset_flags(sum(counts, np.int64(0)), sent.value[no], features, bins)
+            best = _best_splits(whole, features, bins)
             yield pa.record_batch({"tree_no": [no]} | {name: [best[name]] for name in best})
 
     try:
@@ -185,41 +197,143 @@ def _level(
         sent.destroy()
 
 
+def _outline(tree: np.ndarray) -> dict:
+    """What the tasks need of a tree. `totals` are the class counts of its open nodes."""
+    needed = {name: tree[name] for name in ("feature", "cut", "left", "is_open")}
+    return needed | {"totals": tree["counts"][tree["is_open"]]}
+
+
+def _pick(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """`values[places]` for places that are known to be in range, at half the cost."""
+    return values.take(places, mode="wrap")
+
+
+def _flag_bits(bins: np.ndarray) -> np.ndarray:
+    """Each feature's bit among a row's flags, or 0. The first 64 two-valued features have one."""
+    flagged = np.flatnonzero(bins == 2)[:64]
+    bits = np.zeros(len(bins), np.uint32 if len(flagged) <= 32 else np.uint64)
+    bits[flagged] = 1 << np.arange(len(flagged), dtype=bits.dtype)
+    return bits
+
+
+def _unpacked(codes: np.ndarray, bins: np.ndarray) -> _Rows:
+    columns, bits = np.empty(codes.shape[::-1], codes.dtype), _flag_bits(bins)
+    for first in range(0, len(codes), _ROWS_PER_STEP):
+        columns[:, first : first + _ROWS_PER_STEP] = codes[first : first + _ROWS_PER_STEP].T
+    flags = np.zeros(len(codes), bits.dtype)
+    for feature in np.flatnonzero(bits):
+        flags |= (columns[feature] > 1) * bits[feature]
+    return _Rows(columns, np.uint8(columns[0] & 1), flags)
+
+
 def _bootstrap(seed: int, tree_no: int, shard: int, rows: int) -> Sample:
     """The places of a shard's rows in a tree's sample, and how often each is drawn, in steps."""
     bits = np.random.PCG64([seed, 1, tree_no, shard])
     for first in range(0, rows, _ROWS_PER_STEP):
         lots = bits.random_raw(_ROWS_PER_STEP // 4).view(np.uint16)[: rows - first]
-        times = _TIMES_DRAWN.take(lots)
+        times = _pick(_TIMES_DRAWN, lots)
         drawn = np.flatnonzero(times > 0)
-        yield first + drawn, times.take(drawn)
+        yield first + drawn, _pick(times, drawn)
 
 
-def _class_counts(
-    rows: np.ndarray, sample: Sample, tree: dict, candidates: np.ndarray, bins: np.ndarray
-) -> np.ndarray:
-    """The weight of the rows by open node, candidate feature, bin and class, as a flat array."""
-    sizes = 2 * bins[candidates]
-    end = sizes.sum()
-    # Rows in finished leaves are counted past the end.
-    offsets = np.full((candidates.shape[1], len(tree["left"])), end)
-    offsets[:, tree["is_open"]] = (sizes.cumsum().reshape(sizes.shape) - sizes).T
-    features = np.zeros_like(offsets)
-    features[:, tree["is_open"]] = candidates.T
-    tested, left, limit = np.intp(tree["feature"]), np.intp(tree["left"]), 2 * tree["cut"] + 1
+def _routed(columns: np.ndarray, sample: Sample, tree: dict) -> Iterator[tuple[np.ndarray, ...]]:
+    """The steps of a sample, each with the nodes that its rows have reached."""
+    left = np.intp(tree["left"])
+    limit = np.minimum(2 * np.int64(tree["cut"]) + 1, np.iinfo(columns.dtype).max)
+    limit, starts = limit.astype(columns.dtype), np.intp(tree["feature"]) * columns.shape[1]
     depth, level = 0, np.array([0])
     while (level := left[level[left[level] != level]]).size:
         depth, level = depth + 1, np.concatenate([level, level + 1])
 
-    codes, counts = rows.ravel(), np.zeros(end + 2 * bins.max(), np.int32)
+    near_root = np.empty(columns.shape[1], np.uint8)
+    near_root[:] = _reached(columns, tree, 0, _LEVELS_BY_COLUMN)
     for places, times in sample:
+        at = np.intp(_pick(near_root, places))
+        for _ in range(depth - _LEVELS_BY_COLUMN):
+            goes_right = _pick(columns, _pick(starts, at) + places) > _pick(limit, at)
+            at = _pick(left, at)
+            at += goes_right
+        yield places, times, at
+
+
+def _reached(columns: np.ndarray, tree: dict, node: int, levels: int) -> np.ndarray:
+    """Where every row would be, a few levels below a node."""
+    left = tree["left"][node]
+    if not levels or left == node:
+        return np.uint8(node)
+    on_left, on_right = (_reached(columns, tree, side, levels - 1) for side in (left, left + 1))
+    goes_right = columns[tree["feature"][node]] > 2 * int(tree["cut"][node]) + 1
+    reached = goes_right.view(np.uint8)
+    reached *= on_left ^ on_right
+    reached ^= on_left
+    return reached
+
+
+def _class_counts(
+    rows: _Rows, sample: Sample, tree: dict, candidates: np.ndarray, bins: np.ndarray
+) -> np.ndarray:
+    """The weight of the rows by open node, candidate feature, bin and class, as a flat array.
+
+    Below the root, flags are counted only where they are set, which is rare in one-hot columns.
+    `_with_unset_flags` adds the rest.
+    """
+    sizes, bits = 2 * bins[candidates], _flag_bits(bins)[candidates]
+    offsets = sizes.cumsum().reshape(sizes.shape) - sizes
+    nodes, node_count = np.flatnonzero(tree["is_open"]), len(tree["left"])
+    is_flag = (bits > 0) & (node_count > 1)
+    wanted = np.zeros(node_count, bits.dtype)
+    wanted[nodes] = np.bitwise_or.reduce(bits * is_flag, axis=1)
+    flag_count = int(bits.max()).bit_length() + 1
+    by_flag = np.zeros((node_count, flag_count, 2), np.int32)
+    # The other candidates are counted in turns: each node's first, each node's second, and so on.
+    owner, slot = np.nonzero(~is_flag)
+    turn = (~is_flag).cumsum(axis=1)[owner, slot] - 1
+    firsts, starts = np.full((2, turn.max(initial=0) + 1, node_count), -1)
+    firsts[turn, nodes[owner]] = offsets[owner, slot]
+    starts[turn, nodes[owner]] = candidates[owner, slot] * len(rows.labels)
+    turns = list(zip(firsts >= 0, firsts, starts, strict=True))
+
+    counts = np.zeros(sizes.sum(), by_flag.dtype)
+    for places, times, at in _routed(rows.columns, sample, tree):
         # `add.at` takes its fast path only if the weights have the very dtype object of the counts.
-        starts, times, at = places * len(bins), times.view(counts.dtype), 0
-        for _ in range(depth):
-            at = left.take(at) + (codes.take(tested.take(at) + starts) > limit.take(at))
-        for feature, offset in zip(features, offsets, strict=True):
-            np.add.at(counts, offset.take(at) + codes.take(feature.take(at) + starts), times)
-    return counts[:end]
+        times = times.view(counts.dtype)
+        flags = _pick(rows.flags, places) & _pick(wanted, at)
+        cells = at * (2 * flag_count) + _pick(rows.labels, places)
+        _count_flags(by_flag.ravel(), cells, flags, times)
+        for takes_part, first, start in turns:
+            if not (goes_on := _pick(takes_part, at)).all():
+                kept = goes_on.nonzero()[0]
+                places, times, at = _pick(places, kept), _pick(times, kept), _pick(at, kept)
+            codes = _pick(rows.columns, _pick(start, at) + places)
+            np.add.at(counts, _pick(first, at) + codes, times)
+    owner, slot = np.nonzero(is_flag)
+    flag_no = np.bitwise_count(bits[owner, slot] - 1) + 1
+    counts.reshape(-1, 2)[offsets[owner, slot] // 2 + 1] = by_flag[nodes[owner], flag_no]
+    return counts
+
+
+def _count_flags(
+    counts: np.ndarray, cells: np.ndarray, flags: np.ndarray, times: np.ndarray
+) -> None:
+    """Count a row at its cell plus twice the number, from 1, of each flag that it has set."""
+    while (kept := (flags != 0).nonzero()[0]).size:
+        cells, flags, times = _pick(cells, kept), _pick(flags, kept), _pick(times, kept)
+        lower = flags - 1
+        np.add.at(counts, cells + 2 * np.bitwise_count(flags ^ lower), times)
+        flags &= lower
+
+
+def _with_unset_flags(
+    counts: np.ndarray, tree: dict, candidates: np.ndarray, bins: np.ndarray
+) -> np.ndarray:
+    """The counts of all shards, with the weight that a candidate lacks put in its first bin."""
+    if len(tree["left"]) == 1:
+        return counts
+    sizes, by_bin = bins[candidates].ravel(), counts.reshape(-1, 2)
+    starts = sizes.cumsum() - sizes
+    totals = tree["totals"].repeat(candidates.shape[1], axis=0)
+    by_bin[starts] += totals - np.add.reduceat(by_bin, starts)
+    return by_bin.ravel()
 
 
 def _best_splits(counts: np.ndarray, candidates: np.ndarray, bins: np.ndarray) -> dict:

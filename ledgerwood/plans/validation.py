@@ -16,7 +16,7 @@ from ledgerwood.schema import STATE_COLUMNS
 from ledgerwood.session import side_by_side
 from ledgerwood.sources.saved_model import SavedModel
 from ledgerwood.storage.location import Location, Path
-from ledgerwood.storage.scratch import materialize, work_folder
+from ledgerwood.storage.scratch import materialize, materialized, work_folder
 
 
 def labelled_records(records: DataFrame) -> DataFrame:
@@ -29,7 +29,9 @@ def cross_validate(
 ) -> DataFrame:
     """Each labelled customer's prediction by the forest that never saw their stratified fold."""
     work = work_folder(records.sparkSession)
-    rows = materialize(with_fold(labelled_records(records), folds, settings.seed))
+    # Dealing the folds reads the records twice, and they may be a snapshot of a long log.
+    with materialized(labelled_records(records)) as labelled:
+        rows = materialize(with_fold(labelled, folds, settings.seed))
     numbers = range(1, folds + 1)
     forests = _fit_side_by_side(
         [(rows.where(F.col("fold") != fold), work / f"fold-{fold}") for fold in numbers], settings

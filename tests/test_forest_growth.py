@@ -2,7 +2,9 @@
 
 from dataclasses import replace
 from functools import partial
+from types import SimpleNamespace
 
+import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
@@ -155,3 +157,32 @@ def test_the_training_flow_promotes_a_grown_forest(spark, stores, tmp_path):
     raw, settings = write_lines(tmp_path / "raw" / "a.csv", HEADER, *LINES), ForestSettings(1, 2)
     outcome = flows.run_training_flow(read_customer_files(spark, raw), raw, stores, "r", settings)
     assert outcome.promoted and outcome.champion_version == 1
+
+
+@pytest.mark.parametrize("bins", [[2] * 9, [32, 1, 6] + [2] * 32, [200, 3] + [2] * 70, [128] * 4])
+def test_counting_only_the_set_flags_gives_the_counts_of_all_rows(bins):
+    bins, chance = np.array(bins), np.random.default_rng(0)
+    codes = 2 * chance.integers(bins, size=(20_000, len(bins))) + chance.integers([[2]] * 20_000)
+    rows = forest_growth._unpacked(codes.astype(np.min_scalar_type(codes.max())), bins)
+    sample = list(forest_growth._bootstrap(1, 0, 0, len(codes)))
+    places, times = map(np.concatenate, zip(*sample, strict=True))
+    tree = np.array([(0, forest_growth._NO_CUT, 0, True, 0, (0, 0))], forest_growth._NODE)
+    at = np.zeros_like(places)
+    for _ in range(8):
+        outline, nodes = forest_growth._outline(tree), np.flatnonzero(tree["is_open"])
+        tried = chance.random((len(nodes), len(bins))).argsort(axis=1)[:, :4]
+        expected = [
+            np.bincount(codes[places[at == node], feature], times[at == node], 2 * bins[feature])
+            for node, features in zip(nodes, tried, strict=True)
+            for feature in features
+        ]
+        counts = np.int64(forest_growth._class_counts(rows, sample, outline, tried, bins))
+        counts = forest_growth._with_unset_flags(counts, outline, tried, bins)
+        assert counts.tolist() == np.concatenate(expected).tolist()
+        found = SimpleNamespace(**forest_growth._best_splits(counts, tried, bins))
+        tree = forest_growth._extended(tree, found, True)
+        at = tree["left"][at] + (codes[places, tree["feature"][at]] // 2 > tree["cut"][at])
+
+
+def test_five_folds_of_many_rows_are_fitted_at_once(spark):
+    assert forest.fits_in_memory(spark, 400_000 * spark.sparkContext.defaultParallelism) >= 5

@@ -287,3 +287,16 @@ def test_tuning_takes_the_simplest_of_the_best_and_leaves_a_model_to_promote(spa
     finished = read_receipts(spark, models), read_metrics(spark, models)
     registry = ModelRegistry(spark, tmp_path / "registry")
     assert promote_runs(registry, *finished, run)["model_version"] == 1
+
+
+def test_cross_validation_computes_its_records_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    log = log_of(spark, *NOISE)
+    rows = cross_validate(log.mapInArrow(counted, log.schema), 2, ForestSettings(1, 1))
+    assert rows.count() == len(NOISE) and computed.value == len(NOISE)

@@ -51,8 +51,10 @@ def snapshot(log: DataFrame, cutoff: str | None = None, written_by: int | None =
         log = log.where(F.col("created_time") <= cutoff)
     if written_by is not None:
         log = log.where(F.col("write_time") <= written_by)
+    # A sort is fast where its first 8 bytes decide. Ids mostly begin alike, but their hashes don't.
+    newest = greatest_per_key(log, [F.xxhash64("customer_id"), "customer_id"], WRITE_ORDER)
     # Tombstones go only after the newest is picked, or an older record would take their place.
-    return newest_records(log).where("NOT is_deleted").drop("is_deleted")
+    return newest.where("NOT is_deleted").drop("is_deleted")
 
 
 def snapshots_at(log: DataFrame, cutoffs: Sequence[str]) -> DataFrame:

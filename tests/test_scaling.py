@@ -43,6 +43,12 @@ def test_a_snapshot_pushes_its_cutoffs_down_and_reduces_before_its_one_shuffle(s
     assert "LessThanOrEqual(created_time," in plan and "LessThanOrEqual(write_time," in plan
 
 
+def test_a_snapshot_sorts_by_a_number_before_it_compares_ids(spark, small_data):
+    plan = final_plan(snapshot(log_rows(spark, small_data)))
+    sorts = re.findall(r"Sort \[(.*)", plan)
+    assert sorts and all(re.match(r"\w+#\d+L ASC NULLS FIRST, customer_id#", by) for by in sorts)
+
+
 def test_a_snapshot_reads_only_the_columns_that_are_used(spark, small_data):
     plan = final_plan(snapshot(log_rows(spark, small_data)).select("age"))
     assert "age#" in plan and "credit_score#" not in plan

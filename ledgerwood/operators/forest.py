@@ -4,7 +4,9 @@ Spark ML fits small training sets, and `grow_trees` large ones by the same rules
 """
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass, replace
+from functools import partial
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -30,6 +32,7 @@ from ledgerwood.operators.split import SEED
 from ledgerwood.operators.trees import Forest
 from ledgerwood.operators.vocabulary import label_rows
 from ledgerwood.schema import CATEGORICAL_COLUMNS, CLASSES, FEATURES, MISSING_TEXT, NUMBER_COLUMNS
+from ledgerwood.session import side_by_side
 from ledgerwood.storage.forest_files import write_forest
 from ledgerwood.storage.location import Location
 from ledgerwood.storage.scratch import cached, work_folder
@@ -134,15 +137,41 @@ def fit_forest(
     settings: ForestSettings = DEFAULT_SETTINGS,
 ) -> AnyForest:
     """Fit a forest on the labelled ones among records with one row per customer, null as 0."""
-    inputs = records.select("customer_id", "target", *map(quoted, features))
-    labelled, row_count = _labelled(inputs)
-    if row_count > _MAX_SPARK_ML_ROWS:
-        nodes = _grow(labelled, "customer_id", _values(features), row_count, settings)
-        return GrownForest(nodes, settings, tuple(features), records, row_count)
-    classifier = _classifier(settings)
-    with cached(_arranged(labelled, "customer_id")) as examples:
-        model = classifier.fit(examples.select(_vector(features).alias("features"), "label"))
-    return FittedForest(model, tuple(features), records, row_count)
+    return fit_forests(records, features, [settings])[0]
+
+
+def fit_forests(
+    records: DataFrame, features: Sequence[str], candidates: Sequence[ForestSettings]
+) -> list[AnyForest]:
+    """`fit_forest` for each of several settings, as many at once as memory allows.
+
+    On many rows, forests that differ only in depth share the passes for their common levels.
+    """
+    spark, features = records.sparkSession, tuple(features)
+    labelled, row_count = _labelled(records.select("customer_id", "target", *map(quoted, features)))
+
+    def grow(alike: Sequence[ForestSettings]) -> list[AnyForest]:
+        tables = _grow(labelled, "customer_id", _values(features), row_count, alike)
+        return [
+            GrownForest(nodes, settings, features, records, row_count)
+            for nodes, settings in zip(tables, alike, strict=True)
+        ]
+
+    def fit(alike: Sequence[ForestSettings]) -> list[AnyForest]:
+        with cached(_arranged(labelled, "customer_id")) as examples:
+            vectors = examples.select(_vector(features).alias("features"), "label")
+            models = [_classifier(settings).fit(vectors) for settings in alike]
+        return [FittedForest(model, features, records, row_count) for model in models]
+
+    is_large, groups = row_count > _MAX_SPARK_ML_ROWS, {}
+    for settings in dict.fromkeys(candidates):
+        shared = replace(settings, max_depth=0) if is_large else settings
+        groups.setdefault(shared, []).append(settings)
+    fits = [partial(grow if is_large else fit, alike) for alike in groups.values()]
+    at_once = max(1, fits_in_memory(spark, row_count))
+    results = [fits[0]()] if len(fits) == 1 else side_by_side(spark, fits, at_once)
+    forests = dict(zip(chain(*groups.values()), chain(*results), strict=True))
+    return [forests[settings] for settings in candidates]
 
 
 def fit_raw_model(raw: DataFrame, settings: ForestSettings = DEFAULT_SETTINGS) -> PipelineModel:
@@ -181,17 +210,22 @@ def score_raw_rows(model: PipelineModel, raw: DataFrame) -> DataFrame:
 
 
 def _grow(
-    rows: DataFrame, key: str, inputs: Column, count: int, settings: ForestSettings
-) -> pd.DataFrame:
-    lot = F.xxhash64(F.lit(settings.seed), key)
+    rows: DataFrame, key: str, inputs: Column, count: int, alike: Sequence[ForestSettings]
+) -> list[pd.DataFrame]:
+    """The nodes for each of some settings that differ only in depth."""
+    first, depths = alike[0], [settings.max_depth for settings in alike]
+    lot = F.xxhash64(F.lit(first.seed), key)
     examples = rows.select(lot.alias("lot"), inputs.alias("inputs"), F.col("label").cast("int"))
-    return grow_trees(examples, count, **asdict(settings))
+    nodes = grow_trees(
+        examples, count, trees=first.trees, depths=depths, max_bins=first.max_bins, seed=first.seed
+    )
+    return [nodes[depth] for depth in depths]
 
 
 def _grow_on_encoded(
     encoded: DataFrame, row_count: int, settings: ForestSettings
 ) -> RandomForestClassificationModel:
-    nodes = _grow(encoded, "row_id", vector_to_array(F.col("features")), row_count, settings)
+    [nodes] = _grow(encoded, "row_id", vector_to_array(F.col("features")), row_count, [settings])
     width = len(encoded.select("features").first().features)
     folder = work_folder(encoded.sparkSession) / "forest"
     write_forest(nodes, width, _tree_params(settings), folder)

@@ -7,7 +7,7 @@ summed, and only the chosen splits come back. Every tree has its own bootstrap s
 
 import sys
 import uuid
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from itertools import groupby
 from math import ceil, gcd, sqrt
 from typing import NamedTuple
@@ -57,15 +57,22 @@ class _Rows(NamedTuple):
 
 
 def grow_trees(
-    examples: DataFrame, row_count: int, *, trees: int, max_depth: int, max_bins: int, seed: int
-) -> pd.DataFrame:
-    """The nodes of a forest fitted on rows of `inputs`, a `label` of 0 or 1, and a random `lot`.
+    examples: DataFrame,
+    row_count: int,
+    *,
+    trees: int,
+    depths: Collection[int],
+    max_bins: int,
+    seed: int,
+) -> dict[int, pd.DataFrame]:
+    """Each depth's nodes, fitted on rows of `inputs`, a `label` of 0 or 1, and a random `lot`.
 
     The rules are those of Spark ML's classifier: Gini impurity, the square root of the features
     tried at each node, and sibling leaves of one class merged. The result depends on the rows and
-    the seed alone, as the lots fix each row's place and all sums are of whole numbers.
+    the seed alone, as the lots fix each row's place and all sums are of whole numbers. So a tree
+    is the top of any deeper one, and only the deepest is grown.
     """
-    if trees < 1 or max_depth < 0 or max_bins < 2:
+    if trees < 1 or min(depths) < 0 or max_bins < 2:
         raise ValueError("a forest needs a tree, two bins and a depth that isn't negative")
     borders = _borders(examples, row_count, max_bins)
     bins = np.array([len(some) + 1 for some in borders])
@@ -76,15 +83,20 @@ def grow_trees(
     cores = examples.sparkSession.sparkContext.defaultParallelism
     copies = min(trees, cores // gcd(cores, shard_count), ceil(2 * cores / shard_count))
     with cached(_shards(examples, borders, shard_count, copies)) as shards:
-        for depth in range(max(max_depth, 1)):
+        for depth in range(max(*depths, 1)):
             growing = {no: tree for no, tree in enumerate(forest) if tree["is_open"].any()}
             if not growing:
                 break
             splits = _level(shards, shard_count, copies, growing, bins, tried, seed % (1 << 64))
             for found in splits.itertuples():
-                forest[found.tree_no] = _extended(forest[found.tree_no], found, depth < max_depth)
-    tables = (_node_table(no, _pruned(tree), borders) for no, tree in enumerate(forest))
-    return pd.concat(tables, ignore_index=True)
+                forest[found.tree_no] = _extended(forest[found.tree_no], found, depth < max(depths))
+
+    def nodes(depth: int) -> pd.DataFrame:
+        tops = (_pruned(_top(tree, depth)) for tree in forest)
+        tables = (_node_table(no, top, borders) for no, top in enumerate(tops))
+        return pd.concat(tables, ignore_index=True)
+
+    return {depth: nodes(depth) for depth in depths}
 
 
 def _borders(examples: DataFrame, row_count: int, max_bins: int) -> list[np.ndarray]:
@@ -379,6 +391,17 @@ def _extended(tree: np.ndarray, found: tuple, may_split: bool) -> np.ndarray:
     return np.concatenate([tree, children])
 
 
+def _top(tree: np.ndarray, depth: int) -> np.ndarray:
+    """A copy of a tree's first levels."""
+    size = 1
+    for _ in range(depth):
+        size = 1 + 2 * np.count_nonzero(tree["cut"][:size] != _NO_CUT)
+    top = tree[:size].copy()
+    leaves = np.flatnonzero(top["left"] >= size)
+    top["left"][leaves], top["cut"][leaves] = leaves, _NO_CUT
+    return top
+
+
 def _pruned(tree: np.ndarray) -> np.ndarray:
     """A tree in which no two sibling leaves predict the same class."""
     predicted, is_kept = tree["counts"].argmax(axis=1), np.ones(len(tree), bool)

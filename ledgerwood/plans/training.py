@@ -17,7 +17,7 @@ from ledgerwood.operators.forest import (
     AnyForest,
     ForestSettings,
     fit_forest,
-    fits_in_memory,
+    fit_forests,
 )
 from ledgerwood.operators.split import TEST, TRAIN, VALIDATION, with_fold, with_split
 from ledgerwood.schema import feature_types
@@ -56,7 +56,7 @@ def train_model(
 
     def fit(labelled: DataFrame) -> Trained:
         rows = with_split(labelled, seed=settings.seed)
-        return Trained(_fit_on_train_rows(rows, settings), settings, rows)
+        return Trained(fit_forest(*_training_set(rows), settings), settings, rows)
 
     return _run_training(spark, snapshot_folder, model_folder, run, fit)
 
@@ -80,8 +80,8 @@ def tune_model(
         sizes = dict(rows.groupBy("split").count().collect())
         if len(sizes) < 3:
             raise NoTrainingRows("there are too few labelled rows to train, validate and test")
-        trials = (partial(_validate, rows, settings) for settings in candidates)
-        results = side_by_side(spark, trials, max(1, fits_in_memory(spark, sizes[TRAIN])))
+        fitted = zip(fit_forests(*_training_set(rows), candidates), candidates, strict=True)
+        results = side_by_side(spark, (partial(_validate, rows, *trial) for trial in fitted))
         log = [asdict(result.settings) | result.findings for result in results]
         findings = {"validation_rows": sizes[VALIDATION], "candidates": log}
         return replace(min(results, key=_preference), findings=findings)
@@ -89,13 +89,11 @@ def tune_model(
     return _run_training(spark, snapshot_folder, model_folder, run, fit)
 
 
-def _fit_on_train_rows(rows: DataFrame, settings: ForestSettings) -> AnyForest:
-    train = rows.where(F.col("split") == TRAIN)
-    return fit_forest(train, list(feature_types(rows.schema)), settings)
+def _training_set(rows: DataFrame) -> tuple[DataFrame, list[str]]:
+    return rows.where(F.col("split") == TRAIN), list(feature_types(rows.schema))
 
 
-def _validate(rows: DataFrame, settings: ForestSettings) -> Trained:
-    forest = _fit_on_train_rows(rows, settings)
+def _validate(rows: DataFrame, forest: AnyForest, settings: ForestSettings) -> Trained:
     accuracy = accuracy_of(forest.predict(rows.where(F.col("split") == VALIDATION)))
     return Trained(forest, settings, rows, {"validation_accuracy": accuracy})
 

@@ -3,6 +3,7 @@
 from dataclasses import replace
 from functools import partial
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -186,3 +187,15 @@ def test_counting_only_the_set_flags_gives_the_counts_of_all_rows(bins):
 
 def test_five_folds_of_many_rows_are_fitted_at_once(spark):
     assert forest.fits_in_memory(spark, 400_000 * spark.sparkContext.defaultParallelism) >= 5
+
+
+@pytest.mark.usefixtures("as_if_many")
+def test_depths_share_their_passes_and_give_the_forests_of_separate_fits(spark, monkeypatch):
+    rows = customers(spark, 3000)
+    tried = [ForestSettings(3, *shape) for shape in [(2, 32), (1, 4), (4, 32), (0, 32), (2, 32)]]
+    alone = {settings: fit_forest(rows, INPUTS, settings).nodes for settings in set(tried)}
+    monkeypatch.setattr(forest_growth, "_level", Mock(wraps=forest_growth._level))
+    together = forest.fit_forests(rows, INPUTS, tried)
+    assert forest_growth._level.call_count == 4 + 1
+    assert [grown.settings for grown in together] == tried
+    assert all(grown.nodes.equals(alone[grown.settings]) for grown in together)

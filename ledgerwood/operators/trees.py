@@ -65,10 +65,12 @@ class Forest:
             total = np.zeros(len(rows))
             for root, depth in trees:
                 at = root
+                # All places are in range, and 'wrap' costs half as much as checking that.
                 for _ in range(depth):
-                    goes_left = values.take(starts.take(at) + rows) <= thresholds.take(at)
-                    at = children.take(2 * at + goes_left)
-                total += shares.take(at)
+                    value = values.take(starts.take(at, mode="wrap") + rows, mode="wrap")
+                    goes_left = value <= thresholds.take(at, mode="wrap")
+                    at = children.take(2 * at + goes_left, mode="wrap")
+                total += shares.take(at, mode="wrap")
             scores[rows] = total / len(trees)
             return pa.array(scores, mask=~is_wanted)
 

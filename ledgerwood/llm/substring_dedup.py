@@ -24,7 +24,13 @@ from pyspark.sql import functions as F
 from ledgerwood.llm import arrays
 from ledgerwood.llm.documents import first_per, id_order, identity, merge_spans
 from ledgerwood.llm.execution import Batches, Columns, map_batches, stored, stored_briefly
-from ledgerwood.llm.suffix_array import MAX_BYTES, common_prefixes, merge_runs, suffix_array
+from ledgerwood.llm.suffix_array import (
+    MAX_BYTES,
+    common_prefixes,
+    merge_runs,
+    stable_order,
+    suffix_array,
+)
 from ledgerwood.operators.skew import salted_join
 
 _DOCUMENT = ["id_order", "text_hash"]
@@ -104,12 +110,11 @@ def _between_spans() -> Column:
 
 def _bytes_of_stretches(length: int) -> Column:
     """Their windows' bytes end to end. A stretch that the next one continues shares its tail."""
-
-    def end_of(stretch: Column, place: Column) -> Column:
-        end = stretch.start + stretch.windows
-        return F.when(F.get("stretches", place + 1).start == end, end).otherwise(end + length - 1)
-
-    return _excerpt(F.col("stretches.start"), F.transform("stretches", end_of))
+    starts = F.col("stretches.start")
+    ends = F.transform("stretches", lambda stretch: stretch.start + stretch.windows)
+    # Every cut copies the whole text, so stretches that adjoin are cut out in one piece.
+    firsts, lasts = (F.sort_array(F.array_except(*two)) for two in ((starts, ends), (ends, starts)))
+    return _excerpt(firsts, F.transform(lasts, lambda end: end + length - 1))
 
 
 def _excerpt(starts: Column, ends: Column) -> Column:
@@ -200,12 +205,7 @@ def _search_shard(
     """The repeats within a shard, as rows without text, and then its sorted runs."""
     stretch_at = np.full(len(text), -1, np.int32)
     stretch_at[arrays.ranges(places, stretches.windows)] = arrays.owners(stretches.windows)
-    order = suffix_array(text)
-    equal_windows = np.cumsum(common_prefixes(text, order, length) < length)
-    is_window = stretch_at[order] >= 0
-    firsts = np.minimum.reduceat(
-        order[is_window], np.flatnonzero(arrays.heads(equal_windows[is_window]))
-    )
+    firsts = _first_occurrences(text, stretch_at, stretches.anchor, length)
 
     is_repeat = stretch_at >= 0
     is_repeat[firsts] = False
@@ -227,27 +227,47 @@ def _search_shard(
     for some in np.array_split(common, len(common) // _MERGED_AT_ONCE + 1):
         hashes = arrays.hash_stretches(text, firsts[some], np.full(len(some), length))
         part[some] = hashes.view(np.int64) % stretches.parts[stretch[some]]
-    by_run = np.argsort(stretch << 32 | part, kind="stable")
+    by_run = stable_order(stretch, part)
     firsts, stretch, part = firsts[by_run], stretch[by_run], part[by_run]
     offsets = (firsts - places[stretch]).astype(np.uint8)
     run_starts = np.flatnonzero(arrays.heads(stretch, part))
     stretch = stretch[run_starts]
-    sizes = stretches.windows[stretch] + length - 1
-    run_texts = text[arrays.ranges(places[stretch], sizes)]
+    content, ends = text.tobytes(), places + stretches.windows + length - 1
+    texts = [content[start:end] for start, end in zip(places.tolist(), ends.tolist(), strict=True)]
     yield {name: column[stretch] for name, column in stretches._asdict().items()} | {
         "part": part[run_starts],
-        "text": arrays.binary_column(run_texts, arrays.bounds_of(sizes)),
+        "text": pa.array(texts, pa.large_binary()).take(stretch),
         "sorted": arrays.binary_column(offsets, np.append(run_starts, len(offsets))),
     }
 
 
+def _first_occurrences(
+    text: np.ndarray, stretch_at: np.ndarray, anchors: np.ndarray, length: int
+) -> np.ndarray:
+    """Where each distinct window of a shard first occurs, in the order of their bytes."""
+    order = suffix_array(text, length)
+    stretch = stretch_at.take(order)
+    ranks = np.flatnonzero(stretch >= 0)
+    opens = arrays.heads(anchors.take(stretch.take(ranks)))
+    # Neighbours can be equal only if their anchors are. Then the suffixes between them decide.
+    alike = np.flatnonzero(~opens)
+    gaps = ranks[alike] - ranks[alike - 1]
+    shared = common_prefixes(text, order, length, arrays.ranges(ranks[alike - 1] + 1, gaps))
+    opens[alike] = np.minimum.reduceat(shared, arrays.bounds_of(gaps)[:-1]) < length
+    return np.minimum.reduceat(order.take(ranks), np.flatnonzero(opens))
+
+
 def _merge_shards(batches: Batches, length: int) -> Iterator[Columns]:
     """Pass on the repeats that a shard found, and add those that only merging shows."""
     last_group, merged = None, None
     for batch in batches:
         found = batch.filter(batch["text"].is_null())
         yield {name: found[name] for name in found.column_names}
-        for runs in arrays.small_batches([batch.drop_null()], "sorted", _MERGED_AT_ONCE):
+        if len(found) == len(batch):
+            continue
+        copies, rivals = _copies_and_rivals(batch.drop_null())
+        yield {name: copies[name] for name in copies.column_names}
+        for runs in arrays.small_batches([rivals], "sorted", _MERGED_AT_ONCE):
             data, bounds = arrays.byte_view(runs["text"])
             offset, offset_bounds = arrays.byte_view(runs["sorted"])
             run = arrays.owners(np.diff(offset_bounds))
@@ -269,3 +289,18 @@ def _merge_shards(batches: Batches, length: int) -> Iterator[Columns]:
                 "start": runs["start"].to_numpy()[run] + starts - bounds[run],
                 "windows": windows,
             }
+
+
+def _copies_and_rivals(runs: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
+    """The runs with the very bytes of an earlier one of their group, and those left to merge.
+
+    A copy repeats as a whole and brings no new window. A run that is then alone in its group has
+    nothing to be merged with, unless the group may go on in the batch before or after.
+    """
+    group = np.cumsum(arrays.heads(runs["anchor"].to_numpy(), runs["part"].to_numpy()))
+    text_no = runs["text"].dictionary_encode().indices.to_numpy()
+    is_first = np.zeros(len(runs), bool)
+    is_first[np.unique(group << 32 | text_no, return_index=True)[1]] = True
+    has_rivals = np.bincount(group[is_first]) > 1
+    has_rivals[group[[0, -1]]] = True
+    return runs.filter(~is_first), runs.filter(is_first & has_rivals[group])

@@ -7,54 +7,75 @@ from ledgerwood.llm import arrays
 # Two ranks and a position share one 64-bit sort key.
 _BITS = 21
 MAX_BYTES = (1 << _BITS) - 1
-_FIRST_DEPTH = 4
 _LANE = 64
+_FEWEST_LANES = 2048
 
 
-def suffix_array(text: np.ndarray) -> np.ndarray:
+def suffix_array(text: np.ndarray, limit: int = MAX_BYTES) -> np.ndarray:
     """The starts of all suffixes in ascending order, by Larsson and Sadakane's refinement.
 
     Suffixes that agree on their first `depth` bytes form a group. Sorting a group by the group of
     the suffix `depth` bytes on doubles the depth. A suffix that is alone is never touched again.
+    Suffixes that agree on `limit` bytes are neighbours, in any order.
     """
     size = len(text)
     if size > MAX_BYTES:
         raise ValueError(f"a shard holds at most {MAX_BYTES} bytes")
-    symbols = np.append(text.astype(np.int64) + 1, np.zeros(_FIRST_DEPTH, np.int64))
+    # Numbering only the bytes that occur lets more of them into the first key.
+    alphabet = np.cumsum(np.bincount(text, minlength=256) > 0, dtype=np.uint16)
+    width = max(int(alphabet[-1]).bit_length(), 1)
+    depth = 2 * _BITS // width
+    symbols = np.append(alphabet.take(text), np.zeros(depth, np.uint16))
     keys = np.zeros(size, np.int64)
-    for ahead in range(_FIRST_DEPTH):
-        keys = keys << 9 | symbols[ahead : ahead + size]
+    for ahead in range(depth):
+        keys <<= width
+        keys |= symbols[ahead : ahead + size]
     order, group = np.empty(size, np.int64), np.zeros(size + 1, np.int32)
     slots = starts = np.arange(size)
-    depth = _FIRST_DEPTH
     while len(slots):
-        keys = keys << _BITS | starts
+        keys <<= _BITS
+        keys |= starts
         keys.sort()
         order[slots] = starts = keys & MAX_BYTES
-        opens = arrays.heads(keys >> _BITS)
-        group[starts] = own = np.maximum.accumulate((slots + 1) * opens)
+        if depth >= limit:
+            break
+        keys >>= _BITS
+        opens = arrays.heads(keys)
+        group[starts] = own = np.maximum.accumulate((slots.astype(np.int32) + 1) * opens)
         unsorted = np.flatnonzero(~(opens & np.append(opens[1:], True)))
-        slots, starts = slots[unsorted], starts[unsorted]
-        keys = own[unsorted] << _BITS | group.take(starts + depth, mode="clip")
+        slots, starts, own = (some.take(unsorted, mode="clip") for some in (slots, starts, own))
+        keys = np.left_shift(own, _BITS, dtype=np.int64)
+        keys |= group[min(depth, size) :].take(starts, mode="clip")
         depth *= 2
     return order
 
 
-def common_prefixes(text: np.ndarray, order: np.ndarray, limit: int) -> np.ndarray:
+def common_prefixes(
+    text: np.ndarray, order: np.ndarray, limit: int, ranks: np.ndarray | None = None
+) -> np.ndarray:
     """How many bytes, up to `limit`, each suffix of a suffix array shares with the one before it.
 
     As in Kasai's method, suffixes are visited in text order, and each starts from what the last
-    one shared, less a byte. Many stretches of the text take their steps side by side.
+    one shared, less the bytes between them. Many stretches of the text take their steps side by
+    side. With `ranks`, only the suffixes at those places of the array are visited. The array need
+    be sorted on no more than `limit` bytes.
     """
     size = len(text)
-    previous = np.empty(size, np.int64)
-    previous[order] = np.append(size, order)[:-1]
-    words, shared = arrays.eight_bytes(text), np.zeros(size, np.int64)
-    known = np.zeros(size // _LANE + 1, np.int64)
-    for step in range(min(_LANE, size)):
-        own, other = np.arange(step, size, _LANE), previous[step::_LANE].copy()
+    ranks = np.arange(size) if ranks is None else ranks
+    visits = stable_order(order[ranks])
+    starts, previous = order[ranks[visits]], np.append(size, order)[ranks[visits]]
+    gaps = np.diff(starts, prepend=0)
+    changes_partner = gaps != np.diff(previous, prepend=0)
+    words, shared = arrays.eight_bytes(text), np.zeros(len(ranks), np.int64)
+    lane = min(_LANE, max(len(ranks) // _FEWEST_LANES, 2))
+    known = np.zeros(len(ranks) // lane + 1, np.int64)
+    for step in range(lane):
+        own, other = starts[step::lane].copy(), previous[step::lane].copy()
         room = np.minimum(limit, size - np.maximum(own, other))
-        known = np.clip(known[: len(own)] - 1, 0, room)
+        known = known[: len(own)]
+        # A pair that agreed up to the limit lay in any order, so it tells only of itself.
+        known[(known == limit) & changes_partner[step::lane]] = 0
+        known = np.clip(known - gaps[step::lane], 0, room)
         growing = np.flatnonzero(known < room)
         while len(growing):
             reached = known[growing]
@@ -62,8 +83,18 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, limit: int) -> np.ndarr
             equal = np.bitwise_count((difference - np.uint64(1)) & ~difference) >> 3
             known[growing] = reached = np.minimum(reached + equal, room[growing])
             growing = growing[(equal == 8) & (reached < room[growing])]
-        shared[step::_LANE] = known
-    return shared[order]
+        shared[visits[step::lane]] = known
+    return shared
+
+
+def stable_order(major: np.ndarray, minor: np.ndarray | int = 0) -> np.ndarray:
+    """The order of a shard's items by two numbers that aren't negative, with ties as they lie."""
+    if max(len(major), np.max(major, initial=0), np.max(minor, initial=0)) > MAX_BYTES:
+        return np.lexsort(np.broadcast_arrays(minor, major))
+    # Sorting numbers is several times faster than sorting their places by them.
+    keys = (major << _BITS | minor) << _BITS | np.arange(len(major))
+    keys.sort()
+    return keys & MAX_BYTES
 
 
 def merge_runs(

@@ -1,12 +1,14 @@
 import os
 import random
 import re
+from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ledgerwood.llm import arrays
+from ledgerwood.llm import arrays, substring_dedup
 from ledgerwood.llm.substring_dedup import remove_repeats
 from ledgerwood.llm.suffix_array import common_prefixes, merge_runs, suffix_array
 from tests.llm.corpus import ODD_DOCUMENTS, documents, prose
@@ -64,6 +66,38 @@ def test_merging_marks_what_an_earlier_run_of_the_group_has(runs):
     assert list(map(tuple, last_group)) == sorted(seen)
 
 
+@settings(deadline=None, max_examples=300)
+@given(
+    st.lists(st.lists(FEW_BYTES, max_size=40).map(bytes), min_size=3, max_size=3),
+    st.lists(st.integers(0, 2), max_size=12),
+    st.integers(1, 45),
+    st.integers(1, 3),
+)
+def test_sorting_to_a_limit_gives_the_common_prefixes_of_chosen_ranks(pieces, picks, limit, every):
+    data = b"".join(pieces[pick] for pick in picks)
+    text = np.frombuffer(data, np.uint8)
+    order = suffix_array(text, limit)
+    heads = [data[start : start + limit] for start in order]
+    assert sorted(order) == list(range(len(data))) and heads == sorted(heads)
+    shared = [len(os.path.commonprefix(pair)) for pair in zip([b"", *heads], heads, strict=False)]
+    ranks = np.arange(0, len(data), every)
+    assert common_prefixes(text, order, limit, ranks).tolist() == shared[::every]
+
+
+def test_copies_of_a_run_are_repeats_without_being_merged(monkeypatch):
+    monkeypatch.setattr(substring_dedup, "merge_runs", Mock(wraps=merge_runs))
+    run = {"text_hash": 0, "start": 0, "windows": 3, "anchor": 1, "part": 0, "sorted": b"\0\1\2"}
+    texts = [b"abcdefghij"] * 50 + [b"bcdefghijk"]
+    rows = [run | {"id_order": doc_id, "text": text} for doc_id, text in enumerate(texts)]
+    found = substring_dedup._merge_shards([pa.RecordBatch.from_pylist(rows)], 8)
+    repeats = [row for columns in found for row in pa.table(columns).to_pylist()]
+    assert [(row["id_order"], row["start"], row["windows"]) for row in repeats] == [
+        *((doc_id, 0, 3) for doc_id in range(1, 50)),
+        (50, 0, 2),
+    ]
+    assert [len(call.args[0]) for call in substring_dedup.merge_runs.call_args_list] == [6]
+
+
 def test_repeats_of_a_hundred_bytes_go_and_their_first_occurrence_stays(spark):
     passage, letters = prose(1, 60), "".join(random.Random(0).choices("abcdefgh", k=300))
     docs = [

@@ -25,15 +25,15 @@ from pyspark.sql import functions as F
 
 from ledgerwood.errors import NoTrainingRows
 from ledgerwood.functions.names import quoted
-from ledgerwood.functions.outcomes import is_labelled
+from ledgerwood.functions.outcomes import is_labelled, prediction_of
 from ledgerwood.operators.encoding import check_label_count
 from ledgerwood.operators.forest_growth import grow_trees
 from ledgerwood.operators.split import SEED
-from ledgerwood.operators.trees import Forest
+from ledgerwood.operators.trees import MAX_FOREST_NODES, Forest
 from ledgerwood.operators.vocabulary import label_rows
 from ledgerwood.schema import CATEGORICAL_COLUMNS, CLASSES, FEATURES, MISSING_TEXT, NUMBER_COLUMNS
 from ledgerwood.session import side_by_side
-from ledgerwood.storage.forest_files import write_forest
+from ledgerwood.storage.forest_files import read_nodes, write_forest
 from ledgerwood.storage.location import Location
 from ledgerwood.storage.scratch import cached, work_folder
 
@@ -43,6 +43,8 @@ _SPARK_ML_PARTITIONS = 8
 # A row takes up to 2 KB while Spark ML fits a forest of 100 trees, and about 100 bytes as bins.
 _ROWS_IN_MEMORY_PER_CORE = 250_000
 _BINNED_ROWS_IN_MEMORY_PER_CORE = 4_000_000
+# Wider inputs are scored as sparse vectors, since a batch of them would be mostly zeros.
+_MAX_DENSE_INPUTS = 500
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "vals": list(CLASSES)}}
 
 
@@ -205,8 +207,27 @@ def fit_raw_model(raw: DataFrame, settings: ForestSettings = DEFAULT_SETTINGS) -
 
 def score_raw_rows(model: PipelineModel, raw: DataFrame) -> DataFrame:
     """Add `score`, the chance of class '1', and the `predicted` class. Unseen labels are zeros."""
-    score = vector_to_array(F.col("probability"))[1]
-    return model.transform(raw).select(*raw.columns, score.alias("score"), "predicted")
+    *encoders, classifier, decoder = model.stages
+    scored = decoder.transform(_classified(classifier, PipelineModel(encoders).transform(raw)))
+    return scored.select(*raw.columns, F.col("_score").alias("score"), "predicted")
+
+
+def _classified(model: RandomForestClassificationModel, encoded: DataFrame) -> DataFrame:
+    """Add `_score` and `prediction`. Whole batches pass a tree much faster than single rows."""
+    if model.numFeatures > _MAX_DENSE_INPUTS or model.totalNumNodes > MAX_FOREST_NODES:
+        score = vector_to_array(F.col("probability"))[1]
+        return model.transform(encoded).withColumn("_score", score)
+    places = {f"_input_{place}": place for place in range(model.numFeatures)}
+    # Spark ML gives out the class counts of its leaves only in its files.
+    folder = work_folder(encoded.sparkSession) / "forest"
+    model.save(str(folder))
+    forest = Forest.of_nodes(read_nodes(folder, list(places)))
+    return (
+        encoded.withColumn("_inputs", vector_to_array(F.col("features")))
+        .withColumns({name: F.col("_inputs")[places[name]] for name in forest.features})
+        .withColumn("_score", forest.score())
+        .withColumn("prediction", prediction_of(F.col("_score")))
+    )
 
 
 def _grow(

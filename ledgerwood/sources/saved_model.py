@@ -18,6 +18,7 @@ from ledgerwood.functions.names import quoted
 from ledgerwood.operators.forest import AnyForest
 from ledgerwood.operators.python_models import LoadedPythonModel, PythonModel
 from ledgerwood.operators.trees import Forest
+from ledgerwood.storage.forest_files import read_nodes
 from ledgerwood.storage.location import Location, Path
 from ledgerwood.storage.shipping import ship_library
 
@@ -27,10 +28,6 @@ METRIC_SCHEMA = (
     "metric_id bigint, training_run_id string, metric string, metric_value double, "
     "logged_at timestamp_ntz"
 )
-# The part of Spark ML's saved tree format that scoring needs.
-_SAVED_NODES = """treeID int, nodeData struct<
-    id: int, impurityStats: array<double>, leftChild: int, rightChild: int,
-    split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>>>"""
 
 
 @dataclass(frozen=True)
@@ -98,18 +95,7 @@ class SavedModel:
 
     def nodes(self) -> DataFrame:
         """The trees as a node table."""
-        names = F.lit([entry["feature"] for entry in self.signature()])
-        saved = self.spark.read.schema(_SAVED_NODES).parquet(str(self.folder / "model" / "data"))
-        share = "try_divide(impurityStats[1], impurityStats[0] + impurityStats[1])"
-        return saved.select("treeID", "nodeData.*", names.alias("names")).selectExpr(
-            "treeID AS tree_no",
-            "id AS node_no",
-            "leftChild AS left_no",
-            "rightChild AS right_no",
-            "coalesce(get(names, split.featureIndex), '') AS feature",
-            "coalesce(get(split.leftCategoriesOrThreshold, 0), 0D) AS threshold",
-            f"zeroifnull({share}) AS share_1",
-        )
+        return read_nodes(self.folder / "model", [entry["feature"] for entry in self.signature()])
 
     def forest(self) -> Forest:
         """The model, ready to score."""

@@ -1,10 +1,13 @@
-"""Saving a table of nodes so that Spark ML loads it as a random forest of its own."""
+"""Tables of nodes, saved as and read from the files of a Spark ML random forest."""
 
 import json
 import time
+from collections.abc import Sequence
 
 import pandas as pd
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerwood.storage.location import Location
 from ledgerwood.storage.tables import small_table
@@ -23,6 +26,11 @@ _NODE_DATA = """named_struct(
         'featureIndex', feature_no,
         'leftCategoriesOrThreshold', if(left_no < 0, array(), array(threshold)),
         'numCategories', -1)) AS nodeData"""
+# The part of Spark ML's saved tree format that scoring needs.
+_SAVED_NODES = """treeID int, nodeData struct<
+    id: int, impurityStats: array<double>, leftChild: int, rightChild: int,
+    split: struct<
+        featureIndex: int, leftCategoriesOrThreshold: array<double>, numCategories: int>>"""
 
 
 def write_forest(nodes: pd.DataFrame, feature_count: int, params: dict, folder: Location) -> None:
@@ -55,3 +63,21 @@ def write_forest(nodes: pd.DataFrame, feature_count: int, params: dict, folder:
     ).coalesce(1).write.parquet(str(folder / "treesMetadata"))
     summary = metadata("RandomForest", {"numTrees": trees})
     (folder / "metadata" / "part-00000").write_bytes(summary.encode())
+
+
+def read_nodes(folder: Location, features: Sequence[str]) -> DataFrame:
+    """A saved forest as a node table. Its features are numbers or one-hot flags."""
+    saved = folder.spark.read.schema(_SAVED_NODES).parquet(str(folder / "data"))
+    share = "try_divide(impurityStats[1], impurityStats[0] + impurityStats[1])"
+    border = "coalesce(get(split.leftCategoriesOrThreshold, 0), 0D)"
+    # Spark ML may send a set flag to the left, whereas a threshold sends it to the right.
+    is_flipped = f"split.numCategories = 2 AND {border} = 1"
+    return saved.select("treeID", "nodeData.*", F.lit(list(features)).alias("names")).selectExpr(
+        "treeID AS tree_no",
+        "id AS node_no",
+        f"if({is_flipped}, rightChild, leftChild) AS left_no",
+        f"if({is_flipped}, leftChild, rightChild) AS right_no",
+        "coalesce(get(names, split.featureIndex), '') AS feature",
+        f"if({is_flipped}, 0D, {border}) AS threshold",
+        f"zeroifnull({share}) AS share_1",
+    )

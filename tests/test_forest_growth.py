@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from ledgerwood.operators import forest, forest_growth
@@ -16,13 +17,13 @@ from ledgerwood.operators.evaluation import accuracy_of
 from ledgerwood.operators.forest import FittedForest, ForestSettings, fit_forest
 from ledgerwood.plans import flows, training, validation
 from ledgerwood.queries import runs
-from ledgerwood.schema import CATEGORICAL_COLUMNS
+from ledgerwood.schema import CATEGORICAL_COLUMNS, NUMBER_COLUMNS
 from ledgerwood.sources.csv_files import read_customer_files
 from ledgerwood.sources.run_log import Run
 from ledgerwood.sources.saved_model import SavedModel
 from ledgerwood.streaming.retraining import retrain_on_new_files, retraining_history
 from tests.builders import HEADER, at, customer_line, log_of, write_lines
-from tests.support import rows_of
+from tests.support import assert_same_rows, final_plan, rows_of
 from tests.test_training import NOISE
 
 INPUTS = ("age", "spending_score", "gender_male", "credit_score")
@@ -138,6 +139,29 @@ def test_a_grown_raw_row_model_is_reloaded_and_scores_unseen_labels(spark, tmp_p
     assert forest.score_raw_rows(model, later).where("predicted = target").count() > 1600
 
 
+@pytest.mark.parametrize(
+    ("limits", "in_batches"),
+    [({}, True), ({"_MAX_SPARK_ML_ROWS": 0}, True), ({"_MAX_DENSE_INPUTS": 5}, False)],
+)
+def test_raw_rows_are_scored_in_batches_with_spark_mls_results(
+    spark, monkeypatch, limits, in_batches
+):
+    for name, value in limits.items():
+        monkeypatch.setattr(forest, name, value)
+    labels = (f"string(pmod(hash(id, '{name}'), 3)) AS {name}" for name in CATEGORICAL_COLUMNS)
+    numbers = (f"nullif(pmod(hash(id, '{name}'), 9), 0) AS {name}" for name in NUMBER_COLUMNS)
+    target = F.expr("string(int((region != '1' AND gender != '2') != (row_id % 7 = 0)))")
+    raw = spark.range(600).selectExpr("id AS row_id", *labels, *numbers)
+    model = forest.fit_raw_model(raw.withColumn("target", target), FEW_TREES)
+    later = raw.replace("2", "unseen", "region").replace("0", None, "gender")
+
+    scored = forest.score_raw_rows(model, later)
+    score = vector_to_array(F.col("probability"))[1]
+    expected = model.transform(later).select(*later.columns, score, "predicted")
+    assert_same_rows(scored.collect(), expected.collect())
+    assert ("ArrowEvalPython" in final_plan(scored)) == in_batches
+
+
 @pytest.mark.usefixtures("as_if_many")
 def test_the_training_job_saves_and_judges_a_grown_forest(spark, tmp_path):
     customers(spark, 3000).write.parquet(str(tmp_path / "rows"))
